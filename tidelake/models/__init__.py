@@ -1,0 +1 @@
+"""Predictions that help to plan runs: which pages fail, how long they take, how much will come."""

@@ -1,0 +1,54 @@
+"""How long an export takes: a start-up time plus a time per record, both fitted per table.
+
+The model is a small table, so that page sizes and time limits can be read straight from it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidelake.functions.times import seconds_between
+from tidelake.operators.frames import broadcast_if_small
+from tidelake.plans.manifest import first_export_entries
+
+
+def timed_exports(manifest: DataFrame, records: DataFrame) -> DataFrame:
+    """The exports whose `record_count` and `actual_seconds` are both known."""
+    sizes = records.groupBy("file_path").agg(F.count("*").alias("record_count"))
+    seconds = seconds_between(F.col("start_time"), F.col("end_time")).cast("double")
+    return (
+        first_export_entries(manifest, "source_table", "start_time", "end_time")
+        .where("end_time >= start_time")
+        .join(sizes, "file_path")
+        .select("id", "source_table", "start_time", "record_count", seconds.alias("actual_seconds"))
+    )
+
+
+def train(exports: DataFrame, path: str) -> None:
+    """Fit a least-squares line per table, and one for all tables under a null name, and save them."""
+    (
+        exports.rollup("source_table")
+        .agg(
+            F.expr("coalesce(regr_slope(actual_seconds, record_count), 0) AS seconds_per_record"),
+            F.expr(
+                "coalesce(regr_intercept(actual_seconds, record_count), avg(actual_seconds))"
+                " AS startup_seconds"
+            ),
+        )
+        .write.parquet(path)
+    )
+
+
+def score(exports: DataFrame, path: str) -> DataFrame:
+    """Add `predicted_seconds` by the saved model. A table without history gets the overall line."""
+    lines = exports.sparkSession.read.parquet(path).selectExpr(
+        "source_table", "struct(startup_seconds, seconds_per_record) AS line"
+    )
+    overall = lines.where("source_table IS NULL").select("line").scalar()
+    predicted = "round(greatest(line.startup_seconds + line.seconds_per_record * record_count, 0), 6)"
+    return (
+        exports.join(broadcast_if_small(lines), "source_table", "left")
+        .withColumn("line", F.coalesce("line", overall))
+        .selectExpr(*exports.columns, f"{predicted} AS predicted_seconds")
+    )

@@ -1,0 +1,64 @@
+"""The risk that a planned page fails, from what is known when it is planned."""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidelake.model import Stage, Status
+from tidelake.plans.manifest import is_at
+
+# All features are categories, and a null one is simply absent, so no row is dropped.
+_FEATURES = {
+    "source_feature": "batch_id",
+    "table_feature": "source_table",
+    "hour_feature": "hour(start_time)",
+    "depth_feature": "floor(log(8, batch_offset + 1d))",
+    "size_feature": "floor(log(4, job_records_count + 1d))",
+}
+_HASHED_FEATURES = 2**14
+
+# The precision of a Gaussian prior on each weight, which keeps rare categories near the average.
+_PRIOR_PRECISION = 4.0
+
+
+def finished_pages(statistics: DataFrame, runs: DataFrame) -> DataFrame:
+    """The pages with a known outcome, `failed`, and their run's `start_time`."""
+    finished = is_at(Stage.EXPORT) & F.col("status").isin(Status.COMPLETED, Status.FAILED)
+    return (
+        statistics.where(finished)
+        .withColumn("failed", F.col("status") == Status.FAILED)
+        .join(runs.selectExpr("id AS process_id", "start_time"), "process_id")
+        .select(
+            "id", "failed", "start_time", "batch_id", "source_table", "batch_offset", "job_records_count"
+        )
+    )
+
+
+def train(pages: DataFrame, path: str) -> None:
+    """Fit a logistic regression to finished pages, and save it in the new folder `path`."""
+    # One featureless example of each outcome keeps the odds finite, even without any history.
+    prior = pages.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS failed")
+    examples = _with_features(pages.unionByName(prior, allowMissingColumns=True))
+    regression = LogisticRegression(
+        regParam=_PRIOR_PRECISION / examples.count(), standardization=False, maxIter=30
+    )
+    regression.fit(examples.withColumn("label", F.col("failed").cast("double"))).save(path)
+
+
+def score(pages: DataFrame, path: str) -> DataFrame:
+    """Add each page's `risk`, from 0 to 1, by the saved model."""
+    scored = LogisticRegressionModel.load(path).transform(_with_features(pages))
+    # The last digits depend on the order in which tasks added up their gradients.
+    return scored.select(*pages.columns, F.round(vector_to_array("probability")[1], 6).alias("risk"))
+
+
+def _with_features(pages: DataFrame) -> DataFrame:
+    categories = {name: F.expr(f"string({formula})") for name, formula in _FEATURES.items()}
+    hasher = FeatureHasher(
+        inputCols=list(categories), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
+    return hasher.transform(pages.withColumns(categories))

@@ -1,0 +1,56 @@
+"""Forecasting each database's daily volume as its recent level times the farm's weekly rhythm.
+
+Both are medians, so that a bulk import or an outage isn't projected into the future.
+"""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidelake.monitoring.volume import on_calendar
+from tidelake.operators.frames import broadcast_if_small
+
+_RHYTHM_DAYS = 56
+_LEVEL_DAYS = 14
+
+
+def forecast_days(counts: DataFrame, first_day: date, days: int) -> DataFrame:
+    """`forecast_rows` for each database with history and each of `days` days from `first_day`.
+
+    `counts` has the `row_count` per `db_name` and `day`. Only earlier days affect the forecast.
+    """
+
+    def day(offset: int) -> date:
+        return first_day + timedelta(days=offset)
+
+    history = counts.where(F.col("day") < first_day)
+    databases = history.groupBy("db_name").agg(F.min("day").alias("opened"))
+    weekday = F.dayofweek("day").alias("weekday")
+    recent = on_calendar(
+        history, databases, F.greatest("opened", F.lit(day(-_RHYTHM_DAYS))), F.lit(day(-1))
+    ).select("*", weekday)
+
+    rhythm = broadcast_if_small(
+        recent.groupBy("day", "weekday")
+        .agg(F.sum("row_count").alias("farm_rows"))
+        .groupBy("weekday")
+        .agg(F.median("farm_rows").alias("usual_rows"))
+    )
+    levels = (
+        recent.where(F.col("day") >= day(-_LEVEL_DAYS))
+        .join(rhythm, "weekday")
+        .groupBy("db_name")
+        .agg(
+            F.median(F.try_divide("row_count", "usual_rows")).alias("share"),
+            F.median("row_count").alias("typical_rows"),
+        )
+    )
+    return (
+        levels.withColumn("day", F.explode(F.sequence(F.lit(day(0)), F.lit(day(days - 1)))))
+        .select("*", weekday)
+        .join(rhythm, "weekday", "left")
+        .selectExpr("db_name", "day", "coalesce(share * usual_rows, typical_rows) AS forecast_rows")
+    )

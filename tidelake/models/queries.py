@@ -1,0 +1,60 @@
+"""The models, trained on the wiki farm's earlier history and tried on its later part.
+
+Each query takes a session and the folder of its tables.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidelake.functions.times import time_literal
+from tidelake.model import MANIFEST, RUNS, STATISTICS
+from tidelake.models import duration, failure
+from tidelake.models.forecast import forecast_days
+from tidelake.monitoring.volume import count_by_day
+from tidelake.wiki import load, load_all
+from tidelake.workspace import materialize, new_folder
+
+SCORE_PAGES_FROM = "2024-02-15 00:00:00"
+SCORE_EXPORTS_FROM = "2024-02-22 00:00:00"
+FORECAST_FROM = date(2024, 3, 18)
+FORECAST_DAYS = 14
+
+
+def _before_and_from(examples: DataFrame, moment: str) -> tuple[DataFrame, DataFrame]:
+    examples = materialize(examples)
+    earlier = F.col("start_time") < time_literal(moment)
+    return examples.where(earlier), examples.where(~earlier)
+
+
+def page_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from past runs which pages fail, and give the later pages their risk."""
+    pages = failure.finished_pages(*load_all(spark, data_dir, STATISTICS, RUNS))
+    past, later = _before_and_from(pages, SCORE_PAGES_FROM)
+    model = new_folder(spark, "failure-model")
+    failure.train(past, model)
+    return failure.score(later, model).select("id", "failed", "risk")
+
+
+def export_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn how long exports take from their size and table, and predict the later ones."""
+    exports = duration.timed_exports(*load_all(spark, data_dir, MANIFEST, "landing_records"))
+    past, later = _before_and_from(exports, SCORE_EXPORTS_FROM)
+    model = new_folder(spark, "duration-model")
+    duration.train(past, model)
+    return duration.score(later, model).select(
+        "id", "record_count", "actual_seconds", "predicted_seconds"
+    )
+
+
+def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each database's daily revisions for two weeks, beside what really came."""
+    counts = count_by_day(load(spark, data_dir, "wiki_revision"), "inserted_at")
+    return (
+        forecast_days(counts, FORECAST_FROM, FORECAST_DAYS)
+        .join(counts, ["db_name", "day"], "left")
+        .selectExpr("db_name", "day", "coalesce(row_count, 0) AS actual_rows", "forecast_rows")
+    )
