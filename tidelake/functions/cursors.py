@@ -59,12 +59,19 @@ def format_cursor(value: Column, cursor_type: DataType) -> Column:
 
 def cursor_literal(text: str, cursor_type: DataType) -> Column:
     """A bound given by the caller. Unreadable text raises, because null would select nothing."""
-    timed = is_time(cursor_type)
+    if not _is_readable(text, cursor_type):
+        raise ValueError(f"unreadable bound for a {cursor_type.simpleString()} cursor: {text!r}")
+    if not is_time(cursor_type):
+        return F.lit(int(text))
+    if isinstance(cursor_type, TimestampType):
+        text = f"{datetime.fromisoformat(text)}Z"
+    return F.lit(text).cast(cursor_type.simpleString())
+
+
+def _is_readable(text: str, cursor_type: DataType) -> bool:
+    if not is_time(cursor_type):
+        return bool(re.fullmatch(DIGITS_PATTERN, str(text)))
     try:
-        if not re.fullmatch(TIME_PATTERN if timed else DIGITS_PATTERN, text):
-            raise ValueError("wrong format")
-        if timed:
-            datetime.fromisoformat(text)
-    except (TypeError, ValueError) as error:
-        raise ValueError(f"unreadable bound for a {cursor_type.simpleString()}: {text!r}") from error
-    return parse_cursor(F.lit(text), cursor_type)
+        return bool(re.fullmatch(TIME_PATTERN, str(text)) and datetime.fromisoformat(text))
+    except ValueError:
+        return False

@@ -4,11 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tidelake.functions.cursors import cursor_literal, format_cursor
-from tidelake.operators.frames import broadcast_if_small, pin_if_small
+from tidelake.operators.frames import broadcast_if_small
+
+# Up to this many databases get a condition of their own, which the scan can prune by.
+MAX_LISTED_RANGES = 64
+
+
+def in_range(cursor: str, cursor_type: DataType, start: str, stop: str | None) -> Column:
+    """Whether `start < cursor <= stop`. Without a `stop` there is no upper bound."""
+    value = F.col(cursor)
+    above = value > cursor_literal(start, cursor_type)
+    return above if stop is None else above & (value <= cursor_literal(stop, cursor_type))
 
 
 def select_increment(
@@ -18,32 +29,58 @@ def select_increment(
 
     Ranges that share a bound share no row. An unreadable bound raises `ValueError`.
     """
-    cursor_type = rows.schema[cursor].dataType
-    rows = rows.where(F.col(cursor) > cursor_literal(marker, cursor_type))
-    if upper_bound is None:
-        return rows
-    return rows.where(F.col(cursor) <= cursor_literal(upper_bound, cursor_type))
-
-
-def lowest_start(starts: DataFrame) -> str | None:
-    """The lowest `start` as text; `None` if there is none."""
-    text = format_cursor(F.col("start"), starts.schema["start"].dataType)
-    lowest = starts.where("start IS NOT NULL").orderBy("start").select(text).first()
-    return lowest and lowest[0]
+    return rows.where(in_range(cursor, rows.schema[cursor].dataType, marker, upper_bound))
 
 
 def above_starts(feed: DataFrame, cursor: str, starts: DataFrame) -> DataFrame:
     """From a feed of many databases, the rows strictly above their own database's start.
 
-    `starts` has at most one row per `db_name`, with a typed `start`. Any other columns are added
-    to the rows. The lowest start also becomes a filter, which reaches the scan as a join can't.
+    `starts` has at most one row per `db_name`, with a typed `start` and perhaps an inclusive
+    `stop`. A few starts become a filter. More are joined, after a filter on the lowest of them.
+    """
+    starts = starts.where("start IS NOT NULL")
+    listed = ranges_as_text(starts).take(MAX_LISTED_RANGES + 1)
+    if len(listed) <= MAX_LISTED_RANGES:
+        return feed.where(in_own_range(cursor, feed.schema[cursor].dataType, listed))
+    bounds = _with_stop(starts).selectExpr("db_name AS _db", "start AS _start", "stop AS _stop")
+    within = f"db_name = _db AND `{cursor}` > _start AND (`{cursor}` > _stop) IS NOT TRUE"
+    recent = select_increment(feed, cursor, lowest_start(starts))
+    return recent.join(broadcast_if_small(bounds), F.expr(within), "left_semi")
+
+
+def ranges_as_text(starts: DataFrame) -> DataFrame:
+    """`starts` with `start` and `stop` as text."""
+    cursor_type = starts.schema["start"].dataType
+    bounds = {name: format_cursor(F.col(name), cursor_type) for name in ("start", "stop")}
+    return _with_stop(starts).withColumns(bounds)
+
+
+def in_own_range(cursor: str, cursor_type: DataType, ranges: Sequence[Row]) -> Column:
+    """Whether a row lies in its database's range, given the rows of `ranges_as_text`.
+
+    The alternatives form a balanced tree, since SQL parsers limit how deep conditions may nest.
     """
-    starts = pin_if_small(starts)
-    floor = lowest_start(starts)
-    feed = feed.where(F.lit(False)) if floor is None else select_increment(feed, cursor, floor)
-    starts = broadcast_if_small(starts).withColumnRenamed("start", "_start")
-    above = feed.join(starts, "db_name").where(F.col(cursor) > F.col("_start"))
-    return above.select(*feed.columns, *starts.drop("db_name", "_start").columns)
+    if not ranges:
+        return F.lit(False)
+    if len(ranges) == 1:
+        (own,) = ranges
+        within = in_range(cursor, cursor_type, own.start, own.stop)
+        return (F.col("db_name") == own.db_name) & within
+    middle = len(ranges) // 2
+    lower = in_own_range(cursor, cursor_type, ranges[:middle])
+    return lower | in_own_range(cursor, cursor_type, ranges[middle:])
+
+
+def lowest_start(starts: DataFrame) -> str | None:
+    """The lowest `start` as text; `None` if there is none."""
+    lowest = ranges_as_text(starts.where("start IS NOT NULL").orderBy("start").limit(1)).first()
+    return lowest and lowest.start
+
+
+def _with_stop(starts: DataFrame) -> DataFrame:
+    if "stop" in starts.columns:
+        return starts
+    return starts.withColumn("stop", F.lit(None).cast(starts.schema["start"].dataType))
 
 
 def measure_increment(rows: DataFrame, cursor: str, by: Sequence[str] = ()) -> DataFrame:

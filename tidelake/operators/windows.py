@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tidelake.functions.times import JSON_TIME_FORMATS
+from tidelake.operators.frames import broadcast_if_small
+from tidelake.workspace import shuffle_tasks
 
 MIN_SLICES = 8
 MAX_SLICES = 32_768
@@ -129,7 +131,7 @@ class SlicedWindow:
         keys = rows.select(*group, *order)
         key_type = keys.schema.toNullable()
         count = keys.count()
-        slices = min(slices or _slice_count(keys, count), MAX_SLICES)
+        slices = min(slices or _slice_count(count, shuffle_tasks(rows.sparkSession)), MAX_SLICES)
         wanted = slices * _SAMPLES_PER_SLICE
         cut = F.to_json(F.struct("*"), JSON_TIME_FORMATS)
         parsed = F.from_json(cut, key_type, JSON_TIME_FORMATS)
@@ -146,22 +148,20 @@ class SlicedWindow:
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. `rows` is read twice and must be the same both times."""
-        window = Window.partitionBy(_SLICE, *self.group).orderBy(*self.order)
-        results = [
-            scan.merge(scan.over(scan.value, window), F.col(_carry(name))).alias(name)
-            for name, scan in scans.items()
-        ]
-        helpers = [_SLICE, *map(_carry, scans)]
-        return self._with_carry(rows, scans).select("*", *results).drop(*helpers)
+        sliced = self._with_slice(rows)
+        inside = {name: scan.over(scan.value, self._window) for name, scan in scans.items()}
+        merged = {name: scan.merge(F.col(name), F.col(_carry(name))) for name, scan in scans.items()}
+        joined = self._join_carry(sliced.withColumns(inside), self._carries(sliced, scans))
+        return joined.withColumns(merged).drop(_SLICE, *map(_carry, scans))
 
     def head(self, rows: DataFrame, count: Column, position: str) -> DataFrame:
-        """Each group's first `count` rows, with their `position`. Later slices aren't sorted."""
+        """Each group's first `count` rows, with their `position`. Later slices aren't shuffled."""
+        sliced = self._with_slice(rows)
         carried = F.zeroifnull(F.col(_carry(position)))
-        window = Window.partitionBy(_SLICE, *self.group).orderBy(*self.order)
         return (
-            self._with_carry(rows, {position: rows_before()})
+            self._join_carry(sliced, self._carries(sliced, {position: rows_before()}))
             .where(carried < count)
-            .withColumn(position, carried + F.row_number().over(window) - 1)
+            .withColumn(position, carried + F.row_number().over(self._window) - 1)
             .where(F.col(position) < count)
             .drop(_SLICE, _carry(position))
         )
@@ -170,34 +170,37 @@ class SlicedWindow:
     def _key(self) -> Column:
         return F.struct(*self.group, *self.order)
 
-    def _with_carry(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        key_type = rows.select(*self.group, *self.order).schema.simpleString()
-        if key_type != self.key_type.simpleString():
-            raise TypeError(f"fitted to {self.key_type.simpleString()} but given {key_type}")
-        place = [_SLICE, *self.group]
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(_SLICE, *self.group).orderBy(*self.order)
+
+    def _carries(self, sliced: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """The scans' results over the other slices, for each slice of a group that is cut.
+
+        A group with k cuts spans k + 1 slices, so there are fewer than 2 * MAX_SLICES rows.
+        """
         hashes = ", ".join(f"{value}L" for value in self.cut_group_hashes) or "NULL"
         across = Window.partitionBy("_hash", *self.group).orderBy(_SLICE)
-        carry = (
-            self._with_slice(rows)
-            .withColumn("_hash", _group_hash(self.group))
+        return (
+            sliced.withColumn("_hash", _group_hash(self.group))
             .where(f"_hash IN ({hashes})")
-            .groupBy("_hash", *place)
-            .agg(*[scan.summarize(self._key).alias(_carry(name)) for name, scan in scans.items()])
-            .select(
-                *[F.col(name).alias(_carry(name)) for name in place],
-                *[
-                    scan.over(F.col(_carry(name)), across).alias(_carry(name))
-                    for name, scan in scans.items()
-                ],
-            )
+            .groupBy("_hash", _SLICE, *self.group)
+            .agg(*[scan.summarize(self._key).alias(name) for name, scan in scans.items()])
+            .withColumns({name: scan.over(F.col(name), across) for name, scan in scans.items()})
+            .drop("_hash")
         )
-        # A group with k cuts spans k + 1 slices, so `carry` has under 2 * MAX_SLICES rows.
-        same_place = [F.equal_null(name, _carry(name)) for name in place]
-        joined = self._with_slice(rows).join(F.broadcast(carry), same_place, "left")
+
+    def _join_carry(self, sliced: DataFrame, carries: DataFrame) -> DataFrame:
+        place = [_SLICE, *self.group]
+        renamed = broadcast_if_small(carries.toDF(*map(_carry, carries.columns)))
+        joined = sliced.join(renamed, [F.equal_null(name, _carry(name)) for name in place], "left")
         return joined.drop(*map(_carry, place))
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Count the cuts at or below each key by binary search, one projection per bit."""
+        key_type = rows.select(*self.group, *self.order).schema.simpleString()
+        if key_type != self.key_type.simpleString():
+            raise TypeError(f"fitted to {self.key_type.simpleString()} but given {key_type}")
         key, node = self._key, F.col(_SLICE)
         rows = rows.withColumn(_SLICE, F.lit(0))
         for bit in reversed(range(len(self.cuts).bit_length())):
@@ -225,7 +228,6 @@ def _group_hash(group: Sequence[Column | str]) -> Column:
     return F.xxhash64(F.lit(0), *group)
 
 
-def _slice_count(rows: DataFrame, count: int) -> int:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _slice_count(count: int, tasks: int) -> int:
     enough_for_tasks = min(tasks * _SLICES_PER_TASK, count // _FEWEST_ROWS_PER_SLICE)
     return max(MIN_SLICES, enough_for_tasks, count // _MOST_ROWS_PER_SLICE)

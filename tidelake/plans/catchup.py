@@ -128,11 +128,10 @@ def _next_cuts(ladder: DataFrame, progress: DataFrame) -> DataFrame:
 def _commit_round(target: Store, backlog: DataFrame, cursor: str, cuts: DataFrame) -> None:
     round_no = target.notes.get("last_round", 0) + 1
     active = cuts.where("stop IS NOT NULL")
-    rows = above_starts(backlog, cursor, active.selectExpr("db_name", "start", "stop AS _stop"))
     target.commit(
         replace={MARKS: cuts.selectExpr("db_name", "coalesce(stop, start) AS marker")},
         append={
-            ROWS: rows.where(F.col(cursor) <= F.col("_stop")).drop("_stop"),
+            ROWS: above_starts(backlog, cursor, active),
             ROUNDS: active.selectExpr(
                 "db_name",
                 f"{round_no} AS round_no",

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.paths import dataset_of
@@ -28,6 +28,7 @@ from tidelake.reporting import log_step
 from tidelake.sources.lake import LINEAGE_SCHEMA, QUARANTINE, Lake
 from tidelake.sources.landing import LandingArea
 from tidelake.sources.records import Extract
+from tidelake.sources.storage import Location
 from tidelake.workspace import concurrently, materialize
 
 # A load row lists its files, so a larger backlog is worked off in several loads.
@@ -85,8 +86,7 @@ def _load(
     state.commit(notes={"last_load": load_no, "open_loads": [*stopped, load_no]})
 
     files = entries.groupBy("file_path").agg(F.min_by("process_id", "id").alias("process_id"))
-    batches = _rows_to_store(landing.read(files), lake, stopped)
-    staged = concurrently(state.spark, lake.stage, batches)
+    staged = _stage(landing.read(files), lake, stopped)
     # This fails if the lease was taken over meanwhile, before any row has become visible.
     state.commit()
     for staging in staged:
@@ -106,28 +106,43 @@ def _load(
     on_step("manifest")
 
 
-def _rows_to_store(
-    extracts: Sequence[Extract], lake: Lake, stopped: Sequence[int]
-) -> list[list[DataFrame]]:
-    """The frames to write for each table and for the quarantine, less what stopped loads wrote."""
-
-    def without(rows: DataFrame, stored: Callable[[Sequence[int]], DataFrame]) -> DataFrame:
-        if not stopped:
-            return rows
-        paths = broadcast_if_small(stored(stopped).select("file_path").distinct())
-        return rows.join(paths, "file_path", "left_anti")
-
-    by_table: dict[str, list[DataFrame]] = {}
-    for extract in extracts:
-        if extract.table is not None:
-            rows = without(extract.sound, lake.loaded_origins).select(
-                "row.*", *LINEAGE_SCHEMA.names, dataset_of(F.col("file_path")).alias("dataset_path")
-            )
-            by_table.setdefault(extract.table, []).append(rows)
-    if not extracts:
-        return []
-    damaged = without(union_by_name(extract.damaged for extract in extracts), lake.quarantine)
-    return [*by_table.values(), [damaged.withColumn("dataset_path", F.lit(QUARANTINE))]]
+def _stage(extracts: Sequence[Extract], lake: Lake, stopped: Sequence[int]) -> list[Location]:
+    """Write the sound rows and the damaged records aside, less the files that stopped loads stored.
+
+    An extract is read a second time, for the quarantine, only if the first read met damage.
+    """
+    unloaded = _without_paths(lake.loaded_origins, stopped)
+    damage = {id(extract): Observation() for extract in extracts if extract.table is not None}
+
+    def sound_rows(extract: Extract) -> DataFrame:
+        records = extract.records.observe(damage[id(extract)], F.count("reason").alias("records"))
+        dataset = dataset_of(F.col("file_path")).alias("dataset_path")
+        sound = unloaded(Extract(extract.table, records).sound)
+        return sound.select("row.*", *LINEAGE_SCHEMA.names, dataset)
+
+    def stage_table(table: str) -> Location:
+        return lake.stage(sound_rows(extract) for extract in extracts if extract.table == table)
+
+    staged = concurrently(lake.spark, stage_table, {extract.table for extract in extracts} - {None})
+    damaged = [
+        extract.damaged
+        for extract in extracts
+        if extract.table is None or damage[id(extract)].get.get("records") != 0
+    ]
+    if damaged:
+        records = _without_paths(lake.quarantine, stopped)(union_by_name(damaged))
+        staged.append(lake.stage([records.withColumn("dataset_path", F.lit(QUARANTINE))]))
+    return staged
+
+
+def _without_paths(
+    stored_by: Callable[[Sequence[int]], DataFrame], load_nos: Sequence[int]
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter that drops the rows of the landing paths that the given loads have stored."""
+    if not load_nos:
+        return lambda rows: rows
+    paths = broadcast_if_small(stored_by(load_nos).select("file_path").distinct())
+    return lambda rows: rows.join(paths, "file_path", "left_anti")
 
 
 def _stored_records(lake: Lake, load_nos: Sequence[int]) -> DataFrame:

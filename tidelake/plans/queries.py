@@ -16,8 +16,7 @@ from tidelake.functions.cursors import is_time, parse_cursor
 from tidelake.functions.paths import dataset_of, parent_of, parse_landing_path
 from tidelake.functions.times import time_literal
 from tidelake.model import MANIFEST, MARKERS, RUNS, SOURCE_KEY, SPEC_SCHEMA, STATISTICS, SourceTable
-from tidelake.operators.frames import broadcast_if_small, union_by_name, with_schema
-from tidelake.operators.increments import above_starts
+from tidelake.operators.frames import broadcast_if_small, pin_if_small, union_by_name, with_schema
 from tidelake.operators.paging import take_page
 from tidelake.plans import catchup, markers, replay, settings
 from tidelake.plans.convert import consolidate
@@ -63,6 +62,10 @@ def state_from(spark: SparkSession, data_dir: str, *tables: str) -> State:
     return State.adopt(spark, new_folder(spark, "state"), paths)
 
 
+def _sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return settings.resolve_sources(*load_all(spark, data_dir, "table_specs", MARKERS), TABLES)
+
+
 def _key_and_cursor(row: Column, table: SourceTable) -> list[Column]:
     cursor = row[table.cursor] if is_time(table.cursor_type) else F.lit(None)
     return [row[table.key].alias("row_id"), cursor.cast("timestamp_ntz").alias("cursor_time")]
@@ -104,7 +107,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dated_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the new revisions in folders dated by their marker; count what each folder holds."""
-    sources = settings.resolve_sources(*load_all(spark, data_dir, "table_specs", MARKERS), TABLES)
+    sources = _sources(spark, data_dir)
     landing = LandingArea(spark, new_folder(spark, "landing"))
     pages = PagedIncrement(*feeds(spark, data_dir, [REVISION]), sources).land(landing)
     return (
@@ -219,7 +222,7 @@ def ingest_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backlog_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rows and pages of each known source await export, and their cursor bounds."""
-    sources = settings.resolve_sources(*load_all(spark, data_dir, "table_specs", MARKERS), TABLES)
+    sources = _sources(spark, data_dir)
     known = sources.where("NOT skip_reason <=> 'unknown_table'")
     return markers.measure_increments(known, feeds(spark, data_dir)).selectExpr(
         *SOURCE_KEY,
@@ -235,37 +238,36 @@ def backlog_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_from_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the log entries above each database's own start, from its marker or else its spec."""
     (log,) = feeds(spark, data_dir, [LOGGING])
-    sources = settings.resolve_sources(*load_all(spark, data_dir, "table_specs", MARKERS), [LOGGING])
     starts = (
-        sources.where(F.col("source_table") == LOGGING.name)
+        _sources(spark, data_dir)
+        .where(F.col("source_table") == LOGGING.name)
         .withColumn("start", parse_cursor(F.col("starting_value"), LOGGING.cursor_type))
         .where("start IS NOT NULL")
-        .selectExpr(
-            "db_name",
-            "start",
-            "start AS start_value",
-            "start_from",
-            "if(start_from = 'marker', batch_id, NULL) AS batch_id",
-        )
     )
     unusable = log.databases().join(starts, "db_name", "left_anti")
     warn_about(save_table(unusable, new_folder(spark, "no-start")), "databases without a start")
-    return above_starts(log.rows, LOGGING.cursor, starts).select(
-        "log_id", "db_name", "log_type", "start_value", "start_from", "batch_id"
+    resumed = log.increment(starts).join(broadcast_if_small(starts), "db_name")
+    return resumed.selectExpr(
+        "log_id",
+        "db_name",
+        "log_type",
+        "start AS start_value",
+        "start_from",
+        "if(start_from = 'marker', batch_id, NULL) AS batch_id",
     )
 
 
 def ordered_page(spark: SparkSession, data_dir: str, page_no: int = 1) -> DataFrame:
     """Fetch one page of each database's new revisions, by default the second, to inspect it."""
-    starts = settings.marker_starts(load(spark, data_dir, MARKERS), REVISION)
-    increment = above_starts(
-        load(spark, data_dir, "wiki_revision").select("db_name", "rev_id", "rev_timestamp", "page_id"),
-        REVISION.cursor,
-        starts.where("data_size >= 1").select("db_name", "start", "data_size"),
-    )
+    (revisions,) = feeds(spark, data_dir, [REVISION])
+    marked = settings.marker_starts(load(spark, data_dir, MARKERS), REVISION)
+    starts = pin_if_small(marked.where("data_size >= 1").select("db_name", "start", "data_size"))
+    increment = revisions.increment(starts).join(broadcast_if_small(starts), "db_name")
     size = F.col("data_size")
-    page = take_page(increment, REVISION.order, F.try_multiply(size, F.lit(page_no)), size, ["db_name"])
-    return page.drop("data_size")
+    offset = F.try_multiply(size, F.lit(page_no))
+    return take_page(increment, REVISION.order, offset, size, by=["db_name"]).select(
+        "db_name", "rev_id", "rev_timestamp", "page_id", "row_offset"
+    )
 
 
 def validate_table_specs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,10 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every column expression makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run is many short queries. They share generated code only if it stays cached, and they
+    # compile faster without a class loader per session.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -33,6 +33,10 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unique_name() -> str:
     return uuid.uuid4().hex[:12]
 
