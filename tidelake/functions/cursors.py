@@ -12,20 +12,18 @@ from pyspark.sql.types import DataType, DateType, IntegralType, TimestampNTZType
 from tidelake.functions.times import utc_clock_time
 
 # Spark's casts accept far more than this: padding, signs, partial dates and time zones.
-TIME_PATTERN = (
-    r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?)?"
-)
+CLOCK_PATTERN = r"(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?)?"
+TIME_PATTERN = rf"(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{CLOCK_PATTERN}"
 DIGITS_PATTERN = r"[0-9]{1,18}"
 
+CURSOR_TYPES = TimestampNTZType | TimestampType | DateType | IntegralType
+
 
 def is_time(cursor_type: DataType) -> bool:
     """Tell a time or date cursor from an integer one. Other types can't be cursors."""
-    if isinstance(cursor_type, TimestampNTZType | TimestampType | DateType):
-        return True
-    if isinstance(cursor_type, IntegralType):
-        return False
-    raise TypeError(f"a cursor must be a time, date or integer, not {cursor_type.simpleString()}")
+    if not isinstance(cursor_type, CURSOR_TYPES):
+        raise TypeError(f"a cursor is a time, date or integer, not {cursor_type.simpleString()}")
+    return not isinstance(cursor_type, IntegralType)
 
 
 def parse_time(text: Column) -> Column:
@@ -57,6 +55,12 @@ def format_cursor(value: Column, cursor_type: DataType) -> Column:
     return F.rpad(F.overlay(text, F.lit("."), 20), 26, "0")
 
 
+def just_below(value: Column, cursor_type: DataType) -> Column:
+    """The highest marker from which an export still fetches `value`."""
+    is_instant = isinstance(cursor_type, TimestampNTZType | TimestampType)
+    return value - (F.expr("INTERVAL 1 MICROSECOND") if is_instant else 1)
+
+
 def cursor_literal(text: str, cursor_type: DataType) -> Column:
     """A bound given by the caller. Unreadable text raises, because null would select nothing."""
     if not _is_readable(text, cursor_type):

@@ -62,6 +62,16 @@ def parent_of(path: Column, levels: int) -> Column:
     return F.regexp_replace(path, rf"(/[^/]*){{{levels}}}\z", "")
 
 
+def percent_decoded(text: Column) -> Column:
+    """Undo `%XX` escapes. On its own, `url_decode` would take a plus for a space."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def path_below(uri: Column, depth: int) -> Column:
+    """The path of a file's URI relative to a folder that lies `depth` levels below the top."""
+    return percent_decoded(F.regexp_replace(uri, rf"\A[^:/]+:(//[^/]*)?+(/[^/]+){{{depth}}}/", ""))
+
+
 def parse_landing_path(path: Column) -> Column:
     """Split a dated landing path into a struct; null if the path is malformed.
 

@@ -9,6 +9,8 @@ Spark's CSV reader can't check this format: it repairs stray quotes, and it can'
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -18,17 +20,37 @@ from pyspark.sql.types import (
     FractionalType,
     IntegralType,
     StringType,
+    StructField,
+    StructType,
     TimestampNTZType,
     TimestampType,
 )
 
-from tidelake.functions.cursors import parse_cursor
+from tidelake.functions.cursors import CLOCK_PATTERN, parse_cursor
 
 NULL_FIELD = r"\N"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 QUOTED_FIELD = r'"(?:[^"\\]++|\\["\\])*+"'
 _NEXT_FIELD = rf'\G({QUOTED_FIELD}|[^,"]*+),'
+_FIELD_IN_FILE = rf'(?:{QUOTED_FIELD}|[^,"\n]*+)'
+_NEXT_RECORD = rf"\G(?!\z)({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+|[^\n]*+)(?:\n|\z)"
+
+_TIME_TYPES = TimestampNTZType | TimestampType | DateType
+
+# Values that fit their type whatever their digits are: short integers, and days of every year.
+_PLAIN_VALUES = {"boolean": "[01]", "int": "-?[0-9]{1,9}", "bigint": "-?[0-9]{1,18}"}
+_PLAIN_DATE = (
+    "[12][0-9]{3}-(?!02-(?:29|3)|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+)
+
+
+def records_in(file_text: Column) -> Column:
+    """A file's records. A line feed ends one unless it is inside a quoted field.
+
+    Where the syntax is broken the line alone is the record, so a stray quote can't swallow more.
+    """
+    return F.regexp_extract_all(file_text, F.lit(_NEXT_RECORD), 1)
 
 
 def leading_fields(record: Column) -> Column:
@@ -38,7 +60,8 @@ def leading_fields(record: Column) -> Column:
 
 def has_valid_syntax(record: Column, fields: Column) -> Column:
     """Whether the record's `leading_fields` reach its end."""
-    return (F.size(fields) > 0) & (F.octet_length(F.array_join(fields, ",")) == F.octet_length(record))
+    rejoined = F.array_join(fields, ",")
+    return (F.size(fields) > 0) & (F.octet_length(rejoined) == F.octet_length(record))
 
 
 def field_value(field: Column, data_type: DataType) -> Column:
@@ -56,11 +79,31 @@ def field_value(field: Column, data_type: DataType) -> Column:
     if isinstance(data_type, FractionalType):
         number = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
         return F.when(text.rlike(number), text.try_cast(data_type.simpleString()))
-    if isinstance(data_type, TimestampNTZType | TimestampType | DateType):
+    if isinstance(data_type, _TIME_TYPES):
         return parse_cursor(text, data_type)
     raise TypeError(f"database exports have no {data_type.simpleString()} fields")
 
 
+def plainly_fits(record: Column, schema: StructType) -> Column:
+    """Whether a single match shows that the record fits `schema`. False proves nothing.
+
+    This clears nearly all records at a fraction of the cost of splitting and casting them.
+    """
+    return record.rlike(rf"\A{','.join(map(_plain_field, schema))}\z")
+
+
+def _plain_field(column: StructField) -> str:
+    if isinstance(column.dataType, StringType):
+        spellings = [QUOTED_FIELD, r'[^,"\\]*+']
+    elif isinstance(column.dataType, _TIME_TYPES):
+        spellings = [f'"{_PLAIN_DATE}{CLOCK_PATTERN}"']
+    else:
+        spellings = [_PLAIN_VALUES.get(column.dataType.simpleString(), "(?!)")]
+    if column.nullable:
+        spellings.append(re.escape(NULL_FIELD))
+    return f"(?:{'|'.join(spellings)})"
+
+
 def record_bytes(record: Column) -> Column:
     """The space a record takes in its file, with its closing line feed."""
     return F.octet_length(record).cast("long") + 1

@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL spells it, so that dots and spaces in it mean nothing."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def changed_columns(old: Column, new: Column, columns: Sequence[str]) -> Column:
     """The names of the fields in which two structs differ, joined by commas. Null equals null."""
     return F.concat_ws(",", *[F.when(~old[name].eqNullSafe(new[name]), name) for name in columns])

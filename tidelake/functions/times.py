@@ -7,7 +7,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_SECOND = 1_000_000
+_MICROS_PER_SECOND = 1_000_000
+_MICROS_PER_DAY = 86_400 * _MICROS_PER_SECOND
 
 # Options for `to_json` and `from_json`, whose default formats stop at milliseconds.
 JSON_TIME_FORMATS = {
@@ -31,8 +32,11 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(18,6)")
 
 
-def micros_between(earlier: Column, later: Column) -> Column:
-    return (seconds_between(earlier, later) * MICROS_PER_SECOND).cast("long")
+def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970. Spark's `unix_micros` would go through the session's time zone."""
+    day = time.cast("date")
+    within_day = ((time - day) * _MICROS_PER_SECOND).cast("long")
+    return F.unix_date(day) * _MICROS_PER_DAY + within_day
 
 
 def whole_seconds_between(earlier: Column, later: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tidelake.model import SourceTable
 from tidelake.operators.frames import broadcast_if_small
 from tidelake.operators.windows import scan_in_order, sum_before
 from tidelake.sources.store import ROWS, Store
+from tidelake.workspace import parallel_tasks
 
 TASK_BYTES = 128 * 2**20
 ROWS_PER_FILE = 500_000
@@ -45,8 +48,9 @@ def plan_rewrite_tasks(listing: DataFrame, task_bytes: int = TASK_BYTES) -> Data
         files, ["layout"], ["written_at", "file_path"], offset=sum_before(F.col("file_bytes"))
     )
     task_no = quotient(F.col("offset"), F.col("stride")).cast("string")
+    task_id = F.concat_ws("-", "layout", task_no).alias("task_id")
     return placed.join(broadcast_if_small(strides), "layout").select(
-        "file_path", "dataset_path", "file_bytes", F.concat_ws("-", "layout", task_no).alias("task_id")
+        "file_path", "dataset_path", "file_bytes", task_id
     )
 
 
@@ -61,13 +65,17 @@ def compact(dataset: Store, table: SourceTable, rows_per_file: int = ROWS_PER_FI
     sizes = rows.groupBy(*_FOLDER).agg(ceil_div(F.count("*"), rows_per_file).alias("_files"))
     # A row's place in its old file spreads even equal rows, and is the same on every retry.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    row_count = rows.count()
+    tasks = max(parallel_tasks(dataset.spark), math.ceil(row_count / rows_per_file))
+    # The files of a folder go to consecutive tasks, so no two of them can merge into one.
+    task = F.pmod(F.hash(*_FOLDER) + F.pmod("_place", "_files"), F.lit(tasks)).cast("int")
     arranged = (
         rows.withColumn("_place", place)
         .join(broadcast_if_small(sizes), _FOLDER)
-        .repartition(*_FOLDER, F.pmod("_place", "_files"))
+        .repartitionById(tasks, task)
         .select(*rows.columns)
         .sortWithinPartitions(*_FOLDER, *table.order)
     )
     compacted = dataset.stage(ROWS, arranged, partition_by=_FOLDER)
-    check_row_count(rows.count(), dataset.scan(compacted).count())
+    check_row_count(row_count, dataset.scan(compacted).count())
     dataset.commit({ROWS: compacted})

@@ -80,7 +80,7 @@ def lake_compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each dataset's columns from all its footers, and flag conflicting types."""
     listing = load(spark, data_dir, "lake_files")
-    unreadable = save_table(footers.unreadable_files(listing), new_folder(spark, "unreadable-files"))
+    unreadable = save_table(footers.unreadable_files(listing), new_folder(spark, "unreadable"))
     warn_about(unreadable, "files whose footer can't be read")
     return footers.merge_schemas(footers.live_files(listing))
 

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.functions.cursors import cursor_literal, format_cursor
+from tidelake.functions.cursors import cursor_literal, format_cursor, just_below
 from tidelake.functions.numbers import total
-from tidelake.model import RunStatus, SourceTable
+from tidelake.functions.records import NULL_FIELD, field_value
+from tidelake.model import TEXT, RunStatus, SourceTable
 from tidelake.operators.frames import broadcast_if_small
 from tidelake.sources.store import ROWS, Store, Table
 
 REMOVED = "removed_rows"
+UNTYPED = "untyped_rows"
 
 
 class RowCountMismatch(RuntimeError):
@@ -49,8 +52,8 @@ def roll_back_unfinished(dataset: Store, runs: DataFrame, table: SourceTable) ->
     completed = runs.where(F.col("status") == RunStatus.COMPLETED)
     completed = broadcast_if_small(completed.select(F.col("id").alias("process_id")))
     rows = dataset.read(ROWS)
-    removed = dataset.stage(REMOVED, rows.join(completed, "process_id", "left_anti"))
-    kept = rows.join(completed, "process_id", "left_semi").select(*rows.columns)
+    removed = dataset.stage(REMOVED, rows.join(completed, "process_id", "anti"))
+    kept = rows.join(completed, "process_id", "semi").select(*rows.columns)
     dataset.commit(replace={ROWS: kept}, append={REMOVED: removed})
     return _rollback_report(dataset.read(ROWS), dataset.scan(removed), table)
 
@@ -66,13 +69,29 @@ def _rollback_report(kept: DataFrame, removed: DataFrame, table: SourceTable) ->
     losses = removed.groupBy("db_name").agg(
         F.count("*").alias("removed_rows"),
         F.count_distinct("process_id").alias("removed_runs"),
-        (F.min(table.cursor) - F.expr("INTERVAL 1 MICROSECOND")).alias("restart_marker"),
-    )
-    return (
-        survivors.join(losses, "db_name", "left")
-        .fillna(0)
-        .select("db_name", "kept_rows", "removed_rows", "removed_runs", "lost_ids", "restart_marker")
+        just_below(F.min(table.cursor), table.cursor_type).alias("restart_marker"),
     )
+    counts = ["kept_rows", "removed_rows", "removed_runs", "lost_ids"]
+    report = survivors.join(losses, "db_name", "left").fillna(0, counts)
+    return report.select("db_name", *counts, "restart_marker")
+
+
+def restore_types(dataset: Store, table: SourceTable) -> None:
+    """Give a dataset of positional text columns the names and types of its table.
+
+    Converting headerless exports without a schema leaves such datasets. Rows with a value that
+    doesn't fit are moved as they are to the side table `untyped_rows`.
+    """
+    rows, width = dataset.read(ROWS), len(table.schema)
+    if not width - table.added_columns <= len(rows.columns) <= width:
+        raise ValueError(f"{table.name} has {width} columns, but the dataset {len(rows.columns)}")
+    texts = [F.nullif(F.col(name), F.lit(NULL_FIELD)) for name in rows.columns]
+    values, fits = [], F.lit(True)
+    for column, text in zip_longest(table.schema, texts, fillvalue=F.lit(None).cast("string")):
+        value = text if column.dataType == TEXT else field_value(text, column.dataType)
+        values.append(value.alias(column.name))
+        fits &= value.isNotNull() | (text.isNull() & F.lit(column.nullable))
+    dataset.commit({ROWS: rows.where(fits).select(*values)}, append={UNTYPED: rows.where(~fits)})
 
 
 def store_by_day(dataset: Store, rows: DataFrame, cursor: str) -> None:
@@ -89,14 +108,11 @@ def backfill_days(dataset: Store, source: DataFrame, cursor: str, first: date, e
     lower, upper = (cursor_literal(day.isoformat(), cursor_type) for day in (first, end))
     extract = source.where((F.col(cursor) >= lower) & (F.col(cursor) < upper))
     stored = dataset.tables[ROWS]
-    untouched = {
-        day: folder
-        for day, folder in stored.parts.items()
-        if not first.isoformat() <= day < end.isoformat()
-    }
-    dataset.commit({ROWS: Table(stored.schema, untouched).plus(_stage_days(dataset, extract, cursor))})
+    untouched = stored.only(day for day in stored.parts if not str(first) <= day < str(end))
+    dataset.commit({ROWS: untouched.plus(_stage_days(dataset, extract, cursor))})
 
 
 def _stage_days(dataset: Store, rows: DataFrame, cursor: str) -> Table:
     day = F.substring(format_cursor(F.col(cursor), rows.schema[cursor].dataType), 1, 10)
-    return dataset.stage_parts(ROWS, rows, day)
+    # Rebalancing gathers a small day in one file and splits a large one across tasks.
+    return dataset.stage_parts(ROWS, rows.withColumn("part", day).hint("rebalance", "part"), "part")

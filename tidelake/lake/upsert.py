@@ -43,7 +43,7 @@ def merge_source(target: Store, source: DataFrame, table: SourceTable) -> None:
                 WHEN in_source THEN 'kept'
                 ELSE 'deleted' END AS action""",
     )
-    ends = starts.union(_ends(source, table)).groupBy("db_name").agg(F.max("_start").alias("_start"))
+    ends = newest_rows(starts.union(_ends(source, table)), ["db_name"], ["_start"])
     target.commit({ROWS: merged.where("row IS NOT NULL").select("row.*", "action"), _STARTS: ends})
 
 

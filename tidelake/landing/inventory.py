@@ -127,11 +127,14 @@ def repeated_versions(
     return (
         row_versions(records, tables)
         .join(runs, "file_path")
+        # A file has one run, so its entry's id can be counted within runs in place of its path.
+        .groupBy(*version, "process_id")
+        .agg(F.count("*").alias("copies"), F.count_distinct("id").alias("files"))
         .groupBy(*version)
         .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("file_path").alias("file_count"),
-            F.count_distinct("process_id").alias("run_count"),
+            F.sum("copies").alias("copies"),
+            F.sum("files").alias("file_count"),
+            F.count("*").alias("run_count"),
         )
         .where("copies > 1")
         .selectExpr(

@@ -8,7 +8,7 @@ from tidelake.landing import inventory
 from tidelake.landing.inference import infer_types
 from tidelake.model import MANIFEST, MARKERS
 from tidelake.reporting import warn_about
-from tidelake.sources.records import ORIGIN, check_records, damaged_records
+from tidelake.sources.records import ORIGIN, check_records, damaged_records, records_of
 from tidelake.wiki import DATED_TABLES, PAGE, load
 from tidelake.workspace import materialize, new_folder, save_table, save_tables
 
@@ -31,9 +31,10 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load page records from before and after `content_model` was added into one dataset."""
-    pages = check_records(_records(spark, data_dir), PAGE)
-    rows = pages.sound.select(*ORIGIN, "field_count", "row.*")
-    return save_tables(new_folder(spark, "pages"), rows=rows, quarantine=pages.damaged)["rows"]
+    records = _records(spark, data_dir)
+    rows = check_records(records, PAGE).sound.select(*ORIGIN, "field_count", "row.*")
+    damaged = damaged_records(records_of(records, PAGE), [PAGE])
+    return save_tables(new_folder(spark, "pages"), rows=rows, quarantine=damaged)["rows"]
 
 
 def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     LongType,
     StringType,
@@ -45,6 +46,7 @@ class RunStatus:
     OPENED = "pending"
     DISPATCHED = "Pending"
     COMPLETED = "Completed"
+    FAILED = "Failed"
 
 
 class Author:
@@ -176,3 +178,16 @@ SPEC_SCHEMA = schema_of(
 )
 
 RECORD_SCHEMA = schema_of(file_path=TEXT, record_no=LONG, record_text=TEXT, landed_at=TIME)
+
+QUARANTINE_SCHEMA = schema_of(
+    file_path=TEXT, record_no=LONG, record_text=TEXT, reason=TEXT, bad_column=TEXT
+)
+
+LISTING_SCHEMA = schema_of(
+    file_path=TEXT,
+    dataset_path=TEXT,
+    file_bytes=LONG,
+    written_at=TIME,
+    removed_at=TIME,
+    file_columns=ArrayType(schema_of(col_name=TEXT, col_type=TEXT)),
+)

@@ -17,7 +17,8 @@ from tidelake.workspace import materialize
 def signature_of(error: Column) -> Column:
     """An error's first line in lower case, with `#` for each number and white space evened out."""
     first_line = F.substring_index(F.coalesce(error, F.lit("")), "\n", 1)
-    general = F.regexp_replace(F.translate(first_line, ascii_uppercase, ascii_lowercase), "[0-9]+", "#")
+    lowered = F.translate(first_line, ascii_uppercase, ascii_lowercase)
+    general = F.regexp_replace(lowered, "[0-9]+", "#")
     tidy = F.trim(F.regexp_replace(general, "[ \t\r]+", " "))
     return F.when(tidy == "", "(blank)").otherwise(tidy)
 

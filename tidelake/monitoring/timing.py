@@ -14,7 +14,7 @@ from tidelake.model import SOURCE_KEY, Stage, Status
 from tidelake.operators.frames import union_by_name
 from tidelake.operators.windows import next_value, scan_in_order, sum_before
 from tidelake.plans.manifest import first_export_entries, is_at
-from tidelake.sources.feeds import FrameFeed
+from tidelake.sources.feeds import Feed
 from tidelake.workspace import materialize
 
 
@@ -66,9 +66,9 @@ def concurrency(manifest: DataFrame, limit: int) -> DataFrame:
         .groupBy("process_id", "time")
         .agg(F.sum("step").alias("change"), F.expr("count_if(step = 1) AS started"))
     )
-    time = F.col("time")
+    time, change = F.col("time"), F.col("change")
     swept = scan_in_order(
-        moments, ["process_id"], ["time"], before=sum_before(F.col("change")), until=next_value(time)
+        moments, ["process_id"], ["time"], before=sum_before(change), until=next_value(time)
     )
     active, lasting = F.col("before") + F.col("change"), seconds_between(time, F.col("until"))
     return swept.groupBy("process_id").agg(
@@ -80,7 +80,7 @@ def concurrency(manifest: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def freshness(feeds: Sequence[FrameFeed], markers: DataFrame, manifest: DataFrame) -> DataFrame:
+def freshness(feeds: Sequence[Feed], markers: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per source with a time cursor, how far its marker trails it and what awaits conversion."""
     newest = union_by_name(
         feed.rows.groupBy("db_name").agg(

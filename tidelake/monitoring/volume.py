@@ -13,7 +13,7 @@ from tidelake.workspace import materialize
 
 
 def roll_up_exports(statistics: DataFrame, runs: DataFrame, markers: DataFrame) -> DataFrame:
-    """Completed pages, rows and runs by database, table and day. `level` counts the grouped columns."""
+    """Completed pages, rows and runs by database, table and day, of which `level` are grouped."""
     attempts = (
         statistics.where(is_at(Stage.EXPORT, Status.COMPLETED))
         .groupBy("process_id", "batch_id")

@@ -1,72 +1,108 @@
-"""Following chains of pointers to their ends."""
+"""Following chains of pointers to their ends.
+
+A *walk* says how far the way from a `node` is known: it reaches `last` in `depth` steps and goes
+on to `next`. Once it has ended it has a `state` instead of a `next`.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Sequence
+from itertools import count
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelake.operators.windows import SlicedWindow
 from tidelake.sources.storage import Location
 from tidelake.workspace import new_folder, save_table
 
 # With h hops in a pass, the distance covered grows (h + 1)-fold per written table.
 _HOPS_PER_PASS = 3
 
+_COMPLETE_AT_NULL = "if(next IS NULL, 'complete', NULL) AS state"
 
-def follow_chains(links: DataFrame, node: str, parent: str) -> DataFrame:
+
+def follow_chains(
+    links: DataFrame, node: str, parent: str, mostly_within: Sequence[str] = ()
+) -> DataFrame:
     """Walk from every node along `parent` to the end of its chain, however long that is.
 
     Returns `node`, `state`, `root_id` and `depth`. The state is `complete` if the walk ends at a
     null parent, `broken` if it ends at a parent that is no node, and `cycle` if it never ends.
 
-    Pointer jumping takes a number of passes that is logarithmic in the longest chain. A chain has
-    a node at every depth, so a pass that finishes no walk proves that the others never end. Many
-    nodes may point at one ancestor; adaptive execution splits such keys in these outer joins.
+    `mostly_within` names groups in which a node's parent tends to be the node just below it. One
+    sort then settles all such stretches, and only the links between stretches are iterated on.
+    It is a hint for speed and never changes the result.
     """
-    spark = links.sparkSession
-    scratch = Location(spark, new_folder(spark, "chains"))
-    walks = _first_steps(links.select(F.col(node).alias("node"), F.col(parent).alias("parent")))
-    open_before, passes = None, 0
-    while True:
-        progress = Observation()
-        walks = walks.observe(progress, F.count_if(F.isnull("state")).alias("open"))
-        walks = save_table(walks, str(scratch / f"pass-{passes}"))
-        if passes:
-            (scratch / f"pass-{passes - 1}").discard()
-        still_open = progress.get["open"]
-        if still_open in (0, open_before):
-            break
-        walks, open_before, passes = _jump(walks), still_open, passes + 1
-    ended = F.col("state").isNotNull()
+    links = links.select(F.col(node).alias("node"), F.col(parent).alias("next"), *mostly_within)
+    if mostly_within:
+        stretches = _walk_stretches(links, mostly_within)
+        targets = stretches.where("depth = 0").selectExpr("next AS node").distinct()
+        junctions = _walk_to_ends(stretches.join(targets, "node", "semi"))
+        walks = _extend(stretches, junctions, hops=1)
+    else:
+        walks = links.selectExpr("node", "node AS last", "0L AS depth", "next", _COMPLETE_AT_NULL)
+        walks = _walk_to_ends(_extend(walks, walks, _HOPS_PER_PASS))
+    ended = F.isnotnull("state")
     return walks.select(
         F.col("node").alias(node),
         F.coalesce("state", F.lit("cycle")).alias("state"),
-        F.when(ended, F.col("at")).alias("root_id"),
+        F.when(ended, F.col("last")).alias("root_id"),
         F.when(ended, F.col("depth")).alias("depth"),
     )
 
 
-def _first_steps(links: DataFrame) -> DataFrame:
-    """One walk per node: where it is `at`, its `depth`, and its `state` once it has ended."""
-    known = links.select(F.col("node").alias("parent"), F.lit(True).alias("moves"))
-    # Roots look themselves up, which spreads them evenly instead of gathering them under null.
-    return (
-        links.selectExpr("node", "parent IS NULL AS is_root", "coalesce(parent, node) AS parent")
-        .join(known, "parent", "left")
-        .selectExpr(
-            "node",
-            "if(moves, parent, node) AS at",
-            "if(moves AND NOT is_root, 1L, 0L) AS depth",
-            "CASE WHEN is_root THEN 'complete' WHEN moves IS NULL THEN 'broken' END AS state",
-        )
+def _walk_stretches(links: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Walk each node back for as long as its parent is the row before it in the same slice."""
+    window = SlicedWindow.fit(links, group, ["node"])
+    in_slice = window.within_slice
+    follows = F.col("next") == F.lag("node").over(in_slice)
+    opening = F.when(~F.col("follows").eqNullSafe(True), F.struct("node", "next", "place"))
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    walks = (
+        window.spread(links)
+        .withColumns({"follows": follows, "place": F.row_number().over(in_slice).cast("long")})
+        .select("node", "place", F.last(opening, ignorenulls=True).over(so_far).alias("head"))
+        .selectExpr("node", "head.node AS last", "place - head.place AS depth", "head.next AS next")
+        .selectExpr("*", _COMPLETE_AT_NULL)
     )
+    return save_table(walks, new_folder(links.sparkSession, "stretches"))
+
 
+def _walk_to_ends(walks: DataFrame) -> DataFrame:
+    """Extend walks by one another, in a number of passes that is logarithmic in the longest.
 
-def _jump(walks: DataFrame) -> DataFrame:
-    """Extend each open walk by the walks ahead of it. A chain's end leads to itself, in 0 steps."""
-    ahead = walks.toDF("at", "next_at", "next_depth", "next_state")
+    A chain has a walk of every length, so a pass that ends none proves that the rest are cycles.
+    """
+    spark = walks.sparkSession
+    scratch = Location(spark, new_folder(spark, "walks"))
+    open_before = None
+    for pass_no in count():
+        walks = save_table(walks, str(scratch / f"pass-{pass_no}"))
+        if pass_no:
+            (scratch / f"pass-{pass_no - 1}").discard()
+        still_open = walks.where("state IS NULL").count()
+        if still_open in (0, open_before):
+            break
+        walks, open_before = _extend(walks, walks, _HOPS_PER_PASS), still_open
+    return walks
+
+
+def _extend(walks: DataFrame, known: DataFrame, hops: int) -> DataFrame:
+    """Append to each open walk the known walk from its `next` node. Without one, it is broken.
+
+    Many walks may lead to one node; adaptive execution splits such keys in these outer joins.
+    """
+    onward = known.selectExpr("node AS via", "struct(last, depth, next, state) AS onward")
+    # Walks that have ended look up their own node, which spreads them instead of heaping on null.
+    via = F.coalesce("next", "node") == F.col("via")
     moving = walks.where("state IS NULL")
-    for _ in range(_HOPS_PER_PASS):
-        moving = moving.join(ahead, "at", "left").selectExpr(
-            "node", "next_at AS at", "depth + next_depth AS depth", "next_state AS state"
+    for _ in range(hops):
+        moving = moving.join(onward, via & F.isnull("state"), "left").selectExpr(
+            "node",
+            "coalesce(onward.last, last) AS last",
+            "depth + coalesce(onward.depth + 1, 0) AS depth",
+            "onward.next AS next",
+            "coalesce(state, if(onward IS NULL, 'broken', onward.state)) AS state",
         )
     return walks.where("state IS NOT NULL").union(moving)

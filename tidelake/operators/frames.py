@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidelake.functions.rows import quoted
+
 SMALL_ROWS = 100_000
 SMALL_BYTES = 32 * 2**20
 
@@ -54,18 +56,18 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def with_schema(rows: DataFrame, schema: StructType, **values: Column | str | int) -> DataFrame:
     """Shape `rows` like `schema`. A column comes from `values`, else from `rows`, else is null."""
-    present = set(rows.columns) | set(values)
-    return rows.withColumns({name: F.lit(value) for name, value in values.items()}).selectExpr(
-        *[
-            f"CAST({f'`{field.name}`' if field.name in present else 'NULL'}"
-            f" AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in schema
-        ]
-    )
+    present = {name: quoted(name) for name in [*rows.columns, *values]}
+    casts = [
+        f"CAST({present.get(field.name, 'NULL')} AS {field.dataType.simpleString()})"
+        for field in schema
+    ]
+    filled = rows.withColumns({name: F.lit(value) for name, value in values.items()})
+    return filled.selectExpr(*casts).toDF(*schema.names)
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    """Concatenate one or more frames. A column that some of them lack is null there."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
 def union_by_position(extracts: Sequence[DataFrame]) -> DataFrame:

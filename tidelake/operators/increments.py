@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tidelake.functions.cursors import cursor_literal, format_cursor
 from tidelake.operators.frames import broadcast_if_small
+from tidelake.operators.windows import SlicedWindow, max_before
 
-# Up to this many databases get a condition of their own, which the scan can prune by.
-MAX_LISTED_RANGES = 64
+# Up to this many databases, looking a start up in a constant is faster than a join.
+MAX_LISTED_STARTS = 64
 
 
 def in_range(cursor: str, cursor_type: DataType, start: str, stop: str | None) -> Column:
@@ -35,52 +36,70 @@ def select_increment(
 def above_starts(feed: DataFrame, cursor: str, starts: DataFrame) -> DataFrame:
     """From a feed of many databases, the rows strictly above their own database's start.
 
-    `starts` has at most one row per `db_name`, with a typed `start` and perhaps an inclusive
-    `stop`. A few starts become a filter. More are joined, after a filter on the lowest of them.
+    `starts` has at most one row per `db_name`, with a typed `start` and perhaps a column of
+    inclusive `stop` values. A null bound selects nothing. The outermost bounds reach the scan,
+    which skips files by them, and the feed isn't shuffled.
     """
-    starts = starts.where("start IS NOT NULL")
-    listed = ranges_as_text(starts).take(MAX_LISTED_RANGES + 1)
-    if len(listed) <= MAX_LISTED_RANGES:
-        return feed.where(in_own_range(cursor, feed.schema[cursor].dataType, listed))
-    bounds = _with_stop(starts).selectExpr("db_name AS _db", "start AS _start", "stop AS _stop")
-    within = f"db_name = _db AND `{cursor}` > _start AND (`{cursor}` > _stop) IS NOT TRUE"
-    recent = select_increment(feed, cursor, lowest_start(starts))
-    return recent.join(broadcast_if_small(bounds), F.expr(within), "left_semi")
-
-
-def ranges_as_text(starts: DataFrame) -> DataFrame:
-    """`starts` with `start` and `stop` as text."""
-    cursor_type = starts.schema["start"].dataType
-    bounds = {name: format_cursor(F.col(name), cursor_type) for name in ("start", "stop")}
-    return _with_stop(starts).withColumns(bounds)
-
-
-def in_own_range(cursor: str, cursor_type: DataType, ranges: Sequence[Row]) -> Column:
-    """Whether a row lies in its database's range, given the rows of `ranges_as_text`.
-
-    The alternatives form a balanced tree, since SQL parsers limit how deep conditions may nest.
-    """
-    if not ranges:
-        return F.lit(False)
-    if len(ranges) == 1:
-        (own,) = ranges
-        within = in_range(cursor, cursor_type, own.start, own.stop)
-        return (F.col("db_name") == own.db_name) & within
-    middle = len(ranges) // 2
-    lower = in_own_range(cursor, cursor_type, ranges[:middle])
-    return lower | in_own_range(cursor, cursor_type, ranges[middle:])
+    bounds = [name for name in ("start", "stop") if name in starts.columns]
+    starts = starts.select("db_name", *bounds).dropna()
+    listed = bounds_as_text(starts).take(MAX_LISTED_STARTS + 1)
+    if not listed:
+        return feed.limit(0)
+    value, db_name, cursor_type = F.col(cursor), F.col("db_name"), feed.schema[cursor].dataType
+    if len(listed) > MAX_LISTED_STARTS:
+        within = (db_name == F.col("_db_name")) & (value > F.col("_start"))
+        if "stop" in bounds:
+            within &= value <= F.col("_stop")
+        renamed = broadcast_if_small(starts.toDF(*[f"_{name}" for name in starts.columns]))
+        return select_increment(feed, cursor, lowest_start(starts)).join(renamed, within, "semi")
+
+    lower = _constant_map({row.db_name: row.start for row in listed}, cursor_type)
+    within = db_name.isin([row.db_name for row in listed])
+    within &= (value > F.array_min(F.map_values(lower))) & (value > lower[db_name])
+    if "stop" in bounds:
+        upper = _constant_map({row.db_name: row.stop for row in listed}, cursor_type)
+        within &= (value <= F.array_max(F.map_values(upper))) & (value <= upper[db_name])
+    return feed.where(within)
+
+
+def _constant_map(bounds: Mapping[str, str], cursor_type: DataType) -> Column:
+    pairs = [(F.lit(name), cursor_literal(text, cursor_type)) for name, text in bounds.items()]
+    return F.create_map(*[part for pair in pairs for part in pair])
+
+
+def bounds_as_text(starts: DataFrame) -> DataFrame:
+    """`starts` with its `start` and `stop` columns as text, which is exact outside Spark too."""
+    return starts.withColumns(
+        {
+            field.name: format_cursor(F.col(field.name), field.dataType)
+            for field in starts.schema
+            if field.name in ("start", "stop")
+        }
+    )
 
 
 def lowest_start(starts: DataFrame) -> str | None:
     """The lowest `start` as text; `None` if there is none."""
-    lowest = ranges_as_text(starts.where("start IS NOT NULL").orderBy("start").limit(1)).first()
+    lowest = bounds_as_text(starts.where("start IS NOT NULL").orderBy("start").limit(1)).first()
     return lowest and lowest.start
 
 
-def _with_stop(starts: DataFrame) -> DataFrame:
-    if "stop" in starts.columns:
-        return starts
-    return starts.withColumn("stop", F.lit(None).cast(starts.schema["start"].dataType))
+def in_key_ranges(rows: DataFrame, key: str, ranges: DataFrame) -> DataFrame:
+    """The rows whose unique `key` lies in any of the ranges, each row once.
+
+    `ranges` has the columns `first_id` and `last_id`, both inclusive. There may be any number of
+    them and they may overlap. One sweep over the keys alone replaces a join on inequalities.
+    """
+    key_type = rows.schema[key].dataType
+    keys = rows.select(F.col(key).alias("key"), F.lit(True).alias("is_row"))
+    openings = ranges.dropna(subset=["first_id", "last_id"]).select(
+        F.col("first_id").cast(key_type).alias("key"), F.lit(False).alias("is_row"), "last_id"
+    )
+    swept = SlicedWindow.fit(keys, [], ["key", "is_row"]).scan(
+        keys.unionByName(openings, allowMissingColumns=True), reach=max_before(F.col("last_id"))
+    )
+    wanted = swept.where("is_row AND key <= reach").select(F.col("key").alias(key))
+    return rows.join(broadcast_if_small(wanted), key, "semi").select(*rows.columns)
 
 
 def measure_increment(rows: DataFrame, cursor: str, by: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Increments and pages of sample tables. Each query takes a session and the folder of its tables."""
+"""Increments and pages of sample tables. Each takes a session and the folder of its tables."""
 
 from __future__ import annotations
 

@@ -6,7 +6,7 @@ the same answers with the work spread evenly, however the rows fall into groups:
 1. A sample of the `(group, order)` keys cuts their range into slices of about equal size.
 2. For the few groups that cross a cut, each slice is reduced to one summary row, map-side.
 3. A window over the summaries tells each slice what lies beyond its edge.
-4. An ordinary window runs inside each slice, and its result is merged with that carry.
+4. Each slice gets a task, which runs an ordinary window and merges its result with that carry.
 
 The rows are shuffled once. The cuts are constants of the plan, so a retried task puts every row
 in the same slice again, and a poor sample can only cost balance, never correctness.
@@ -23,15 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tidelake.functions.times import JSON_TIME_FORMATS
-from tidelake.operators.frames import broadcast_if_small
-from tidelake.workspace import shuffle_tasks
+from tidelake.workspace import parallel_tasks
 
 MIN_SLICES = 8
 MAX_SLICES = 32_768
-_FEWEST_ROWS_PER_SLICE = 2_000
-_MOST_ROWS_PER_SLICE = 2_000_000
-_SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 16
+_FEWEST_ROWS_PER_SLICE = 20_000
+_MOST_ROWS_PER_SLICE = 1_000_000
+_SAMPLES_PER_SLICE = 100
+_MOST_SAMPLES = 400_000
 
 _SLICE = "_slice"
 
@@ -122,21 +121,22 @@ class SlicedWindow:
         rows: DataFrame,
         group: Sequence[str],
         order: Sequence[str],
-        slices: int | None = None,
+        row_count: int | None = None,
     ) -> SlicedWindow:
-        """Choose cuts from a bounded sample of the keys of `rows`.
+        """Choose cuts from a bounded sample of the keys of `rows`. More rows get more slices.
 
-        These needn't be the rows scanned later; a cheaper frame with similar keys will do.
+        These needn't be the rows scanned later; a cheaper frame with similar keys will do. A
+        caller that knows their `row_count` saves a pass over them.
         """
         keys = rows.select(*group, *order)
         key_type = keys.schema.toNullable()
-        count = keys.count()
-        slices = min(slices or _slice_count(count, shuffle_tasks(rows.sparkSession)), MAX_SLICES)
-        wanted = slices * _SAMPLES_PER_SLICE
+        row_count = keys.count() if row_count is None else row_count
+        slices = _slice_count(row_count, parallel_tasks(rows.sparkSession))
+        wanted = min(slices * _SAMPLES_PER_SLICE, _MOST_SAMPLES)
         cut = F.to_json(F.struct("*"), JSON_TIME_FORMATS)
         parsed = F.from_json(cut, key_type, JSON_TIME_FORMATS)
         sample = (
-            keys.sample(min(1.0, wanted / max(count, 1)), seed=0)
+            keys.sample(min(1.0, wanted / max(row_count, 1)), seed=0)
             .orderBy(*group, *order)
             .limit(2 * wanted)
             .select(cut, _group_hash([parsed[name] for name in group]))
@@ -149,60 +149,68 @@ class SlicedWindow:
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. `rows` is read twice and must be the same both times."""
         sliced = self._with_slice(rows)
-        inside = {name: scan.over(scan.value, self._window) for name, scan in scans.items()}
-        merged = {name: scan.merge(F.col(name), F.col(_carry(name))) for name, scan in scans.items()}
-        joined = self._join_carry(sliced.withColumns(inside), self._carries(sliced, scans))
-        return joined.withColumns(merged).drop(_SLICE, *map(_carry, scans))
+        inside = self._by_slice(sliced).withColumns(
+            {name: scan.over(scan.value, self.within_slice) for name, scan in scans.items()}
+        )
+        merged = self._join_carry(inside, self._carries(sliced, scans)).withColumns(
+            {name: scan.merge(F.col(name), F.col(_carry(name))) for name, scan in scans.items()}
+        )
+        return merged.drop(_SLICE, *map(_carry, scans))
 
     def head(self, rows: DataFrame, count: Column, position: str) -> DataFrame:
         """Each group's first `count` rows, with their `position`. Later slices aren't shuffled."""
         sliced = self._with_slice(rows)
         carried = F.zeroifnull(F.col(_carry(position)))
+        placed = self._join_carry(sliced, self._carries(sliced, {position: rows_before()}))
         return (
-            self._join_carry(sliced, self._carries(sliced, {position: rows_before()}))
-            .where(carried < count)
-            .withColumn(position, carried + F.row_number().over(self._window) - 1)
+            self._by_slice(placed.where(carried < count))
+            .withColumn(position, carried + F.row_number().over(self.within_slice) - 1)
             .where(F.col(position) < count)
             .drop(_SLICE, _carry(position))
         )
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Give each slice a task, for window functions that may start afresh `within_slice`."""
+        return self._by_slice(self._with_slice(rows))
+
+    @property
+    def within_slice(self) -> WindowSpec:
+        return Window.partitionBy(_SLICE, *self.group).orderBy(*self.order)
+
     @property
     def _key(self) -> Column:
         return F.struct(*self.group, *self.order)
 
-    @property
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(_SLICE, *self.group).orderBy(*self.order)
+    def _by_slice(self, sliced: DataFrame) -> DataFrame:
+        return sliced.repartitionById(len(self.cuts) + 1, _SLICE)
 
     def _carries(self, sliced: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        """The scans' results over the other slices, for each slice of a group that is cut.
-
-        A group with k cuts spans k + 1 slices, so there are fewer than 2 * MAX_SLICES rows.
-        """
+        """The scans' results over the other slices, for each slice of a group that is cut."""
         hashes = ", ".join(f"{value}L" for value in self.cut_group_hashes) or "NULL"
-        across = Window.partitionBy("_hash", *self.group).orderBy(_SLICE)
+        # One task takes a group's summaries. Spark would warn of that without a partition column.
+        across = Window.partitionBy(*self.group or [F.col(_SLICE) >= 0]).orderBy(_SLICE)
         return (
             sliced.withColumn("_hash", _group_hash(self.group))
             .where(f"_hash IN ({hashes})")
-            .groupBy("_hash", _SLICE, *self.group)
+            .groupBy(_SLICE, *self.group)
             .agg(*[scan.summarize(self._key).alias(name) for name, scan in scans.items()])
             .withColumns({name: scan.over(F.col(name), across) for name, scan in scans.items()})
-            .drop("_hash")
         )
 
     def _join_carry(self, sliced: DataFrame, carries: DataFrame) -> DataFrame:
         place = [_SLICE, *self.group]
-        renamed = broadcast_if_small(carries.toDF(*map(_carry, carries.columns)))
+        # A group with k cuts spans k + 1 slices, so there are fewer than 2 * MAX_SLICES carries.
+        renamed = F.broadcast(carries.toDF(*map(_carry, carries.columns)))
         joined = sliced.join(renamed, [F.equal_null(name, _carry(name)) for name in place], "left")
         return joined.drop(*map(_carry, place))
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Count the cuts at or below each key by binary search, one projection per bit."""
-        key_type = rows.select(*self.group, *self.order).schema.simpleString()
-        if key_type != self.key_type.simpleString():
-            raise TypeError(f"fitted to {self.key_type.simpleString()} but given {key_type}")
-        key, node = self._key, F.col(_SLICE)
-        rows = rows.withColumn(_SLICE, F.lit(0))
+        rows = rows.withColumns({"_key": self._key, _SLICE: F.lit(0)})
+        fitted, given = self.key_type.simpleString(), rows.schema["_key"].dataType.simpleString()
+        if given != fitted:
+            raise TypeError(f"fitted to {fitted} but given {given}")
+        key, node = F.col("_key"), F.col(_SLICE)
         for bit in reversed(range(len(self.cuts).bit_length())):
             pivots = self.cuts[2**bit - 1 :: 2 ** (bit + 1)]
             level = F.from_json(
@@ -210,7 +218,7 @@ class SlicedWindow:
             )
             branch = F.when(F.get(level, node) <= key, 1).otherwise(0)
             rows = rows.withColumn(_SLICE, node * 2 + branch)
-        return rows
+        return rows.drop("_key")
 
 
 def scan_in_order(
@@ -228,6 +236,6 @@ def _group_hash(group: Sequence[Column | str]) -> Column:
     return F.xxhash64(F.lit(0), *group)
 
 
-def _slice_count(count: int, tasks: int) -> int:
-    enough_for_tasks = min(tasks * _SLICES_PER_TASK, count // _FEWEST_ROWS_PER_SLICE)
-    return max(MIN_SLICES, enough_for_tasks, count // _MOST_ROWS_PER_SLICE)
+def _slice_count(row_count: int, tasks: int) -> int:
+    worth_a_task = min(tasks, row_count // _FEWEST_ROWS_PER_SLICE)
+    return min(MAX_SLICES, max(MIN_SLICES, worth_a_task, row_count // _MOST_ROWS_PER_SLICE))

@@ -13,13 +13,13 @@ from pyspark.sql.types import IntegerType
 
 from tidelake.functions.cursors import cursor_literal
 from tidelake.functions.numbers import ceil_div
-from tidelake.model import LONG, TEXT, schema_of
+from tidelake.model import LONG, TEXT, SourceTable, schema_of
 from tidelake.operators.frames import broadcast_if_small, pin_if_small
 from tidelake.operators.increments import above_starts
-from tidelake.operators.windows import SlicedWindow, sum_before
+from tidelake.operators.windows import next_value, rows_before, scan_in_order
 from tidelake.sources.feeds import Feed
 from tidelake.sources.store import ROWS, Store
-from tidelake.workspace import materialize
+from tidelake.workspace import new_folder, save_table
 
 MARKS = "markers"
 ROUNDS = "rounds"
@@ -41,19 +41,23 @@ def reload_with_lookback(
         .withColumn("marker", F.coalesce("marker", cursor_literal(first_marker, table.cursor_type)))
     )
     seen = feed.increment(markers.withColumn("start", F.col("marker") - F.lit(lookback)))
+    extents = pin_if_small(
+        seen.groupBy("db_name").agg(
+            F.max(table.cursor).alias("highest"), F.min(table.key).alias("first_key")
+        )
+    )
 
     fresh = seen
     if ROWS in target.tables:
         # Where keys rise with time, this bound lets the scan skip all of the older files.
-        recent = F.col(table.key) >= seen.agg(F.min(table.key)).scalar()
-        fresh = seen.join(target.read(ROWS).where(recent).select(table.key), table.key, "left_anti")
+        recent = F.col(table.key) >= extents.agg(F.min("first_key")).scalar()
+        fresh = seen.join(target.read(ROWS).where(recent).select(table.key), table.key, "anti")
     inserted = fresh.join(broadcast_if_small(markers), "db_name").select(
         *seen.columns,
         F.lit(run_no).alias("run_no"),
         (F.col(table.cursor) <= markers["marker"]).alias("recovered"),
     )
-    highest = seen.groupBy("db_name").agg(F.max(table.cursor).alias("highest"))
-    moved = markers.join(highest, "db_name", "left").selectExpr(
+    moved = markers.join(extents, "db_name", "left").selectExpr(
         "db_name", "greatest(marker, highest) AS marker"
     )
     target.commit({MARKS: moved}, append={ROWS: inserted}, notes={"last_run": run_no})
@@ -68,11 +72,10 @@ def drain_backlog(target: Store, feed: Feed, starts: DataFrame, parts: int) -> D
     """
     cursor, cursor_type = feed.table.cursor, feed.table.cursor_type
     saved = target.read(MARKS, if_missing=schema_of(db_name=TEXT, marker=cursor_type))
-    starts = pin_if_small(
-        starts.join(saved, "db_name", "full").selectExpr("db_name", "coalesce(marker, start) AS start")
-    )
+    resumed = starts.join(saved, "db_name", "full")
+    starts = pin_if_small(resumed.selectExpr("db_name", "coalesce(marker, start) AS start"))
     backlog = feed.increment(starts)
-    ladder = _rows_up_to(backlog, cursor)
+    ladder = _numbered_cursors(backlog, feed.table)
     sizes = ladder.groupBy("db_name").agg(F.max("rows_up_to").alias("size"))
     progress = pin_if_small(
         starts.join(sizes, "db_name", "left").select(
@@ -105,14 +108,16 @@ def drain_backlog(target: Store, feed: Feed, starts: DataFrame, parts: int) -> D
     return target.read(ROUNDS, if_missing=log_schema)
 
 
-def _rows_up_to(backlog: DataFrame, cursor: str) -> DataFrame:
+def _numbered_cursors(backlog: DataFrame, table: SourceTable) -> DataFrame:
     """Each database's distinct cursor values, with the number of rows at or below each."""
-    values = backlog.select("db_name", F.col(cursor).alias("value"))
-    ties = values.groupBy("db_name", "value").agg(F.count("*").alias("tied"))
-    counted = SlicedWindow.fit(values, ["db_name"], ["value"]).scan(
-        ties, below=sum_before(F.col("tied"))
+    value = F.col("value")
+    keys = backlog.select("db_name", table.cursor, table.key).toDF("db_name", "value", "key")
+    numbered = scan_in_order(
+        keys, ["db_name"], ["value", "key"], below=rows_before(), following=next_value(value)
     )
-    return materialize(counted.selectExpr("db_name", "value", "below + tied AS rows_up_to"))
+    last_of_ties = numbered.where(~value.eqNullSafe(F.col("following")))
+    ladder = last_of_ties.selectExpr("db_name", "value", "below + 1 AS rows_up_to")
+    return save_table(ladder, new_folder(backlog.sparkSession, "cursors"))
 
 
 def _next_cuts(ladder: DataFrame, progress: DataFrame) -> DataFrame:

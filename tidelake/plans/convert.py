@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import Protocol
@@ -10,20 +9,15 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.functions.paths import dataset_of
+from tidelake.functions.paths import dataset_of, table_of
 from tidelake.functions.times import now
 from tidelake.model import MANIFEST, MARKERS, STATE_SCHEMAS, STATISTICS, Stage, Status
-from tidelake.operators.frames import (
-    broadcast_if_small,
-    union_by_name,
-    update_matching,
-    with_schema,
-)
+from tidelake.operators.frames import update_matching, with_schema
 from tidelake.operators.versions import first_rows
 from tidelake.plans.manifest import pending_entries
 from tidelake.plans.publish import publish_pending
 from tidelake.plans.state import DEFAULT_LEASE, State
-from tidelake.plans.statistics import describe_loads, new_load_rows
+from tidelake.plans.statistics import new_load_rows
 from tidelake.reporting import log_step
 from tidelake.sources.lake import LINEAGE_SCHEMA, QUARANTINE, Lake
 from tidelake.sources.landing import LandingArea
@@ -31,15 +25,15 @@ from tidelake.sources.records import Extract
 from tidelake.sources.storage import Location
 from tidelake.workspace import concurrently, materialize
 
-# A load row lists its files, so a larger backlog is worked off in several loads.
-FILES_PER_LOAD = 200_000
-
 
 class Landing(Protocol):
-    """Where a conversion finds its records."""
+    """Where a conversion finds its records. `files` has one row per `file_path`."""
 
     def read(self, files: DataFrame) -> list[Extract]:
-        """The checked records of each `file_path` in `files`, with the columns of `files`."""
+        """The checked records of `files`, with the columns of `files`."""
+
+    def read_damaged(self, files: DataFrame) -> DataFrame:
+        """The records of `files` that belong in the quarantine."""
 
 
 def consolidate(
@@ -49,7 +43,6 @@ def consolidate(
     lake_dir: str,
     database: str | None = None,
     lease: timedelta = DEFAULT_LEASE,
-    files_per_load: int = FILES_PER_LOAD,
     on_step: Callable[[str], None] = log_step,
 ) -> State:
     """Append all pending files to their datasets, and return the state that results.
@@ -63,30 +56,32 @@ def consolidate(
     landing = LandingArea(spark, landing) if isinstance(landing, str) else landing
     lake = Lake(spark, lake_dir)
     with State(spark, state_dir).lease("conversion", lease) as state:
-        pending = pending_entries(state[MANIFEST], state[MARKERS])
-        due = materialize(pending.where(~F.col("process_id").eqNullSafe(state.open_run)))
-        loads = math.ceil(due.count() / files_per_load)
-        for index in range(loads):
-            entries = due.where(F.pmod(F.xxhash64("file_path"), F.lit(loads)) == index)
-            _load(state, landing, lake, entries, on_step)
-        if loads:
-            state.commit(notes={"open_loads": []})
+        files = _due_files(state)
+        if not files.isEmpty():
+            _load(state, landing, lake, files, on_step)
         if database is not None:
             publish_pending(state, lake, database)
             on_step("catalog")
     return state
 
 
+def _due_files(state: State) -> DataFrame:
+    """The first pending entry of each landing path, with its `dataset_path`."""
+    pending = pending_entries(state.open_entries(), state[MARKERS])
+    due = pending.where(~F.col("process_id").eqNullSafe(state.open_run))
+    files = first_rows(due, ["file_path"], by="id")
+    return materialize(files.withColumn("dataset_path", dataset_of(F.col("file_path"))))
+
+
 def _load(
-    state: State, landing: Landing, lake: Lake, entries: DataFrame, on_step: Callable[[str], None]
+    state: State, landing: Landing, lake: Lake, files: DataFrame, on_step: Callable[[str], None]
 ) -> None:
     started = now()
     stopped = state.notes.get("open_loads", [])
     load_no = state.notes.get("last_load", 0) + 1
     state.commit(notes={"last_load": load_no, "open_loads": [*stopped, load_no]})
 
-    files = entries.groupBy("file_path").agg(F.min_by("process_id", "id").alias("process_id"))
-    staged = _stage(landing.read(files), lake, stopped)
+    staged = _stage(landing, lake, files, stopped)
     # This fails if the lease was taken over meanwhile, before any row has become visible.
     state.commit()
     for staging in staged:
@@ -94,55 +89,53 @@ def _load(
         staging.discard()
     on_step("parquet")
 
-    counts = materialize(_stored_records(lake, [*stopped, load_no]))
-    loaded = entries.join(counts, "file_path", "left_semi")
-    loaded = materialize(loaded.withColumn("dataset_path", dataset_of(F.col("file_path"))))
-    loads = describe_loads(loaded, counts, by=["dataset_path"])
+    loaded = materialize(files.join(_stored_records(lake, [*stopped, load_no]), "file_path"))
     state.commit(
-        replace={MANIFEST: _manifest_after(state, loaded, load_no, started)},
-        append={STATISTICS: new_load_rows(state, loads)},
-        notes={"open_loads": stopped},
+        {MANIFEST: state.manifest_with(_open_entries_with(state, loaded, load_no, started))},
+        append={STATISTICS: new_load_rows(state, loaded, by="dataset_path")},
+        notes={"open_loads": []},
     )
     on_step("manifest")
 
 
-def _stage(extracts: Sequence[Extract], lake: Lake, stopped: Sequence[int]) -> list[Location]:
+def _stage(landing: Landing, lake: Lake, files: DataFrame, stopped: list[int]) -> list[Location]:
     """Write the sound rows and the damaged records aside, less the files that stopped loads stored.
 
-    An extract is read a second time, for the quarantine, only if the first read met damage.
+    A table's files are read a second time, for the quarantine, unless the first read found all
+    their records sound.
     """
-    unloaded = _without_paths(lake.loaded_origins, stopped)
-    damage = {id(extract): Observation() for extract in extracts if extract.table is not None}
-
-    def sound_rows(extract: Extract) -> DataFrame:
-        records = extract.records.observe(damage[id(extract)], F.count("reason").alias("records"))
-        dataset = dataset_of(F.col("file_path")).alias("dataset_path")
-        sound = unloaded(Extract(extract.table, records).sound)
-        return sound.select("row.*", *LINEAGE_SCHEMA.names, dataset)
-
-    def stage_table(table: str) -> Location:
-        return lake.stage(sound_rows(extract) for extract in extracts if extract.table == table)
-
-    staged = concurrently(lake.spark, stage_table, {extract.table for extract in extracts} - {None})
-    damaged = [
-        extract.damaged
-        for extract in extracts
-        if extract.table is None or damage[id(extract)].get.get("records") != 0
-    ]
-    if damaged:
-        records = _without_paths(lake.quarantine, stopped)(union_by_name(damaged))
-        staged.append(lake.stage([records.withColumn("dataset_path", F.lit(QUARANTINE))]))
+    files = files.select("file_path", "process_id", "dataset_path")
+    extracts = landing.read(_without(files, lake.loaded_origins(stopped)))
+    tables = sorted({extract.table for extract in extracts})
+
+    def stage_table(table: str) -> tuple[Location, bool]:
+        return _stage_sound(lake, [extract for extract in extracts if extract.table == table])
+
+    outcomes = concurrently(lake.spark, stage_table, tables)
+    staged = [staging for staging, _ in outcomes]
+    # The files that a stopped load stored weren't read now, so nothing is known about them.
+    cleared = [table for table, (_, sound) in zip(tables, outcomes) if sound and not stopped]
+    doubtful = files.where(~table_of(F.col("file_path")).isin(cleared).eqNullSafe(True))
+    if not doubtful.isEmpty():
+        damaged = landing.read_damaged(_without(doubtful, lake.quarantine(stopped)))
+        staged.append(lake.stage([damaged.withColumn("dataset_path", F.lit(QUARANTINE))]))
     return staged
 
 
-def _without_paths(
-    stored_by: Callable[[Sequence[int]], DataFrame], load_nos: Sequence[int]
-) -> Callable[[DataFrame], DataFrame]:
-    """A filter that drops the rows of the landing paths that the given loads have stored."""
-    if not load_nos:
-        return lambda rows: rows
-    paths = broadcast_if_small(stored_by(load_nos).select("file_path").distinct())
-    return lambda rows: rows.join(paths, "file_path", "left_anti")
+def _stage_sound(lake: Lake, extracts: Sequence[Extract]) -> tuple[Location, bool]:
+    """Write the extracts' sound rows aside, and say whether those were all their records."""
+    checks = [Observation() for _ in extracts]
+    staging = lake.stage(
+        extract.records.observe(check, F.expr("count_if(NOT is_sound) AS damaged"))
+        .where("is_sound")
+        .select("row.*", *LINEAGE_SCHEMA.names, "dataset_path")
+        for extract, check in zip(extracts, checks)
+    )
+    return staging, all(check.get.get("damaged") == 0 for check in checks)
+
+
+def _without(files: DataFrame, stored: DataFrame) -> DataFrame:
+    return files.join(stored.select("file_path").distinct(), "file_path", "anti")
 
 
 def _stored_records(lake: Lake, load_nos: Sequence[int]) -> DataFrame:
@@ -152,13 +145,20 @@ def _stored_records(lake: Lake, load_nos: Sequence[int]) -> DataFrame:
     return sound.union(damaged).groupBy("file_path").agg(F.sum("sound").alias("records"))
 
 
-def _manifest_after(state: State, loaded: DataFrame, load_no: int, started: Column) -> DataFrame:
-    """The manifest with the loaded entries closed, and a pending load entry for each file."""
+def _open_entries_with(state: State, loaded: DataFrame, load_no: int, started: Column) -> DataFrame:
+    """The open entries with those of the loaded paths closed, and a load entry for each path."""
+    converted = loaded.select(
+        "file_path", F.lit(Stage.EXPORT).alias("stage"), F.lit(Status.PENDING).alias("status")
+    )
     closed = update_matching(
-        state[MANIFEST], loaded.select("id"), ["id"], status=Status.COMPLETED, updated_by=Stage.LOAD
+        state.open_entries(),
+        converted,
+        converted.columns,
+        status=Status.COMPLETED,
+        updated_by=Stage.LOAD,
     )
     entries = with_schema(
-        first_rows(loaded, ["file_path"], by="id"),
+        loaded,
         STATE_SCHEMAS[MANIFEST],
         id=state.new_ids(MANIFEST, ["id"]),
         file_path=F.col("dataset_path"),

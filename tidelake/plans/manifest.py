@@ -54,7 +54,7 @@ def pending_entries(manifest: DataFrame, markers: DataFrame) -> DataFrame:
     """The entries that await conversion, for the sources that have a marker."""
     known = broadcast_if_small(markers.select("batch_id"))
     pending = manifest.where(is_at(Stage.EXPORT, Status.PENDING))
-    return pending.join(known, "batch_id", "left_semi").select(*INPUT_COLUMNS)
+    return pending.join(known, "batch_id", "semi").select(*INPUT_COLUMNS)
 
 
 def new_export_entries(state: State, pages: DataFrame, started: Column, ended: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.functions.cursors import format_cursor
 from tidelake.functions.numbers import ceil_div
 from tidelake.model import (
     DATA_SOURCE,
@@ -18,7 +19,13 @@ from tidelake.model import (
     SourceTable,
     Status,
 )
-from tidelake.operators.frames import broadcast_if_small, pin_if_small, union_by_name, with_schema
+from tidelake.operators.frames import (
+    broadcast_if_small,
+    pin_if_small,
+    union_by_name,
+    update_matching,
+    with_schema,
+)
 from tidelake.operators.increments import measure_increment
 from tidelake.plans.settings import (
     SKIPPED,
@@ -103,6 +110,21 @@ def advance(state: State, feeds: Sequence[Feed], specs: DataFrame) -> DataFrame:
     return markers
 
 
+def reset_markers(state: State, table: SourceTable, ends: DataFrame, column: str) -> None:
+    """Set the markers of one table by hand, as after a rollback. The next export starts there.
+
+    `ends` has one row per `db_name`, with the new cursor value in `column`. Null changes nothing.
+    """
+    changes = ends.where(F.isnotnull(column)).select(
+        "db_name",
+        F.lit(table.name).alias("source_table"),
+        format_cursor(F.col(column), table.cursor_type).alias("end"),
+    )
+    with state.lease("marker reset"):
+        reset = update_matching(state[MARKERS], changes, SOURCE_KEY, column_end=F.col("change.end"))
+        state.commit({MARKERS: reset})
+
+
 def compare_markers_with_lake(
     markers: DataFrame, lake: DataFrame, source: DataFrame, table: SourceTable
 ) -> DataFrame:

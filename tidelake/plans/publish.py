@@ -30,7 +30,7 @@ def publish_targets(manifest: DataFrame) -> DataFrame:
     return by_dataset.agg(F.count("*").alias("entry_count"))
 
 
-def close_load_entries(manifest: DataFrame, outcomes: DataFrame) -> DataFrame:
+def _close_load_entries(state: State, outcomes: DataFrame) -> None:
     """Move the pending load entries of each `dataset_path` on, with its `new_status`."""
     changes = outcomes.select(
         F.col("dataset_path").alias("file_path"),
@@ -38,14 +38,15 @@ def close_load_entries(manifest: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.lit(Status.PENDING).alias("status"),
         "new_status",
     )
-    return update_matching(
-        manifest,
+    entries = update_matching(
+        state.open_entries(),
         changes,
         ["file_path", "stage", "status"],
         stage=Stage.PUBLISH,
         status=F.col("change.new_status"),
         updated_by=Stage.PUBLISH,
     )
+    state.commit({MANIFEST: state.manifest_with(entries)})
 
 
 def publish_pending(state: State, lake: Lake, database: str) -> None:
@@ -53,14 +54,14 @@ def publish_pending(state: State, lake: Lake, database: str) -> None:
 
     Any other error raises and leaves the entries pending for the next run.
     """
-    targets = [row.dataset_path for row in publish_targets(state[MANIFEST]).collect()]
+    targets = [row.dataset_path for row in publish_targets(state.open_entries()).collect()]
     if not targets:
         return
     catalog = catalog_of(lake, database)
 
     def publish(dataset_path: str) -> dict[str, str]:
         try:
-            catalog.publish(dataset_path, lake.location(dataset_path))
+            catalog.publish_new_loads(dataset_path, lake.location(dataset_path))
         except SchemaConflict as conflict:
             log.warning("not published: %s", conflict)
             return {"dataset_path": dataset_path, "new_status": Status.FAILED}
@@ -68,7 +69,7 @@ def publish_pending(state: State, lake: Lake, database: str) -> None:
 
     statuses = concurrently(state.spark, publish, targets)
     outcomes = local_frame(state.spark, statuses, schema_of(dataset_path=TEXT, new_status=TEXT))
-    state.commit({MANIFEST: close_load_entries(state[MANIFEST], outcomes)})
+    _close_load_entries(state, outcomes)
 
 
 def publish_from_listing(state: State, lake_files: DataFrame) -> DataFrame:
@@ -79,18 +80,18 @@ def publish_from_listing(state: State, lake_files: DataFrame) -> DataFrame:
     row per target with its counts, `action` and `new_status`.
     """
     with state.lease("publication"):
-        targets = pin_if_small(publish_targets(state[MANIFEST]))
-        files = live_files(lake_files).join(broadcast_if_small(targets), "dataset_path", "left_semi")
+        targets = pin_if_small(publish_targets(state.open_entries()))
+        files = live_files(lake_files).join(broadcast_if_small(targets), "dataset_path", "semi")
         columns = materialize(merge_schemas(files))
         outcomes = materialize(_judge_targets(targets, files, columns))
 
         accepted = outcomes.where("action <> 'reject'")
         earlier = state.read(PUBLISHED_SCHEMAS, if_missing=columns.schema)
-        schemas = earlier.join(accepted, "dataset_path", "left_anti").unionByName(
-            columns.join(accepted, "dataset_path", "left_semi")
+        schemas = earlier.join(accepted, "dataset_path", "anti").unionByName(
+            columns.join(accepted, "dataset_path", "semi")
         )
         state.commit({PUBLISHED_SCHEMAS: schemas})
-        state.commit({MANIFEST: close_load_entries(state[MANIFEST], outcomes)})
+        _close_load_entries(state, outcomes)
     warn_about(outcomes.where("action = 'reject'").select("dataset_path"), "rejected datasets")
     return outcomes
 

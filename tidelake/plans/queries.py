@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.cursors import is_time, parse_cursor
@@ -39,12 +39,13 @@ from tidelake.wiki import (
     PAGE,
     REVISION,
     TABLES,
+    feed,
     feeds,
     load,
     load_all,
     table_path,
 )
-from tidelake.workspace import concurrently, new_folder, save_table, unique_name
+from tidelake.workspace import new_folder, save_table, unique_name
 
 FIRST_MARKER = "2024-01-01 00:00:00"
 SCHEDULE = ("2024-02-01 00:00:00", "2024-03-01 00:00:00")
@@ -66,9 +67,18 @@ def _sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return settings.resolve_sources(*load_all(spark, data_dir, "table_specs", MARKERS), TABLES)
 
 
-def _key_and_cursor(row: Column, table: SourceTable) -> list[Column]:
+def _identified(records: DataFrame, table: SourceTable) -> DataFrame:
+    """Add the source, the key and the time cursor of each `row` under names that tables share."""
+    row = F.col("row")
     cursor = row[table.cursor] if is_time(table.cursor_type) else F.lit(None)
-    return [row[table.key].alias("row_id"), cursor.cast("timestamp_ntz").alias("cursor_time")]
+    return records.withColumns(
+        {
+            "db_name": row["db_name"],
+            "source_table": F.lit(table.name),
+            "row_id": row[table.key],
+            "cursor_time": cursor.cast("timestamp_ntz"),
+        }
+    )
 
 
 def _scheduled_views(revisions: DataFrame) -> Iterator[FrameFeed]:
@@ -89,30 +99,24 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         landing_dir=str(landing.root),
     )
     path, row = F.col("file_path"), F.col("row")
-
-    def landed(table: SourceTable) -> DataFrame:
-        row_id, cursor_time = _key_and_cursor(row, table)
-        return landing.read_rows(state[MANIFEST].select(path), table).select(
-            "row.db_name",
-            F.lit(table.name).alias("source_table"),
-            row_id,
-            page_no_of(path).alias("page_no"),
-            cursor_time,
-            row[_TEXT_COLUMN[table.name]].alias("row_text"),
-            parent_of(path, 3).alias("folder"),
-        )
-
-    return union_by_name(concurrently(spark, landed, TABLES))
+    files = state[MANIFEST].select(
+        path, page_no_of(path).alias("page_no"), parent_of(path, 3).alias("folder")
+    )
+    landed = union_by_name(
+        _identified(rows, table).withColumn("row_text", row[_TEXT_COLUMN[table.name]]).drop("row")
+        for table, rows in zip(TABLES, landing.read_tables(files, TABLES))
+    )
+    return landed.select(*SOURCE_KEY, "row_id", "page_no", "cursor_time", "row_text", "folder")
 
 
 def dated_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the new revisions in folders dated by their marker; count what each folder holds."""
     sources = _sources(spark, data_dir)
     landing = LandingArea(spark, new_folder(spark, "landing"))
-    pages = PagedIncrement(*feeds(spark, data_dir, [REVISION]), sources).land(landing)
+    pages = PagedIncrement(feed(spark, data_dir, REVISION), sources).land(landing)
+    (records,) = landing.read_tables(pages.select("file_path"), [REVISION])
     return (
-        landing.read_rows(pages.select("file_path"), REVISION)
-        .groupBy("file_path")
+        records.groupBy("file_path")
         .count()
         .withColumn("layout", parse_landing_path(F.col("file_path")))
         .groupBy("layout.db_name", "layout.source_table", "layout.landing_date")
@@ -143,9 +147,8 @@ def export_planned_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         feeds(spark, data_dir, DATED_TABLES),
         LandingArea(spark, new_folder(spark, "landing")),
     )
-    return outcomes.selectExpr(
-        "id", "status", "row_count", "bigint(first_key) AS first_key", "bigint(last_key) AS last_key"
-    )
+    keys = [F.col(name).cast("long").alias(name) for name in ("first_key", "last_key")]
+    return outcomes.select("id", "status", "row_count", *keys)
 
 
 def rerun_failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,16 +161,10 @@ def rerun_failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     written = outcomes.where("row_count > 0")
     plans = written.groupBy("file_path", "starting_value").agg(F.min("id").alias("plan_id"))
-
-    def landed(table: SourceTable) -> DataFrame:
-        return landing.read_rows(written.select("file_path").distinct(), table).select(
-            "file_path",
-            "row.db_name",
-            F.lit(table.name).alias("source_table"),
-            *_key_and_cursor(F.col("row"), table),
-        )
-
-    records = union_by_name(concurrently(spark, landed, DATED_TABLES))
+    landed = landing.read_tables(written.select("file_path").distinct(), DATED_TABLES)
+    records = union_by_name(
+        _identified(rows, table).drop("row") for table, rows in zip(DATED_TABLES, landed)
+    )
     return records.join(broadcast_if_small(plans), "file_path").select(
         "plan_id", *SOURCE_KEY, "row_id", "cursor_time"
     )
@@ -187,7 +184,8 @@ def consolidate_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
         lake.read_table(table).select(
             dataset_of(F.col("file_path")).alias("dataset_path"),
             *ORIGIN,
-            *_key_and_cursor(F.struct(*table.order), table),
+            F.col(table.key).alias("row_id"),
+            F.col(table.cursor).alias("cursor_time"),
             F.col(_LENGTH_COLUMN[table.name]).alias("row_len"),
             F.col(_TEXT_COLUMN[table.name]).alias("row_text"),
         )
@@ -199,7 +197,7 @@ def ingest_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run export, conversion and publication on a schedule; query the published revisions."""
     revisions = load(spark, data_dir, "wiki_revision")
     specs = with_schema(
-        revisions.select("db_name").distinct(),
+        pin_if_small(revisions.select("db_name").distinct()),
         SPEC_SCHEMA,
         spec_id=1,
         table_name=REVISION.name,
@@ -209,8 +207,8 @@ def ingest_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     folder, database = new_folder(spark, "schedule"), f"wiki_{unique_name()}"
     state_dir, landing_dir, lake_dir = (f"{folder}/{name}" for name in ("state", "landing", "lake"))
-    for feed in _scheduled_views(revisions):
-        export_increments(spark, [feed], specs, state_dir, landing_dir)
+    for view in _scheduled_views(revisions):
+        export_increments(spark, [view], specs, state_dir, landing_dir)
         consolidate(spark, landing_dir, state_dir, lake_dir, database)
 
     published = [
@@ -237,14 +235,14 @@ def backlog_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_from_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the log entries above each database's own start, from its marker or else its spec."""
-    (log,) = feeds(spark, data_dir, [LOGGING])
+    log = feed(spark, data_dir, LOGGING)
     starts = (
         _sources(spark, data_dir)
         .where(F.col("source_table") == LOGGING.name)
         .withColumn("start", parse_cursor(F.col("starting_value"), LOGGING.cursor_type))
         .where("start IS NOT NULL")
     )
-    unusable = log.databases().join(starts, "db_name", "left_anti")
+    unusable = log.databases().join(starts, "db_name", "anti")
     warn_about(save_table(unusable, new_folder(spark, "no-start")), "databases without a start")
     resumed = log.increment(starts).join(broadcast_if_small(starts), "db_name")
     return resumed.selectExpr(
@@ -259,7 +257,7 @@ def resume_from_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_page(spark: SparkSession, data_dir: str, page_no: int = 1) -> DataFrame:
     """Fetch one page of each database's new revisions, by default the second, to inspect it."""
-    (revisions,) = feeds(spark, data_dir, [REVISION])
+    revisions = feed(spark, data_dir, REVISION)
     marked = settings.marker_starts(load(spark, data_dir, MARKERS), REVISION)
     starts = pin_if_small(marked.where("data_size >= 1").select("db_name", "start", "data_size"))
     increment = revisions.increment(starts).join(broadcast_if_small(starts), "db_name")
@@ -311,7 +309,7 @@ def load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.join(state[MARKERS].select("batch_id", *SOURCE_KEY), "batch_id").select(
         "batch_id",
         *SOURCE_KEY,
-        "last_input.process_id",
+        "process_id",
         "file_count",
         "empty_files",
         "job_records_count",
@@ -335,8 +333,8 @@ def publish_pending_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the revisions on a schedule, rereading 48 hours below each marker for late rows."""
     target = Store(spark, new_folder(spark, "revisions"))
-    for feed in _scheduled_views(load(spark, data_dir, "wiki_revision")):
-        catchup.reload_with_lookback(target, feed, FIRST_MARKER, LOOKBACK)
+    for view in _scheduled_views(load(spark, data_dir, "wiki_revision")):
+        catchup.reload_with_lookback(target, view, FIRST_MARKER, LOOKBACK)
     return target.read(ROWS).select("rev_id", "db_name", "rev_timestamp", "run_no", "recovered")
 
 
@@ -345,7 +343,7 @@ def drain_backlog_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = settings.marker_starts(load(spark, data_dir, MARKERS), REVISION)
     return catchup.drain_backlog(
         Store(spark, new_folder(spark, "revisions")),
-        *feeds(spark, data_dir, [REVISION]),
+        feed(spark, data_dir, REVISION),
         starts.where("start IS NOT NULL").select("db_name", "start"),
         BACKLOG_PARTS,
     )

@@ -13,7 +13,7 @@ from tidelake.model import SOURCE_KEY, SourceTable
 from tidelake.operators.frames import broadcast_if_small, pin_if_small, union_by_name
 from tidelake.operators.versions import first_rows
 from tidelake.reporting import warn_about
-from tidelake.sources.feeds import Feed, FrameFeed
+from tidelake.sources.feeds import Feed
 
 SKIPPED = "skipped_sources"
 
@@ -49,10 +49,15 @@ def resolve_sources(
     return pin_if_small(chosen.withColumn("skip_reason", _first_fault(tables)))
 
 
+def usable_sources(sources: DataFrame, table_name: str) -> DataFrame:
+    """The resolved sources of one table that can be exported."""
+    return sources.where((F.col("source_table") == table_name) & F.isnull("skip_reason"))
+
+
 def starts_of(sources: DataFrame, table: SourceTable) -> DataFrame:
-    """The resolved sources of one table that can be exported, with their typed `start`."""
-    usable = sources.where((F.col("source_table") == table.name) & F.isnull("skip_reason"))
-    return usable.withColumn("start", parse_cursor(F.col("starting_value"), table.cursor_type))
+    """The `usable_sources` of a table, with their typed `start`."""
+    start = parse_cursor(F.col("starting_value"), table.cursor_type)
+    return usable_sources(sources, table.name).withColumn("start", start)
 
 
 def marker_starts(markers: DataFrame, table: SourceTable) -> DataFrame:
@@ -69,7 +74,7 @@ def read_above_markers(feed: Feed, markers: DataFrame, default_start: str) -> Da
     table = feed.table
     marked = marker_starts(markers, table).select("db_name", "column_end", "start")
     warn_about(marked.where("start IS NULL").drop("start"), "unreadable markers")
-    unmarked = feed.databases().join(marked, "db_name", "left_anti")
+    unmarked = feed.databases().join(marked, "db_name", "anti")
     defaults = unmarked.withColumn("start", cursor_literal(default_start, table.cursor_type))
     return feed.increment(pin_if_small(marked.drop("column_end").union(defaults)))
 
@@ -79,7 +84,7 @@ def skipped_sources(sources: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     unlisted = [
         feed.databases()
         .withColumn("source_table", F.lit(feed.table.name))
-        .join(sources, SOURCE_KEY, "left_anti")
+        .join(sources, SOURCE_KEY, "anti")
         .withColumn("skip_reason", F.lit("not_configured"))
         for feed in feeds
     ]
@@ -87,8 +92,8 @@ def skipped_sources(sources: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return union_by_name([faulty, *unlisted])
 
 
-def validate_specs(specs: DataFrame, feeds: Sequence[FrameFeed]) -> DataFrame:
-    """Give every spec a verdict, and count the rows that a good one would export or never export."""
+def validate_specs(specs: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Give every spec a verdict, and count the rows that a good one would and wouldn't export."""
     settings = _as_settings(specs)
     firsts = settings.groupBy(*SOURCE_KEY).agg(F.min("spec_id").alias("first_spec"))
     judged = pin_if_small(
@@ -109,7 +114,7 @@ def validate_specs(specs: DataFrame, feeds: Sequence[FrameFeed]) -> DataFrame:
     )
 
 
-def _rows_around_start(feed: FrameFeed, judged: DataFrame) -> DataFrame:
+def _rows_around_start(feed: Feed, judged: DataFrame) -> DataFrame:
     starts = starts_of(judged, feed.table).select("db_name", "spec_id", "start")
     return (
         feed.rows.select("db_name", F.col(feed.table.cursor).alias("cursor"))

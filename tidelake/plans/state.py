@@ -10,13 +10,19 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelake.model import DATA_SOURCE, RUNS, SOURCE_TYPE, STATE_SCHEMAS, Stage
+from tidelake.model import DATA_SOURCE, MANIFEST, RUNS, SOURCE_TYPE, STATE_SCHEMAS, Stage, Status
 from tidelake.operators.frames import union_by_name, with_schema
-from tidelake.sources.store import ConflictingCommit, Store
+from tidelake.sources.store import ConflictingCommit, Content, Store, Table
+from tidelake.workspace import parallel_tasks, unique_name
 
 DEFAULT_LEASE = timedelta(hours=6)
 
-_ID_LANES = 64
+# Parts of the manifest whose names start like this hold no pending entry.
+_CLOSED = "closed-"
+_ID_LANES_PER_TASK = 8
+
+# Ids beyond this are placeholders, not counts, and counting on from one would overflow.
+_LAST_COUNTED_ID = 2**62
 
 
 class RunInProgress(RuntimeError):
@@ -38,6 +44,25 @@ class State(Store):
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name, STATE_SCHEMAS.get(name))
 
+    def open_entries(self) -> DataFrame:
+        """The manifest entries that jobs may still change: all pending ones and perhaps more."""
+        return self.scan(self._manifest_parts(closed=False))
+
+    def manifest_with(self, entries: DataFrame) -> Content:
+        """The manifest with `entries` in place of its `open_entries`, for a commit.
+
+        Those that are no longer pending are put in a part that later runs don't rewrite, so the
+        cost of a run depends on its own files and not on the length of the history.
+        """
+        is_pending = F.col("status") == Status.PENDING
+        part = F.when(is_pending, "open").otherwise(f"{_CLOSED}{unique_name()}")
+        labelled, history = entries.withColumn("part", part), self._manifest_parts(closed=True)
+        return lambda: history.plus(self.stage_parts(MANIFEST, labelled, by="part"))
+
+    def _manifest_parts(self, closed: bool) -> Table:
+        manifest = self.tables.get(MANIFEST, Table(STATE_SCHEMAS[MANIFEST], {}))
+        return manifest.only(part for part in manifest.parts if part.startswith(_CLOSED) == closed)
+
     @contextmanager
     def lease(self, job: str, duration: timedelta = DEFAULT_LEASE) -> Iterator[State]:
         """Keep other runs out while a job works, or raise `RunInProgress`.
@@ -54,6 +79,7 @@ class State(Store):
         except ConflictingCommit as conflict:
             raise RunInProgress(f"another run has just started on {self.root}") from conflict
         try:
+            self.tidy()
             yield self
         finally:
             with suppress(ConflictingCommit):
@@ -77,8 +103,8 @@ class State(Store):
             for name in STATE_SCHEMAS
             if name in self.tables
         ]
-        highest = union_by_name(used).agg(F.max("id")).first()[0] if used else None
-        return (highest or 0) + 1
+        highest = _highest_id(union_by_name(used)).first()[0] if used else 0
+        return highest + 1
 
     def runs_with(self, run_id: int, status: str, started: Column) -> DataFrame:
         """The table of runs with one run added or replaced."""
@@ -100,9 +126,12 @@ class State(Store):
 
         The rows are counted in interleaved lanes rather than in one task, which leaves small gaps.
         """
-        lane = F.pmod(F.xxhash64(*unique), F.lit(_ID_LANES))
+        lanes = parallel_tasks(self.spark) * _ID_LANES_PER_TASK
+        lane = F.pmod(F.xxhash64(*unique), F.lit(lanes))
         place = F.row_number().over(Window.partitionBy(lane).orderBy(*unique)).cast("long") - 1
-        highest = F.lit(0)
-        if table in self.tables:
-            highest = F.zeroifnull(self[table].agg(F.max("id")).scalar())
-        return highest + place * _ID_LANES + lane + 1
+        highest = _highest_id(self[table]).scalar() if table in self.tables else 0
+        return highest + place * lanes + lane + 1
+
+
+def _highest_id(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("id").between(0, _LAST_COUNTED_ID)).agg(F.zeroifnull(F.max("id")))

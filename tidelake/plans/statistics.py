@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.json_text import parse_whole_json
-from tidelake.functions.numbers import total
+from tidelake.functions.numbers import ceil_div, total
 from tidelake.model import (
     DATA_SOURCE,
-    MANIFEST,
     MARKERS,
     SOURCE_TYPE,
     STATE_SCHEMAS,
@@ -20,11 +17,15 @@ from tidelake.model import (
     Stage,
     Status,
 )
-from tidelake.operators.frames import with_schema
+from tidelake.operators.frames import broadcast_if_small, with_schema
+from tidelake.operators.versions import newest_rows
 from tidelake.plans.manifest import INPUT_COLUMNS, pending_entries
 from tidelake.plans.state import State
 from tidelake.workspace import materialize
 
+# A load row lists its files in one value, so a load with more than these takes several rows.
+FILES_PER_LOAD_ROW = 100_000
+
 
 def plan_rows(statistics: DataFrame) -> DataFrame:
     """The rows that describe pages, started or not."""
@@ -32,7 +33,7 @@ def plan_rows(statistics: DataFrame) -> DataFrame:
 
 
 def new_plan_rows(state: State, pages: DataFrame, run_id: int) -> DataFrame:
-    """A row for each page, as it stands before the page is exported."""
+    """A row for each page, with the page's `status`. It is at the planning stage."""
     return with_schema(
         pages,
         STATE_SCHEMAS[STATISTICS],
@@ -42,7 +43,6 @@ def new_plan_rows(state: State, pages: DataFrame, run_id: int) -> DataFrame:
         data_source=DATA_SOURCE,
         target_table=F.col("source_table"),
         stage=Stage.PLAN,
-        status=Status.PENDING,
         batch_limit=F.col("batch_size"),
         column_name=F.col("source_column"),
         created_by=Stage.PLAN,
@@ -50,8 +50,8 @@ def new_plan_rows(state: State, pages: DataFrame, run_id: int) -> DataFrame:
     )
 
 
-def started_page(status: Column | str) -> dict[str, Column]:
-    """The columns that change in a plan row once its export has been tried."""
+def started_page() -> dict[str, Column]:
+    """The columns that change in a plan row once its export is tried, whatever the outcome."""
     rerun_params = F.struct(
         F.col("batch_id").alias("BatchID"),
         F.col("source_table").alias("TableName"),
@@ -61,7 +61,6 @@ def started_page(status: Column | str) -> dict[str, Column]:
     )
     return {
         "stage": F.lit(Stage.EXPORT),
-        "status": F.lit(status),
         "updated_by": F.lit(Stage.EXPORT),
         "job_type": F.lit(Author.EXPORT),
         "rerun_params": F.to_json(rerun_params),
@@ -80,30 +79,24 @@ def load_inputs(rerun_params: Column) -> Column:
     return parse_whole_json(rerun_params, "array<struct<file_path: string>>")
 
 
-def describe_loads(entries: DataFrame, record_counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per load, which is all `entries` with the same `by` columns.
+def new_load_rows(
+    state: State, files: DataFrame, by: str, files_per_row: int = FILES_PER_LOAD_ROW
+) -> DataFrame:
+    """A row for each load, which is all `files` with one value of `by`.
 
-    `record_counts` has the `records` per `file_path`. A path listed twice counts once. The lists
-    `file_paths` and `inputs` grow with a load's files, never with its records.
+    `files` has a manifest entry per load and path, with the number of its `records`. A row takes
+    its run and source from its last input.
     """
-    entry = F.struct(*INPUT_COLUMNS)
-    files = entries.groupBy(*by, "file_path").agg(F.collect_list(entry).alias("entries"))
-    return (
-        files.join(record_counts, "file_path", "left")
-        .groupBy(*by)
+    rows_needed = files.groupBy(by).agg(ceil_div(F.count("*"), files_per_row).alias("rows"))
+    loads = (
+        files.join(broadcast_if_small(rows_needed), by)
+        .groupBy(by, F.pmod(F.xxhash64("file_path"), "rows"))
         .agg(
-            F.count("*").alias("file_count"),
-            F.count_if(F.isnull("records")).alias("empty_files"),
             total("records").alias("job_records_count"),
-            F.sort_array(F.collect_list("file_path")).alias("file_paths"),
-            F.sort_array(F.flatten(F.collect_list("entries"))).alias("inputs"),
+            F.sort_array(F.collect_list(F.struct(*INPUT_COLUMNS))).alias("inputs"),
         )
         .withColumn("last_input", F.element_at("inputs", -1))
     )
-
-
-def new_load_rows(state: State, loads: DataFrame) -> DataFrame:
-    """A row for each described load, which takes its run and source from its last input."""
     return with_schema(
         loads.select("last_input.*", "job_records_count", "inputs"),
         STATE_SCHEMAS[STATISTICS],
@@ -118,10 +111,21 @@ def new_load_rows(state: State, loads: DataFrame) -> DataFrame:
 
 
 def record_pending_loads(state: State, records: DataFrame) -> DataFrame:
-    """Save a load row for each source's pending files, and return the described loads."""
+    """Save a load row for each source's pending files, and return one summary per `batch_id`.
+
+    A path listed twice counts once. The records are reduced to a count per file first, so only the
+    column `file_paths` grows with a load, and Spark doesn't build it unless it is selected.
+    """
     with state.lease("load statistics"):
         counts = records.groupBy("file_path").agg(F.count("*").alias("records"))
-        entries = pending_entries(state[MANIFEST], state[MARKERS])
-        loads = materialize(describe_loads(entries, counts, by=["batch_id"]))
-        state.commit(append={STATISTICS: new_load_rows(state, loads)})
-    return loads
+        entries = pending_entries(state.open_entries(), state[MARKERS])
+        paths = newest_rows(entries, ["batch_id", "file_path"], ["id"])
+        files = materialize(paths.join(counts, "file_path", "left"))
+        state.commit(append={STATISTICS: new_load_rows(state, files, by="batch_id")})
+    return files.groupBy("batch_id").agg(
+        F.max_by("process_id", "id").alias("process_id"),
+        F.count("*").alias("file_count"),
+        F.count_if(F.isnull("records")).alias("empty_files"),
+        total("records").alias("job_records_count"),
+        F.sort_array(F.collect_list("file_path")).alias("file_paths"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.functions.times import micros_between, time_literal
+from tidelake.functions.times import epoch_micros
 from tidelake.model import MANIFEST
 from tidelake.operators.chains import follow_chains
 from tidelake.operators.frames import broadcast_if_small
@@ -63,9 +63,8 @@ def _last_batch_changes(classes: DataFrame, changes: DataFrame) -> DataFrame:
     conditional change next meets the first later one that asks for the stage just set. That makes
     chains of changes, and the wanted one is the end of the chain that the class enters.
     """
-    resets = broadcast_if_small(
-        changes.where("change_kind = 'batch'").groupBy("batch_id").agg(F.max("change").alias("reset"))
-    )
+    unconditional = changes.where("change_kind = 'batch'").groupBy("batch_id")
+    resets = broadcast_if_small(unconditional.agg(F.max("change").alias("reset")))
     moves = (
         changes.where("change_kind = 'batch_stage'")
         .dropna(subset=["batch_id", "stage_condition"])
@@ -96,7 +95,7 @@ def _with_successors(moves: DataFrame) -> DataFrame:
     events = moves.select(
         "batch_id",
         "change_id",
-        micros_between(F.col("requested_at"), time_literal("1970-01-01")).alias("time_reversed"),
+        (-epoch_micros(F.col("requested_at"))).alias("time_reversed"),
         F.bitwise_not("change_id").alias("id_reversed"),
         F.expr("stack(2, new_stage, false, stage_condition, true) AS (stage, leaves)"),
     )

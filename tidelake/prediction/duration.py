@@ -26,7 +26,7 @@ def timed_exports(manifest: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def train(exports: DataFrame, path: str) -> None:
-    """Fit a least-squares line per table, and one for all tables under a null name, and save them."""
+    """Fit and save a least-squares line per table, and one for all tables under a null name."""
     (
         exports.rollup("source_table")
         .agg(
@@ -46,9 +46,9 @@ def score(exports: DataFrame, path: str) -> DataFrame:
         "source_table", "struct(startup_seconds, seconds_per_record) AS line"
     )
     overall = lines.where("source_table IS NULL").select("line").scalar()
-    predicted = "round(greatest(line.startup_seconds + line.seconds_per_record * record_count, 0), 6)"
+    on_line = "line.startup_seconds + line.seconds_per_record * record_count"
     return (
         exports.join(broadcast_if_small(lines), "source_table", "left")
         .withColumn("line", F.coalesce("line", overall))
-        .selectExpr(*exports.columns, f"{predicted} AS predicted_seconds")
+        .selectExpr(*exports.columns, f"round(greatest({on_line}, 0), 6) AS predicted_seconds")
     )

@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 from tidelake.model import Stage, Status
 from tidelake.plans.manifest import is_at
 
+_KNOWN_WHEN_PLANNED = (
+    "start_time",
+    "batch_id",
+    "source_table",
+    "batch_offset",
+    "job_records_count",
+)
+
 # All features are categories, and a null one is simply absent, so no row is dropped.
 _FEATURES = {
     "source_feature": "batch_id",
@@ -32,9 +40,7 @@ def finished_pages(statistics: DataFrame, runs: DataFrame) -> DataFrame:
         statistics.where(finished)
         .withColumn("failed", F.col("status") == Status.FAILED)
         .join(runs.selectExpr("id AS process_id", "start_time"), "process_id")
-        .select(
-            "id", "failed", "start_time", "batch_id", "source_table", "batch_offset", "job_records_count"
-        )
+        .select("id", "failed", *_KNOWN_WHEN_PLANNED)
     )
 
 
@@ -53,7 +59,8 @@ def score(pages: DataFrame, path: str) -> DataFrame:
     """Add each page's `risk`, from 0 to 1, by the saved model."""
     scored = LogisticRegressionModel.load(path).transform(_with_features(pages))
     # The last digits depend on the order in which tasks added up their gradients.
-    return scored.select(*pages.columns, F.round(vector_to_array("probability")[1], 6).alias("risk"))
+    risk = F.round(vector_to_array("probability")[1], 6)
+    return scored.select(*pages.columns, risk.alias("risk"))
 
 
 def _with_features(pages: DataFrame) -> DataFrame:

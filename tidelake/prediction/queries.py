@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.times import time_literal
 from tidelake.model import MANIFEST, RUNS, STATISTICS
-from tidelake.models import duration, failure
-from tidelake.models.forecast import forecast_days
+from tidelake.prediction import duration, failure
+from tidelake.prediction.forecast import forecast_days
 from tidelake.monitoring.volume import count_by_day
 from tidelake.wiki import load, load_all
 from tidelake.workspace import materialize, new_folder

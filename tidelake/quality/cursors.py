@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.cursors import is_time
 from tidelake.functions.numbers import total
-from tidelake.functions.times import micros_between, time_literal
+from tidelake.functions.times import epoch_micros
 from tidelake.operators.frames import broadcast_if_small
 from tidelake.operators.windows import max_before, scan_in_order
 
+_MICROS_PER_HOUR = 3_600_000_000
+
 
 def missed_by_nightly_export(rows: DataFrame, key: str, cursor: str, arrival: str) -> DataFrame:
     """The rows that an export at every midnight never fetches, and how far behind they were.
@@ -39,8 +41,25 @@ def missed_by_nightly_export(rows: DataFrame, key: str, cursor: str, arrival: st
             "db_name",
             F.expr("if(cursor IS NULL, 'null_cursor', 'late') AS reason"),
             "marker",
-            micros_between(F.col("cursor"), F.col("marker")).alias("behind_micros"),
+            (epoch_micros(F.col("marker")) - epoch_micros(F.col("cursor"))).alias("behind_micros"),
+        )
+    )
+
+
+def weigh_lookbacks(missed: DataFrame, hours: Sequence[int]) -> DataFrame:
+    """Per database, how many of its late rows a lookback of each length would have caught."""
+    caught = [
+        F.struct(
+            F.lit(length).alias("lookback_hours"),
+            F.count_if(F.col("behind_micros") < length * _MICROS_PER_HOUR).alias("caught_rows"),
         )
+        for length in hours
+    ]
+    return (
+        missed.where("reason = 'late'")
+        .groupBy("db_name")
+        .agg(F.count("*").alias("late_rows"), F.array(*caught).alias("caught"))
+        .select("db_name", F.inline("caught"), "late_rows")
     )
 
 
@@ -85,5 +104,5 @@ def judge_candidates(
 
 def _as_number(rows: DataFrame, name: str) -> Column:
     if is_time(rows.schema[name].dataType):
-        return micros_between(time_literal("1970-01-01"), F.col(name).cast("timestamp_ntz"))
+        return epoch_micros(F.col(name).cast("timestamp_ntz"))
     return F.col(name).cast("long")

@@ -57,9 +57,8 @@ def split_points(rows: DataFrame, cursor: str, ranges: int) -> DataFrame:
         )
         .selectExpr("*", "posexplode(points) AS (position, point)")
         # The sketch holds doubles, which round an "end of time" cursor up past the last real one.
-        .selectExpr(
-            "db_name", "position + 1 AS split_no", "row_count", "least(point, highest) AS split_value"
-        )
+        .withColumn("split_value", F.least("point", "highest"))
+        .selectExpr("db_name", "position + 1 AS split_no", "row_count", "split_value")
     )
 
 
@@ -98,7 +97,7 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataF
     nominees = sampled.where(F.col("count") >= row_count * fraction * min_share / 2).select(*key)
     return (
         values_of(rows)
-        .join(broadcast_if_small(nominees), key, "left_semi")
+        .join(broadcast_if_small(nominees), key, "semi")
         .groupBy(*key)
         .agg(F.count("*").alias("row_estimate"))
         .where(F.col("row_estimate") / max(row_count, 1) >= min_share)

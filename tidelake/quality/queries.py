@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from tidelake.operators.chains import follow_chains
 from tidelake.operators.frames import union_by_name
+from tidelake.operators.increments import in_key_ranges
 from tidelake.operators.versions import newest_rows
 from tidelake.quality import comparison, cursors, profile
+from tidelake.sources.csv_files import read_csv, write_csv
 from tidelake.sources.jdbc import MAX_CONNECTIONS
 from tidelake.wiki import LOGGING, PAGE, PAGE_RECENCY, REVISION, feeds, load, load_all
 from tidelake.workspace import new_folder, save_table
 
 AUDIT_SAMPLE_ROWS = 500
 HOT_KEY_SHARE = 0.01
+LOOKBACK_HOURS = (1, 6, 24, 48, 7 * 24, 30 * 24)
 
 
 def _source_and_lake(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -36,6 +39,14 @@ def missing_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.missing_ranges(*_source_and_lake(spark, data_dir), PAGE.key)
 
 
+def repair_missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all key ranges that the lake lacks as CSV, in one job, and read the pages back."""
+    folder = new_folder(spark, "repair")
+    ranges = save_table(missing_key_ranges(spark, data_dir), f"{folder}/ranges")
+    write_csv(in_key_ranges(load(spark, data_dir, "wiki_page"), PAGE.key, ranges), f"{folder}/csv")
+    return read_csv(spark, f"{folder}/csv")
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the revisions and log entries whose page is in the lake, not loaded yet, or gone."""
     children = {feed.table.name: feed.rows for feed in feeds(spark, data_dir, [REVISION, LOGGING])}
@@ -46,7 +57,8 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parent_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each revision's parents to their end. Loading by rising depth puts parents first."""
-    return follow_chains(_revisions(spark, data_dir), REVISION.key, "parent_id")
+    revisions = _revisions(spark, data_dir)
+    return follow_chains(revisions, REVISION.key, "parent_id", mostly_within=["page_id"])
 
 
 def sampled_lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +76,11 @@ def late_rows_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per database how many late revisions each length of lookback would recover."""
+    return cursors.weigh_lookbacks(late_rows_missed(spark, data_dir), LOOKBACK_HOURS)
+
+
 def cursor_column_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge three candidate cursors of the revisions by their nulls, ties and disorder."""
     candidates = ["rev_id", "rev_timestamp", "inserted_at"]

@@ -1,9 +1,10 @@
-"""Warnings about input that a job had to leave out."""
+"""What jobs tell the log: their steps, their errors, and input that they had to leave out."""
 
 from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 log = logging.getLogger("tidelake")
@@ -21,3 +22,13 @@ def warn_about(findings: DataFrame, what: str) -> None:
 
 def log_step(step: str) -> None:
     log.info("finished step: %s", step)
+
+
+def message_of(error: Exception) -> str:
+    """What went wrong at the bottom of a failure, without the stack traces around it."""
+    if not isinstance(error, Py4JJavaError):
+        return str(error)
+    cause = error.java_exception
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    return cause.toString()

@@ -56,7 +56,7 @@ class Catalog:
         `dropped` (there is no data). Conflicting types raise and leave the entry as it was.
         """
         name = self.name_of(dataset_path)
-        schema = self._merged_schema(location)
+        schema = self._merged_schema(location) if location.exists() else None
         published_at = self._published_location(name)
         if schema is None:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -71,18 +71,40 @@ class Catalog:
         self.spark.catalog.refreshTable(name)
         return outcome
 
-    def _merged_schema(self, location: Location) -> StructType | None:
-        if not location.exists():
-            return None
+    def publish_new_loads(self, dataset_path: str, location: Location) -> str:
+        """Like `publish`, but open only the files of loads that the entry doesn't have yet.
+
+        Loads never change once added. If any is gone, all files are looked at again.
+        """
+        name = self.name_of(dataset_path)
+        loads = {folder.name: folder for folder in location.glob(f"{LOAD_NO}=*")}
+        known = self._partitions(name) if self._published_location(name) == str(location) else set()
+        if not known or not known < loads.keys():
+            return self.publish(dataset_path, location)
+        new = sorted(loads.keys() - known)
+        shown = self.spark.table(name).schema
+        added = self._add_columns(name, shown, self._merged_schema(*map(loads.get, new)) or shown)
+        partitions = " ".join(f"PARTITION ({load})" for load in new)
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(name)
+        return "updated" if added else "refreshed"
+
+    def _partitions(self, name: str) -> set[str]:
+        if LOAD_NO not in self.spark.table(name).columns:
+            return set()
+        return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+    def _merged_schema(self, *folders: Location) -> StructType | None:
+        """All columns of the files in the folders, whose footers the executors read."""
         try:
-            return self.spark.read.parquet(str(location), mergeSchema=True).schema
+            return self.spark.read.parquet(*map(str, folders), mergeSchema=True).schema
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return None
             raise
         except Py4JJavaError as error:
             if "CANNOT_MERGE" in error.java_exception.toString():
-                raise SchemaConflict(f"the files in {location} have conflicting types") from error
+                raise SchemaConflict(f"files in {folders[0]} have conflicting types") from error
             raise
 
     def _published_location(self, name: str) -> str | None:
@@ -108,11 +130,19 @@ class Catalog:
         if moved or any(wanted.get(field.name) != field.dataType for field in shown):
             self.spark.sql(f"DROP TABLE {name}")
             self._create(name, schema, location)
-        elif added := [field for field in schema if field.name not in shown.names]:
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
-        else:
-            return "refreshed"
-        return "updated"
+            return "updated"
+        return "updated" if self._add_columns(name, shown, schema) else "refreshed"
+
+    def _add_columns(self, name: str, shown: StructType, found: StructType) -> bool:
+        """Give the entry the columns of `found` that it lacks, and say whether there were any."""
+        types = {field.name.lower(): field.dataType for field in shown}
+        for field in found:
+            if types.get(field.name.lower(), field.dataType) != field.dataType:
+                raise SchemaConflict(f"files of {name} have conflicting types for {field.name}")
+        added = StructType([field for field in found if field.name.lower() not in types])
+        if added:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
+        return bool(added)
 
 
 def catalog_of(lake: Lake, database: str) -> Catalog:

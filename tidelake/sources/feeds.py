@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from tidelake.model import SourceTable
+from tidelake.operators.frames import union_by_name
 from tidelake.operators.increments import above_starts
 
 
 class Feed(Protocol):
-    """One table's rows from any number of databases."""
+    """One table's rows from any number of databases, told apart by their `db_name`."""
 
-    table: SourceTable
+    @property
+    def table(self) -> SourceTable:
+        """The table's name, key, cursor and schema."""
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows, whatever their cursor."""
 
     def databases(self) -> DataFrame:
-        """The distinct `db_name` values that have rows."""
+        """The distinct `db_name` values."""
 
     def increment(self, starts: DataFrame) -> DataFrame:
         """The rows above the `start` of their `db_name`. Reading them again gives the same rows."""
@@ -35,3 +43,24 @@ class FrameFeed:
 
     def increment(self, starts: DataFrame) -> DataFrame:
         return above_starts(self.rows, self.table.cursor, starts.select("db_name", "start"))
+
+
+@dataclass(frozen=True)
+class CombinedFeed:
+    """Feeds of one table that cover different databases. They are read one after another."""
+
+    feeds: Sequence[Feed]
+
+    @property
+    def table(self) -> SourceTable:
+        return self.feeds[0].table
+
+    @property
+    def rows(self) -> DataFrame:
+        return union_by_name(feed.rows for feed in self.feeds)
+
+    def databases(self) -> DataFrame:
+        return union_by_name(feed.databases() for feed in self.feeds)
+
+    def increment(self, starts: DataFrame) -> DataFrame:
+        return union_by_name(feed.increment(starts) for feed in self.feeds)

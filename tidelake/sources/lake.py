@@ -12,7 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidelake.model import LONG, SOURCE_TYPE, TEXT, SourceTable, schema_of
+from tidelake.model import LONG, QUARANTINE_SCHEMA, SOURCE_TYPE, TEXT, SourceTable, schema_of
 from tidelake.operators.frames import local_frame
 from tidelake.sources.storage import Location, storable
 from tidelake.workspace import unique_name
@@ -22,9 +22,6 @@ QUARANTINE = "Quarantine"
 
 # The columns that the lake adds to each row: where it landed and which run exported it.
 LINEAGE_SCHEMA = schema_of(file_path=TEXT, record_no=LONG, process_id=LONG)
-_QUARANTINE_SCHEMA = schema_of(
-    file_path=TEXT, record_no=LONG, record_text=TEXT, reason=TEXT, bad_column=TEXT
-)
 
 
 class Lake:
@@ -55,26 +52,24 @@ class Lake:
 
     def loaded_origins(self, load_nos: Sequence[int]) -> DataFrame:
         """The landing `file_path` of every row that the given loads added to any dataset."""
-        pattern = f"{SOURCE_TYPE}/*/*/*/{_loads_pattern(load_nos)}"
-        return self._read(pattern, schema_of(file_path=TEXT))
+        loads = [f"{SOURCE_TYPE}/*/*/*/{LOAD_NO}={load_no}" for load_no in load_nos]
+        return self._read(loads, schema_of(file_path=TEXT))
 
     def quarantine(self, load_nos: Sequence[int] | None = None) -> DataFrame:
         """The damaged records of the given loads, or of all."""
-        return self._read(f"{QUARANTINE}/{_loads_pattern(load_nos)}", _QUARANTINE_SCHEMA)
+        if load_nos is None:
+            return self._read([QUARANTINE], QUARANTINE_SCHEMA)
+        loads = [f"{QUARANTINE}/{LOAD_NO}={load_no}" for load_no in load_nos]
+        return self._read(loads, QUARANTINE_SCHEMA)
 
     def read_table(self, table: SourceTable) -> DataFrame:
         """A table's rows from the datasets of all databases, with their lineage."""
         name = storable(table.name)
         schema = StructType([*table.schema, *LINEAGE_SCHEMA])
-        return self._read(f"{SOURCE_TYPE}/*/{name}/{name}", schema)
+        return self._read([f"{SOURCE_TYPE}/*/{name}/{name}"], schema)
 
-    def _read(self, pattern: str, schema: StructType) -> DataFrame:
-        folders = [str(folder) for folder in self.root.glob(pattern)]
+    def _read(self, patterns: Sequence[str], schema: StructType) -> DataFrame:
+        folders = [str(folder) for pattern in patterns for folder in self.root.glob(pattern)]
         if not folders:
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-
-
-def _loads_pattern(load_nos: Sequence[int] | None) -> str:
-    numbers = "*" if load_nos is None else f"{{{','.join(map(str, load_nos))}}}"
-    return f"{LOAD_NO}={numbers}"

@@ -8,6 +8,7 @@ first one's files. The manifest says which attempt counts, and readers go by the
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -18,9 +19,9 @@ from pyspark.sql.types import DataType, StringType
 from tidelake.functions.cursors import format_cursor
 from tidelake.functions.numbers import quotient
 from tidelake.functions.paths import parent_of, table_of
-from tidelake.functions.rows import stable_id
-from tidelake.model import SourceTable
-from tidelake.operators.frames import broadcast_if_small, evaluate_once, union_by_name
+from tidelake.functions.rows import quoted, stable_id
+from tidelake.model import QUARANTINE_SCHEMA, SourceTable
+from tidelake.operators.frames import broadcast_if_small, union_by_name, with_schema
 from tidelake.sources.csv_files import CsvFormat
 from tidelake.sources.records import Extract
 from tidelake.sources.storage import Location, storable
@@ -70,6 +71,14 @@ class Export:
         return F.concat(folder, F.lit(f"/job={self.id}_"), key, F.lit(f"/{self.table}"))
 
 
+@dataclass
+class _Files:
+    """Where the pages of one table and schema lie."""
+
+    folders: set[str] = field(default_factory=set)
+    export_ids: set[str] = field(default_factory=set)
+
+
 class LandingArea:
     """Writes pages below a root folder and reads them back."""
 
@@ -116,8 +125,41 @@ class LandingArea:
         Each file is read with the schema it was written with, in one scan per table and schema.
         Paths without files give no records.
         """
+        return self._extracts(files, mode="PERMISSIVE")
+
+    def read_damaged(self, files: DataFrame) -> DataFrame:
+        """The records of `files` that don't fit the schema they were written with."""
+        damaged = [extract.records.where("NOT is_sound") for extract in self.read(files)]
+        return union_by_name(
+            with_schema(records, QUARANTINE_SCHEMA, reason="malformed")
+            for records in damaged or [files.limit(0)]
+        )
+
+    def read_tables(self, files: DataFrame, tables: Sequence[SourceTable]) -> list[DataFrame]:
+        """Per table, each record's typed `row` with the columns of `files`. Damage raises."""
+        extracts = self._extracts(files, mode="FAILFAST")
+
+        def rows_of(table: SourceTable) -> DataFrame:
+            own = [extract.records for extract in extracts if extract.table == table.name]
+            nothing = files.limit(0).withColumn("row", F.lit(None).cast(table.schema.toNullable()))
+            return union_by_name(rows.select(*files.columns, "row") for rows in own or [nothing])
+
+        return [rows_of(table) for table in tables]
+
+    def _extracts(self, files: DataFrame, mode: str) -> list[Extract]:
+        files = broadcast_if_small(files.withColumn("_job_id", job_id_of(F.col("file_path"))))
+        found = self._locate(files)
+
+        def extract(kind: tuple[str, str]) -> Extract:
+            table, saved_format = kind
+            records = self._scan(CsvFormat.from_json(saved_format), found[kind], mode)
+            return Extract(table, records.join(files, "_job_id").drop("_job_id"))
+
+        return concurrently(self.spark, extract, sorted(found))
+
+    def _locate(self, files: DataFrame) -> dict[tuple[str, str], _Files]:
+        """The folders and exports that hold `files`, by table and saved format."""
         path = F.col("file_path")
-        files = broadcast_if_small(files.withColumn("_job_id", job_id_of(path)))
         # One row per source, start date and export, however many pages these have.
         places = (
             files.select(
@@ -132,48 +174,31 @@ class LandingArea:
             export_id: self._format_file(export_id).read_text()
             for export_id in {place.export_id for place in places}
         }
-        scans = defaultdict(list)
+        found = defaultdict(_Files)
         for table, folder, export_id in places:
             location = self.root / storable(folder)
             if location.exists():
-                scans[table, formats[export_id]].append((str(location), export_id))
-        return [
-            Extract(table, self._scan(CsvFormat.from_json(saved), found, files))
-            for (table, saved), found in sorted(scans.items())
-        ]
-
-    def read_rows(self, files: DataFrame, table: SourceTable) -> DataFrame:
-        """The columns of `files` and the typed `row`, for each sound record of one table."""
-        own = files.where(table_of(F.col("file_path")) == table.name)
-        nothing = own.limit(0).withColumn("row", F.lit(None).cast(table.schema.toNullable()))
-        found = [extract.sound.select(*files.columns, "row") for extract in self.read(own)]
-        return union_by_name([nothing, *found])
-
-    def _scan(
-        self, csv_format: CsvFormat, places: list[tuple[str, str]], files: DataFrame
-    ) -> DataFrame:
-        folders, export_ids = (sorted(set(values)) for values in zip(*places))
-        lines = self.spark.read.text(
-            folders,
-            lineSep="\n",
+                found[table, formats[export_id]].folders.add(str(location))
+                found[table, formats[export_id]].export_ids.add(export_id)
+        return found
+
+    def _scan(self, csv_format: CsvFormat, found: _Files, mode: str) -> DataFrame:
+        records = self.spark.read.options(**csv_format.dialect.options).csv(
+            sorted(found.folders),
+            schema=csv_format.field_schema.add(_MALFORMED, StringType()),
+            mode=mode,
+            columnNameOfCorruptRecord=_MALFORMED,
             recursiveFileLookup=True,
-            pathGlobFilter=f"*.{{{','.join(export_ids)}}}-*",
-        ).select(
-            job_id_of(F.col("_metadata.file_path")).alias("_job_id"),
-            F.col("value").alias("record_text"),
+            pathGlobFilter=f"*.{{{','.join(sorted(found.export_ids))}}}-*",
         )
-        schema = csv_format.field_schema.add(_MALFORMED, StringType())
-        options = csv_format.dialect.options | {"columnNameOfCorruptRecord": _MALFORMED}
-        parsed = evaluate_once(
-            lines.join(files, "_job_id"), fields=F.from_csv("record_text", schema.toDDL(), options)
-        )
-        fields = F.col("fields")
-        return parsed.select(
-            *[name for name in parsed.columns if name not in ("fields", "_job_id")],
+        fields = F.struct(*[quoted(name) for name in csv_format.schema.names])
+        return records.select(
+            job_id_of(F.col("_metadata.file_path")).alias("_job_id"),
             F.lit(None).cast("long").alias("record_no"),
+            # Spark checks only the fields that a query uses, and this text uses all of them.
+            F.coalesce(_MALFORMED, F.to_csv(fields)).alias("record_text"),
             F.struct(*csv_format.decode(fields)).alias("row"),
-            F.when(fields[_MALFORMED].isNotNull(), "malformed").alias("reason"),
-            F.lit(None).cast("string").alias("bad_column"),
+            F.isnull(_MALFORMED).alias("is_sound"),
         )
 
     def _format_file(self, export_id: str) -> Location:

@@ -1,7 +1,7 @@
 """Landed records in the database's own export format, checked and typed.
 
 A *record table* has one row per CSV record: `file_path`, `record_no`, `record_text` and
-`landed_at`. Everything here works on streams as well as on batches.
+`landed_at`. The functions here work on streams as well as on batches.
 """
 
 from __future__ import annotations
@@ -9,38 +9,73 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.functions.paths import table_of
-from tidelake.functions.records import NULL_FIELD, field_value, has_valid_syntax, leading_fields
+from tidelake.functions.paths import path_below, table_of
+from tidelake.functions.records import (
+    NULL_FIELD,
+    field_value,
+    has_valid_syntax,
+    leading_fields,
+    plainly_fits,
+    records_in,
+)
+from tidelake.functions.times import utc_clock_time
 from tidelake.model import SourceTable
 from tidelake.operators.frames import broadcast_if_small, evaluate_once, union_by_name
+from tidelake.sources.storage import EVERY_FILE, Location
 
 ORIGIN = ["file_path", "record_no"]
-QUARANTINE_COLUMNS = [*ORIGIN, "record_text", "reason", "bad_column"]
+
+# A database that splits a page into several files numbers them with this suffix.
+_PART_SUFFIX = r"\.part_([0-9]{1,9})\z"
 
 
 @dataclass(frozen=True)
 class Extract:
-    """Checked records that share one schema.
+    """Checked records of one table that share a schema.
 
     Attributes:
-        table: Their table's name; `None` for records of unknown tables, which are all damaged.
-        records: Their origin and text. A sound one has its typed values in the struct `row`, and
-            a damaged one has a `reason` and perhaps a `bad_column`.
+        table: Their table's name.
+        records: Their origin, whether each `is_sound`, and if so its values in the struct `row`.
     """
 
-    table: str | None
+    table: str
     records: DataFrame
 
     @property
     def sound(self) -> DataFrame:
-        return self.records.where("reason IS NULL")
+        return self.records.where("is_sound")
+
+
+def read_export_files(spark: SparkSession, root: str, as_stream: bool = False) -> DataFrame:
+    """The record table of all files below `root`, with paths relative to it.
+
+    Records may span lines, so each file is read whole by one task and the page size has to suit
+    an executor's memory. The records of a page's part n are numbered from n * 2**32 + 1.
+    """
+    reader = spark.readStream if as_stream else spark.read
+    folder = Location(spark, root)
+    files = reader.options(**EVERY_FILE).text(str(folder), wholetext=True)
+    path = path_below(F.col("_metadata.file_path"), folder.depth)
+    part = F.zeroifnull(F.regexp_extract(path, _PART_SUFFIX, 1).try_cast("long"))
+    pages = files.select(
+        F.regexp_replace(path, _PART_SUFFIX, "").alias("file_path"),
+        (F.shiftleft(part, 32) + 1).alias("first_no"),
+        utc_clock_time(F.col("_metadata.file_modification_time")).alias("landed_at"),
+        "value",
+    )
+    records = pages.select("*", F.posexplode(records_in(F.col("value"))).alias("place", "text"))
+    return records.selectExpr(
+        "file_path", "first_no + place AS record_no", "text AS record_text", "landed_at"
+    )
 
-    @property
-    def damaged(self) -> DataFrame:
-        return self.records.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+
+def records_of(records: DataFrame, table: SourceTable) -> DataFrame:
+    """The records whose path names `table`. The first condition lets a scan skip the others."""
+    path = F.col("file_path")
+    return records.where(path.contains(f"/{table.name}") & (table_of(path) == table.name))
 
 
 def split_records(records: DataFrame) -> DataFrame:
@@ -53,53 +88,58 @@ def split_records(records: DataFrame) -> DataFrame:
 def check_records(records: DataFrame, table: SourceTable) -> Extract:
     """Check and type the records whose path names `table`. Each is judged alone.
 
-    The reason is the first that applies: `syntax`, `field_count` or `value`. A record from before
-    the table's last columns were added reads them as null; `field_count` tells which it is.
+    A record from before the table's last columns were added reads them as null; its
+    `field_count` tells which kind it is.
     """
-    own = split_records(records.where(table_of(F.col("file_path")) == table.name))
-    values = [
-        field_value(F.expr(f"get(fields, {position})"), column.dataType).alias(column.name)
+    split = split_records(records_of(records, table))
+    typed = evaluate_once(split, row=F.struct(*_values(table)), field_count=F.size("fields"))
+    fault = _first_fault(table, [F.col("row")[name] for name in table.columns])
+    checked = typed.withColumn("is_sound", fault.isNull())
+    return Extract(table.name, checked.drop("fields", "valid_syntax"))
+
+
+def damaged_records(records: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
+    """Every damaged record with its origin and raw text, from one scan.
+
+    The `reason` is the first that applies: `unknown_table`, `syntax`, `field_count` or `value`.
+    For the last of these, `bad_column` names the first column whose field doesn't fit.
+    """
+    name, text = table_of(F.col("file_path")), F.col("record_text")
+    cleared, fault = F.lit(False), _fault("unknown_table")
+    for table in tables:
+        cleared = F.when(name == table.name, plainly_fits(text, table.schema)).otherwise(cleared)
+        fault = F.when(name == table.name, _first_fault(table, _values(table))).otherwise(fault)
+    judged = evaluate_once(split_records(records.where(~cleared)), fault=fault)
+    return judged.where("fault IS NOT NULL").select(*ORIGIN, "record_text", "fault.*")
+
+
+def _field(position: int) -> Column:
+    return F.expr(f"get(fields, {position})")
+
+
+def _values(table: SourceTable) -> list[Column]:
+    return [
+        field_value(_field(position), column.dataType).alias(column.name)
         for position, column in enumerate(table.schema)
     ]
-    typed = evaluate_once(own, row=F.struct(*values), field_count=F.size("fields"))
-    width = len(table.schema)
-    misfit = _first_misfit(table)
-    shape = F.expr(
-        "CASE WHEN NOT valid_syntax THEN 'syntax'"
-        f" WHEN field_count NOT BETWEEN {width - table.added_columns} AND {width}"
-        " THEN 'field_count' END"
-    )
-    verdict = {
-        "reason": F.coalesce(shape, F.when(misfit.isNotNull(), "value")),
-        "bad_column": F.when(shape.isNull(), misfit),
-    }
-    return Extract(table.name, typed.withColumns(verdict).drop("fields", "valid_syntax"))
 
 
-def _first_misfit(table: SourceTable) -> Column:
-    """The first column that came out null although it may not be, or its field isn't null."""
-    misfits = []
-    for position, column in enumerate(table.schema):
-        condition = f"row.`{column.name}` IS NULL"
-        lost = F.expr(condition)
-        if column.nullable:
-            lost &= F.expr(f"get(fields, {position})") != NULL_FIELD
-        misfits.append(F.when(lost, column.name))
-    return F.coalesce(*misfits)
+def _fault(reason: str, column: str | None = None) -> Column:
+    return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("bad_column"))
 
 
-def check_all_records(records: DataFrame, tables: Sequence[SourceTable]) -> list[Extract]:
-    """One extract per table and one for all other records. Together they hold the input."""
-    known = table_of(F.col("file_path")).isin([table.name for table in tables])
-    strays = records.where(~known.eqNullSafe(True)).withColumns(
-        {"reason": F.lit("unknown_table"), "bad_column": F.lit(None).cast("string")}
+def _first_fault(table: SourceTable, values: Sequence[Column]) -> Column:
+    """What is wrong with a split record, given its typed `values`; null if it is sound."""
+    width = len(table.schema)
+    fault = F.when(~F.col("valid_syntax"), _fault("syntax")).when(
+        ~F.size("fields").between(width - table.added_columns, width), _fault("field_count")
     )
-    return [*[check_records(records, table) for table in tables], Extract(None, strays)]
-
-
-def damaged_records(records: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
-    """Every damaged record, with its origin, its raw text and the reason."""
-    return union_by_name(extract.damaged for extract in check_all_records(records, tables))
+    for position, column in enumerate(table.schema):
+        misfit = values[position].isNull()
+        if column.nullable:
+            misfit &= _field(position) != NULL_FIELD
+        fault = fault.when(misfit, _fault("value", column.name))
+    return fault
 
 
 def row_versions(records: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
@@ -125,4 +165,8 @@ class RecordLanding:
     def read(self, files: DataFrame) -> list[Extract]:
         """The records of `files`, which has one row per `file_path`. Its columns are added."""
         wanted = self.records.join(broadcast_if_small(files), "file_path")
-        return check_all_records(wanted, self.tables)
+        return [check_records(wanted, table) for table in self.tables]
+
+    def read_damaged(self, files: DataFrame) -> DataFrame:
+        wanted = self.records.join(broadcast_if_small(files), "file_path", "semi")
+        return damaged_records(wanted, self.tables)

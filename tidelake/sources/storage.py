@@ -8,6 +8,10 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+# Options for reading all files below a folder. By default a stream ignores a file that is a week
+# older than the newest one it has seen.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def storable(path: str) -> str:
     """Escape a relative path that came from data, so that it can't leave its root or be a glob.
@@ -46,6 +50,15 @@ class Location:
     def name(self) -> str:
         return self._uri.rpartition("/")[2]
 
+    @property
+    def depth(self) -> int:
+        """How many names the path has below the top of its file system."""
+        return self._handle.depth()
+
+    def size(self) -> int:
+        """The bytes in all files at or below this location."""
+        return self._files.getContentSummary(self._handle).getLength()
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 

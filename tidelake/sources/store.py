@@ -10,18 +10,23 @@ from __future__ import annotations
 
 import bisect
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidelake.operators.frames import local_frame
 from tidelake.sources.storage import Location
 from tidelake.workspace import concurrently, unique_name
 
+# The table that holds the data, in a store that serves as one dataset.
+ROWS = "rows"
+
 _COMMIT_FILE = "commit.json"
+_MOST_PARTS = 32
+_MERGE_RATIO = 4
 
 
 class ConflictingCommit(RuntimeError):
@@ -43,6 +48,13 @@ class Table:
                 raise TypeError(f"column {field.name} can't become {field.dataType.simpleString()}")
         return Table(StructType(list(fields.values())), {**self.parts, **other.parts})
 
+    def only(self, parts: Iterable[str]) -> Table:
+        return Table(self.schema, {part: self.parts[part] for part in parts})
+
+
+# New content for a table: rows to write, files written already, or a function that writes them.
+Content = DataFrame | Table | Callable[[], Table]
+
 
 class Store:
     """One version of the tables under a root folder: by default the newest."""
@@ -82,18 +94,41 @@ class Store:
         rows.write.partitionBy(*partition_by).parquet(str(folder))
         return Table(rows.schema.toNullable(), {part or folder.name: str(folder)})
 
-    def stage_parts(self, name: str, rows: DataFrame, part: Column) -> Table:
-        """Like `stage`, with one part per value of `part`. Large parts are split across tasks."""
+    def stage_parts(self, name: str, rows: DataFrame, by: str) -> Table:
+        """Like `stage`, with one part per value of the column `by`, which isn't stored itself."""
         folder = self.root / name / unique_name()
-        labelled = rows.withColumn("part", part).hint("rebalance", "part")
-        labelled.write.partitionBy("part").parquet(str(folder))
-        parts = {unquote(sub.name.removeprefix("part=")): str(sub) for sub in folder.glob("part=*")}
-        return Table(rows.schema.toNullable(), parts)
+        rows.write.partitionBy(by).parquet(str(folder))
+        parts = {unquote(sub.name.partition("=")[2]): str(sub) for sub in folder.glob(f"{by}=*")}
+        return Table(rows.drop(by).schema.toNullable(), parts)
+
+    def merge_parts(
+        self, name: str, table: Table, merge: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Table:
+        """Stage `table` with its smaller parts rewritten as one, through `merge` if it is given.
+
+        A part is left alone while it is several times larger than all smaller ones together. So
+        both the number of parts and the rewrites of each row grow only with the log of the size.
+        """
+        sizes = {part: Location(self.spark, path).size() for part, path in table.parts.items()}
+        small = sorted(sizes, key=sizes.get)
+        while small and sizes[small[-1]] >= _MERGE_RATIO * sum(map(sizes.get, small[:-1])):
+            small.pop()
+        if not small:
+            return table
+        rows = self.scan(table.only(small))
+        merged = self.stage(name, merge(rows) if merge else rows)
+        return table.only(sizes.keys() - small).plus(merged)
+
+    def tidy(self) -> None:
+        """Merge the parts of tables that many appends have left in pieces. Part names are lost."""
+        crowded = [name for name, table in self.tables.items() if len(table.parts) > _MOST_PARTS]
+        if crowded:
+            self.commit({name: self.merge_parts(name, self.tables[name]) for name in crowded})
 
     def commit(
         self,
-        replace: Mapping[str, DataFrame | Table] | None = None,
-        append: Mapping[str, DataFrame | Table] | None = None,
+        replace: Mapping[str, Content] | None = None,
+        append: Mapping[str, Content] | None = None,
         notes: Mapping[str, object] | None = None,
     ) -> None:
         """Replace or extend tables and set notes, all at once, and move on to that version."""
@@ -101,14 +136,24 @@ class Store:
         changes = {**replace, **append}
 
         def staged(name: str) -> Table:
-            change = changes[name]
-            table = change if isinstance(change, Table) else self.stage(name, change)
+            table = changes[name]
+            if isinstance(table, DataFrame):
+                table = self.stage(name, table)
+            elif not isinstance(table, Table):
+                table = table()
             extends = name in append and name in self.tables
             return self.tables[name].plus(table) if extends else table
 
         tables = self.tables | dict(zip(changes, concurrently(self.spark, staged, changes)))
         self._write_commit(tables, self.notes | dict(notes or {}))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier versions and unfinished writes need. None is deleted."""
+        parts = [path for table in self.tables.values() for path in table.parts.values()]
+        used = {*parts, *(path.rpartition("/")[0] for path in parts)}
+        written = [str(folder) for name in self.tables for folder in self.root.glob(f"{name}/*")]
+        return [folder for folder in written if folder not in used]
+
     def _write_commit(self, tables: dict[str, Table], notes: dict[str, object]) -> None:
         writer = unique_name()
         listed = {
@@ -140,9 +185,6 @@ class Store:
         return first_missing - 1
 
 
-ROWS = "rows"
-
-
 def append_load(dataset: Store, rows: DataFrame, load: str) -> None:
     """Append one load to a keyless dataset. Repeated rows stay; a retried load replaces itself."""
     dataset.commit(append={ROWS: dataset.stage(ROWS, rows, part=load)})

@@ -11,9 +11,15 @@ from tidelake.functions.cursors import cursor_literal
 from tidelake.model import LONG, TEXT, SourceTable, schema_of
 from tidelake.operators.frames import broadcast_if_small
 from tidelake.operators.versions import newest_rows
-from tidelake.sources.records import ORIGIN, check_records, row_versions
+from tidelake.sources.records import (
+    ORIGIN,
+    check_records,
+    damaged_records,
+    records_of,
+    row_versions,
+)
 from tidelake.sources.store import ROWS, Store
-from tidelake.streaming.runner import Changes, MergedTable, run_available, run_into_store
+from tidelake.streaming.runner import Changes, merge_into_store, run_available, run_into_store
 from tidelake.workspace import materialize
 
 MARKS = "markers"
@@ -25,8 +31,10 @@ def convert_records(records: DataFrame, table: SourceTable, root: str) -> DataFr
 
     Its damaged records go to `root/quarantine`. Spark's file sink stores each exactly once.
     """
-    extract = check_records(records, table)
-    outputs = {"rows": extract.sound.select(*ORIGIN, "row.*"), "quarantine": extract.damaged}
+    outputs = {
+        "rows": check_records(records, table).sound.select(*ORIGIN, "row.*"),
+        "quarantine": damaged_records(records_of(records, table), [table]),
+    }
     run_available(
         *[
             rows.writeStream.format("parquet").options(
@@ -53,12 +61,14 @@ def keep_new_versions(records: DataFrame, tables: Sequence[SourceTable], root: s
         arrived = materialize(arrived)
         lowest, highest = arrived.agg(F.min("row_id"), F.max("row_id")).first()
         seen = store.read(ROWS).where(F.col("row_id").between(lowest, highest))
-        return Changes(append={ROWS: arrived.join(seen, arrived.columns, "left_anti")})
+        return Changes(append={ROWS: arrived.join(seen, arrived.columns, "anti")})
 
     return run_into_store(versions, root, changes_for).read(ROWS, if_missing=versions.schema)
 
 
-def keep_current_rows(versions: DataFrame, key: str, recency: Sequence[str], root: str) -> DataFrame:
+def keep_current_rows(
+    versions: DataFrame, key: str, recency: Sequence[str], root: str
+) -> DataFrame:
     """Merge row versions by key, in whatever order they come, and return each key's newest.
 
     `seen_rows` counts all versions of the key, also those that came too late to matter.
@@ -68,7 +78,7 @@ def keep_current_rows(versions: DataFrame, key: str, recency: Sequence[str], roo
         return newest_rows(rows, [key], recency, seen_rows=F.sum("seen_rows"))
 
     counted = versions.withColumn("seen_rows", F.lit(1).cast("long"))
-    return MergedTable(ROWS, merge).follow(counted, root)
+    return merge_into_store(counted, root, merge)
 
 
 def track_markers(rows: DataFrame, cursor: str, first_marker: str, root: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tidelake.sources.store import Store
+from tidelake.sources.storage import EVERY_FILE
+from tidelake.sources.store import ROWS, Content, Store
 
 _LAST_BATCH = "last_batch"
 
@@ -18,11 +19,10 @@ def file_stream(
     spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that appear anywhere below `folder`."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(**EVERY_FILE)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return reader.parquet(folder)
 
 
 def run_available(*writers: DataStreamWriter) -> None:
@@ -42,12 +42,15 @@ def run_available(*writers: DataStreamWriter) -> None:
 class Changes:
     """What one batch does to the tables of a store."""
 
-    replace: dict[str, DataFrame] | None = None
-    append: dict[str, DataFrame] | None = None
+    replace: Mapping[str, Content] | None = None
+    append: Mapping[str, Content] | None = None
 
 
 def run_into_store(
-    stream: DataFrame, root: str, changes_for: Callable[[DataFrame, Store], Changes]
+    stream: DataFrame,
+    root: str,
+    changes_for: Callable[[DataFrame, Store], Changes],
+    output_mode: str = "append",
 ) -> Store:
     """Apply each available batch to the store at `root`, and return the store's new version.
 
@@ -57,34 +60,35 @@ def run_into_store(
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         store = Store(batch.sparkSession, root)
-        if batch_no > store.notes.get(_LAST_BATCH, -1):
-            changes = changes_for(batch, store)
-            store.commit(changes.replace, changes.append, notes={_LAST_BATCH: batch_no})
-
-    writer = stream.writeStream.foreachBatch(apply)
+        if batch_no <= store.notes.get(_LAST_BATCH, -1):
+            # A stream's own state moves on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        store.tidy()
+        changes = changes_for(batch, store)
+        store.commit(changes.replace, changes.append, notes={_LAST_BATCH: batch_no})
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     run_available(writer.option("checkpointLocation", f"{root}/_checkpoint"))
     return Store(stream.sparkSession, root)
 
 
-@dataclass(frozen=True)
-class MergedTable:
-    """A stored aggregate that takes in a batch without being rewritten each time.
+def merge_into_store(
+    stream: DataFrame, root: str, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge each available batch into the aggregate stored at `root`, and return all of it.
 
-    A batch is merged by itself and stored as a part, and reading merges the parts. Every so often
-    they are merged into one. `merge` must be associative, and keep the schema of its input.
+    `merge` must keep the schema of its input and be indifferent to order and grouping. A batch is
+    merged with the stored parts of comparable size. Far larger ones aren't rewritten for it, and
+    take it in whenever the table is read.
     """
 
-    name: str
-    merge: Callable[[DataFrame], DataFrame]
-    max_parts: int = 16
-
-    def absorb(self, rows: DataFrame, store: Store) -> Changes:
-        stored = store.tables.get(self.name)
-        if stored is None or len(stored.parts) < self.max_parts:
-            return Changes(append={self.name: self.merge(rows)})
-        return Changes(replace={self.name: self.merge(store.scan(stored).unionByName(rows))})
+    def changes_for(batch: DataFrame, store: Store) -> Changes:
+        table = store.stage(ROWS, merge(batch))
+        if ROWS in store.tables:
+            table = store.merge_parts(ROWS, store.tables[ROWS].plus(table), merge)
+        return Changes(replace={ROWS: table})
 
-    def follow(self, stream: DataFrame, root: str) -> DataFrame:
-        """Merge the stream's available rows into the table at `root`, and return all of it."""
-        store = run_into_store(stream, root, self.absorb)
-        return self.merge(store.read(self.name, if_missing=stream.schema))
+    store = run_into_store(stream, root, changes_for)
+    rows = store.read(ROWS, if_missing=stream.schema)
+    return merge(rows) if ROWS in store.tables and len(store.tables[ROWS].parts) > 1 else rows

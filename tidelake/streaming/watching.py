@@ -12,11 +12,10 @@ from tidelake.functions.records import record_bytes
 from tidelake.model import SOURCE_TYPE
 from tidelake.plans.manifest import export_entries
 from tidelake.sources.store import Store
-from tidelake.streaming.runner import Changes, MergedTable, run_into_store
+from tidelake.streaming.runner import Changes, merge_into_store, run_into_store
 from tidelake.workspace import materialize
 
 WINDOWS = "windows"
-ACTIVITY = "activity"
 SESSIONS = "sessions"
 FILES = "files"
 ENTRIES = "entries"
@@ -28,30 +27,28 @@ def _interval(duration: timedelta) -> str:
     return f"{duration // timedelta(microseconds=1)} microseconds"
 
 
-def total_throughput(records: DataFrame, length: timedelta, slide: timedelta, root: str) -> DataFrame:
-    """Keep and return the records, bytes and new files per database and sliding window."""
+def total_throughput(
+    records: DataFrame, length: timedelta, slide: timedelta, root: str
+) -> DataFrame:
+    """Keep and return the records, bytes and new files per database and sliding window.
+
+    The stream's state is one row per database and window, however many records land.
+    """
     path = F.col("file_path")
-    key = ["db_name", "window_start", "window_end"]
+    db_name = F.when(path.startswith(f"{SOURCE_TYPE}/"), database_of(path)).otherwise("unknown")
+    window = F.window("landed_at", _interval(length), _interval(slide))
     measures = {
-        "record_count": F.lit(1),
-        "byte_count": record_bytes(F.col("record_text")),
-        "files_started": F.col("record_no") == 1,
+        "record_count": F.count("*"),
+        "byte_count": F.sum(record_bytes(F.col("record_text"))),
+        "files_started": F.count_if(F.col("record_no") == 1),
     }
-    placed = records.select(
-        F.when(path.startswith(f"{SOURCE_TYPE}/"), database_of(path))
-        .otherwise("unknown")
-        .alias("db_name"),
-        "landed_at",
-        *[measure.cast("long").alias(name) for name, measure in measures.items()],
+    totals = (
+        records.groupBy(db_name.alias("db_name"), window)
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .selectExpr("db_name", "window.start window_start", "window.end window_end", *measures)
     )
-    windowed = placed.withColumn(
-        "window", F.window("landed_at", _interval(length), _interval(slide))
-    ).selectExpr("db_name", "window.start AS window_start", "window.end AS window_end", *measures)
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(*[F.sum(name).alias(name) for name in measures])
-
-    return MergedTable(WINDOWS, merge).follow(windowed, root)
+    store = run_into_store(totals, root, lambda batch, _: Changes({WINDOWS: batch}), "complete")
+    return store.read(WINDOWS, if_missing=totals.schema)
 
 
 def find_sessions(manifest: DataFrame, gap: timedelta, root: str) -> DataFrame:
@@ -71,7 +68,7 @@ def find_sessions(manifest: DataFrame, gap: timedelta, root: str) -> DataFrame:
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*slot, "process_id").agg(*span, entry_count)
 
-    activity = MergedTable(ACTIVITY, merge).follow(entries, root)
+    activity = merge_into_store(entries, root, merge)
     # A source has at most one row per slot here, however many entries and runs it has.
     in_order = Window.partitionBy("batch_id").orderBy("slot")
     after_pause = F.col("first_end") > F.lag("last_end").over(in_order) + F.lit(gap)
@@ -116,7 +113,7 @@ def match_files_with_entries(
             pairs(new_files, all_entries).union(pairs(store.read(FILES, files.schema), new_entries))
         )
         unregistered = store.read(ALERTS, files.schema).union(new_files)
-        alerts = unregistered.join(matches.select("file_path").distinct(), "file_path", "left_anti")
+        alerts = unregistered.join(matches.select("file_path").distinct(), "file_path", "anti")
         return Changes({ALERTS: alerts}, {FILES: new_files, ENTRIES: new_entries, MATCHES: matches})
 
     store = run_into_store(arrivals, root, changes_for)

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 )
 
 from tidelake.model import (
+    LISTING_SCHEMA,
     LONG,
     RECORD_SCHEMA,
     SPEC_SCHEMA,
@@ -102,6 +103,7 @@ _SCHEMAS = {
     "wiki_log": LOGGING.schema,
     "lake_page": StructType([*PAGE.schema, *schema_of(process_id=LONG)]),
     "landing_records": RECORD_SCHEMA,
+    "lake_files": LISTING_SCHEMA,
     "table_specs": SPEC_SCHEMA,
     **STATE_SCHEMAS,
 }
@@ -122,7 +124,11 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
     return [load(spark, data_dir, name) for name in names]
 
 
+def feed(spark: SparkSession, data_dir: str, table: SourceTable) -> FrameFeed:
+    return FrameFeed(table, load(spark, data_dir, _FILE_OF[table.name]))
+
+
 def feeds(
     spark: SparkSession, data_dir: str, tables: Sequence[SourceTable] = TABLES
 ) -> list[FrameFeed]:
-    return [FrameFeed(table, load(spark, data_dir, _FILE_OF[table.name])) for table in tables]
+    return [feed(spark, data_dir, table) for table in tables]

@@ -33,8 +33,10 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def parallel_tasks(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy: its cores, or more if shuffles are set to have more."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
 def unique_name() -> str:
