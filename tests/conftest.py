@@ -21,6 +21,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "tidelake-tests",
         local_cores=4,
         settings={
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[4,2]",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",

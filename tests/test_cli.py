@@ -8,6 +8,7 @@ from tests.support import column_of, frame, rows_of
 from tidelake import cli
 from tidelake.plans.state import State
 from tidelake.sources.config import ConfigError, Spec, parse_specs
+from tidelake.sources.opening import open_feeds
 from tidelake.workspace import unique_name
 
 ORDER = {"table_name": "order", "batch_size": "2", "column_name": "Order No", "starting_value": 1}
@@ -62,6 +63,21 @@ def test_tables_of_any_schema_go_from_the_source_to_the_catalog(spark, tmp_path,
     assert [run("report", name, state) for name in cli.REPORTS] == [0] * len(cli.REPORTS)
 
 
+@pytest.mark.parametrize(
+    ("schema", "fault"),
+    [
+        ("id int", "no column Order No"),
+        ("`Order No` string", "no time, date or integer"),
+        ("`Order No` int, DB_NAME string", "columns that loading would add"),
+    ],
+)
+def test_a_spec_that_does_not_suit_its_table_is_left_out(spark, tmp_path, caplog, schema, fault):
+    frame(spark, schema, []).write.parquet(f"{tmp_path}/shop")
+    with pytest.raises(ConfigError, match="none of the configured tables"):
+        open_feeds(spark, f"{tmp_path}/{{db}}", [Spec(1, "shop", "order", 2, "Order No", "1")])
+    assert fault in caplog.text
+
+
 def test_exit_codes_tell_a_scheduler_what_to_do(spark, tmp_path):
     convert = ["convert", *[f"--{name}={tmp_path}/{name}" for name in ("state", "landing", "lake")]]
     with State(spark, f"{tmp_path}/state").lease("export"):

@@ -66,6 +66,12 @@ def test_a_scan_takes_what_starts_with_the_prefix_as_text(spark, tmp_path):
     assert rows_of(scanned, "_c0", "_c1") == [("-1", "item_a"), ("-1", "item_b")]
 
 
+def test_a_scan_does_not_cut_wider_records(spark, tmp_path):
+    (tmp_path / "item.csv").write_text("1,a\n2,b,more\n")
+    with pytest.raises(Py4JJavaError):
+        scan_csv(spark, f"{tmp_path}/item").collect()
+
+
 def item_records(spark, texts):
     records = [("Structured/shop/item", number, text) for number, text in enumerate(texts)]
     return frame(spark, RECORD_SCHEMA, records)

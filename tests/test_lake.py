@@ -32,7 +32,7 @@ def test_removing_repeats_twice_keeps_the_count_of_copies(spark, dataset):
     rows = [(1, "shop", jan(1), note, run) for note, run in [(None, 5), (None, 4), ("", 6)]]
     dataset.commit({ROWS: frame(spark, LAKE_SCHEMA, rows)})
     for _ in range(2):
-        repair.remove_repeats(dataset, ITEM.columns)
+        repair.remove_repeats(dataset, ITEM.columns, run="process_id")
     assert rows_of(dataset.read(ROWS), "note", "process_id", "copies") == [(None, 4, 2), ("", 6, 1)]
 
 
@@ -77,7 +77,7 @@ def test_rolled_back_rows_are_kept_aside(spark, dataset):
     rows = [(key, "shop", jan(key), "x", key) for key in (1, 2, 3)]
     dataset.commit({ROWS: frame(spark, LAKE_SCHEMA, rows)})
     runs = frame(spark, "id long, status string", [(1, "Completed"), (2, "Pending")])
-    report = repair.roll_back_unfinished(dataset, runs, ITEM)
+    report = repair.roll_back_unfinished(dataset, ITEM, "process_id", runs)
     assert rows_of(report) == [("shop", 1, 2, 2, 2, jan(1, 23, 59, 59, 999_999))]
     assert rows_of(dataset.read(ROWS)) == rows[:1]
     assert column_of(dataset.read(repair.REMOVED), "id") == [2, 3]

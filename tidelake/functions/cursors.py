@@ -63,8 +63,7 @@ def just_below(value: Column, cursor_type: DataType) -> Column:
 
 def cursor_literal(text: str, cursor_type: DataType) -> Column:
     """A bound given by the caller. Unreadable text raises, because null would select nothing."""
-    if not _is_readable(text, cursor_type):
-        raise ValueError(f"unreadable bound for a {cursor_type.simpleString()} cursor: {text!r}")
+    check_bound(text, cursor_type)
     if not is_time(cursor_type):
         return F.lit(int(text))
     if isinstance(cursor_type, TimestampType):
@@ -72,6 +71,11 @@ def cursor_literal(text: str, cursor_type: DataType) -> Column:
     return F.lit(text).cast(cursor_type.simpleString())
 
 
+def check_bound(text: str, cursor_type: DataType) -> None:
+    if not _is_readable(text, cursor_type):
+        raise ValueError(f"unreadable bound for a {cursor_type.simpleString()} cursor: {text!r}")
+
+
 def _is_readable(text: str, cursor_type: DataType) -> bool:
     if not is_time(cursor_type):
         return bool(re.fullmatch(DIGITS_PATTERN, str(text)))

@@ -8,6 +8,8 @@ A dataset path is `Structured/DB/TABLE/TABLE`.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -37,10 +39,19 @@ def table_of(path: Column) -> Column:
     return F.get(_segments(path), _TABLE)
 
 
+def landing_date_of(path: Column) -> Column:
+    """The date that the fourth to sixth segments spell; null if they spell none."""
+    return parse_time(F.array_join(F.slice(_segments(path), _YEAR + 1, 3), "-")).cast("date")
+
+
 def dataset_path(db_name: Column, table: Column) -> Column:
     return _joined(db_name, table, table)
 
 
+def is_dataset_path(path: str) -> bool:
+    return bool(re.fullmatch(rf"{SOURCE_TYPE}/[^/]*/([^/]+)/\1", path))
+
+
 def dataset_of(landing_path: Column) -> Column:
     """The dataset that the records of a landing path belong in."""
     return dataset_path(database_of(landing_path), table_of(landing_path))
@@ -63,8 +74,10 @@ def parent_of(path: Column, levels: int) -> Column:
 
 
 def percent_decoded(text: Column) -> Column:
-    """Undo `%XX` escapes. On its own, `url_decode` would take a plus for a space."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    """Undo the `%XX` escapes in a path, where a lone `%` stands for an empty name."""
+    # On its own, `url_decode` would take a plus for a space.
+    escaped = F.replace(F.regexp_replace(text, r"%(?=/|\z)", ""), F.lit("+"), F.lit("%2B"))
+    return F.coalesce(F.try_url_decode(escaped), text)
 
 
 def path_below(uri: Column, depth: int) -> Column:
@@ -77,8 +90,7 @@ def parse_landing_path(path: Column) -> Column:
 
     The fields are `db_name`, `source_table`, `landing_date`, `batch_id` and `job_id`.
     """
-    segments = _segments(path)
-    date = parse_time(F.array_join(F.slice(segments, _YEAR + 1, 3), "-")).cast("date")
+    segments, date = _segments(path), landing_date_of(path)
     well_formed = (
         path.rlike(rf"\A{SOURCE_TYPE}(/[^/]+){{2}}/[0-9]{{4}}(/[0-9]{{2}}){{2}}(/[^/]+){{3}}\z")
         & (F.get(segments, _LEAF) == F.get(segments, _TABLE))

@@ -23,6 +23,11 @@ def row_hash(columns: Sequence[str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *[F.isnull(name) for name in columns], *columns)
 
 
+def place_in_file() -> Column:
+    """A hash of where a Parquet row is stored. It tells equal rows apart, alike on every retry."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
 def stable_id(*parts: Column, length: int = 32) -> Column:
     """Hex digits that depend on nothing but `parts`, so that a retry derives the same id."""
     fields = [part.alias(str(position)) for position, part in enumerate(parts)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.numbers import ceil_div, quotient
-from tidelake.functions.rows import stable_id
+from tidelake.functions.rows import place_in_file, stable_id
 from tidelake.functions.times import month_of
 from tidelake.lake.footers import live_files
 from tidelake.lake.repair import check_row_count
@@ -62,10 +62,9 @@ def compact(dataset: Store, table: SourceTable, rows_per_file: int = ROWS_PER_FI
     """
     month = F.coalesce(month_of(F.col(table.cursor)), F.lit("none"))
     rows = dataset.read(ROWS).withColumns({"db": F.col("db_name"), "month": month})
-    sizes = rows.groupBy(*_FOLDER).agg(ceil_div(F.count("*"), rows_per_file).alias("_files"))
-    # A row's place in its old file spreads even equal rows, and is the same on every retry.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     row_count = rows.count()
+    sizes = rows.groupBy(*_FOLDER).agg(ceil_div(F.count("*"), rows_per_file).alias("_files"))
+    place = place_in_file() if row_count else F.lit(0)
     tasks = max(parallel_tasks(dataset.spark), math.ceil(row_count / rows_per_file))
     # The files of a folder go to consecutive tasks, so no two of them can merge into one.
     task = F.pmod(F.hash(*_FOLDER) + F.pmod("_place", "_files"), F.lit(tasks)).cast("int")

@@ -62,14 +62,14 @@ def lake_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake's pages without the copies that retries left, keeping every real version."""
     dataset = _versioned_pages(spark, data_dir)
-    repair.remove_repeats(dataset, PAGE.columns)
+    repair.remove_repeats(dataset, PAGE.columns, run="process_id")
     return dataset.read(ROWS)
 
 
 def rollback_unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the pages of unfinished runs out of the lake, and say where to reset each marker."""
     dataset = _versioned_pages(spark, data_dir)
-    return repair.roll_back_unfinished(dataset, load(spark, data_dir, RUNS), PAGE)
+    return repair.roll_back_unfinished(dataset, PAGE, "process_id", load(spark, data_dir, RUNS))
 
 
 def lake_compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:

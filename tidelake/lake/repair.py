@@ -29,13 +29,11 @@ def check_row_count(expected: int, found: int) -> None:
         raise RowCountMismatch(f"the rewrite accounts for {found} of {expected} rows")
 
 
-def remove_repeats(dataset: Store, columns: Sequence[str]) -> None:
-    """Keep one of all rows that are equal in `columns`, with its first run and its `copies`."""
+def remove_repeats(dataset: Store, columns: Sequence[str], run: str) -> None:
+    """Keep one of all rows that are equal in `columns`, with its first `run` and its `copies`."""
     rows = dataset.read(ROWS)
     copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
-    distinct = rows.groupBy(*columns).agg(
-        F.min("process_id").alias("process_id"), F.sum(copies).alias("copies")
-    )
+    distinct = rows.groupBy(*columns).agg(F.min(run).alias(run), F.sum(copies).alias("copies"))
     cleaned = dataset.stage(ROWS, distinct)
     check_row_count(
         rows.agg(total(copies)).first()[0], dataset.scan(cleaned).agg(total("copies")).first()[0]
@@ -43,22 +41,26 @@ def remove_repeats(dataset: Store, columns: Sequence[str]) -> None:
     dataset.commit({ROWS: cleaned})
 
 
-def roll_back_unfinished(dataset: Store, runs: DataFrame, table: SourceTable) -> DataFrame:
-    """Move the rows of all runs that aren't completed to the side table `removed_rows`.
+def roll_back_unfinished(
+    dataset: Store, table: SourceTable, run: str, runs: DataFrame
+) -> DataFrame:
+    """Move the rows whose `run` isn't completed in `runs` to the side table `removed_rows`.
 
     Returns a report per database. Its `restart_marker` lies just below the earliest removed row,
     so that an export from there fetches them all again.
     """
     completed = runs.where(F.col("status") == RunStatus.COMPLETED)
-    completed = broadcast_if_small(completed.select(F.col("id").alias("process_id")))
+    completed = broadcast_if_small(completed.select(F.col("id").alias(run)))
     rows = dataset.read(ROWS)
-    removed = dataset.stage(REMOVED, rows.join(completed, "process_id", "anti"))
-    kept = rows.join(completed, "process_id", "semi").select(*rows.columns)
+    removed = dataset.stage(REMOVED, rows.join(completed, run, "anti"))
+    kept = rows.join(completed, run, "semi").select(*rows.columns)
     dataset.commit(replace={ROWS: kept}, append={REMOVED: removed})
-    return _rollback_report(dataset.read(ROWS), dataset.scan(removed), table)
+    return _rollback_report(dataset.read(ROWS), dataset.scan(removed), table, run)
 
 
-def _rollback_report(kept: DataFrame, removed: DataFrame, table: SourceTable) -> DataFrame:
+def _rollback_report(
+    kept: DataFrame, removed: DataFrame, table: SourceTable, run: str
+) -> DataFrame:
     flagged = kept.withColumn("kept", F.lit(1)).unionByName(removed.withColumn("kept", F.lit(0)))
     survivors = (
         flagged.groupBy("db_name", table.key)
@@ -68,7 +70,7 @@ def _rollback_report(kept: DataFrame, removed: DataFrame, table: SourceTable) ->
     )
     losses = removed.groupBy("db_name").agg(
         F.count("*").alias("removed_rows"),
-        F.count_distinct("process_id").alias("removed_runs"),
+        F.count_distinct(run).alias("removed_runs"),
         just_below(F.min(table.cursor), table.cursor_type).alias("restart_marker"),
     )
     counts = ["kept_rows", "removed_rows", "removed_runs", "lost_ids"]

@@ -40,10 +40,21 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFram
 
     A larger one is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    frame = pin_if_small(frame, max_rows)
+    return broadcast_if_pinned(pin_if_small(frame, max_rows))
+
+
+def broadcast_if_pinned(frame: DataFrame) -> DataFrame:
+    """Mark the result of `pin_if_small` for broadcast if it did prove small."""
     return F.broadcast(frame) if frame.isLocal() else frame
 
 
+def absent_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `rows` that `stored` doesn't have. If they prove few, `stored` isn't shuffled."""
+    if (few := pin_if_small(rows)).isLocal():
+        stored = stored.join(F.broadcast(few), rows.columns, "semi")
+    return rows.join(stored, rows.columns, "anti")
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in a way that keeps later filters from computing them again.
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tidelake.functions.rows import place_in_file
 from tidelake.operators import paging
 from tidelake.operators.increments import measure_increment, select_increment
 from tidelake.wiki import REVISION, load
@@ -40,13 +40,12 @@ def assign_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_pages_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page the line items, which have no unique key, the same way on every retry."""
     items = select_increment(load(spark, data_dir, "lineitem"), "l_shipdate", SHIPMENT_MARKER)
-    place_in_file = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    return paging.with_pages_keyless(items, "l_shipdate", PAGE_SIZE, row_id=place_in_file)
+    return paging.with_pages_keyless(items, "l_shipdate", PAGE_SIZE, row_id=place_in_file())
 
 
 def page_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the new events split into pages: each page's offset, size and cursor bounds."""
     events = select_increment(load(spark, data_dir, "events"), "ts", EVENT_MARKER)
-    place_in_file = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
-    paged = paging.with_pages(events.select("ts", place_in_file), ["ts", "place"], PAGE_SIZE)
+    keys = events.select("ts", place_in_file().alias("place"))
+    paged = paging.with_pages(keys, ["ts", "place"], PAGE_SIZE)
     return paging.summarize_pages(paged, "ts")

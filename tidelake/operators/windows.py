@@ -135,10 +135,11 @@ class SlicedWindow:
         wanted = min(slices * _SAMPLES_PER_SLICE, _MOST_SAMPLES)
         cut = F.to_json(F.struct("*"), JSON_TIME_FORMATS)
         parsed = F.from_json(cut, key_type, JSON_TIME_FORMATS)
+        # Sorting after the limit takes one sort. Before it, it would take one merge per task.
         sample = (
             keys.sample(min(1.0, wanted / max(row_count, 1)), seed=0)
-            .orderBy(*group, *order)
             .limit(2 * wanted)
+            .orderBy(*group, *order)
             .select(cut, _group_hash([parsed[name] for name in group]))
             .collect()
         )

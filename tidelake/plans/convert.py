@@ -21,7 +21,7 @@ from tidelake.plans.statistics import new_load_rows
 from tidelake.reporting import log_step
 from tidelake.sources.lake import LINEAGE_SCHEMA, QUARANTINE, Lake
 from tidelake.sources.landing import LandingArea
-from tidelake.sources.records import Extract
+from tidelake.sources.records import ORIGIN, Extract
 from tidelake.sources.storage import Location
 from tidelake.workspace import concurrently, materialize
 
@@ -89,9 +89,12 @@ def _load(
         staging.discard()
     on_step("parquet")
 
-    loaded = materialize(files.join(_stored_records(lake, [*stopped, load_no]), "file_path"))
+    converted = materialize(files.join(_stored_records(lake, [*stopped, load_no]), "file_path"))
+    # A file whose records were all damaged is done with, but has added to no dataset.
+    loaded = converted.where("records > 0")
+    entries = _with_closed(state, converted).union(_load_entries(state, loaded, load_no, started))
     state.commit(
-        {MANIFEST: state.manifest_with(_open_entries_with(state, loaded, load_no, started))},
+        {MANIFEST: state.manifest_with(entries)},
         append={STATISTICS: new_load_rows(state, loaded, by="dataset_path")},
         notes={"open_loads": []},
     )
@@ -128,7 +131,8 @@ def _stage_sound(lake: Lake, extracts: Sequence[Extract]) -> tuple[Location, boo
     staging = lake.stage(
         extract.records.observe(check, F.expr("count_if(NOT is_sound) AS damaged"))
         .where("is_sound")
-        .select("row.*", *LINEAGE_SCHEMA.names, "dataset_path")
+        .withColumn("lineage", F.struct(*ORIGIN, "process_id").cast(LINEAGE_SCHEMA))
+        .select("row.*", "lineage.*", "dataset_path")
         for extract, check in zip(extracts, checks)
     )
     return staging, all(check.get.get("damaged") == 0 for check in checks)
@@ -145,19 +149,18 @@ def _stored_records(lake: Lake, load_nos: Sequence[int]) -> DataFrame:
     return sound.union(damaged).groupBy("file_path").agg(F.sum("sound").alias("records"))
 
 
-def _open_entries_with(state: State, loaded: DataFrame, load_no: int, started: Column) -> DataFrame:
-    """The open entries with those of the loaded paths closed, and a load entry for each path."""
-    converted = loaded.select(
+def _with_closed(state: State, converted: DataFrame) -> DataFrame:
+    """The open entries, with every pending one of a converted path completed."""
+    pending = converted.select(
         "file_path", F.lit(Stage.EXPORT).alias("stage"), F.lit(Status.PENDING).alias("status")
     )
-    closed = update_matching(
-        state.open_entries(),
-        converted,
-        converted.columns,
-        status=Status.COMPLETED,
-        updated_by=Stage.LOAD,
-    )
-    entries = with_schema(
+    closed = {"status": Status.COMPLETED, "updated_by": Stage.LOAD}
+    return update_matching(state.open_entries(), pending, pending.columns, **closed)
+
+
+def _load_entries(state: State, loaded: DataFrame, load_no: int, started: Column) -> DataFrame:
+    """An entry for each loaded file, which names its dataset and awaits publication."""
+    return with_schema(
         loaded,
         STATE_SCHEMAS[MANIFEST],
         id=state.new_ids(MANIFEST, ["id"]),
@@ -170,4 +173,3 @@ def _open_entries_with(state: State, loaded: DataFrame, load_no: int, started: C
         created_by=Stage.LOAD,
         updated_by=Stage.LOAD,
     )
-    return closed.union(entries)

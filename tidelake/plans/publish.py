@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.functions.paths import is_dataset_path
 from tidelake.lake.footers import live_files, merge_schemas
 from tidelake.model import MANIFEST, TEXT, Stage, Status, schema_of
 from tidelake.operators.frames import (
@@ -50,24 +51,31 @@ def _close_load_entries(state: State, outcomes: DataFrame) -> None:
 
 
 def publish_pending(state: State, lake: Lake, database: str) -> None:
-    """Register or refresh a catalog table for each target. A type conflict fails only its own.
+    """Register or refresh a catalog table for each target.
 
-    Any other error raises and leaves the entries pending for the next run.
+    A malformed path or a type conflict fails only its own target. Any other error raises and
+    leaves the entries pending for the next run.
     """
     targets = [row.dataset_path for row in publish_targets(state.open_entries()).collect()]
     if not targets:
         return
     catalog = catalog_of(lake, database)
 
-    def publish(dataset_path: str) -> dict[str, str]:
+    def publish(dataset_path: str) -> str:
+        if not is_dataset_path(dataset_path):
+            log.warning("not published: %r is no dataset path", dataset_path)
+            return Status.FAILED
         try:
             catalog.publish_new_loads(dataset_path, lake.location(dataset_path))
         except SchemaConflict as conflict:
             log.warning("not published: %s", conflict)
-            return {"dataset_path": dataset_path, "new_status": Status.FAILED}
-        return {"dataset_path": dataset_path, "new_status": Status.COMPLETED}
+            return Status.FAILED
+        return Status.COMPLETED
 
-    statuses = concurrently(state.spark, publish, targets)
+    statuses = [
+        {"dataset_path": dataset_path, "new_status": status}
+        for dataset_path, status in zip(targets, concurrently(state.spark, publish, targets))
+    ]
     outcomes = local_frame(state.spark, statuses, schema_of(dataset_path=TEXT, new_status=TEXT))
     _close_load_entries(state, outcomes)
 

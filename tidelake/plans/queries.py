@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.cursors import is_time, parse_cursor
-from tidelake.functions.paths import dataset_of, parent_of, parse_landing_path
+from tidelake.functions.paths import dataset_of, landing_date_of, parent_of
 from tidelake.functions.times import time_literal
 from tidelake.model import MANIFEST, MARKERS, RUNS, SOURCE_KEY, SPEC_SCHEMA, STATISTICS, SourceTable
 from tidelake.operators.frames import broadcast_if_small, pin_if_small, union_by_name, with_schema
@@ -31,7 +31,7 @@ from tidelake.sources.catalog import catalog_of
 from tidelake.sources.feeds import FrameFeed
 from tidelake.sources.lake import Lake
 from tidelake.sources.landing import LandingArea, page_no_of
-from tidelake.sources.records import ORIGIN, RecordLanding
+from tidelake.sources.records import RecordLanding
 from tidelake.sources.store import ROWS, Store
 from tidelake.wiki import (
     DATED_TABLES,
@@ -114,12 +114,13 @@ def dated_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = _sources(spark, data_dir)
     landing = LandingArea(spark, new_folder(spark, "landing"))
     pages = PagedIncrement(feed(spark, data_dir, REVISION), sources).land(landing)
-    (records,) = landing.read_tables(pages.select("file_path"), [REVISION])
+    folder = [*SOURCE_KEY, "landing_date"]
+    dated = pages.withColumn("landing_date", landing_date_of(F.col("file_path")))
+    (records,) = landing.read_tables(dated.select("file_path", "batch_offset", *folder), [REVISION])
     return (
-        records.groupBy("file_path")
+        records.groupBy(*folder, "batch_offset")
         .count()
-        .withColumn("layout", parse_landing_path(F.col("file_path")))
-        .groupBy("layout.db_name", "layout.source_table", "layout.landing_date")
+        .groupBy(*folder)
         .agg(F.count("*").alias("page_count"), F.sum("count").alias("row_count"))
     )
 
@@ -182,8 +183,9 @@ def consolidate_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return union_by_name(
         lake.read_table(table).select(
-            dataset_of(F.col("file_path")).alias("dataset_path"),
-            *ORIGIN,
+            dataset_of(F.col("landing_path")).alias("dataset_path"),
+            F.col("landing_path").alias("file_path"),
+            F.col("landing_record_no").alias("record_no"),
             F.col(table.key).alias("row_id"),
             F.col(table.cursor).alias("cursor_time"),
             F.col(_LENGTH_COLUMN[table.name]).alias("row_len"),
@@ -212,7 +214,7 @@ def ingest_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         consolidate(spark, landing_dir, state_dir, lake_dir, database)
 
     published = [
-        spark.table(name).select(*REVISION.columns, F.col("process_id").cast("int").alias("run_no"))
+        spark.table(name).selectExpr(*REVISION.columns, "int(export_run_id) AS run_no")
         for name in catalog_of(Lake(spark, lake_dir), database).table_names()
     ]
     return union_by_name([revisions.limit(0).withColumn("run_no", F.lit(0)), *published])

@@ -11,6 +11,7 @@ from tidelake.functions.cursors import cursor_literal, parse_cursor
 from tidelake.functions.rows import stable_id
 from tidelake.model import SOURCE_KEY, SourceTable
 from tidelake.operators.frames import broadcast_if_small, pin_if_small, union_by_name
+from tidelake.operators.increments import lowest_start
 from tidelake.operators.versions import first_rows
 from tidelake.reporting import warn_about
 from tidelake.sources.feeds import Feed
@@ -80,9 +81,12 @@ def read_above_markers(feed: Feed, markers: DataFrame, default_start: str) -> Da
 
 
 def skipped_sources(sources: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The sources that a run leaves out, with the reason: a faulty setting, or none at all."""
+    """The sources that a run leaves out, with the reason: a faulty setting, or none at all.
+
+    The latter are looked for above the table's lowest start, so that no old files are read.
+    """
     unlisted = [
-        feed.databases()
+        feed.databases(since=lowest_start(starts_of(sources, feed.table)))
         .withColumn("source_table", F.lit(feed.table.name))
         .join(sources, SOURCE_KEY, "anti")
         .withColumn("skip_reason", F.lit("not_configured"))

@@ -52,6 +52,7 @@ def new_plan_rows(state: State, pages: DataFrame, run_id: int) -> DataFrame:
 
 def started_page() -> dict[str, Column]:
     """The columns that change in a plan row once its export is tried, whatever the outcome."""
+    # The keys under which a page's parameters are saved, also in adopted statistics.
     rerun_params = F.struct(
         F.col("batch_id").alias("BatchID"),
         F.col("source_table").alias("TableName"),

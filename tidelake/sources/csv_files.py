@@ -160,8 +160,12 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, prefix: str, dialect: Dialect = Dialect()) -> DataFrame:
-    """Read every file whose path starts with `prefix` as text columns `_c0`, `_c1` and so on."""
-    fields = spark.read.options(**dialect.options, recursiveFileLookup=True).csv(f"{prefix}*")
+    """Read every file whose path starts with `prefix` as text columns `_c0`, `_c1` and so on.
+
+    The first record sets the number of columns. One with more or fewer raises instead of being cut.
+    """
+    reader = spark.read.options(**dialect.options, recursiveFileLookup=True, mode="FAILFAST")
+    fields = reader.csv(f"{prefix}*")
     return fields.select(
         *[dialect.decode(F.col(name), StringType()).alias(name) for name in fields.columns]
     )

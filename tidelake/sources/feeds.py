@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tidelake.model import SourceTable
 from tidelake.operators.frames import union_by_name
-from tidelake.operators.increments import above_starts
+from tidelake.operators.increments import above_starts, select_increment
 
 
 class Feed(Protocol):
@@ -24,8 +24,8 @@ class Feed(Protocol):
     def rows(self) -> DataFrame:
         """All rows, whatever their cursor."""
 
-    def databases(self) -> DataFrame:
-        """The distinct `db_name` values."""
+    def databases(self, since: str | None = None) -> DataFrame:
+        """The distinct `db_name` values. Those with no cursor above `since` may be left out."""
 
     def increment(self, starts: DataFrame) -> DataFrame:
         """The rows above the `start` of their `db_name`. Reading them again gives the same rows."""
@@ -38,8 +38,9 @@ class FrameFeed:
     table: SourceTable
     rows: DataFrame
 
-    def databases(self) -> DataFrame:
-        return self.rows.select("db_name").distinct()
+    def databases(self, since: str | None = None) -> DataFrame:
+        rows = self.rows if since is None else select_increment(self.rows, self.table.cursor, since)
+        return rows.select("db_name").distinct()
 
     def increment(self, starts: DataFrame) -> DataFrame:
         return above_starts(self.rows, self.table.cursor, starts.select("db_name", "start"))
@@ -59,8 +60,8 @@ class CombinedFeed:
     def rows(self) -> DataFrame:
         return union_by_name(feed.rows for feed in self.feeds)
 
-    def databases(self) -> DataFrame:
-        return union_by_name(feed.databases() for feed in self.feeds)
+    def databases(self, since: str | None = None) -> DataFrame:
+        return union_by_name(feed.databases(since) for feed in self.feeds)
 
     def increment(self, starts: DataFrame) -> DataFrame:
         return union_by_name(feed.increment(starts) for feed in self.feeds)

@@ -21,7 +21,10 @@ LOAD_NO = "load_no"
 QUARANTINE = "Quarantine"
 
 # The columns that the lake adds to each row: where it landed and which run exported it.
-LINEAGE_SCHEMA = schema_of(file_path=TEXT, record_no=LONG, process_id=LONG)
+LINEAGE_SCHEMA = schema_of(landing_path=TEXT, landing_record_no=LONG, export_run_id=LONG)
+
+# A source table can't have columns of these names.
+RESERVED_COLUMNS = {*LINEAGE_SCHEMA.names, LOAD_NO, "dataset_path"}
 
 
 class Lake:
@@ -53,7 +56,7 @@ class Lake:
     def loaded_origins(self, load_nos: Sequence[int]) -> DataFrame:
         """The landing `file_path` of every row that the given loads added to any dataset."""
         loads = [f"{SOURCE_TYPE}/*/*/*/{LOAD_NO}={load_no}" for load_no in load_nos]
-        return self._read(loads, schema_of(file_path=TEXT))
+        return self._read(loads, schema_of(landing_path=TEXT)).toDF("file_path")
 
     def quarantine(self, load_nos: Sequence[int] | None = None) -> DataFrame:
         """The damaged records of the given loads, or of all."""

@@ -8,7 +8,7 @@ first one's files. The manifest says which attempt counts, and readers go by the
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -21,7 +21,7 @@ from tidelake.functions.numbers import quotient
 from tidelake.functions.paths import parent_of, table_of
 from tidelake.functions.rows import quoted, stable_id
 from tidelake.model import QUARANTINE_SCHEMA, SourceTable
-from tidelake.operators.frames import broadcast_if_small, union_by_name, with_schema
+from tidelake.operators.frames import broadcast_if_pinned, pin_if_small, union_by_name, with_schema
 from tidelake.sources.csv_files import CsvFormat
 from tidelake.sources.records import Extract
 from tidelake.sources.storage import Location, storable
@@ -108,16 +108,17 @@ class LandingArea:
             .partitionBy("folder", "job")
             .csv(str(staging))
         )
-        concurrently(self.spark, self._move_into_place, staging.glob("folder=*"))
+        concurrently(self.spark, lambda move: Location.move_to(*move), self._moves_from(staging))
         staging.discard()
 
-    def _move_into_place(self, staged: Location) -> None:
-        target = self.root / storable(unquote(staged.name.removeprefix("folder=")))
-        if target.exists():
-            for page in staged.glob("job=*"):
-                page.move_to(target / page.name)
-        else:
-            staged.move_to(target)
+    def _moves_from(self, staging: Location) -> Iterator[tuple[Location, Location]]:
+        """A new folder moves as a whole. Pages that join an existing one move singly."""
+        for staged in staging.glob("folder=*"):
+            target = self.root / storable(unquote(staged.name.removeprefix("folder=")))
+            if target.exists():
+                yield from ((page, target / page.name) for page in staged.glob("job=*"))
+            else:
+                yield staged, target
 
     def read(self, files: DataFrame) -> list[Extract]:
         """The records of `files`, which has one row per `file_path`. Its columns are added.
@@ -147,13 +148,13 @@ class LandingArea:
         return [rows_of(table) for table in tables]
 
     def _extracts(self, files: DataFrame, mode: str) -> list[Extract]:
-        files = broadcast_if_small(files.withColumn("_job_id", job_id_of(F.col("file_path"))))
+        files = pin_if_small(files.withColumn("_job_id", job_id_of(F.col("file_path"))))
         found = self._locate(files)
 
         def extract(kind: tuple[str, str]) -> Extract:
             table, saved_format = kind
             records = self._scan(CsvFormat.from_json(saved_format), found[kind], mode)
-            return Extract(table, records.join(files, "_job_id").drop("_job_id"))
+            return Extract(table, records.join(broadcast_if_pinned(files), "_job_id").drop("_job_id"))
 
         return concurrently(self.spark, extract, sorted(found))
 

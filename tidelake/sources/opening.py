@@ -22,6 +22,7 @@ from tidelake.reporting import log
 from tidelake.sources.config import ConfigError, Spec
 from tidelake.sources.feeds import CombinedFeed, Feed, FrameFeed
 from tidelake.sources.jdbc import Connection, JdbcFeed
+from tidelake.sources.lake import RESERVED_COLUMNS
 from tidelake.sources.storage import Location
 
 
@@ -33,15 +34,20 @@ def open_feeds(
 ) -> list[Feed]:
     """One feed per configured table, with the schema that the source has now.
 
-    A spec whose folder or columns don't exist is logged and left out. Database errors raise.
+    A spec that doesn't suit its table is logged and left out. Database errors raise.
     """
     opened: dict[str, dict[str | None, Feed]] = defaultdict(dict)
     for spec in specs:
         db_name = spec.db_name if "{db}" in source else None
-        if db_name not in opened[spec.table_name]:
-            address = source.replace("{db}", spec.db_name).replace("{table}", spec.table_name)
-            if feed := _open(spark, address, spec, db_name, jdbc_options or {}):
-                opened[spec.table_name][db_name] = feed
+        if db_name in opened[spec.table_name]:
+            continue
+        address = source.replace("{db}", spec.db_name).replace("{table}", spec.table_name)
+        try:
+            feed = _open(spark, address, spec, db_name, jdbc_options or {})
+        except ConfigError as fault:
+            log.warning("spec %d is left out: %s", spec.spec_id, fault)
+        else:
+            opened[spec.table_name][db_name] = feed
     feeds = [CombinedFeed(list(found.values())) for found in opened.values() if found]
     if not feeds:
         raise ConfigError("the source has none of the configured tables")
@@ -50,29 +56,32 @@ def open_feeds(
 
 def _open(
     spark: SparkSession, address: str, spec: Spec, db_name: str | None, options: Mapping[str, str]
-) -> Feed | None:
-    def named(rows: DataFrame) -> DataFrame:
-        return rows if db_name is None else rows.withColumn("db_name", F.lit(db_name))
-
-    if address.startswith("jdbc:"):
-        connection = Connection(address, options)
+) -> Feed:
+    connection = Connection(address, options) if address.startswith("jdbc:") else None
+    if connection:
         relation = connection.quote(spark, spec.table_name)
-        table = _describe(spec, named(connection.read(spark, relation)))
-        return table and JdbcFeed(spark, table, connection, relation, db_name)
-    if not Location(spark, address).exists():
-        log.warning("spec %d names a table that doesn't exist: %s", spec.spec_id, address)
-        return None
-    rows = named(spark.read.parquet(address))
+        rows = connection.read(spark, relation)
+    elif Location(spark, address).exists():
+        rows = spark.read.parquet(address, mergeSchema=True)
+    else:
+        raise ConfigError(f"{address} doesn't exist")
+
+    added = RESERVED_COLUMNS if db_name is None else {*RESERVED_COLUMNS, "db_name"}
+    if clashing := added & {name.lower() for name in rows.columns}:
+        raise ConfigError(f"its table has columns that loading would add: {sorted(clashing)}")
+    if db_name is not None:
+        rows = rows.withColumn("db_name", F.lit(db_name))
     table = _describe(spec, rows)
-    return table and FrameFeed(table, rows)
+    if connection:
+        return JdbcFeed(spark, table, connection, relation, db_name)
+    return FrameFeed(table, rows)
 
 
-def _describe(spec: Spec, rows: DataFrame) -> SourceTable | None:
+def _describe(spec: Spec, rows: DataFrame) -> SourceTable:
     key, cursor = spec.key_column or rows.columns[0], spec.column_name
-    if missing := {key, cursor, "db_name"} - set(rows.columns):
-        log.warning("spec %d needs columns that its table lacks: %s", spec.spec_id, missing)
-    elif not isinstance(rows.schema[cursor].dataType, CURSOR_TYPES):
-        log.warning("spec %d has a cursor that is no time, date or integer", spec.spec_id)
-    else:
-        return SourceTable(spec.table_name, key, cursor, rows.schema)
-    return None
+    for name in (key, cursor, "db_name"):
+        if name not in rows.columns:
+            raise ConfigError(f"its table has no column {name}")
+    if not isinstance(rows.schema[cursor].dataType, CURSOR_TYPES):
+        raise ConfigError(f"its cursor {cursor} is no time, date or integer")
+    return SourceTable(spec.table_name, key, cursor, rows.schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.cursors import cursor_literal
 from tidelake.model import LONG, TEXT, SourceTable, schema_of
-from tidelake.operators.frames import broadcast_if_small
+from tidelake.operators.frames import absent_from, broadcast_if_small
 from tidelake.operators.versions import newest_rows
 from tidelake.sources.records import (
     ORIGIN,
@@ -61,7 +61,7 @@ def keep_new_versions(records: DataFrame, tables: Sequence[SourceTable], root: s
         arrived = materialize(arrived)
         lowest, highest = arrived.agg(F.min("row_id"), F.max("row_id")).first()
         seen = store.read(ROWS).where(F.col("row_id").between(lowest, highest))
-        return Changes(append={ROWS: arrived.join(seen, arrived.columns, "anti")})
+        return Changes(append={ROWS: absent_from(arrived, seen)})
 
     return run_into_store(versions, root, changes_for).read(ROWS, if_missing=versions.schema)
 
