@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from tidelake.lake import repair
 from tidelake.lake.compaction import TASK_BYTES, compact
 from tidelake.lake.queries import lake_compaction_plan
 from tidelake.lake.upsert import create_keyed_copy, merge_source
-from tidelake.plans.catchup import drain_backlog
+from tidelake.plans.catchup import drain_backlog, reload_with_lookback
 from tidelake.sources.feeds import FrameFeed
 from tidelake.sources.store import ROWS, Store
 
@@ -119,6 +120,14 @@ def test_merging_again_changes_no_value(spark, dataset):
     assert rows_of(dataset.read(ROWS), *ITEM.columns) == rows_of(merged, *ITEM.columns)
 
 
+def test_a_lookback_on_an_integer_cursor_recovers_late_keys(spark, dataset):
+    for keys in ([2, 9], [2, 3, 7, 9, 10]):
+        feed = FrameFeed(replace(ITEM, cursor="id"), items(spark, *zip(keys)))
+        reload_with_lookback(dataset, feed, first_marker="1", lookback=5)
+    stored = rows_of(dataset.read(ROWS), "id", "run_no", "recovered")
+    assert stored == [(2, 1, False), (7, 2, True), (9, 1, False), (10, 2, False)]
+
+
 def test_a_stopped_drain_resumes_from_its_markers(spark, dataset, monkeypatch):
     feed = FrameFeed(ITEM, items(spark, *enumerate(map(jan, [1, 2, 2, 2, 2, 3, 4]))))
     starts = frame(spark, "db_name string, start timestamp_ntz", [("shop", jan(1))])

@@ -12,13 +12,14 @@ from tests.support import column_of, frame, jan, plan_of, rows_of
 from tidelake.functions.numbers import MAX_LONG
 from tidelake.operators import paging, windows
 from tidelake.operators.chains import follow_chains
-from tidelake.operators.frames import broadcast_if_small, union_by_position
+from tidelake.operators.frames import PINNED_ROWS, union_by_position
 from tidelake.operators.increments import (
     MAX_LISTED_STARTS,
     above_starts,
     in_key_ranges,
     select_increment,
 )
+from tidelake.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, join_lookup
 from tidelake.operators.windows import SlicedWindow
 
 
@@ -173,8 +174,51 @@ def test_extracts_are_joined_by_position_and_must_be_equally_wide(spark):
         union_by_position([first, first.select("a")])
 
 
-def test_only_a_side_that_proves_small_is_marked_for_broadcast(spark):
-    large = spark.range(10**12)
-    side = spark.range(10**7).where("id % 1000000 = 0")
-    assert "Broadcast" in plan_of(large.join(broadcast_if_small(side, max_rows=10), "id"))
-    assert "Broadcast" not in plan_of(large.join(broadcast_if_small(side, max_rows=9), "id"))
+@pytest.fixture
+def settings(spark):
+    """Sets options of the session for one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+def test_only_a_side_that_proves_small_is_marked_for_broadcast(spark, settings):
+    def is_broadcast(text_length):
+        side = spark.range(2 * PINNED_ROWS).selectExpr("id", f"repeat('x', {text_length}) AS text")
+        return "Broadcast" in plan_of(spark.range(10**12).join(broadcast_if_small(side), "id"))
+
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings(BROADCAST_LIMIT_SETTING, 200 * PINNED_ROWS)
+    assert is_broadcast(text_length=10) and not is_broadcast(text_length=100)
+
+
+@pytest.fixture
+def hot_and_large(spark, settings):
+    """Rows of which half are copies of one, and a lookup that is too large to broadcast."""
+    settings(BROADCAST_LIMIT_SETTING, 0)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.enabled", False)
+    key = "CASE WHEN id % 2 = 0 THEN 6 WHEN id % 99 > 0 THEN int(id) END AS key"
+    rows = spark.range(40_000, numPartitions=8).selectExpr(key)
+    return rows, spark.range(PINNED_ROWS + 1).selectExpr("id * 3 AS key", "id AS value")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_equals_a_plain_one(hot_and_large, how):
+    rows, lookup = hot_and_large
+    plain = rows.join(lookup, "key", how)
+    assert rows_of(join_lookup(rows, lookup, ["key"], how)) == rows_of(plain)
+
+
+def test_a_salted_join_splits_a_key_of_equal_rows(hot_and_large):
+    joined = join_lookup(*hot_and_large, ["key"]).withColumn("task", F.spark_partition_id())
+    assert joined.where("key = 6").select("task").distinct().count() > 1

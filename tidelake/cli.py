@@ -7,6 +7,7 @@ import importlib
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from tidelake.plans.export import export_increments, plan_run
 from tidelake.plans.manifest import pending_entries
 from tidelake.plans.markers import measure_increments
 from tidelake.plans.settings import resolve_sources, validate_specs
-from tidelake.plans.state import RunInProgress, State
+from tidelake.plans.state import DEFAULT_LEASE, RunInProgress, State
 from tidelake.reporting import log
 from tidelake.session import build_session
 from tidelake.sources.config import ConfigError, read_specs, spec_table
@@ -55,6 +56,12 @@ _ARGUMENTS = {
     "--landing": {"required": True, "help": "folder of the exported CSV files"},
     "--lake": {"required": True, "help": "folder of the Parquet datasets"},
     "--database": {"help": "catalog database to publish the datasets in"},
+    "--lease": {
+        "metavar": "HOURS",
+        "type": lambda hours: timedelta(hours=float(hours)),
+        "default": DEFAULT_LEASE,
+        "help": "how long other runs must wait before they take this one for dead (default 6)",
+    },
     "--data": {"required": True, "help": "folder with the wiki farm's tables"},
     "--output": {"help": "new folder to save the whole result in, instead of showing its start"},
     "report": {"choices": REPORTS},
@@ -84,12 +91,12 @@ def _backlog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export all new rows as CSV pages and advance the markers."""
-    export_increments(spark, *_open_source(spark, args), args.state, args.landing)
+    export_increments(spark, *_open_source(spark, args), args.state, args.landing, args.lease)
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the pending pages into the lake and publish its datasets."""
-    consolidate(spark, args.landing, args.state, args.lake, args.database)
+    consolidate(spark, args.landing, args.state, args.lake, args.database, args.lease)
 
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,8 +145,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 _COMMANDS = {
     "validate": (_validate, *_SOURCE, "--output"),
     "backlog": (_backlog, *_SOURCE, "--state", "--output"),
-    "export": (_export, *_SOURCE, "--state", "--landing"),
-    "convert": (_convert, "--state", "--landing", "--lake", "--database"),
+    "export": (_export, *_SOURCE, "--state", "--landing", "--lease"),
+    "convert": (_convert, "--state", "--landing", "--lake", "--database", "--lease"),
     "plan": (_plan, *_SOURCE, "--state"),
     "export-planned": (_export_planned, *_SOURCE, "--state", "--landing"),
     "rerun-failed": (_rerun_failed, *_SOURCE, "--state", "--landing"),

@@ -13,7 +13,7 @@ from tidelake.functions.times import month_of
 from tidelake.lake.footers import live_files
 from tidelake.lake.repair import check_row_count
 from tidelake.model import SourceTable
-from tidelake.operators.frames import broadcast_if_small
+from tidelake.operators.joins import join_lookup
 from tidelake.operators.windows import scan_in_order, sum_before
 from tidelake.sources.store import ROWS, Store
 from tidelake.workspace import parallel_tasks
@@ -49,7 +49,7 @@ def plan_rewrite_tasks(listing: DataFrame, task_bytes: int = TASK_BYTES) -> Data
     )
     task_no = quotient(F.col("offset"), F.col("stride")).cast("string")
     task_id = F.concat_ws("-", "layout", task_no).alias("task_id")
-    return placed.join(broadcast_if_small(strides), "layout").select(
+    return join_lookup(placed, strides, ["layout"], keys_like=files).select(
         "file_path", "dataset_path", "file_bytes", task_id
     )
 
@@ -69,8 +69,7 @@ def compact(dataset: Store, table: SourceTable, rows_per_file: int = ROWS_PER_FI
     # The files of a folder go to consecutive tasks, so no two of them can merge into one.
     task = F.pmod(F.hash(*_FOLDER) + F.pmod("_place", "_files"), F.lit(tasks)).cast("int")
     arranged = (
-        rows.withColumn("_place", place)
-        .join(broadcast_if_small(sizes), _FOLDER)
+        join_lookup(rows.withColumn("_place", place), sizes, _FOLDER)
         .repartitionById(tasks, task)
         .select(*rows.columns)
         .sortWithinPartitions(*_FOLDER, *table.order)

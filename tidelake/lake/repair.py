@@ -13,7 +13,8 @@ from tidelake.functions.cursors import cursor_literal, format_cursor, just_below
 from tidelake.functions.numbers import total
 from tidelake.functions.records import NULL_FIELD, field_value
 from tidelake.model import TEXT, RunStatus, SourceTable
-from tidelake.operators.frames import broadcast_if_small
+from tidelake.operators.frames import pin_if_small
+from tidelake.operators.joins import join_lookup
 from tidelake.sources.store import ROWS, Store, Table
 
 REMOVED = "removed_rows"
@@ -50,10 +51,10 @@ def roll_back_unfinished(
     so that an export from there fetches them all again.
     """
     completed = runs.where(F.col("status") == RunStatus.COMPLETED)
-    completed = broadcast_if_small(completed.select(F.col("id").alias(run)))
+    completed = pin_if_small(completed.select(F.col("id").alias(run)))
     rows = dataset.read(ROWS)
-    removed = dataset.stage(REMOVED, rows.join(completed, run, "anti"))
-    kept = rows.join(completed, run, "semi").select(*rows.columns)
+    removed = dataset.stage(REMOVED, join_lookup(rows, completed, [run], "anti"))
+    kept = join_lookup(rows, completed, [run], "semi").select(*rows.columns)
     dataset.commit(replace={ROWS: kept}, append={REMOVED: removed})
     return _rollback_report(dataset.read(ROWS), dataset.scan(removed), table, run)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.model import SourceTable
-from tidelake.operators.frames import broadcast_if_small
+from tidelake.operators.joins import broadcast_if_small
 from tidelake.operators.versions import newest_rows
 from tidelake.sources.store import ROWS, Store
 

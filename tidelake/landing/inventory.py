@@ -11,7 +11,8 @@ from tidelake.functions.cursors import cursor_literal
 from tidelake.functions.paths import parse_landing_path
 from tidelake.functions.records import record_bytes
 from tidelake.model import SOURCE_KEY, TIME, SourceTable, Stage, Status
-from tidelake.operators.frames import broadcast_if_small, evaluate_once
+from tidelake.operators.frames import evaluate_once
+from tidelake.operators.joins import broadcast_if_small, join_lookup
 from tidelake.plans.manifest import export_entries, first_export_entries
 from tidelake.sources.records import row_versions
 
@@ -123,10 +124,9 @@ def repeated_versions(
 ) -> DataFrame:
     """The row versions that listed files hold more than once, and whether one run wrote them."""
     version = ["source_table", "row_id", "cursor_time"]
-    runs = broadcast_if_small(first_export_entries(manifest, "process_id"))
+    runs = first_export_entries(manifest, "process_id")
     return (
-        row_versions(records, tables)
-        .join(runs, "file_path")
+        join_lookup(row_versions(records, tables), runs, ["file_path"], keys_like=records)
         # A file has one run, so its entry's id can be counted within runs in place of its path.
         .groupBy(*version, "process_id")
         .agg(F.count("*").alias("copies"), F.count_distinct("id").alias("files"))

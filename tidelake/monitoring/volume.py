@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.numbers import total
 from tidelake.model import SOURCE_KEY, Stage, Status
-from tidelake.operators.frames import broadcast_if_small
+from tidelake.operators.joins import broadcast_if_small
 from tidelake.plans.manifest import is_at
 from tidelake.workspace import materialize
 

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from tidelake.functions.rows import quoted
 
-SMALL_ROWS = 100_000
-SMALL_BYTES = 32 * 2**20
+PINNED_ROWS = 10_000
+_PINNED_BYTES = 8 * 2**20
 
 
 def local_frame(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
@@ -22,39 +22,20 @@ def local_frame(spark: SparkSession, rows: Sequence[Mapping], schema: StructType
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
-def pin_if_small(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
+def pin_if_small(frame: DataFrame) -> DataFrame:
     """Turn a frame that proves small into a constant relation; leave a larger one as it is.
 
-    At most `max_rows + 1` rows are fetched to find out.
+    This is for settings and totals per source, which many steps use. At most `PINNED_ROWS + 1`
+    rows are fetched to find out.
     """
     if frame.isLocal():
         return frame
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > SMALL_BYTES:
+    head = frame.limit(PINNED_ROWS + 1).toArrow()
+    if head.num_rows > PINNED_ROWS or head.nbytes > _PINNED_BYTES:
         return frame
     return frame.sparkSession.createDataFrame(head, frame.schema)
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
-    """Mark a join side for broadcast if it proves small.
-
-    A larger one is left to a shuffle join, whose hot keys adaptive execution splits.
-    """
-    return broadcast_if_pinned(pin_if_small(frame, max_rows))
-
-
-def broadcast_if_pinned(frame: DataFrame) -> DataFrame:
-    """Mark the result of `pin_if_small` for broadcast if it did prove small."""
-    return F.broadcast(frame) if frame.isLocal() else frame
-
-
-def absent_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `rows` that `stored` doesn't have. If they prove few, `stored` isn't shuffled."""
-    if (few := pin_if_small(rows)).isLocal():
-        stored = stored.join(F.broadcast(few), rows.columns, "semi")
-    return rows.join(stored, rows.columns, "anti")
-
-
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in a way that keeps later filters from computing them again.
 
@@ -94,15 +75,3 @@ def update_where(rows: DataFrame, condition: Column, **values: Column | str) ->
     return rows.withColumns(
         {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
     )
-
-
-def update_matching(
-    rows: DataFrame, changes: DataFrame, on: Sequence[str], **values: Column | str
-) -> DataFrame:
-    """Set columns in the rows that have a match in `changes`, whose `on` columns are unique.
-
-    The new values may use the match's columns as fields of the struct `change`.
-    """
-    matches = broadcast_if_small(changes).select(*on, F.struct("*").alias("change"))
-    joined = rows.join(matches, list(on), "left")
-    return update_where(joined, F.isnotnull("change"), **values).select(*rows.columns)

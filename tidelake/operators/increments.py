@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tidelake.functions.cursors import cursor_literal, format_cursor
-from tidelake.operators.frames import broadcast_if_small
+from tidelake.operators.joins import broadcast_if_small
 from tidelake.operators.windows import SlicedWindow, max_before
+from tidelake.workspace import materialize
 
 # Up to this many databases, looking a start up in a constant is faster than a join.
 MAX_LISTED_STARTS = 64
@@ -98,7 +99,7 @@ def in_key_ranges(rows: DataFrame, key: str, ranges: DataFrame) -> DataFrame:
     swept = SlicedWindow.fit(keys, [], ["key", "is_row"]).scan(
         keys.unionByName(openings, allowMissingColumns=True), reach=max_before(F.col("last_id"))
     )
-    wanted = swept.where("is_row AND key <= reach").select(F.col("key").alias(key))
+    wanted = materialize(swept.where("is_row AND key <= reach").select(F.col("key").alias(key)))
     return rows.join(broadcast_if_small(wanted), key, "semi").select(*rows.columns)
 
 

@@ -8,8 +8,8 @@ the same answers with the work spread evenly, however the rows fall into groups:
 3. A window over the summaries tells each slice what lies beyond its edge.
 4. Each slice gets a task, which runs an ordinary window and merges its result with that carry.
 
-The rows are shuffled once. The cuts are constants of the plan, so a retried task puts every row
-in the same slice again, and a poor sample can only cost balance, never correctness.
+The rows are shuffled once. Unlike those of `repartitionByRange`, the cuts are constants of the
+plan, so steps 2 and 4 and every retry agree on them, and a poor sample can only cost balance.
 """
 
 from __future__ import annotations

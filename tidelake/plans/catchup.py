@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tidelake.functions.cursors import cursor_literal
+from tidelake.functions.cursors import cursor_literal, is_time
 from tidelake.functions.numbers import ceil_div
 from tidelake.model import LONG, TEXT, SourceTable, schema_of
-from tidelake.operators.frames import broadcast_if_small, pin_if_small
+from tidelake.operators.frames import pin_if_small
 from tidelake.operators.increments import above_starts
+from tidelake.operators.joins import broadcast_if_small
 from tidelake.operators.windows import next_value, rows_before, scan_in_order
 from tidelake.sources.feeds import Feed
 from tidelake.sources.store import ROWS, Store
@@ -40,7 +41,10 @@ def reload_with_lookback(
         .join(saved, "db_name", "full")
         .withColumn("marker", F.coalesce("marker", cursor_literal(first_marker, table.cursor_type)))
     )
-    seen = feed.increment(markers.withColumn("start", F.col("marker") - F.lit(lookback)))
+    start = F.col("marker") - F.lit(lookback)
+    if not is_time(table.cursor_type):
+        start = F.greatest(start, F.lit(0))
+    seen = feed.increment(markers.withColumn("start", start))
     extents = pin_if_small(
         seen.groupBy("db_name").agg(
             F.max(table.cursor).alias("highest"), F.min(table.key).alias("first_key")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tidelake.functions.paths import dataset_of, table_of
 from tidelake.functions.times import now
 from tidelake.model import MANIFEST, MARKERS, STATE_SCHEMAS, STATISTICS, Stage, Status
-from tidelake.operators.frames import update_matching, with_schema
+from tidelake.operators.frames import with_schema
+from tidelake.operators.joins import update_matching
 from tidelake.operators.versions import first_rows
 from tidelake.plans.manifest import pending_entries
 from tidelake.plans.publish import publish_pending
@@ -83,7 +84,7 @@ def _load(
 
     staged = _stage(landing, lake, files, stopped)
     # This fails if the lease was taken over meanwhile, before any row has become visible.
-    state.commit()
+    state.renew()
     for staging in staged:
         lake.add_load(staging, load_no)
         staging.discard()

@@ -5,16 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.model import (
-    DATA_SOURCE,
-    MANIFEST,
-    SOURCE_TYPE,
-    STATE_SCHEMAS,
-    Author,
-    Stage,
-    Status,
-)
-from tidelake.operators.frames import broadcast_if_small, with_schema
+from tidelake.model import DATA_SOURCE, MANIFEST, SOURCE_TYPE, STATE_SCHEMAS, Author, Stage, Status
+from tidelake.operators.frames import with_schema
+from tidelake.operators.joins import broadcast_if_small
 from tidelake.operators.versions import first_rows
 from tidelake.plans.state import State
 from tidelake.sources.landing import job_id_of

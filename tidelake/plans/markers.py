@@ -19,14 +19,9 @@ from tidelake.model import (
     SourceTable,
     Status,
 )
-from tidelake.operators.frames import (
-    broadcast_if_small,
-    pin_if_small,
-    union_by_name,
-    update_matching,
-    with_schema,
-)
+from tidelake.operators.frames import pin_if_small, union_by_name, with_schema
 from tidelake.operators.increments import measure_increment
+from tidelake.operators.joins import broadcast_if_small, update_matching
 from tidelake.plans.settings import (
     SKIPPED,
     marker_starts,

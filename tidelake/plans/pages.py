@@ -9,8 +9,9 @@ from tidelake.functions.cursors import format_cursor
 from tidelake.functions.numbers import ceil_div, total
 from tidelake.functions.paths import batch_folder
 from tidelake.model import LONG, TEXT, schema_of
-from tidelake.operators.frames import broadcast_if_small, pin_if_small
+from tidelake.operators.frames import pin_if_small
 from tidelake.operators.increments import measure_increment, select_increment
+from tidelake.operators.joins import broadcast_if_small
 from tidelake.operators.windows import SlicedWindow, rows_before
 from tidelake.plans.settings import starts_of
 from tidelake.sources.feeds import Feed

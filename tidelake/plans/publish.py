@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from tidelake.functions.paths import is_dataset_path
 from tidelake.lake.footers import live_files, merge_schemas
 from tidelake.model import MANIFEST, TEXT, Stage, Status, schema_of
-from tidelake.operators.frames import (
-    broadcast_if_small,
-    local_frame,
-    pin_if_small,
-    update_matching,
-)
+from tidelake.operators.frames import local_frame, pin_if_small
+from tidelake.operators.joins import join_lookup, update_matching
 from tidelake.plans.manifest import is_at
 from tidelake.plans.state import State
 from tidelake.reporting import log, warn_about
@@ -89,7 +85,7 @@ def publish_from_listing(state: State, lake_files: DataFrame) -> DataFrame:
     """
     with state.lease("publication"):
         targets = pin_if_small(publish_targets(state.open_entries()))
-        files = live_files(lake_files).join(broadcast_if_small(targets), "dataset_path", "semi")
+        files = join_lookup(live_files(lake_files), targets, ["dataset_path"], "semi")
         columns = materialize(merge_schemas(files))
         outcomes = materialize(_judge_targets(targets, files, columns))
 

@@ -16,7 +16,8 @@ from tidelake.functions.cursors import is_time, parse_cursor
 from tidelake.functions.paths import dataset_of, landing_date_of, parent_of
 from tidelake.functions.times import time_literal
 from tidelake.model import MANIFEST, MARKERS, RUNS, SOURCE_KEY, SPEC_SCHEMA, STATISTICS, SourceTable
-from tidelake.operators.frames import broadcast_if_small, pin_if_small, union_by_name, with_schema
+from tidelake.operators.frames import pin_if_small, union_by_name, with_schema
+from tidelake.operators.joins import broadcast_if_small
 from tidelake.operators.paging import take_page
 from tidelake.plans import catchup, markers, replay, settings
 from tidelake.plans.convert import consolidate

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tidelake.functions.cursors import cursor_literal, parse_cursor
 from tidelake.functions.rows import stable_id
 from tidelake.model import SOURCE_KEY, SourceTable
-from tidelake.operators.frames import broadcast_if_small, pin_if_small, union_by_name
+from tidelake.operators.frames import pin_if_small, union_by_name
 from tidelake.operators.increments import lowest_start
+from tidelake.operators.joins import broadcast_if_small
 from tidelake.operators.versions import first_rows
 from tidelake.reporting import warn_about
 from tidelake.sources.feeds import Feed

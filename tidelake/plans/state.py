@@ -73,9 +73,8 @@ class State(Store):
         held = self.notes.get("lease")
         if held and held["expires_at"] > time.time():
             raise RunInProgress(f"{held['job']} is still working on {self.root}")
-        expires_at = time.time() + duration.total_seconds()
         try:
-            self.commit(notes={"lease": {"job": job, "expires_at": expires_at}})
+            self._hold({"job": job, "seconds": duration.total_seconds()})
         except ConflictingCommit as conflict:
             raise RunInProgress(f"another run has just started on {self.root}") from conflict
         try:
@@ -85,6 +84,13 @@ class State(Store):
             with suppress(ConflictingCommit):
                 self.release()
 
+    def renew(self) -> None:
+        """Start this run's lease afresh, or raise `ConflictingCommit` if it was taken over."""
+        self._hold(self.notes["lease"])
+
+    def _hold(self, lease: dict) -> None:
+        self.commit(notes={"lease": lease | {"expires_at": time.time() + lease["seconds"]}})
+
     def release(self) -> None:
         """End the current lease, whoever holds it."""
         self.commit(notes={"lease": None})

@@ -17,7 +17,8 @@ from tidelake.model import (
     Stage,
     Status,
 )
-from tidelake.operators.frames import broadcast_if_small, with_schema
+from tidelake.operators.frames import with_schema
+from tidelake.operators.joins import broadcast_if_small
 from tidelake.operators.versions import newest_rows
 from tidelake.plans.manifest import INPUT_COLUMNS, pending_entries
 from tidelake.plans.state import State

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tidelake.functions.times import epoch_micros
 from tidelake.model import MANIFEST
 from tidelake.operators.chains import follow_chains
-from tidelake.operators.frames import broadcast_if_small
+from tidelake.operators.frames import pin_if_small
+from tidelake.operators.joins import join_lookup
 from tidelake.operators.windows import last_before, scan_in_order
 from tidelake.plans.state import State
 from tidelake.workspace import materialize
@@ -34,7 +35,7 @@ def apply_changes(manifest: DataFrame, changes: DataFrame) -> DataFrame:
     by_class = _last_batch_changes(manifest.select("batch_id", "stage").distinct(), changes)
     last = F.greatest("own", "shared")
     return (
-        manifest.join(broadcast_if_small(by_class), ["batch_id", "stage"], "left")
+        join_lookup(manifest, by_class, ["batch_id", "stage"], "left")
         .join(by_id, "id", "left")
         .withColumns(
             {
@@ -64,11 +65,11 @@ def _last_batch_changes(classes: DataFrame, changes: DataFrame) -> DataFrame:
     chains of changes, and the wanted one is the end of the chain that the class enters.
     """
     unconditional = changes.where("change_kind = 'batch'").groupBy("batch_id")
-    resets = broadcast_if_small(unconditional.agg(F.max("change").alias("reset")))
+    resets = pin_if_small(unconditional.agg(F.max("change").alias("reset")))
     moves = (
         changes.where("change_kind = 'batch_stage'")
         .dropna(subset=["batch_id", "stage_condition"])
-        .join(resets, "batch_id", "left")
+        .transform(join_lookup, resets, ["batch_id"], "left")
         .where("reset IS NULL OR change > reset")
     )
     ends = follow_chains(_with_successors(moves), "change_id", "successor")

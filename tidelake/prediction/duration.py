@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.times import seconds_between
-from tidelake.operators.frames import broadcast_if_small
+from tidelake.operators.joins import broadcast_if_small
 from tidelake.plans.manifest import first_export_entries
 
 

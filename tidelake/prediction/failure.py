@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.model import Stage, Status
+from tidelake.operators.joins import join_lookup
 from tidelake.plans.manifest import is_at
 
 _KNOWN_WHEN_PLANNED = (
@@ -36,12 +37,9 @@ _PRIOR_PRECISION = 4.0
 def finished_pages(statistics: DataFrame, runs: DataFrame) -> DataFrame:
     """The pages with a known outcome, `failed`, and their run's `start_time`."""
     finished = is_at(Stage.EXPORT) & F.col("status").isin(Status.COMPLETED, Status.FAILED)
-    return (
-        statistics.where(finished)
-        .withColumn("failed", F.col("status") == Status.FAILED)
-        .join(runs.selectExpr("id AS process_id", "start_time"), "process_id")
-        .select("id", "failed", *_KNOWN_WHEN_PLANNED)
-    )
+    pages = statistics.where(finished).withColumn("failed", F.col("status") == Status.FAILED)
+    started = join_lookup(pages, runs.selectExpr("id AS process_id", "start_time"), ["process_id"])
+    return started.select("id", "failed", *_KNOWN_WHEN_PLANNED)
 
 
 def train(pages: DataFrame, path: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.monitoring.volume import on_calendar
-from tidelake.operators.frames import broadcast_if_small
+from tidelake.operators.joins import broadcast_if_small
 
 _RHYTHM_DAYS = 56
 _LEVEL_DAYS = 14

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tidelake.functions.numbers import floor_div, total
 from tidelake.functions.rows import changed_columns, row_hash
 from tidelake.model import SourceTable
-from tidelake.operators.frames import broadcast_if_small, union_by_name
+from tidelake.operators.frames import union_by_name
+from tidelake.operators.joins import broadcast_if_small, join_lookup
 from tidelake.operators.windows import SlicedWindow, sum_before
 from tidelake.workspace import materialize
 
@@ -159,8 +160,7 @@ def check_sample(sample: DataFrame, lake: DataFrame, table: SourceTable) -> Data
     row = F.struct(*table.columns)
     sample = materialize(sample.select(table.key, "db_name", "row_count", row.alias("row")))
     faithful = (
-        lake.select(table.key, row.alias("copy"))
-        .join(broadcast_if_small(sample), table.key)
+        join_lookup(lake.select(table.key, row.alias("copy")), sample, [table.key])
         .where("row <=> copy")
         .select(table.key, F.lit(True).alias("covered"))
         .distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidelake.functions.cursors import is_time
 from tidelake.functions.numbers import total
 from tidelake.functions.times import epoch_micros
-from tidelake.operators.frames import broadcast_if_small
+from tidelake.operators.joins import join_lookup
 from tidelake.operators.windows import max_before, scan_in_order
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -34,7 +34,7 @@ def missed_by_nightly_export(rows: DataFrame, key: str, cursor: str, arrival: st
         .select("db_name", "day", F.max("highest").over(earlier_days).alias("marker"))
     )
     return (
-        dated.join(broadcast_if_small(markers), ["db_name", "day"])
+        join_lookup(dated, markers, ["db_name", "day"])
         .where("cursor IS NULL OR cursor <= marker")
         .select(
             key,

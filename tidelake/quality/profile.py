@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tidelake.functions.times import month_of
-from tidelake.operators.frames import broadcast_if_small
+from tidelake.operators.joins import broadcast_if_small
 
 # The rank of an approximate percentile is off by at most 1 / this share of the rows.
 _RANK_ACCURACY = 1_000

@@ -3,6 +3,9 @@
 An *export* is one write of one table's pages. Its id is part of each page's job id and file
 names, and its schema is saved under that id. So a second attempt at a page never touches the
 first one's files. The manifest says which attempt counts, and readers go by the manifest.
+
+A page normally has files of its own. In an export of very many small pages, those of one folder
+share their files instead, and each record ends with a field that holds its page's job id.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from tidelake.functions.numbers import quotient
 from tidelake.functions.paths import parent_of, table_of
 from tidelake.functions.rows import quoted, stable_id
 from tidelake.model import QUARANTINE_SCHEMA, SourceTable
-from tidelake.operators.frames import broadcast_if_pinned, pin_if_small, union_by_name, with_schema
+from tidelake.operators.frames import pin_if_small, union_by_name, with_schema
+from tidelake.operators.joins import broadcast_if_small
 from tidelake.sources.csv_files import CsvFormat
 from tidelake.sources.records import Extract
 from tidelake.sources.storage import Location, storable
@@ -30,6 +34,7 @@ from tidelake.workspace import concurrently, unique_name
 # A job id is `job=EXPORT_LOAD_OFFSET_LIMIT`. All but the export id is the page key.
 _JOB_ID = r"\Ajob=([0-9a-f]+)_(([0-9a-f]+)_([0-9]+)_([0-9]+))\z"
 _JOB_ID_PARTS = ["export_id", "page_key", "load_id", "batch_offset", "batch_limit"]
+_JOB_FIELD = "_job_id"
 _MALFORMED = "_malformed"
 
 
@@ -64,11 +69,15 @@ class Export:
     """One attempt at writing pages of a table."""
 
     table: str
+    pages_share_files: bool = False
     id: str = field(default_factory=unique_name)
 
+    def job_id(self, key: Column) -> Column:
+        return F.concat(F.lit(f"job={self.id}_"), key)
+
     def file_path(self, folder: Column, key: Column) -> Column:
         """The landing path of the page with the given batch folder and page key."""
-        return F.concat(folder, F.lit(f"/job={self.id}_"), key, F.lit(f"/{self.table}"))
+        return F.concat_ws("/", folder, self.job_id(key), F.lit(self.table))
 
 
 @dataclass
@@ -92,6 +101,10 @@ class LandingArea:
         `rows` has `folder`, `page_key`, `row_offset` and the source row in the struct `row`. They
         aren't shuffled again: a page that spans several tasks becomes several files.
         """
+        key, within_file = F.col("page_key"), ["row_offset"]
+        if export.pages_share_files:
+            rows = rows.withColumn("row", F.col("row").withField(_JOB_FIELD, export.job_id(key)))
+            key, within_file = F.lit("shared"), ["page_key", "row_offset"]
         csv_format = CsvFormat(rows.schema["row"].dataType)
         self._format_file(export.id).write_text(csv_format.to_json())
         staging = self.root / "_staging" / export.id
@@ -100,8 +113,8 @@ class LandingArea:
             for position, column in enumerate(csv_format.encode(F.col("row")))
         ]
         (
-            rows.withColumn("job", F.concat(F.lit(f"{export.id}_"), "page_key"))
-            .sortWithinPartitions("folder", "job", "row_offset")
+            rows.withColumn("job", F.concat(F.lit(f"{export.id}_"), key))
+            .sortWithinPartitions("folder", "job", *within_file)
             .select("folder", "job", *fields)
             .write.options(**csv_format.dialect.options)
             .option("mapreduce.output.basename", f"{storable(export.table)}.{export.id}")
@@ -148,13 +161,13 @@ class LandingArea:
         return [rows_of(table) for table in tables]
 
     def _extracts(self, files: DataFrame, mode: str) -> list[Extract]:
-        files = pin_if_small(files.withColumn("_job_id", job_id_of(F.col("file_path"))))
-        found = self._locate(files)
+        files = pin_if_small(files.withColumn(_JOB_FIELD, job_id_of(F.col("file_path"))))
+        found, wanted = self._locate(files), broadcast_if_small(files)
 
         def extract(kind: tuple[str, str]) -> Extract:
             table, saved_format = kind
             records = self._scan(CsvFormat.from_json(saved_format), found[kind], mode)
-            return Extract(table, records.join(broadcast_if_pinned(files), "_job_id").drop("_job_id"))
+            return Extract(table, records.join(wanted, _JOB_FIELD).drop(_JOB_FIELD))
 
         return concurrently(self.spark, extract, sorted(found))
 
@@ -164,7 +177,7 @@ class LandingArea:
         # One row per source, start date and export, however many pages these have.
         places = (
             files.select(
-                table_of(path), parent_of(path, 2), job_id_part(F.col("_job_id"), "export_id")
+                table_of(path), parent_of(path, 2), job_id_part(F.col(_JOB_FIELD), "export_id")
             )
             .toDF("table", "folder", "export_id")
             .dropna()
@@ -193,12 +206,15 @@ class LandingArea:
             pathGlobFilter=f"*.{{{','.join(sorted(found.export_ids))}}}-*",
         )
         fields = F.struct(*[quoted(name) for name in csv_format.schema.names])
+        row, job_id = F.struct(*csv_format.decode(fields)), job_id_of(F.col("_metadata.file_path"))
+        if _JOB_FIELD in records.columns:
+            row, job_id = row.dropFields(_JOB_FIELD), F.col(_JOB_FIELD)
         return records.select(
-            job_id_of(F.col("_metadata.file_path")).alias("_job_id"),
+            job_id.alias(_JOB_FIELD),
             F.lit(None).cast("long").alias("record_no"),
             # Spark checks only the fields that a query uses, and this text uses all of them.
             F.coalesce(_MALFORMED, F.to_csv(fields)).alias("record_text"),
-            F.struct(*csv_format.decode(fields)).alias("row"),
+            row.alias("row"),
             F.isnull(_MALFORMED).alias("is_sound"),
         )
 

@@ -23,7 +23,8 @@ from tidelake.functions.records import (
 )
 from tidelake.functions.times import utc_clock_time
 from tidelake.model import SourceTable
-from tidelake.operators.frames import broadcast_if_small, evaluate_once, union_by_name
+from tidelake.operators.frames import evaluate_once, pin_if_small, union_by_name
+from tidelake.operators.joins import join_lookup
 from tidelake.sources.storage import EVERY_FILE, Location
 
 ORIGIN = ["file_path", "record_no"]
@@ -164,9 +165,12 @@ class RecordLanding:
 
     def read(self, files: DataFrame) -> list[Extract]:
         """The records of `files`, which has one row per `file_path`. Its columns are added."""
-        wanted = self.records.join(broadcast_if_small(files), "file_path")
-        return [check_records(wanted, table) for table in self.tables]
+        files = pin_if_small(files)
+        return [
+            check_records(join_lookup(records_of(self.records, table), files, ["file_path"]), table)
+            for table in self.tables
+        ]
 
     def read_damaged(self, files: DataFrame) -> DataFrame:
-        wanted = self.records.join(broadcast_if_small(files), "file_path", "semi")
+        wanted = join_lookup(self.records, files.select("file_path"), ["file_path"], "semi")
         return damaged_records(wanted, self.tables)

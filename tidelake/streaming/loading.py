@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.cursors import cursor_literal
 from tidelake.model import LONG, TEXT, SourceTable, schema_of
-from tidelake.operators.frames import absent_from, broadcast_if_small
+from tidelake.operators.joins import absent_from, broadcast_if_small
 from tidelake.operators.versions import newest_rows
 from tidelake.sources.records import (
     ORIGIN,
