@@ -52,6 +52,14 @@ def test_an_entry_follows_its_files(spark, tmp_path, lake, catalog, method):
     assert catalog.table_names() == []
 
 
+@pytest.mark.parametrize("by", [[], ["db", "month"]])
+def test_a_dataset_of_any_layout_can_be_published(spark, lake, catalog, by):
+    rows = frame(spark, "id long, db string, month int", [(1, "a", 1), (2, "b", 2)])
+    rows.write.partitionBy(*by).parquet(str(lake.location("elsewhere")))
+    catalog.publish(DATASET, lake.location("elsewhere"))
+    assert rows_of(spark.table(catalog.name_of(DATASET))) == rows_of(rows)
+
+
 def test_a_table_of_someone_else_is_left_alone(spark, lake, catalog):
     spark.range(2).write.saveAsTable(catalog.name_of(DATASET))
     with pytest.raises(ValueError, match="not a published dataset"):

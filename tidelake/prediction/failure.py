@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.model import Stage, Status
+from tidelake.operators.frames import union_by_name
 from tidelake.operators.joins import join_lookup
 from tidelake.plans.manifest import is_at
+from tidelake.workspace import materialize
 
 _KNOWN_WHEN_PLANNED = (
     "start_time",
@@ -43,27 +45,38 @@ def finished_pages(statistics: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def train(pages: DataFrame, path: str) -> None:
-    """Fit a logistic regression to finished pages, and save it in the new folder `path`."""
+    """Fit a logistic regression to finished pages, and save it in the new folder `path`.
+
+    Pages that look alike become one weighted example, so the iterations don't grow with history.
+    """
     # One featureless example of each outcome keeps the odds finite, even without any history.
     prior = pages.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS failed")
-    examples = _with_features(pages.unionByName(prior, allowMissingColumns=True))
+    examples = materialize(
+        _categorized(union_by_name([pages, prior]))
+        .groupBy(*_FEATURES, F.col("failed").cast("double").alias("label"))
+        .agg(F.count("*").alias("pages"))
+    )
+    (page_count,) = examples.agg(F.sum("pages")).first()
     regression = LogisticRegression(
-        regParam=_PRIOR_PRECISION / examples.count(), standardization=False, maxIter=30
+        weightCol="pages", regParam=_PRIOR_PRECISION / page_count, standardization=False, maxIter=30
     )
-    regression.fit(examples.withColumn("label", F.col("failed").cast("double"))).save(path)
+    regression.fit(_hashed(examples)).save(path)
 
 
 def score(pages: DataFrame, path: str) -> DataFrame:
     """Add each page's `risk`, from 0 to 1, by the saved model."""
-    scored = LogisticRegressionModel.load(path).transform(_with_features(pages))
+    scored = LogisticRegressionModel.load(path).transform(_hashed(_categorized(pages)))
     # The last digits depend on the order in which tasks added up their gradients.
     risk = F.round(vector_to_array("probability")[1], 6)
     return scored.select(*pages.columns, risk.alias("risk"))
 
 
-def _with_features(pages: DataFrame) -> DataFrame:
-    categories = {name: F.expr(f"string({formula})") for name, formula in _FEATURES.items()}
+def _categorized(pages: DataFrame) -> DataFrame:
+    return pages.withColumns({name: F.expr(f"string({rule})") for name, rule in _FEATURES.items()})
+
+
+def _hashed(categorized: DataFrame) -> DataFrame:
     hasher = FeatureHasher(
-        inputCols=list(categories), outputCol="features", numFeatures=_HASHED_FEATURES
+        inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    return hasher.transform(pages.withColumns(categories))
+    return hasher.transform(categorized)

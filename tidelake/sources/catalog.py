@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import re
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tidelake.functions.rows import quoted
 from tidelake.model import SOURCE_TYPE
+from tidelake.reporting import log
 from tidelake.sources.lake import LOAD_NO, Lake
 from tidelake.sources.storage import Location
 
@@ -40,7 +43,7 @@ class Catalog:
             raise ValueError(f"not a valid database name: {database!r}")
         self.spark = spark
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(home)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_text_literal(home)}")
 
     def name_of(self, dataset_path: str) -> str:
         return f"{self.database}.{table_name_for(dataset_path)}"
@@ -61,12 +64,12 @@ class Catalog:
         if schema is None:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             return "dropped"
-        if published_at is None:
-            self._create(name, schema, location)
-            outcome = "created"
+        if published_at == str(location):
+            outcome = self._update(name, schema, location)
         else:
-            outcome = self._update(name, schema, location, moved=published_at != str(location))
-        if LOAD_NO in schema.names:
+            self._register(name, schema, location)
+            outcome = "created" if published_at is None else "updated"
+        if _partition_columns(location):
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(name)
         return outcome
@@ -74,25 +77,22 @@ class Catalog:
     def publish_new_loads(self, dataset_path: str, location: Location) -> str:
         """Like `publish`, but open only the files of loads that the entry doesn't have yet.
 
-        Loads never change once added. If any is gone, all files are looked at again.
+        Loads never change once added. If one is gone or brings other columns, all files are read.
         """
         name = self.name_of(dataset_path)
-        loads = {folder.name: folder for folder in location.glob(f"{LOAD_NO}=*")}
-        known = self._partitions(name) if self._published_location(name) == str(location) else set()
-        if not known or not known < loads.keys():
+        if self._published_location(name) != str(location):
             return self.publish(dataset_path, location)
-        new = sorted(loads.keys() - known)
         shown = self.spark.table(name).schema
-        added = self._add_columns(name, shown, self._merged_schema(*map(loads.get, new)) or shown)
+        known = self._partitions(name) if LOAD_NO in shown.names else set()
+        loads = {folder.name for folder in location.glob(f"{LOAD_NO}=*")}
+        new = sorted(loads - known) if known and known < loads else []
+        schema = self._merged_schema(*[location / load for load in new]) if new else None
+        if schema is None or _lacking(shown, schema):
+            return self.publish(dataset_path, location)
         partitions = " ".join(f"PARTITION ({load})" for load in new)
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
         self.spark.catalog.refreshTable(name)
-        return "updated" if added else "refreshed"
-
-    def _partitions(self, name: str) -> set[str]:
-        if LOAD_NO not in self.spark.table(name).columns:
-            return set()
-        return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        return "refreshed"
 
     def _merged_schema(self, *folders: Location) -> StructType | None:
         """All columns of the files in the folders, whose footers the executors read."""
@@ -116,38 +116,57 @@ class Catalog:
             raise ValueError(f"{name} exists and is not a published dataset")
         return properties[_LOCATION_PROPERTY]
 
-    def _create(self, name: str, schema: StructType, location: Location) -> None:
-        partitioning = f"PARTITIONED BY ({LOAD_NO})" if LOAD_NO in schema.names else ""
-        folder = _quoted(str(location))
+    def _partitions(self, name: str) -> set[str]:
+        return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+    def _register(self, name: str, schema: StructType, location: Location) -> None:
+        """Create the entry, in place of any earlier one. Being external, it owns no files."""
+        by = ", ".join(map(quoted, _partition_columns(location)))
+        partitioning = f"PARTITIONED BY ({by})" if by else ""
+        folder = _text_literal(str(location))
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning}"
             f" LOCATION {folder} TBLPROPERTIES ('{_LOCATION_PROPERTY}' = {folder})"
         )
 
-    def _update(self, name: str, schema: StructType, location: Location, moved: bool) -> str:
-        wanted = {field.name: field.dataType for field in schema}
+    def _update(self, name: str, schema: StructType, location: Location) -> str:
         shown = self.spark.table(name).schema
-        if moved or any(wanted.get(field.name) != field.dataType for field in shown):
-            self.spark.sql(f"DROP TABLE {name}")
-            self._create(name, schema, location)
-            return "updated"
-        return "updated" if self._add_columns(name, shown, schema) else "refreshed"
-
-    def _add_columns(self, name: str, shown: StructType, found: StructType) -> bool:
-        """Give the entry the columns of `found` that it lacks, and say whether there were any."""
-        types = {field.name.lower(): field.dataType for field in shown}
-        for field in found:
-            if types.get(field.name.lower(), field.dataType) != field.dataType:
-                raise SchemaConflict(f"files of {name} have conflicting types for {field.name}")
-        added = StructType([field for field in found if field.name.lower() not in types])
-        if added:
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
-        return bool(added)
+        added, lost = _lacking(shown, schema), _lacking(schema, shown)
+        if not added and not lost:
+            return "refreshed"
+        if lost or not self._add_columns(name, added):
+            self._register(name, schema, location)
+        return "updated"
+
+    def _add_columns(self, name: str, columns: StructType) -> bool:
+        """Try to extend the entry in place. A Hive metastore refuses that for types it lacks."""
+        try:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns.toDDL()})")
+        except AnalysisException as refusal:
+            log.info("%s can't be altered and is registered anew: %s", name, refusal)
+            return False
+        return True
 
 
 def catalog_of(lake: Lake, database: str) -> Catalog:
     return Catalog(lake.spark, database, home=str(lake.root / "_catalog" / database))
 
 
-def _quoted(text: str) -> str:
+def _lacking(schema: StructType, other: StructType) -> StructType:
+    """The columns of `other` that `schema` doesn't have, or not with that type."""
+    types = {field.name: field.dataType for field in schema}
+    return StructType([field for field in other if types.get(field.name) != field.dataType])
+
+
+def _partition_columns(folder: Location) -> list[str]:
+    """The names in the `name=value` folders on the way down to a dataset's files."""
+    names = []
+    while below := folder.glob("*=*"):
+        folder = below[0]
+        names.append(unquote(folder.name.partition("=")[0]))
+    return names
+
+
+def _text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

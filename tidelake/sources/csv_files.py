@@ -48,7 +48,8 @@ class Dialect:
     raw_line_breaks: bool = False
 
     @property
-    def options(self) -> dict[str, str]:
+    def read_options(self) -> dict[str, str]:
+        """These name no time formats, since Spark's default parser reads ours much faster."""
         return {
             "sep": self.separator,
             "lineSep": "\n",
@@ -59,9 +60,14 @@ class Dialect:
             "multiLine": str(self.raw_line_breaks),
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
+            "timeZone": "UTC",
+        }
+
+    @property
+    def write_options(self) -> dict[str, str]:
+        return self.read_options | {
             "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
             "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-            "timeZone": "UTC",
         }
 
     @property
@@ -142,7 +148,7 @@ def write_csv(rows: DataFrame, path: str, dialect: Dialect = Dialect()) -> None:
     # Readers skip blank lines, which is what a lone field of spaces would be.
     quote_all = len(rows.columns) == 1
     fields = rows.select(F.struct("*").alias("row")).select(*csv_format.encode(F.col("row")))
-    fields.write.options(**dialect.options, quoteAll=quote_all).csv(path)
+    fields.write.options(**dialect.write_options, quoteAll=quote_all).csv(path)
     (Location(rows.sparkSession, path) / _FORMAT_FILE).write_text(csv_format.to_json())
 
 
@@ -154,7 +160,7 @@ def export_key_range(rows: DataFrame, key: str, first: object, last: object, pat
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read what `write_csv` wrote, from the files alone. A malformed record raises."""
     csv_format = CsvFormat.from_json((Location(spark, path) / _FORMAT_FILE).read_text())
-    reader = spark.read.options(**csv_format.dialect.options, mode="FAILFAST")
+    reader = spark.read.options(**csv_format.dialect.read_options, mode="FAILFAST")
     fields = reader.schema(csv_format.field_schema).csv(path)
     return fields.select(F.struct("*").alias("fields")).select(*csv_format.decode(F.col("fields")))
 
@@ -164,7 +170,7 @@ def scan_csv(spark: SparkSession, prefix: str, dialect: Dialect = Dialect()) ->
 
     The first record sets the number of columns. One with more or fewer raises instead of being cut.
     """
-    reader = spark.read.options(**dialect.options, recursiveFileLookup=True, mode="FAILFAST")
+    reader = spark.read.options(**dialect.read_options, recursiveFileLookup=True, mode="FAILFAST")
     fields = reader.csv(f"{prefix}*")
     return fields.select(
         *[dialect.decode(F.col(name), StringType()).alias(name) for name in fields.columns]

@@ -20,7 +20,8 @@ from tidelake.workspace import unique_name
 LOAD_NO = "load_no"
 QUARANTINE = "Quarantine"
 
-# The columns that the lake adds to each row: where it landed and which run exported it.
+# The columns that the lake adds to each row: where it landed and which run exported it. Only
+# records that come from a record table have a number.
 LINEAGE_SCHEMA = schema_of(landing_path=TEXT, landing_record_no=LONG, export_run_id=LONG)
 
 # A source table can't have columns of these names.

@@ -116,7 +116,7 @@ class LandingArea:
             rows.withColumn("job", F.concat(F.lit(f"{export.id}_"), key))
             .sortWithinPartitions("folder", "job", *within_file)
             .select("folder", "job", *fields)
-            .write.options(**csv_format.dialect.options)
+            .write.options(**csv_format.dialect.write_options)
             .option("mapreduce.output.basename", f"{storable(export.table)}.{export.id}")
             .partitionBy("folder", "job")
             .csv(str(staging))
@@ -197,18 +197,20 @@ class LandingArea:
         return found
 
     def _scan(self, csv_format: CsvFormat, found: _Files, mode: str) -> DataFrame:
-        records = self.spark.read.options(**csv_format.dialect.options).csv(
+        shared = _JOB_FIELD in csv_format.schema.names
+        records = self.spark.read.options(**csv_format.dialect.read_options).csv(
             sorted(found.folders),
             schema=csv_format.field_schema.add(_MALFORMED, StringType()),
-            mode=mode,
+            # Damage in a shared file may hide which page it is in, so it can't be set aside.
+            mode="FAILFAST" if shared else mode,
             columnNameOfCorruptRecord=_MALFORMED,
             recursiveFileLookup=True,
             pathGlobFilter=f"*.{{{','.join(sorted(found.export_ids))}}}-*",
         )
         fields = F.struct(*[quoted(name) for name in csv_format.schema.names])
         row, job_id = F.struct(*csv_format.decode(fields)), job_id_of(F.col("_metadata.file_path"))
-        if _JOB_FIELD in records.columns:
-            row, job_id = row.dropFields(_JOB_FIELD), F.col(_JOB_FIELD)
+        if shared:
+            row, job_id = row.dropFields(_JOB_FIELD), F.coalesce(_JOB_FIELD, job_id)
         return records.select(
             job_id.alias(_JOB_FIELD),
             F.lit(None).cast("long").alias("record_no"),

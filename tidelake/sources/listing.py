@@ -20,7 +20,6 @@ from tidelake.operators.frames import with_schema
 from tidelake.sources.lake import Lake
 from tidelake.sources.storage import EVERY_FILE
 from tidelake.sources.store import Store
-from tidelake.workspace import parallel_tasks
 
 LISTING = "lake_files"
 
@@ -34,7 +33,7 @@ def crawl(store: Store, lake: Lake) -> DataFrame:
     known, present = store.read(LISTING, if_missing=LISTING_SCHEMA), _present_files(lake)
     new = (
         present.join(known, "file_path", "anti")
-        .repartition(parallel_tasks(store.spark), "file_path")
+        .repartition(store.spark.sparkContext.defaultParallelism, "file_path")
         .withColumn("file_columns", _footer_columns(F.col("uri")))
     )
     removed_at = F.when(F.isnull("uri"), F.coalesce("removed_at", now()))

@@ -47,12 +47,9 @@ class Changes:
 
 
 def run_into_store(
-    stream: DataFrame,
-    root: str,
-    changes_for: Callable[[DataFrame, Store], Changes],
-    output_mode: str = "append",
+    stream: DataFrame, root: str, changes_for: Callable[[DataFrame, Store], Changes]
 ) -> Store:
-    """Apply each available batch to the store at `root`, and return the store's new version.
+    """Apply each available batch of a stateless stream to the store at `root`, and return that.
 
     A batch's number is committed along with its changes. If the stream stops between that commit
     and its own checkpoint, it delivers the batch again, which is then recognized and skipped.
@@ -60,15 +57,12 @@ def run_into_store(
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         store = Store(batch.sparkSession, root)
-        if batch_no <= store.notes.get(_LAST_BATCH, -1):
-            # A stream's own state moves on only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        store.tidy()
-        changes = changes_for(batch, store)
-        store.commit(changes.replace, changes.append, notes={_LAST_BATCH: batch_no})
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
+        if batch_no > store.notes.get(_LAST_BATCH, -1):
+            store.tidy()
+            changes = changes_for(batch, store)
+            store.commit(changes.replace, changes.append, notes={_LAST_BATCH: batch_no})
+
+    writer = stream.writeStream.foreachBatch(apply)
     run_available(writer.option("checkpointLocation", f"{root}/_checkpoint"))
     return Store(stream.sparkSession, root)
 

@@ -15,7 +15,6 @@ from tidelake.sources.store import Store
 from tidelake.streaming.runner import Changes, merge_into_store, run_into_store
 from tidelake.workspace import materialize
 
-WINDOWS = "windows"
 SESSIONS = "sessions"
 FILES = "files"
 ENTRIES = "entries"
@@ -32,23 +31,26 @@ def total_throughput(
 ) -> DataFrame:
     """Keep and return the records, bytes and new files per database and sliding window.
 
-    The stream's state is one row per database and window, however many records land.
+    No window can ever be closed, so the totals live in a table and not in the stream's state.
     """
     path = F.col("file_path")
     db_name = F.when(path.startswith(f"{SOURCE_TYPE}/"), database_of(path)).otherwise("unknown")
-    window = F.window("landed_at", _interval(length), _interval(slide))
     measures = {
-        "record_count": F.count("*"),
-        "byte_count": F.sum(record_bytes(F.col("record_text"))),
-        "files_started": F.count_if(F.col("record_no") == 1),
+        "record_count": F.lit(1).cast("long"),
+        "byte_count": record_bytes(F.col("record_text")),
+        "files_started": (F.col("record_no") == 1).cast("long"),
     }
-    totals = (
-        records.groupBy(db_name.alias("db_name"), window)
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
+    windowed = (
+        records.withColumns({"db_name": db_name, **measures})
+        .withColumn("window", F.window("landed_at", _interval(length), _interval(slide)))
         .selectExpr("db_name", "window.start window_start", "window.end window_end", *measures)
     )
-    store = run_into_store(totals, root, lambda batch, _: Changes({WINDOWS: batch}), "complete")
-    return store.read(WINDOWS, if_missing=totals.schema)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        by_window = rows.groupBy("db_name", "window_start", "window_end")
+        return by_window.agg(*[F.sum(name).alias(name) for name in measures])
+
+    return merge_into_store(windowed, root, merge)
 
 
 def find_sessions(manifest: DataFrame, gap: timedelta, root: str) -> DataFrame:
