@@ -295,6 +295,7 @@ class _Farm:
 
     def write_files(self) -> None:
         numbers = {path: iter(range(1, 10**6)) for path in self.paths}
+        last_landed = {path: self.moment({}) for path in self.paths}
         self.write(
             "landing_records",
             RECORD_SCHEMA,
@@ -302,7 +303,7 @@ class _Farm:
             file_path=self.paths[:5] + self.paths[9:],
             record_no=lambda row: next(numbers[row["file_path"]]),
             record_text=self.record,
-            landed_at=self.moment,
+            landed_at=lambda row: min(self.moment(row), last_landed[row["file_path"]]),
         )
         columns = [
             None,

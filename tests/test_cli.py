@@ -4,10 +4,11 @@ import json
 
 import pytest
 
-from tests.support import column_of, frame, rows_of
+from tests.support import ITEM, column_of, frame, jan, rows_of
 from tidelake import cli
+from tidelake.plans.markers import advance
 from tidelake.plans.state import State
-from tidelake.sources.config import ConfigError, Spec, parse_specs
+from tidelake.sources.config import ConfigError, Spec, parse_specs, spec_table
 from tidelake.sources.opening import open_feeds
 from tidelake.workspace import unique_name
 
@@ -78,6 +79,15 @@ def test_a_spec_that_does_not_suit_its_table_is_left_out(spark, tmp_path, caplog
     assert fault in caplog.text
 
 
+def test_until_holds_back_the_newest_rows_of_time_cursors_only(spark, tmp_path):
+    items = frame(spark, ITEM.schema, [(day, "shop", jan(day)) for day in (2, 3)])
+    items.write.parquet(f"{tmp_path}/items")
+    specs = [Spec(1, "shop", "a", 9, "changed", "2024-01-01"), Spec(2, "shop", "b", 9, "id", "1")]
+    feeds = open_feeds(spark, f"{tmp_path}/items", specs, until="2024-01-02")
+    markers = advance(State(spark, f"{tmp_path}/state"), feeds, spec_table(spark, specs))
+    assert column_of(markers, "column_end") == ["2024-01-02 00:00:00.000000", "3"]
+
+
 def test_exit_codes_tell_a_scheduler_what_to_do(spark, tmp_path):
     convert = ["convert", *[f"--{name}={tmp_path}/{name}" for name in ("state", "landing", "lake")]]
     with State(spark, f"{tmp_path}/state").lease("export"):

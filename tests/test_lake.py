@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -51,8 +51,8 @@ def test_compaction_splits_a_large_folder_and_changes_no_row(spark, dataset, tmp
     dataset.commit({ROWS: rows.repartition(9)})
     compact(dataset, ITEM, rows_per_file=40)
     assert rows_of(dataset.read(ROWS), *ITEM.columns) == rows_of(rows)
-    assert 2 <= len(list(tmp_path.rglob("db=shop/month=2024-01/*.parquet"))) <= 3
-    assert len(list(tmp_path.rglob("db=shop/month=none/*.parquet"))) == 1
+    assert 2 <= len(list(tmp_path.rglob("source_db=shop/cursor_month=2024-01/*.parquet"))) <= 3
+    assert len(list(tmp_path.rglob("source_db=shop/cursor_month=none/*.parquet"))) == 1
 
 
 def test_rewrite_tasks_are_compatible_bounded_and_few(spark, farms):
@@ -128,6 +128,13 @@ def test_a_lookback_on_an_integer_cursor_recovers_late_keys(spark, dataset):
     assert stored == [(2, 1, False), (7, 2, True), (9, 1, False), (10, 2, False)]
 
 
+def test_a_lookback_keeps_equal_keys_of_different_databases_apart(spark, dataset):
+    for db_name in ("east", "west"):
+        feed = FrameFeed(ITEM, frame(spark, ITEM.schema, [(1, db_name, jan(2))]))
+        reload_with_lookback(dataset, feed, "2024-01-01", timedelta(days=1))
+    assert column_of(dataset.read(ROWS), "db_name") == ["east", "west"]
+
+
 def test_a_stopped_drain_resumes_from_its_markers(spark, dataset, monkeypatch):
     feed = FrameFeed(ITEM, items(spark, *enumerate(map(jan, [1, 2, 2, 2, 2, 3, 4]))))
     starts = frame(spark, "db_name string, start timestamp_ntz", [("shop", jan(1))])

@@ -52,6 +52,7 @@ _ARGUMENTS = {
     "--source": {"required": True, "help": "path or JDBC URL, with {db} and {table} where needed"},
     "--config": {"required": True, "help": "JSON file that lists the tables"},
     "--jdbc-options": {"metavar": "FILE", "help": "JSON file with user, password and the like"},
+    "--until": {"metavar": "TIME", "help": "leave rows with a later cursor to the next run"},
     "--state": {"required": True, "help": "folder of the markers, runs, statistics and manifest"},
     "--landing": {"required": True, "help": "folder of the exported CSV files"},
     "--lake": {"required": True, "help": "folder of the Parquet datasets"},
@@ -67,13 +68,13 @@ _ARGUMENTS = {
     "report": {"choices": REPORTS},
     "query": {"help": "package and function, such as monitoring.run_summary"},
 }
-_SOURCE = ("--source", "--config", "--jdbc-options")
+_SOURCE = ("--source", "--config", "--jdbc-options", "--until")
 
 
 def _open_source(spark: SparkSession, args: argparse.Namespace) -> tuple[list[Feed], DataFrame]:
     specs = read_specs(spark, args.config)
     options = args.jdbc_options and json.loads(Location(spark, args.jdbc_options).read_text())
-    return open_feeds(spark, args.source, specs, options), spec_table(spark, specs)
+    return open_feeds(spark, args.source, specs, options, args.until), spec_table(spark, specs)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

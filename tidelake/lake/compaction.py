@@ -21,7 +21,7 @@ from tidelake.workspace import parallel_tasks
 TASK_BYTES = 128 * 2**20
 ROWS_PER_FILE = 500_000
 
-_FOLDER = ["db", "month"]
+_FOLDER = ["source_db", "cursor_month"]
 
 
 def plan_rewrite_tasks(listing: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
@@ -61,7 +61,7 @@ def compact(dataset: Store, table: SourceTable, rows_per_file: int = ROWS_PER_FI
     only if it has as many rows as the old one.
     """
     month = F.coalesce(month_of(F.col(table.cursor)), F.lit("none"))
-    rows = dataset.read(ROWS).withColumns({"db": F.col("db_name"), "month": month})
+    rows = dataset.read(ROWS).withColumns({"source_db": F.col("db_name"), "cursor_month": month})
     row_count = rows.count()
     sizes = rows.groupBy(*_FOLDER).agg(ceil_div(F.count("*"), rows_per_file).alias("_files"))
     place = place_in_file() if row_count else F.lit(0)

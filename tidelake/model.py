@@ -69,7 +69,8 @@ class SourceTable:
 
     Attributes:
         name: What specs, markers and paths call the table.
-        key: The unique column, which settles ties between equal cursor values.
+        key: The unique column, which settles ties between equal cursor values. Loading needs it
+            unique per database. Merges and comparisons need it unique in the rows they are given.
         cursor: The time, date or integer column that orders the table's changes.
         schema: All columns in table order, among them `db_name`.
         added_columns: How many columns at the end are missing from older extracts.
@@ -101,6 +102,8 @@ STATISTICS = "process_statistics"
 MANIFEST = "file_status"
 
 STATE_SCHEMAS = {
+    # One row per source. `batch_id` names the source in all its runs, `column_end` is the marker
+    # and `data_size` the page size in rows.
     MARKERS: schema_of(
         batch_id=TEXT,
         process_id=LONG,
@@ -117,6 +120,7 @@ STATE_SCHEMAS = {
         updated_by=TEXT,
         db_name=TEXT,
     ),
+    # One row per run. The other tables call its `id` their `process_id`.
     RUNS: schema_of(
         id=LONG,
         source_type=TEXT,
@@ -126,6 +130,8 @@ STATE_SCHEMAS = {
         created_by=TEXT,
         updated_by=TEXT,
     ),
+    # One *plan row* per page and one *load row* per Parquet load. `rerun_params` is JSON: what it
+    # takes to export the page again, or the list of the load's inputs.
     STATISTICS: schema_of(
         id=LONG,
         process_id=LONG,
@@ -149,6 +155,8 @@ STATE_SCHEMAS = {
         job_type=TEXT,
         error=TEXT,
     ),
+    # An *export entry* names a landing path, and is pending until that is converted. The *load
+    # entry* made then names the dataset, and is pending until that is published.
     MANIFEST: schema_of(
         id=LONG,
         source_type=TEXT,
@@ -167,6 +175,7 @@ STATE_SCHEMAS = {
     ),
 }
 
+# The configuration: one row per listed table.
 SPEC_SCHEMA = schema_of(
     spec_id=LONG,
     db_name=TEXT,
@@ -177,12 +186,14 @@ SPEC_SCHEMA = schema_of(
     column_type=TEXT,
 )
 
+# The content of a landing area: one row per CSV record.
 RECORD_SCHEMA = schema_of(file_path=TEXT, record_no=LONG, record_text=TEXT, landed_at=TIME)
 
 QUARANTINE_SCHEMA = schema_of(
     file_path=TEXT, record_no=LONG, record_text=TEXT, reason=TEXT, bad_column=TEXT
 )
 
+# The content of a lake: one row per data file, with the columns in its footer.
 LISTING_SCHEMA = schema_of(
     file_path=TEXT,
     dataset_path=TEXT,

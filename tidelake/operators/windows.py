@@ -33,6 +33,7 @@ _SAMPLES_PER_SLICE = 100
 _MOST_SAMPLES = 400_000
 
 _SLICE = "_slice"
+_SORT_KEY = "_slice_key"
 
 
 @dataclass(frozen=True)
@@ -191,8 +192,8 @@ class SlicedWindow:
         # One task takes a group's summaries. Spark would warn of that without a partition column.
         across = Window.partitionBy(*self.group or [F.col(_SLICE) >= 0]).orderBy(_SLICE)
         return (
-            sliced.withColumn("_hash", _group_hash(self.group))
-            .where(f"_hash IN ({hashes})")
+            sliced.withColumn("_group_hash", _group_hash(self.group))
+            .where(f"_group_hash IN ({hashes})")
             .groupBy(_SLICE, *self.group)
             .agg(*[scan.summarize(self._key).alias(name) for name, scan in scans.items()])
             .withColumns({name: scan.over(F.col(name), across) for name, scan in scans.items()})
@@ -207,11 +208,11 @@ class SlicedWindow:
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Count the cuts at or below each key by binary search, one projection per bit."""
-        rows = rows.withColumns({"_key": self._key, _SLICE: F.lit(0)})
-        fitted, given = self.key_type.simpleString(), rows.schema["_key"].dataType.simpleString()
+        rows = rows.withColumns({_SORT_KEY: self._key, _SLICE: F.lit(0)})
+        fitted, given = self.key_type.simpleString(), rows.schema[_SORT_KEY].dataType.simpleString()
         if given != fitted:
             raise TypeError(f"fitted to {fitted} but given {given}")
-        key, node = F.col("_key"), F.col(_SLICE)
+        key, node = F.col(_SORT_KEY), F.col(_SLICE)
         for bit in reversed(range(len(self.cuts).bit_length())):
             pivots = self.cuts[2**bit - 1 :: 2 ** (bit + 1)]
             level = F.from_json(
@@ -219,7 +220,7 @@ class SlicedWindow:
             )
             branch = F.when(F.get(level, node) <= key, 1).otherwise(0)
             rows = rows.withColumn(_SLICE, node * 2 + branch)
-        return rows.drop("_key")
+        return rows.drop(_SORT_KEY)
 
 
 def scan_in_order(

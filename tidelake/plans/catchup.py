@@ -55,7 +55,7 @@ def reload_with_lookback(
     if ROWS in target.tables:
         # Where keys rise with time, this bound lets the scan skip all of the older files.
         recent = F.col(table.key) >= extents.agg(F.min("first_key")).scalar()
-        fresh = seen.join(target.read(ROWS).where(recent).select(table.key), table.key, "anti")
+        fresh = seen.join(target.read(ROWS).where(recent), ["db_name", table.key], "anti")
     inserted = fresh.join(broadcast_if_small(markers), "db_name").select(
         *seen.columns,
         F.lit(run_no).alias("run_no"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidelake.functions.cursors import format_cursor
 from tidelake.functions.numbers import ceil_div, total
 from tidelake.functions.paths import batch_folder
+from tidelake.functions.rows import quoted
 from tidelake.model import LONG, TEXT, schema_of
 from tidelake.operators.frames import pin_if_small
 from tidelake.operators.increments import measure_increment, select_increment
@@ -94,16 +95,16 @@ class PagedIncrement:
         return pages.select(*LANDED_PAGE_SCHEMA.names)
 
     def _paged_rows(self) -> DataFrame:
-        rows = self._rows.select(
-            "db_name",
-            F.col(self.table.cursor).alias("cursor"),
-            F.col(self.table.key).alias("key"),
-            F.struct("*").alias("row"),
-        )
-        window = SlicedWindow.fit(rows, ["db_name"], ["cursor", "key"], self.row_count)
-        # The settings join after the sort, so that they aren't shuffled with every row.
+        window = SlicedWindow.fit(self._rows, ["db_name"], self.table.order, self.row_count)
+        # All else is added after the sort, so that only the rows themselves are shuffled.
         return (
-            window.scan(rows, row_offset=rows_before())
+            window.scan(self._rows, _row_offset=rows_before())
+            .select(
+                "db_name",
+                F.col(self.table.cursor).alias("cursor"),
+                F.col("_row_offset").alias("row_offset"),
+                F.struct(*map(quoted, self._rows.columns)).alias("row"),
+            )
             .join(broadcast_if_small(self.sources), "db_name")
             .withColumn("batch_offset", F.expr("row_offset - row_offset % batch_size"))
         )

@@ -8,6 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from tidelake.functions.cursors import cursor_literal
 from tidelake.model import SourceTable
 from tidelake.operators.frames import union_by_name
 from tidelake.operators.increments import above_starts, select_increment
@@ -33,17 +34,24 @@ class Feed(Protocol):
 
 @dataclass(frozen=True)
 class FrameFeed:
-    """A feed from a DataFrame that doesn't change during a run, such as a scan of files."""
+    """A feed from a DataFrame that doesn't change during a run, such as a scan of files.
+
+    No increment goes beyond the cursor value `until`, if that is given.
+    """
 
     table: SourceTable
     rows: DataFrame
+    until: str | None = None
 
     def databases(self, since: str | None = None) -> DataFrame:
         rows = self.rows if since is None else select_increment(self.rows, self.table.cursor, since)
         return rows.select("db_name").distinct()
 
     def increment(self, starts: DataFrame) -> DataFrame:
-        return above_starts(self.rows, self.table.cursor, starts.select("db_name", "start"))
+        bounds = starts.select("db_name", "start")
+        if self.until is not None:
+            bounds = bounds.withColumn("stop", cursor_literal(self.until, self.table.cursor_type))
+        return above_starts(self.rows, self.table.cursor, bounds)
 
 
 @dataclass(frozen=True)

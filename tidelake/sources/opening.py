@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.functions.cursors import CURSOR_TYPES
+from tidelake.functions.cursors import CURSOR_TYPES, is_time
 from tidelake.model import SourceTable
 from tidelake.reporting import log
 from tidelake.sources.config import ConfigError, Spec
@@ -31,10 +32,12 @@ def open_feeds(
     source: str,
     specs: Sequence[Spec],
     jdbc_options: Mapping[str, str] | None = None,
+    until: str | None = None,
 ) -> list[Feed]:
     """One feed per configured table, with the schema that the source has now.
 
     A spec that doesn't suit its table is logged and left out. Database errors raise.
+    With `until`, tables with a time cursor leave their later rows to a later run.
     """
     opened: dict[str, dict[str | None, Feed]] = defaultdict(dict)
     for spec in specs:
@@ -47,7 +50,8 @@ def open_feeds(
         except ConfigError as fault:
             log.warning("spec %d is left out: %s", spec.spec_id, fault)
         else:
-            opened[spec.table_name][db_name] = feed
+            bound = until if is_time(feed.table.cursor_type) else None
+            opened[spec.table_name][db_name] = replace(feed, until=bound)
     feeds = [CombinedFeed(list(found.values())) for found in opened.values() if found]
     if not feeds:
         raise ConfigError("the source has none of the configured tables")
@@ -56,7 +60,7 @@ def open_feeds(
 
 def _open(
     spark: SparkSession, address: str, spec: Spec, db_name: str | None, options: Mapping[str, str]
-) -> Feed:
+) -> FrameFeed | JdbcFeed:
     connection = Connection(address, options) if address.startswith("jdbc:") else None
     if connection:
         relation = connection.quote(spark, spec.table_name)
