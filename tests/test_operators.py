@@ -44,7 +44,9 @@ def shuffled(spark, skewed):
     return frame(spark, "db_name string, cursor long, id long, value long", rows)
 
 
-def test_scans_equal_one_pass_over_each_group(skewed, shuffled):
+@pytest.mark.parametrize("slices", [windows.MIN_SLICES, 70])
+def test_scans_equal_one_pass_over_each_group(skewed, shuffled, monkeypatch, slices):
+    monkeypatch.setattr(windows, "MIN_SLICES", slices)
     expected = []
     for _, members in groupby(skewed, key=lambda row: row[0]):
         group = list(members)
