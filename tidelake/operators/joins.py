@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,34 +11,40 @@ from pyspark.sql import functions as F
 from tidelake.functions.numbers import total
 from tidelake.functions.rows import quoted
 from tidelake.operators.frames import pin_if_small, update_where
+from tidelake.scratch import Measured
 from tidelake.workspace import parallel_tasks
 
 BROADCAST_LIMIT_SETTING = "spark.tidelake.maxBroadcastBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+_DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 
-# Keys with this share of the rows are salted, so there are at most a thousand of them.
-_HOT_SHARE = 0.001
+# Only the most frequent keys are salted. Each of the others has under a thousandth of the rows.
+_HOT_KEYS = 1000
 
 
-def broadcast_if_small(side: DataFrame) -> DataFrame:
+def broadcast_if_small(side: DataFrame | Measured) -> DataFrame:
     """Mark a join side for broadcast if it proves small; leave a larger one to a shuffle join."""
-    side = pin_if_small(side)
-    return F.broadcast(side) if _fits_broadcast(side) else side
-
-
-def _fits_broadcast(side: DataFrame) -> bool:
-    """Measure the rows on the executors. Spark's own estimates can be far off either way."""
-    if side.isLocal():
-        return True
+    side, small = _measure(side)
+    return F.broadcast(side) if small else side
+
+
+def _measure(side: DataFrame | Measured) -> tuple[DataFrame, bool]:
+    """A side's rows and whether they may be broadcast. Spark's estimates can be far off."""
+    if isinstance(side, Measured):
+        side, n_bytes = side.rows, side.n_bytes
+    else:
+        side = pin_if_small(side)
+        if side.isLocal():
+            return side, True
+        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+        (n_bytes,) = side.agg(total(row_bytes)).first()
     limit = side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    return side.agg(total(row_bytes)).first()[0] <= int(limit)
+    return side, n_bytes <= int(limit)
 
 
 def join_lookup(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Measured,
     on: Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
@@ -45,28 +52,37 @@ def join_lookup(
     """Join `rows` to a `lookup` that has few rows per key: `inner`, `left`, `semi` or `anti`.
 
     A lookup that proves small is broadcast. Otherwise one pass finds the hot keys, in `keys_like`
-    if that is a cheaper frame with similar keys. Their rows are spread over all tasks, each of
+    if that is a cheaper frame with similar keys. Their rows are spread over several tasks, each of
     which gets a copy of their match. Adaptive execution alone would miss a hot key whose rows
     compress well, or whose lookup is partitioned by the key already.
     """
-    lookup = pin_if_small(lookup)
-    if _fits_broadcast(lookup):
+    lookup, small = _measure(lookup)
+    if small:
         return rows.join(F.broadcast(lookup), list(on), how)
 
-    key_hash = f"xxhash64({', '.join(f'string({quoted(name)})' for name in on)})"
-    hashes = (rows if keys_like is None else keys_like).selectExpr(f"{key_hash} AS key")
-    (hot,) = hashes.freqItems(["key"], _HOT_SHARE).first()
-    listed = ", ".join(f"{value}L" for value in hot) or "NULL"
-    shares = F.expr(f"if({key_hash} IN ({listed}), {parallel_tasks(rows.sparkSession)}, 1)")
+    shares = _shares(rows if keys_like is None else keys_like, on)
     # Its partition separates a row even from its copies, and is the same when a task is retried.
     salted = rows.withColumn("_salt", F.spark_partition_id() % shares)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _shares(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Into how many parts each key is split, so that no part is over half of an even task."""
+    key = f"xxhash64({', '.join(f'string({quoted(name)})' for name in on)})"
+    n_rows, frequent = rows.selectExpr("count(*)", f"approx_top_k({key}, {_HOT_KEYS})").first()
+    part_rows = n_rows // (2 * parallel_tasks(rows.sparkSession)) + 1
+    hot = {f"{value}L": math.ceil(n / part_rows) for value, n in frequent if n > part_rows}
+    if not hot:
+        return F.lit(1)
+    parts = ", ".join(f"{value}, {n}" for value, n in hot.items())
+    return F.expr(f"if({key} IN ({', '.join(hot)}), map({parts})[{key}], 1)")
+
+
 def absent_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct `rows` that `stored` doesn't have. If they prove few, it isn't shuffled."""
-    if _fits_broadcast(rows):
+    rows, small = _measure(rows)
+    if small:
         stored = stored.join(F.broadcast(rows), rows.columns, "semi")
     return rows.join(stored, rows.columns, "anti")
 
