@@ -7,14 +7,13 @@ on to `next`. Once it has ended it has a `state` instead of a `next`.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelake.operators.joins import join_lookup
 from tidelake.operators.windows import SlicedWindow
-from tidelake.sources.storage import Location
-from tidelake.workspace import new_folder, save_table
+from tidelake.scratch import Measured, Scratch
 
 # With h hops in a pass, the distance covered grows (h + 1)-fold per written table.
 _HOPS_PER_PASS = 3
@@ -35,14 +34,15 @@ def follow_chains(
     It is a hint for speed and never changes the result.
     """
     links = links.select(F.col(node).alias("node"), F.col(parent).alias("next"), *mostly_within)
-    if mostly_within:
-        stretches = _walk_stretches(links, mostly_within)
-        targets = stretches.where("depth = 0").selectExpr("next AS node").distinct()
-        junctions = _walk_to_ends(stretches.join(targets, "node", "semi"))
-        walks = _extend(stretches, junctions, hops=1)
-    else:
-        walks = links.selectExpr("node", "node AS last", "0L AS depth", "next", _COMPLETE_AT_NULL)
-        walks = _walk_to_ends(_extend(walks, walks, _HOPS_PER_PASS))
+    with Scratch(links.sparkSession, "walks") as scratch:
+        if mostly_within:
+            stretches = scratch.keep(_walk_stretches(links, mostly_within)).rows
+            targets = stretches.where("depth = 0").selectExpr("next AS node").distinct()
+            known = stretches.join(targets, "node", "semi")
+        else:
+            steps = "node", "node AS last", "0L AS depth", "next", _COMPLETE_AT_NULL
+            stretches = known = links.selectExpr(*steps)
+        walks = _extend(stretches, scratch.keep(_walk_to_ends(known, scratch)), hops=1)
     ended = F.isnotnull("state")
     return walks.select(
         F.col("node").alias(node),
@@ -59,46 +59,35 @@ def _walk_stretches(links: DataFrame, group: Sequence[str]) -> DataFrame:
     follows = F.col("next") == F.lag("node").over(in_slice)
     opening = F.when(~F.col("follows").eqNullSafe(True), F.struct("node", "next", "place"))
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walks = (
+    return (
         window.spread(links)
         .withColumns({"follows": follows, "place": F.row_number().over(in_slice).cast("long")})
         .select("node", "place", F.last(opening, ignorenulls=True).over(so_far).alias("head"))
         .selectExpr("node", "head.node AS last", "place - head.place AS depth", "head.next AS next")
         .selectExpr("*", _COMPLETE_AT_NULL)
     )
-    return save_table(walks, new_folder(links.sparkSession, "stretches"))
 
 
-def _walk_to_ends(walks: DataFrame) -> DataFrame:
+def _walk_to_ends(walks: DataFrame, scratch: Scratch) -> DataFrame:
     """Extend walks by one another, in a number of passes that is logarithmic in the longest.
 
     A chain has a walk of every length, so a pass that ends none proves that the rest are cycles.
     """
-    spark = walks.sparkSession
-    scratch = Location(spark, new_folder(spark, "walks"))
     open_before = None
-    for pass_no in count():
-        walks = save_table(walks, str(scratch / f"pass-{pass_no}"))
-        if pass_no:
-            (scratch / f"pass-{pass_no - 1}").discard()
-        still_open = walks.where("state IS NULL").count()
-        if still_open in (0, open_before):
-            break
-        walks, open_before = _extend(walks, walks, _HOPS_PER_PASS), still_open
-    return walks
+    while True:
+        saved = scratch.save(walks, still_open=F.count_if(F.isnull("state")))
+        if saved.totals["still_open"] in (0, open_before):
+            return saved.rows
+        walks, open_before = _extend(saved.rows, saved, _HOPS_PER_PASS), saved.totals["still_open"]
 
 
-def _extend(walks: DataFrame, known: DataFrame, hops: int) -> DataFrame:
-    """Append to each open walk the known walk from its `next` node. Without one, it is broken.
-
-    Many walks may lead to one node; adaptive execution splits such keys in these outer joins.
-    """
-    onward = known.selectExpr("node AS via", "struct(last, depth, next, state) AS onward")
-    # Walks that have ended look up their own node, which spreads them instead of heaping on null.
-    via = F.coalesce("next", "node") == F.col("via")
+def _extend(walks: DataFrame, known: Measured, hops: int) -> DataFrame:
+    """Append to each open walk the known walk from its `next` node. Without one, it is broken."""
+    onward = known.rows.selectExpr("node AS via", "struct(last, depth, next, state) AS onward")
     moving = walks.where("state IS NULL")
     for _ in range(hops):
-        moving = moving.join(onward, via & F.isnull("state"), "left").selectExpr(
+        moving = moving.withColumn("via", F.col("next"))
+        moving = join_lookup(moving, known.reduced_to(onward), ["via"], "left").selectExpr(
             "node",
             "coalesce(onward.last, last) AS last",
             "depth + coalesce(onward.depth + 1, 0) AS depth",

@@ -107,7 +107,7 @@ def measure_increment(rows: DataFrame, cursor: str, by: Sequence[str] = ()) -> D
     """`row_count` and the cursor's bounds as text, `column_start` and `column_end`, per group."""
     cursor_type = rows.schema[cursor].dataType
     return rows.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
+        F.count(cursor).alias("row_count"),
         format_cursor(F.min(cursor), cursor_type).alias("column_start"),
         format_cursor(F.max(cursor), cursor_type).alias("column_end"),
     )

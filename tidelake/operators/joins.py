@@ -24,11 +24,11 @@ _HOT_KEYS = 1000
 
 def broadcast_if_small(side: DataFrame | Measured) -> DataFrame:
     """Mark a join side for broadcast if it proves small; leave a larger one to a shuffle join."""
-    side, small = _measure(side)
+    side, small = check_size(side)
     return F.broadcast(side) if small else side
 
 
-def _measure(side: DataFrame | Measured) -> tuple[DataFrame, bool]:
+def check_size(side: DataFrame | Measured) -> tuple[DataFrame, bool]:
     """A side's rows and whether they may be broadcast. Spark's estimates can be far off."""
     if isinstance(side, Measured):
         side, n_bytes = side.rows, side.n_bytes
@@ -51,15 +51,27 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key: `inner`, `left`, `semi` or `anti`.
 
-    A lookup that proves small is broadcast. Otherwise one pass finds the hot keys, in `keys_like`
-    if that is a cheaper frame with similar keys. Their rows are spread over several tasks, each of
-    which gets a copy of their match. Adaptive execution alone would miss a hot key whose rows
-    compress well, or whose lookup is partitioned by the key already.
+    A lookup that proves small is broadcast, and a larger one goes through `join_salted`.
     """
-    lookup, small = _measure(lookup)
+    lookup, small = check_size(lookup)
     if small:
         return rows.join(F.broadcast(lookup), list(on), how)
+    return join_salted(rows, lookup, on, how, keys_like)
 
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Like `join_lookup`, but always by a shuffle: for a lookup that grows as the rows do.
+
+    One pass finds the hot keys, in `keys_like` if that is a cheaper frame with similar keys. Their
+    rows are spread over several tasks, each of which gets a copy of their match. Adaptive execution
+    alone would miss a hot key whose rows compress well, or whose lookup is partitioned by it.
+    """
     shares = _shares(rows if keys_like is None else keys_like, on)
     # Its partition separates a row even from its copies, and is the same when a task is retried.
     salted = rows.withColumn("_salt", F.spark_partition_id() % shares)
@@ -81,7 +93,7 @@ def _shares(rows: DataFrame, on: Sequence[str]) -> Column:
 
 def absent_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct `rows` that `stored` doesn't have. If they prove few, it isn't shuffled."""
-    rows, small = _measure(rows)
+    rows, small = check_size(rows)
     if small:
         stored = stored.join(F.broadcast(rows), rows.columns, "semi")
     return rows.join(stored, rows.columns, "anti")

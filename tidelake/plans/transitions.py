@@ -8,11 +8,13 @@ per such class, and never per entry.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.times import epoch_micros
-from tidelake.model import MANIFEST
+from tidelake.model import MANIFEST, STATE_SCHEMAS
 from tidelake.operators.chains import follow_chains
 from tidelake.operators.frames import pin_if_small
 from tidelake.operators.joins import join_lookup
@@ -52,9 +54,9 @@ def apply_changes(manifest: DataFrame, changes: DataFrame) -> DataFrame:
 def update_manifest(state: State, changes: DataFrame) -> DataFrame:
     """Save the changed manifest as a new version, and return it with `last_change_id`."""
     with state.lease("manifest update"):
-        changed = materialize(apply_changes(state[MANIFEST], changes))
-        state.commit({MANIFEST: changed.drop("last_change_id")})
-    return changed
+        changed = state.stage(MANIFEST, apply_changes(state[MANIFEST], changes))
+        state.commit({MANIFEST: replace(changed, schema=STATE_SCHEMAS[MANIFEST])})
+    return state.scan(changed)
 
 
 def _last_batch_changes(classes: DataFrame, changes: DataFrame) -> DataFrame:
