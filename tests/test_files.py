@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.awkward_farm import TEXTS
 from tests.support import ITEM, column_of, frame, jan, rows_of
+from tidelake.functions.records import records_in
 from tidelake.model import RECORD_SCHEMA
 from tidelake.sources.csv_files import Dialect, read_csv, scan_csv, write_csv
-from tidelake.sources.records import check_records, damaged_records, read_export_files
+from tidelake.sources.records import (
+    check_records,
+    damaged_records,
+    read_export_files,
+    read_typed_rows,
+)
 from tidelake.workspace import new_folder
 
 DIALECTS = [Dialect(), Dialect(separator="\t", raw_line_breaks=True)]
@@ -66,6 +74,15 @@ def test_a_scan_takes_what_starts_with_the_prefix_as_text(spark, tmp_path):
     assert rows_of(scanned, "_c0", "_c1") == [("-1", "item_a"), ("-1", "item_b")]
 
 
+def test_a_scan_leaves_the_text_of_other_programs_as_it_is(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text('C:\\new\\src\\bin,"say ""hi""\n\\\\"\n')
+    (tmp_path / "dump.csv").write_text('C:\\new\\src\\bin,"say \\"hi\\"\n\\\\\\\\"\n')
+    expected = [(r"C:\new\src\bin", 'say "hi"\n\\\\')]
+    assert rows_of(scan_csv(spark, f"{tmp_path}/plain")) == expected
+    backslashed = Dialect(verbatim=True, escape="\\")
+    assert rows_of(scan_csv(spark, f"{tmp_path}/dump", backslashed)) == expected
+
+
 def test_a_scan_does_not_cut_wider_records(spark, tmp_path):
     (tmp_path / "item.csv").write_text("1,a\n2,b,more\n")
     with pytest.raises(Py4JJavaError):
@@ -125,6 +142,28 @@ def test_exported_files_are_split_into_records(spark, tmp_path):
     records = read_export_files(spark, str(tmp_path))
     assert set(column_of(records, "file_path")) == {"Structured/my shop+/item"}
     assert rows_of(records, "record_no", "record_text") == [
-        *enumerate(first, start=1),
+        *zip([1, 3, 4, 5], first),
         (2**32 + 1, "4,shop,\\N,no line feed"),
     ]
+
+
+def test_a_file_that_is_split_over_many_tasks_gives_the_records_of_the_whole(spark, tmp_path):
+    pieces = ['"', '"', ",", ",", "\n", "\n", "a", "\\N", '\\"', "\\\\", "\r", ',"', '",']
+    text = "".join(random.Random(1).choices(pieces, k=20_000))
+    (tmp_path / "item").write_bytes(text.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    try:
+        found = rows_of(read_export_files(spark, str(tmp_path)), "record_no", "record_text")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    (whole,) = spark.range(1).select(records_in(F.lit(text))).first()
+    assert [record for _, record in found] == whole and len(dict(found)) == len(whole)
+
+
+def test_damaged_records_of_exported_files_are_quarantined(spark, tmp_path):
+    page = tmp_path / "exports/Structured/shop/item"
+    page.parent.mkdir(parents=True)
+    page.write_text('1,shop,\\N,"a\nb"\n2,"cut\n3,shop,soon,x\n')
+    typed = read_typed_rows(spark, f"{tmp_path}/exports", ITEM, f"{tmp_path}/damaged")
+    assert rows_of(typed) == [(1, "shop", None, "a\nb")]
+    assert column_of(spark.read.parquet(f"{tmp_path}/damaged"), "reason") == ["syntax", "value"]

@@ -31,7 +31,8 @@ from tidelake.functions.cursors import CLOCK_PATTERN, parse_cursor
 NULL_FIELD = r"\N"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-QUOTED_FIELD = r'"(?:[^"\\]++|\\["\\])*+"'
+_OPEN_FIELD = r'"(?:[^"\\]++|\\["\\])*+'
+QUOTED_FIELD = f'{_OPEN_FIELD}"'
 _NEXT_FIELD = rf'\G({QUOTED_FIELD}|[^,"]*+),'
 _FIELD_IN_FILE = rf'(?:{QUOTED_FIELD}|[^,"\n]*+)'
 _NEXT_RECORD = rf"\G(?!\z)({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+|[^\n]*+)(?:\n|\z)"
@@ -53,6 +54,11 @@ def records_in(file_text: Column) -> Column:
     return F.regexp_extract_all(file_text, F.lit(_NEXT_RECORD), 1)
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the text is the valid start of a record, up to somewhere in a quoted field."""
+    return text.rlike(rf"\A(?:{_FIELD_IN_FILE},)*+{_OPEN_FIELD}\z")
+
+
 def leading_fields(record: Column) -> Column:
     """The record's fields, still quoted, up to the first one that breaks the syntax."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)

@@ -74,6 +74,7 @@ class SourceTable:
         cursor: The time, date or integer column that orders the table's changes.
         schema: All columns in table order, among them `db_name`.
         added_columns: How many columns at the end are missing from older extracts.
+        db_names: The databases that it describes, if others give the table another key.
     """
 
     name: str
@@ -81,6 +82,7 @@ class SourceTable:
     cursor: str
     schema: StructType
     added_columns: int = 0
+    db_names: tuple[str, ...] | None = None
 
     @property
     def cursor_type(self) -> DataType:

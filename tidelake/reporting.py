@@ -5,10 +5,16 @@ from __future__ import annotations
 import logging
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from tidelake.workspace import save_table
+
 log = logging.getLogger("tidelake")
 
+# What a failing source or storage raises, as opposed to a fault in the calling program.
+READ_AND_WRITE_ERRORS = (PySparkException, Py4JJavaError, OSError)
+
 _EXAMPLES = 20
 
 
@@ -20,6 +26,11 @@ def warn_about(findings: DataFrame, what: str) -> None:
         log.warning("%s: %s%s", what, shown, "; and more" if len(examples) > _EXAMPLES else "")
 
 
+def report(findings: DataFrame, what: str, path: str) -> None:
+    """Save all findings as a new table, and log the first few with the place of the rest."""
+    warn_about(save_table(findings, path), f"{what} (all are listed in {path})")
+
+
 def log_step(step: str) -> None:
     log.info("finished step: %s", step)
 

@@ -42,10 +42,16 @@ class Dialect:
         separator: The text between two fields.
         raw_line_breaks: Leave line breaks inside quoted fields as they are. By default they are
             escaped, which makes each record one line and lets Spark split large files.
+        verbatim: Take text as it stands, as other programs write it. A backslash then escapes
+            nothing, and the text `\\N` can't be told from null.
+        escape: What precedes a quote inside a quoted field. If that is a backslash, it also
+            precedes a backslash there.
     """
 
     separator: str = ","
     raw_line_breaks: bool = False
+    verbatim: bool = False
+    escape: str = '"'
 
     @property
     def read_options(self) -> dict[str, str]:
@@ -55,9 +61,9 @@ class Dialect:
             "lineSep": "\n",
             "header": "false",
             "quote": '"',
-            "escape": '"',
+            "escape": self.escape,
             "nullValue": r"\N",
-            "multiLine": str(self.raw_line_breaks),
+            "multiLine": str(self.raw_line_breaks or self.verbatim),
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
             "timeZone": "UTC",
@@ -79,7 +85,7 @@ class Dialect:
             return F.hex(value)
         if isinstance(data_type, _NESTED):
             return F.to_json(value, JSON_TIME_FORMATS)
-        if isinstance(data_type, StringType):
+        if isinstance(data_type, StringType) and not self.verbatim:
             return _replace_in_turn(value, {"\\": r"\\", **self._escapes})
         return value
 
@@ -88,7 +94,7 @@ class Dialect:
             return F.unhex(field)
         if isinstance(data_type, _NESTED):
             return F.from_json(field, data_type, JSON_TIME_FORMATS)
-        if isinstance(data_type, StringType):
+        if isinstance(data_type, StringType) and not self.verbatim:
             # Doubled backslashes are parked as `\s`, so that they can't start another escape.
             restored = {escape: char for char, escape in self._escapes.items()}
             plain = _replace_in_turn(field, {r"\\": r"\s", **restored, r"\s": "\\"})
@@ -96,6 +102,9 @@ class Dialect:
         return field
 
 
+FOREIGN = Dialect(verbatim=True)
+
+
 def _replace_in_turn(text: Column, replacements: dict[str, str]) -> Column:
     for old, new in replacements.items():
         text = F.replace(text, F.lit(old), F.lit(new))
@@ -165,10 +174,11 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return fields.select(F.struct("*").alias("fields")).select(*csv_format.decode(F.col("fields")))
 
 
-def scan_csv(spark: SparkSession, prefix: str, dialect: Dialect = Dialect()) -> DataFrame:
+def scan_csv(spark: SparkSession, prefix: str, dialect: Dialect = FOREIGN) -> DataFrame:
     """Read every file whose path starts with `prefix` as text columns `_c0`, `_c1` and so on.
 
     The first record sets the number of columns. One with more or fewer raises instead of being cut.
+    Files from `write_csv` need the dialect that they were written in.
     """
     reader = spark.read.options(**dialect.read_options, recursiveFileLookup=True, mode="FAILFAST")
     fields = reader.csv(f"{prefix}*")

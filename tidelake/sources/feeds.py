@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidelake.functions.cursors import cursor_literal
 from tidelake.model import SourceTable
 from tidelake.operators.frames import union_by_name
-from tidelake.operators.increments import above_starts, select_increment
+from tidelake.operators.increments import above_starts, measure_increment
+from tidelake.operators.joins import join_lookup
 
 
 class Feed(Protocol):
@@ -25,12 +27,15 @@ class Feed(Protocol):
     def rows(self) -> DataFrame:
         """All rows, whatever their cursor."""
 
-    def databases(self, since: str | None = None) -> DataFrame:
-        """The distinct `db_name` values. Those with no cursor above `since` may be left out."""
+    def databases(self) -> DataFrame:
+        """The distinct `db_name` values."""
 
     def increment(self, starts: DataFrame) -> DataFrame:
         """The rows above the `start` of their `db_name`. Reading them again gives the same rows."""
 
+    def survey(self, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The `increment`, and its count and bounds for every database, with or without a start."""
+
 
 @dataclass(frozen=True)
 class FrameFeed:
@@ -43,9 +48,8 @@ class FrameFeed:
     rows: DataFrame
     until: str | None = None
 
-    def databases(self, since: str | None = None) -> DataFrame:
-        rows = self.rows if since is None else select_increment(self.rows, self.table.cursor, since)
-        return rows.select("db_name").distinct()
+    def databases(self) -> DataFrame:
+        return self.rows.select("db_name").distinct()
 
     def increment(self, starts: DataFrame) -> DataFrame:
         bounds = starts.select("db_name", "start")
@@ -53,10 +57,22 @@ class FrameFeed:
             bounds = bounds.withColumn("stop", cursor_literal(self.until, self.table.cursor_type))
         return above_starts(self.rows, self.table.cursor, bounds)
 
+    def survey(self, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """One scan of two columns both measures the increments and lists the databases."""
+        is_new = F.col("cursor") > F.col("start")
+        if self.until is not None:
+            is_new &= F.col("cursor") <= cursor_literal(self.until, self.table.cursor_type)
+        cursors = (
+            self.rows.select("db_name", F.col(self.table.cursor).alias("cursor"))
+            .transform(join_lookup, starts.select("db_name", "start"), ["db_name"], "left")
+            .withColumn("cursor", F.when(is_new, F.col("cursor")))
+        )
+        return self.increment(starts), measure_increment(cursors, "cursor", ["db_name"])
+
 
 @dataclass(frozen=True)
 class CombinedFeed:
-    """Feeds of one table that cover different databases. They are read one after another."""
+    """Feeds of one table, cursor and key in different databases. They are read one by one."""
 
     feeds: Sequence[Feed]
 
@@ -68,8 +84,12 @@ class CombinedFeed:
     def rows(self) -> DataFrame:
         return union_by_name(feed.rows for feed in self.feeds)
 
-    def databases(self, since: str | None = None) -> DataFrame:
-        return union_by_name(feed.databases(since) for feed in self.feeds)
+    def databases(self) -> DataFrame:
+        return union_by_name(feed.databases() for feed in self.feeds)
 
     def increment(self, starts: DataFrame) -> DataFrame:
         return union_by_name(feed.increment(starts) for feed in self.feeds)
+
+    def survey(self, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        increments, measures = zip(*(feed.survey(starts) for feed in self.feeds))
+        return union_by_name(increments), union_by_name(measures)

@@ -10,9 +10,10 @@ The `source` is a path or a JDBC URL, in which `{table}` and `{db}` stand for a
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,42 +35,55 @@ def open_feeds(
     jdbc_options: Mapping[str, str] | None = None,
     until: str | None = None,
 ) -> list[Feed]:
-    """One feed per configured table, with the schema that the source has now.
+    """One feed per configured table, cursor and key, with the schema that the source has now.
 
     A spec that doesn't suit its table is logged and left out. Database errors raise.
     With `until`, tables with a time cursor leave their later rows to a later run.
     """
-    opened: dict[str, dict[str | None, Feed]] = defaultdict(dict)
+    opened: dict[tuple[str, str, str], dict[str | None, Feed]] = defaultdict(dict)
+    layout_of: dict[tuple[str, str], tuple[str, str, str]] = {}
+    read = cache(partial(_read, spark, jdbc_options or {}))
     for spec in specs:
-        db_name = spec.db_name if "{db}" in source else None
-        if db_name in opened[spec.table_name]:
+        if (spec.db_name, spec.table_name) in layout_of:
             continue
+        db_name = spec.db_name if "{db}" in source else None
         address = source.replace("{db}", spec.db_name).replace("{table}", spec.table_name)
         try:
-            feed = _open(spark, address, spec, db_name, jdbc_options or {})
+            feed = _open(*read(address, spec.table_name), spec, db_name)
         except ConfigError as fault:
             log.warning("spec %d is left out: %s", spec.spec_id, fault)
         else:
+            layout = spec.table_name, feed.table.cursor, feed.table.key
+            layout_of[spec.db_name, spec.table_name] = layout
             bound = until if is_time(feed.table.cursor_type) else None
-            opened[spec.table_name][db_name] = replace(feed, until=bound)
-    feeds = [CombinedFeed(list(found.values())) for found in opened.values() if found]
+            opened[layout][db_name] = replace(feed, until=bound)
+
+    feeds, keys_per_cursor = [], Counter(layout[:2] for layout in opened)
+    for layout, found in opened.items():
+        own = tuple(db_name for (db_name, _), chosen in layout_of.items() if chosen == layout)
+        only = {"db_names": own} if keys_per_cursor[layout[:2]] > 1 else {}
+        parts = [replace(feed, table=replace(feed.table, **only)) for feed in found.values()]
+        feeds.append(CombinedFeed(parts))
     if not feeds:
         raise ConfigError("the source has none of the configured tables")
     return feeds
 
 
-def _open(
-    spark: SparkSession, address: str, spec: Spec, db_name: str | None, options: Mapping[str, str]
-) -> FrameFeed | JdbcFeed:
-    connection = Connection(address, options) if address.startswith("jdbc:") else None
-    if connection:
-        relation = connection.quote(spark, spec.table_name)
-        rows = connection.read(spark, relation)
-    elif Location(spark, address).exists():
-        rows = spark.read.parquet(address, mergeSchema=True)
-    else:
+def _read(
+    spark: SparkSession, options: Mapping[str, str], address: str, table_name: str
+) -> tuple[DataFrame, Connection | None]:
+    if address.startswith("jdbc:"):
+        connection = Connection(address, options)
+        return connection.read(spark, connection.quote(spark, table_name)), connection
+    if not Location(spark, address).exists():
         raise ConfigError(f"{address} doesn't exist")
+    return spark.read.parquet(address, mergeSchema=True), None
+
 
+def _open(
+    rows: DataFrame, connection: Connection | None, spec: Spec, db_name: str | None
+) -> FrameFeed | JdbcFeed:
+    spark = rows.sparkSession
     added = RESERVED_COLUMNS if db_name is None else {*RESERVED_COLUMNS, "db_name"}
     if clashing := added & {name.lower() for name in rows.columns}:
         raise ConfigError(f"its table has columns that loading would add: {sorted(clashing)}")
@@ -77,7 +91,7 @@ def _open(
         rows = rows.withColumn("db_name", F.lit(db_name))
     table = _describe(spec, rows)
     if connection:
-        return JdbcFeed(spark, table, connection, relation, db_name)
+        return JdbcFeed(spark, table, connection, connection.quote(spark, table.name), db_name)
     return FrameFeed(table, rows)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidelake.functions.paths import path_below, table_of
 from tidelake.functions.records import (
     NULL_FIELD,
+    ends_inside_quotes,
     field_value,
     has_valid_syntax,
     leading_fields,
@@ -25,7 +26,10 @@ from tidelake.functions.times import utc_clock_time
 from tidelake.model import SourceTable
 from tidelake.operators.frames import evaluate_once, pin_if_small, union_by_name
 from tidelake.operators.joins import join_lookup
+from tidelake.operators.windows import last_before, rows_before, scan_in_order, sum_before
+from tidelake.reporting import report
 from tidelake.sources.storage import EVERY_FILE, Location
+from tidelake.workspace import new_folder, save_table
 
 ORIGIN = ["file_path", "record_no"]
 
@@ -50,26 +54,85 @@ class Extract:
         return self.records.where("is_sound")
 
 
-def read_export_files(spark: SparkSession, root: str, as_stream: bool = False) -> DataFrame:
-    """The record table of all files below `root`, with paths relative to it.
+def read_export_files(spark: SparkSession, root: str) -> DataFrame:
+    """The record table of all files below `root`, of any size, with paths relative to it.
 
-    Records may span lines, so each file is read whole by one task and the page size has to suit
-    an executor's memory. The records of a page's part n are numbered from n * 2**32 + 1.
+    The numbers of a page's records rise from 1, with gaps after records of several lines. Those in
+    its part n rise from n * 2**32 + 1.
     """
-    reader = spark.readStream if as_stream else spark.read
-    folder = Location(spark, root)
-    files = reader.options(**EVERY_FILE).text(str(folder), wholetext=True)
-    path = path_below(F.col("_metadata.file_path"), folder.depth)
-    part = F.zeroifnull(F.regexp_extract(path, _PART_SUFFIX, 1).try_cast("long"))
-    pages = files.select(
-        F.regexp_replace(path, _PART_SUFFIX, "").alias("file_path"),
-        (F.shiftleft(part, 32) + 1).alias("first_no"),
-        utc_clock_time(F.col("_metadata.file_modification_time")).alias("landed_at"),
+    return _as_pages(scan_records(spark, root), Location(spark, root))
+
+
+def read_typed_rows(
+    spark: SparkSession, root: str, table: SourceTable, quarantine_dir: str
+) -> DataFrame:
+    """One table's sound rows from the files below `root`. All other records are quarantined."""
+    records = save_table(read_export_files(spark, root), new_folder(spark, "records"))
+    report(damaged_records(records, [table]), "damaged records", quarantine_dir)
+    return check_records(records, table).sound.select("row.*")
+
+
+def stream_export_files(spark: SparkSession, root: str) -> DataFrame:
+    """Like `read_export_files`, as a stream. Here each file must fit in the memory of one task."""
+    files = spark.readStream.options(**EVERY_FILE).text(root, wholetext=True)
+    whole = files.select(*_file_columns(), F.lit(0).alias("line_no"), "value")
+    return _as_pages(_split_into_records(whole), Location(spark, root))
+
+
+def scan_records(spark: SparkSession, *paths: str) -> DataFrame:
+    """The `uri`, `landed_at`, `record_no` and `record_text` of all records in files or folders.
+
+    Files are read as lines, so Spark splits them freely. A line can only belong to the record
+    before it if the last line that can't lie wholly inside of quotes may have opened them. Just
+    the few lines in such stretches are joined again and parsed together.
+    """
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+        *_file_columns(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
         "value",
+        ends_inside_quotes(F.col("value")).alias("opens"),
+        ends_inside_quotes(F.concat(F.lit('"'), "value")).alias("continues"),
+    )
+    opens, continues = F.col("opens"), F.col("continues")
+    scanned = scan_in_order(
+        lines,
+        ["uri"],
+        ["block", "place"],
+        line_no=rows_before(),
+        stretch=sum_before((~opens & ~continues).cast("long")),
+        follows_opening=last_before(F.when(~continues, opens)),
     )
-    records = pages.select("*", F.posexplode(records_in(F.col("value"))).alias("place", "text"))
-    return records.selectExpr(
-        "file_path", "first_no + place AS record_no", "text AS record_text", "landed_at"
+    in_doubt = opens | F.col("follows_opening").eqNullSafe(True)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    stretches = (
+        scanned.where(in_doubt)
+        .groupBy("uri", "landed_at", "stretch")
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("value"))
+        .withColumn("value", F.concat("value", F.lit("\n")))
+    )
+    single = scanned.where(~in_doubt).selectExpr("uri", "landed_at", "line_no + 1", "value")
+    return _split_into_records(stretches).union(single)
+
+
+def _file_columns() -> list[Column]:
+    landed_at = utc_clock_time(F.col("_metadata.file_modification_time"))
+    return [F.col("_metadata.file_path").alias("uri"), landed_at.alias("landed_at")]
+
+
+def _split_into_records(texts: DataFrame) -> DataFrame:
+    records = texts.select("*", F.posexplode(records_in(F.col("value"))).alias("n", "record_text"))
+    return records.selectExpr("uri", "landed_at", "line_no + n + 1 AS record_no", "record_text")
+
+
+def _as_pages(records: DataFrame, root: Location) -> DataFrame:
+    path = path_below(F.col("uri"), root.depth)
+    part = F.zeroifnull(F.regexp_extract(path, _PART_SUFFIX, 1).try_cast("long"))
+    return records.select(
+        F.regexp_replace(path, _PART_SUFFIX, "").alias("file_path"),
+        (F.shiftleft(part, 32) + F.col("record_no")).alias("record_no"),
+        "record_text",
+        "landed_at",
     )
 
 
@@ -174,3 +237,7 @@ class RecordLanding:
     def read_damaged(self, files: DataFrame) -> DataFrame:
         wanted = join_lookup(self.records, files.select("file_path"), ["file_path"], "semi")
         return damaged_records(wanted, self.tables)
+
+    def promised_records(self, path: Column) -> Column:
+        """Unknown: the counts that other exporters record may be off."""
+        return F.lit(None).cast("long")
