@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,15 @@ from tidelake.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+_JAVA_OPTIONS = [
+    # Thousands of tiny queries never earn back the time of the optimizing compiler.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    "-XX:+UseParallelGC",
+    # Without its native library, Hadoop starts a process for every file that it creates.
+    *["-Djdk.lang.Process.launchMechanism=vfork"] * (sys.platform == "linux"),
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -26,8 +36,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
-            # Thousands of tiny queries never earn back the time of the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(_JAVA_OPTIONS),
             # No result may depend on the session's zone, so the tests use one with summer time.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -39,6 +48,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample farm at the scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

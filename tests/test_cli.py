@@ -3,6 +3,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import ITEM, column_of, frame, jan, rows_of
 from tidelake import cli
@@ -88,6 +89,31 @@ def test_until_holds_back_the_newest_rows_of_time_cursors_only(spark, tmp_path):
     assert column_of(markers, "column_end") == ["2024-01-02 00:00:00.000000", "3"]
 
 
+def test_each_database_is_planned_and_exported_by_its_own_cursor_and_key(spark, tmp_path):
+    rows = [(n, db_name, jan(2), str(9 - n)) for db_name in "abc" for n in (1, 2, 3)]
+    frame(spark, ITEM.schema, rows).write.parquet(f"{tmp_path}/item")
+    by_id = {"table_name": "item", "batch_size": 2, "column_name": "id", "starting_value": 1}
+    by_time = by_id | {"column_name": "changed", "starting_value": "2024-01-01"}
+    specs = {"a": [by_id], "b": [by_time], "c": [by_time | {"key_column": "note"}]}
+    (tmp_path / "tables.json").write_text(json.dumps({"databases": list(specs), **specs}))
+    common = [f"--source={tmp_path}/{{table}}", f"--config={tmp_path}/tables.json"]
+    common.append(f"--state={tmp_path}/state")
+
+    assert cli.main(["plan", *common], spark) == 0
+    for command in ("export-planned", "export"):
+        assert cli.main([command, *common, f"--landing={tmp_path}/landing"], spark) == 0
+
+    landed = spark.read.csv(f"{tmp_path}/landing", recursiveFileLookup=True)
+    pages = landed.groupBy("_c1", "_metadata.file_path").agg(F.sort_array(F.collect_list("_c0")))
+    assert rows_of(pages.drop("file_path")) == [
+        ("a", ["2", "3"]),
+        ("b", ["1", "2"]),
+        ("b", ["3"]),
+        ("c", ["1"]),
+        ("c", ["2", "3"]),
+    ]
+
+
 def test_exit_codes_tell_a_scheduler_what_to_do(spark, tmp_path):
     convert = ["convert", *[f"--{name}={tmp_path}/{name}" for name in ("state", "landing", "lake")]]
     with State(spark, f"{tmp_path}/state").lease("export"):

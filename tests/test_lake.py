@@ -40,7 +40,7 @@ def test_removing_repeats_twice_keeps_the_count_of_copies(spark, dataset):
 def test_a_rewrite_that_loses_rows_is_not_switched_to(spark, dataset, monkeypatch):
     dataset.commit({ROWS: items(spark, (1, jan(1)), (2, jan(2)))})
     stage = dataset.stage
-    monkeypatch.setattr(dataset, "stage", lambda name, rows, **kept: stage(name, rows.limit(1)))
+    monkeypatch.setattr(dataset, "stage_parts", lambda name, rows, *_: stage(name, rows.limit(1)))
     with pytest.raises(repair.RowCountMismatch):
         compact(dataset, ITEM)
     assert Store(spark, str(dataset.root)).version == 1
@@ -95,6 +95,20 @@ def test_a_backfill_touches_only_its_days(spark, dataset):
     assert sorted(day for day, _ in untouched) == ["2024-01-01", "2024-01-04"]
 
 
+def test_appends_and_backfills_go_on_after_any_rewrite(spark, dataset):
+    rows = frame(spark, LAKE_SCHEMA, [(day, "my shop", jan(day), "", 1) for day in range(1, 5)])
+    rewrites = [
+        lambda: compact(dataset, ITEM),
+        lambda: repair.remove_repeats(dataset, ITEM.columns, run="process_id"),
+    ]
+    repair.store_by_day(dataset, rows, "changed")
+    for rewrite in rewrites:
+        rewrite()
+        dataset.commit(append={ROWS: rows.where("id = 2")})
+        repair.backfill_days(dataset, rows, "changed", date(2024, 1, 2), date(2024, 1, 4))
+        assert column_of(dataset.read(ROWS), "id") == [1, 2, 3, 4]
+
+
 def test_rows_that_cannot_be_typed_are_kept_aside(spark, dataset):
     # Made up for the test: the last row is the second half of a record that was split.
     texts = [("1", "shop", "2024-01-02"), ("2", "shop", "\\N"), ('half"', None, None)]
@@ -117,7 +131,7 @@ def test_merging_again_changes_no_value(spark, dataset):
         (4, "new", "inserted"),
     ]
     merge_source(dataset, source, ITEM)
-    assert rows_of(dataset.read(ROWS), *ITEM.columns) == rows_of(merged, *ITEM.columns)
+    assert rows_of(dataset.read(ROWS)) == rows_of(merged)
 
 
 def test_a_lookback_on_an_integer_cursor_recovers_late_keys(spark, dataset):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import time
 from datetime import timedelta
 from types import SimpleNamespace
 
@@ -10,7 +11,8 @@ from tests.support import column_of, files_below, frame, rows_of
 from tidelake.model import MANIFEST, STATE_SCHEMAS
 from tidelake.operators.frames import with_schema
 from tidelake.plans.state import RunInProgress, State
-from tidelake.sources.store import ROWS, ConflictingCommit, Store, append_load
+from tidelake.sources.lake import append_load
+from tidelake.sources.store import ROWS, ConflictingCommit, Store
 from tidelake.workspace import shared_root
 
 
@@ -44,21 +46,26 @@ def test_of_two_writers_only_the_first_commits(spark, root):
 
 
 def test_a_retried_load_replaces_only_itself(spark, root, tmp_path):
-    dataset = Store(spark, root)
-    append_load(dataset, frame(spark, "n int", [(1,), (1,)]), "first")
+    append_load(frame(spark, "n int", [(1,), (1,)]), root, 1)
     first_files = files_below(tmp_path, "*.parquet")
     for _ in range(2):
-        append_load(dataset, frame(spark, "n int, added string", [(1, "x")]), "second")
-    assert rows_of(dataset.read(ROWS)) == [(1, None), (1, None), (1, "x")]
+        append_load(frame(spark, "n int, added string", [(1, "x")]), root, 2)
+    stored = spark.read.parquet(root, mergeSchema=True)
+    assert rows_of(stored) == [(1, None, 1), (1, None, 1), (1, "x", 2)]
     assert first_files.items() <= files_below(tmp_path, "*.parquet").items()
+
+
+def test_a_column_of_a_stored_table_keeps_its_type(spark, root):
+    store = Store(spark, root)
+    store.commit({ROWS: frame(spark, "n int", [(1,)])})
     with pytest.raises(TypeError, match="column n"):
-        append_load(dataset, frame(spark, "n string", [("one",)]), "third")
+        store.commit(append={ROWS: frame(spark, "n string", [("one",)])})
 
 
 def test_tidying_merges_small_parts_and_leaves_a_large_one(spark, root):
     store = Store(spark, root)
     rows = spark.range(60_000).selectExpr("md5(string(id)) AS text", "least(id, 40) AS part")
-    store.commit({ROWS: store.stage_parts(ROWS, rows, by="part")})
+    store.commit({ROWS: store.stage_parts(ROWS, rows, "part")})
     large = store.tables[ROWS].parts["40"]
     store.tidy()
     parts = Store(spark, root).tables[ROWS].parts
@@ -86,6 +93,14 @@ def test_a_lease_keeps_other_runs_out_until_it_ends_or_expires(spark, root):
     assert State(spark, root).notes == {"lease": None}
 
 
+def test_a_job_keeps_its_lease_for_as_long_as_it_works(spark, root):
+    with State(spark, root).lease("export", timedelta(seconds=2)) as state:
+        time.sleep(2.5)
+        with pytest.raises(RunInProgress), State(spark, root).lease("rival"):
+            pass
+        state.commit(notes={"finished": True})
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -15,9 +15,11 @@ from tidelake.model import MANIFEST, MARKERS, RUNS, STATISTICS
 from tidelake.monitoring import failures, runs, timing, volume
 from tidelake.plans import replay
 from tidelake.plans.convert import consolidate
-from tidelake.plans.export import export_increments, plan_run
+from tidelake.plans.export import ExportFailed, export_increments, plan_run
+from tidelake.plans.maintenance import Maintenance
 from tidelake.plans.manifest import pending_entries
 from tidelake.plans.markers import measure_increments
+from tidelake.plans.open_plans import finish_plans
 from tidelake.plans.settings import resolve_sources, validate_specs
 from tidelake.plans.state import DEFAULT_LEASE, RunInProgress, State
 from tidelake.reporting import log
@@ -57,6 +59,7 @@ _ARGUMENTS = {
     "--landing": {"required": True, "help": "folder of the exported CSV files"},
     "--lake": {"required": True, "help": "folder of the Parquet datasets"},
     "--database": {"help": "catalog database to publish the datasets in"},
+    "--table": {"help": "work on this table only"},
     "--lease": {
         "metavar": "HOURS",
         "type": lambda hours: timedelta(hours=float(hours)),
@@ -106,15 +109,40 @@ def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export_planned(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export the pages that were planned but never started."""
-    feeds, _ = _open_source(spark, args)
-    replay.export_planned(State(spark, args.state), feeds, LandingArea(spark, args.landing))
+    """Export the pages that were planned but never started, and advance the markers."""
+    _replay(replay.export_planned, spark, args)
 
 
 def _rerun_failed(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export failed pages again."""
-    feeds, _ = _open_source(spark, args)
-    replay.rerun_failed(State(spark, args.state), feeds, LandingArea(spark, args.landing))
+    """Export failed pages again, and advance the markers of plans that are now complete."""
+    _replay(replay.rerun_failed, spark, args)
+
+
+def _replay(job: Callable[..., DataFrame], spark: SparkSession, args: argparse.Namespace) -> None:
+    (feeds, _), state = _open_source(spark, args), State(spark, args.state)
+    outcomes = job(state, feeds, LandingArea(spark, args.landing))
+    finish_plans(state)
+    if failed := outcomes.where("is_usable AND error IS NOT NULL").count():
+        raise ExportFailed(f"{failed} pages could not be written")
+
+
+def _maintain(
+    spark: SparkSession, args: argparse.Namespace, job: Callable[[Maintenance, Feed], None]
+) -> None:
+    state, lake = State(spark, args.state), Lake(spark, args.lake)
+    for feed in _open_source(spark, args)[0]:
+        if args.table in (None, feed.table.name):
+            job(Maintenance(state, lake, feed.table, args.database), feed)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the lake's small files."""
+    _maintain(spark, args, lambda datasets, _: datasets.compact())
+
+
+def _remove_repeats(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep one of all equal rows in the lake."""
+    _maintain(spark, args, lambda datasets, _: datasets.remove_repeats())
 
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -151,6 +179,8 @@ _COMMANDS = {
     "plan": (_plan, *_SOURCE, "--state"),
     "export-planned": (_export_planned, *_SOURCE, "--state", "--landing"),
     "rerun-failed": (_rerun_failed, *_SOURCE, "--state", "--landing"),
+    "compact": (_compact, *_SOURCE, "--state", "--lake", "--database", "--table"),
+    "remove-repeats": (_remove_repeats, *_SOURCE, "--state", "--lake", "--database", "--table"),
     "crawl": (_crawl, "--state", "--lake", "--output"),
     "release": (_release, "--state"),
     "report": (_report, "report", "--state", "--output"),

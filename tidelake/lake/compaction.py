@@ -74,6 +74,6 @@ def compact(dataset: Store, table: SourceTable, rows_per_file: int = ROWS_PER_FI
         .select(*rows.columns)
         .sortWithinPartitions(*_FOLDER, *table.order)
     )
-    compacted = dataset.stage(ROWS, arranged, partition_by=_FOLDER)
+    compacted = dataset.stage_parts(ROWS, arranged, *_FOLDER)
     check_row_count(row_count, dataset.scan(compacted).count())
     dataset.commit({ROWS: compacted})

@@ -17,7 +17,7 @@ from tidelake.workspace import new_folder, save_table
 TRACKED_PAGE_COLUMNS = ("page_namespace", "page_title", "is_redirect", "page_len", "content_model")
 
 
-def _versioned_pages(spark: SparkSession, data_dir: str) -> Store:
+def versioned_pages(spark: SparkSession, data_dir: str) -> Store:
     """A dataset whose first version is the lake's page files, which stay as they are."""
     dataset = Store(spark, new_folder(spark, "pages"))
     schema = load(spark, data_dir, "lake_page").schema
@@ -61,14 +61,14 @@ def lake_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake's pages without the copies that retries left, keeping every real version."""
-    dataset = _versioned_pages(spark, data_dir)
+    dataset = versioned_pages(spark, data_dir)
     repair.remove_repeats(dataset, PAGE.columns, run="process_id")
     return dataset.read(ROWS)
 
 
 def rollback_unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the pages of unfinished runs out of the lake, and say where to reset each marker."""
-    dataset = _versioned_pages(spark, data_dir)
+    dataset = versioned_pages(spark, data_dir)
     return repair.roll_back_unfinished(dataset, PAGE, "process_id", load(spark, data_dir, RUNS))
 
 

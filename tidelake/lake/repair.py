@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.cursors import cursor_literal, format_cursor, just_below
 from tidelake.functions.numbers import total
+from tidelake.functions.paths import parent_of, percent_decoded
 from tidelake.functions.records import NULL_FIELD, field_value
 from tidelake.model import TEXT, RunStatus, SourceTable
 from tidelake.operators.frames import pin_if_small
 from tidelake.operators.joins import join_lookup
+from tidelake.sources.storage import Location
 from tidelake.sources.store import ROWS, Store, Table
 
 REMOVED = "removed_rows"
@@ -79,6 +82,16 @@ def _rollback_report(
     return report.select("db_name", *counts, "restart_marker")
 
 
+def append_absent(dataset: Store, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Append the rows that no stored row equals in `columns`, and return them. Null equals null."""
+    version = F.struct(*columns).alias("version")
+    stored = dataset.read(ROWS).select(version).distinct()
+    absent = rows.select("*", version).join(stored, "version", "anti").drop("version")
+    added = dataset.stage(ROWS, absent)
+    dataset.commit(append={ROWS: added})
+    return dataset.scan(added)
+
+
 def restore_types(dataset: Store, table: SourceTable) -> None:
     """Give a dataset of positional text columns the names and types of its table.
 
@@ -105,14 +118,35 @@ def store_by_day(dataset: Store, rows: DataFrame, cursor: str) -> None:
 def backfill_days(dataset: Store, source: DataFrame, cursor: str, first: date, end: date) -> None:
     """Replace the days from `first` up to but excluding `end` by what the source has now.
 
-    A day that the source no longer has becomes empty. Other days are neither read nor written.
+    A day that the source no longer has becomes empty. The parts of other days are neither read nor
+    written. Parts that mix days, as other rewrites leave them, are written anew without the range
+    if they have rows in it.
     """
-    cursor_type = source.schema[cursor].dataType
-    lower, upper = (cursor_literal(day.isoformat(), cursor_type) for day in (first, end))
-    extract = source.where((F.col(cursor) >= lower) & (F.col(cursor) < upper))
+    in_range = within_days(source, cursor, first, end)
     stored = dataset.tables[ROWS]
-    untouched = stored.only(day for day in stored.parts if not str(first) <= day < str(end))
-    dataset.commit({ROWS: untouched.plus(_stage_days(dataset, extract, cursor))})
+    days = {part for part in stored.parts if re.fullmatch(r"\d{4}-\d\d-\d\d", part)}
+    mixed = _parts_having(dataset, stored.only(stored.parts.keys() - days), in_range)
+    replaced = {*mixed.parts, *(day for day in days if str(first) <= day < str(end))}
+    kept = stored.only(stored.parts.keys() - replaced)
+    if mixed.parts:
+        kept = kept.plus(dataset.stage(ROWS, dataset.scan(mixed).where(~in_range.eqNullSafe(True))))
+    dataset.commit({ROWS: kept.plus(_stage_days(dataset, source.where(in_range), cursor))})
+
+
+def within_days(rows: DataFrame, cursor: str, first: date, end: date) -> Column:
+    """Whether the cursor lies in the days from `first` up to but excluding `end`."""
+    cursor_type = rows.schema[cursor].dataType
+    lower, upper = (cursor_literal(day.isoformat(), cursor_type) for day in (first, end))
+    return (F.col(cursor) >= lower) & (F.col(cursor) < upper)
+
+
+def _parts_having(dataset: Store, table: Table, condition: Column) -> Table:
+    if not table.parts:
+        return table
+    folder = percent_decoded(parent_of(F.col("_metadata.file_path"), 1))
+    found = dataset.scan(table).where(condition).select(folder).distinct().collect()
+    folders = {str(Location(dataset.spark, path)) for (path,) in found}
+    return table.only(part for part, path in table.parts.items() if path in folders)
 
 
 def _stage_days(dataset: Store, rows: DataFrame, cursor: str) -> Table:

@@ -26,8 +26,9 @@ def create_keyed_copy(
 def merge_source(target: Store, source: DataFrame, table: SourceTable) -> None:
     """Merge the source's increment into the copy, as a new version.
 
-    Each row's `action` says what this merge did: `inserted`, `updated`, `kept`, or `deleted` if
-    the source no longer has its key. Such a row is flagged and keeps its values.
+    Each row's `action` says what the last merge that touched it did: `inserted`, `updated`, `kept`
+    if none has, or `deleted` if the source no longer has its key. Such a row is flagged and keeps
+    its values. Merging the same increment again changes nothing.
     """
     starts = target.read(_STARTS)
     cursor, row = F.col(table.cursor), F.struct(*table.columns)
@@ -36,11 +37,11 @@ def merge_source(target: Store, source: DataFrame, table: SourceTable) -> None:
     incoming = source.join(broadcast_if_small(starts), "db_name", "left").select(
         table.key, F.when(is_new, row).alias("new"), F.lit(True).alias("in_source")
     )
-    stored = target.read(ROWS).select(table.key, row.alias("old"))
+    stored = target.read(ROWS).select(table.key, row.alias("old"), "action")
     merged = stored.join(incoming, table.key, "full").selectExpr(
         "coalesce(new, old) AS row",
         """CASE WHEN new IS NOT NULL THEN if(old IS NULL, 'inserted', 'updated')
-                WHEN in_source THEN 'kept'
+                WHEN in_source THEN if(action = 'deleted', 'kept', action)
                 ELSE 'deleted' END AS action""",
     )
     ends = newest_rows(starts.union(_ends(source, table)), ["db_name"], ["_start"])

@@ -12,20 +12,23 @@ from pyspark.sql import functions as F
 from tidelake.functions.paths import dataset_of, table_of
 from tidelake.functions.times import now
 from tidelake.model import MANIFEST, MARKERS, STATE_SCHEMAS, STATISTICS, Stage, Status
-from tidelake.operators.frames import with_schema
+from tidelake.operators.frames import pin_if_small, with_schema
 from tidelake.operators.joins import update_matching
 from tidelake.operators.versions import first_rows
+from tidelake.plans.maintenance import finish_rewrite
 from tidelake.plans.manifest import pending_entries
 from tidelake.plans.publish import publish_pending
 from tidelake.plans.state import DEFAULT_LEASE, State
 from tidelake.plans.statistics import new_load_rows
-from tidelake.reporting import log_step
+from tidelake.reporting import log_step, warn_about
 from tidelake.sources.lake import LINEAGE_SCHEMA, QUARANTINE, Lake
-from tidelake.sources.landing import LandingArea
+from tidelake.sources.landing import LandingArea, job_id_of, job_id_part
 from tidelake.sources.records import ORIGIN, Extract
 from tidelake.sources.storage import Location
 from tidelake.workspace import concurrently, materialize
 
+SHORT_PAGES = "short_pages"
+
 
 class Landing(Protocol):
     """Where a conversion finds its records. `files` has one row per `file_path`."""
@@ -36,6 +39,9 @@ class Landing(Protocol):
     def read_damaged(self, files: DataFrame) -> DataFrame:
         """The records of `files` that belong in the quarantine."""
 
+    def promised_records(self, path: Column) -> Column:
+        """How many sound records a path must have; null if that isn't known for certain."""
+
 
 def consolidate(
     spark: SparkSession,
@@ -50,6 +56,8 @@ def consolidate(
 
     The steps are `parquet`, `manifest` and, if a catalog `database` is given, `catalog`; `on_step`
     is called after each. Damaged records go to the quarantine. Paths without records stay pending.
+    So does a page with fewer sound records than were exported: none of it is loaded, and the state
+    table `short_pages` lists it.
 
     A run may stop anywhere. Load numbers are noted before they are used and each stored row names
     its landing path, so the next run sees which files the lake holds already and skips them.
@@ -57,16 +65,14 @@ def consolidate(
     landing = LandingArea(spark, landing) if isinstance(landing, str) else landing
     lake = Lake(spark, lake_dir)
     with State(spark, state_dir).lease("conversion", lease) as state:
-        files = _due_files(state)
-        if not files.isEmpty():
-            _load(state, landing, lake, files, on_step)
+        load_files(state, landing, lake, due_files(state), on_step)
         if database is not None:
             publish_pending(state, lake, database)
             on_step("catalog")
     return state
 
 
-def _due_files(state: State) -> DataFrame:
+def due_files(state: State) -> DataFrame:
     """The first pending entry of each landing path, with its `dataset_path`."""
     pending = pending_entries(state.open_entries(), state[MARKERS])
     due = pending.where(~F.col("process_id").eqNullSafe(state.open_run))
@@ -74,15 +80,27 @@ def _due_files(state: State) -> DataFrame:
     return materialize(files.withColumn("dataset_path", dataset_of(F.col("file_path"))))
 
 
-def _load(
-    state: State, landing: Landing, lake: Lake, files: DataFrame, on_step: Callable[[str], None]
+def load_files(
+    state: State,
+    landing: Landing,
+    lake: Lake,
+    files: DataFrame,
+    on_step: Callable[[str], None] = log_step,
 ) -> None:
+    """Append some of the `due_files` as one load, and close their entries. Needs the lease."""
+    finish_rewrite(state, lake)
+    if files.isEmpty():
+        return
     started = now()
     stopped = state.notes.get("open_loads", [])
     load_no = state.notes.get("last_load", 0) + 1
     state.commit(notes={"last_load": load_no, "open_loads": [*stopped, load_no]})
 
     staged = _stage(landing, lake, files, stopped)
+    if _report_short_pages(state, landing, lake, files, staged):
+        for staging in staged:
+            staging.discard()
+        staged = _stage(landing, lake, _without(files, state[SHORT_PAGES]), stopped)
     # This fails if the lease was taken over meanwhile, before any row has become visible.
     state.renew()
     for staging in staged:
@@ -102,6 +120,40 @@ def _load(
     on_step("manifest")
 
 
+def _report_short_pages(
+    state: State, landing: Landing, lake: Lake, files: DataFrame, staged: Sequence[Location]
+) -> bool:
+    """List the pages that have lost records, and fail their plan rows so a rerun mends them."""
+    promised = files.withColumn("promised", landing.promised_records(F.col("file_path")))
+    origins = lake.staged_origins(staged).union(lake.loaded_origins(state.notes["open_loads"]))
+    short = pin_if_small(
+        promised.where("promised > 0")
+        .join(origins.groupBy("file_path").count(), "file_path", "left")
+        .selectExpr("file_path", "process_id", "batch_id", "promised", "zeroifnull(count) AS found")
+        .where("found < promised")
+    )
+    if short.isEmpty():
+        if SHORT_PAGES in state.tables:
+            state.commit({SHORT_PAGES: state.tables[SHORT_PAGES].only([])})
+        return False
+
+    page = {
+        name: job_id_part(job_id_of(F.col("file_path")), name).cast("long")
+        for name in ("batch_offset", "batch_limit")
+    }
+    plan_key = ["process_id", "batch_id", *page]
+    failed = update_matching(
+        state[STATISTICS],
+        short.withColumns(page).dropDuplicates(plan_key),
+        plan_key,
+        status=Status.FAILED,
+        error=F.format_string("only %d of %d records are left", "change.found", "change.promised"),
+    )
+    state.commit({SHORT_PAGES: short, STATISTICS: failed})
+    warn_about(short.select("file_path", "promised", "found"), "pages that have lost records")
+    return True
+
+
 def _stage(landing: Landing, lake: Lake, files: DataFrame, stopped: list[int]) -> list[Location]:
     """Write the sound rows and the damaged records aside, less the files that stopped loads stored.
 

@@ -50,8 +50,8 @@ def pending_entries(manifest: DataFrame, markers: DataFrame) -> DataFrame:
     return pending.join(known, "batch_id", "semi").select(*INPUT_COLUMNS)
 
 
-def new_export_entries(state: State, pages: DataFrame, started: Column, ended: Column) -> DataFrame:
-    """A pending entry for each page: `process_id`, `file_path`, `source_table` and `batch_id`."""
+def new_export_entries(state: State, pages: DataFrame) -> DataFrame:
+    """A pending entry for each page, with its run, path, table, batch and times."""
     return with_schema(
         pages,
         STATE_SCHEMAS[MANIFEST],
@@ -61,8 +61,6 @@ def new_export_entries(state: State, pages: DataFrame, started: Column, ended: C
         stage=Stage.EXPORT,
         job_id=job_id_of(F.col("file_path")),
         status=Status.PENDING,
-        start_time=started,
-        end_time=ended,
         created_by=Author.EXPORT,
         updated_by=Author.EXPORT,
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.cursors import format_cursor
 from tidelake.functions.numbers import ceil_div
+from tidelake.functions.rows import stable_id
 from tidelake.model import (
     DATA_SOURCE,
     MARKERS,
@@ -22,6 +23,7 @@ from tidelake.model import (
 from tidelake.operators.frames import pin_if_small, union_by_name, with_schema
 from tidelake.operators.increments import measure_increment
 from tidelake.operators.joins import broadcast_if_small, update_matching
+from tidelake.plans.pages import PagedIncrement
 from tidelake.plans.settings import (
     SKIPPED,
     marker_starts,
@@ -34,6 +36,9 @@ from tidelake.reporting import warn_about
 from tidelake.sources.feeds import Feed
 from tidelake.workspace import concurrently
 
+# The `process_id` of a marker that was placed by hand.
+_NO_RUN = 0
+
 
 def measure_increments(sources: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The resolved sources with their increment's `row_count`, `page_count` and cursor bounds.
@@ -54,7 +59,7 @@ def measure_increments(sources: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def upsert_markers(markers: DataFrame, increments: DataFrame, run_id: int) -> DataFrame:
+def upsert_markers(markers: DataFrame, increments: DataFrame, run_id: Column | int) -> DataFrame:
     """Merge non-empty increments into the markers, and add a column that names the `change`.
 
     `increments` has one row per source, with `source_column`, `batch_id`, `batch_size`,
@@ -95,11 +100,12 @@ def advance(state: State, feeds: Sequence[Feed], specs: DataFrame) -> DataFrame:
     with state.lease("marker update"):
         run_id = state.next_run_id()
         sources = resolve_sources(specs, state[MARKERS], [feed.table for feed in feeds])
-        increments = measure_increments(sources, feeds).where("row_count > 0")
+        tables = concurrently(state.spark, lambda feed: PagedIncrement(feed, sources), feeds)
+        increments = union_by_name(table.sources.drop("start") for table in tables)
         markers = pin_if_small(upsert_markers(state[MARKERS], increments, run_id))
+        skipped = skipped_sources(sources, [table.found for table in tables])
         state.commit(
-            {MARKERS: markers.drop("change"), SKIPPED: skipped_sources(sources, feeds)},
-            notes={"last_run": run_id},
+            {MARKERS: markers.drop("change"), SKIPPED: skipped}, notes={"last_run": run_id}
         )
     warn_about(state[SKIPPED], "skipped sources")
     return markers
@@ -120,6 +126,37 @@ def reset_markers(state: State, table: SourceTable, ends: DataFrame, column: str
         state.commit({MARKERS: reset})
 
 
+def place_markers(state: State, table: SourceTable, ends: DataFrame, page_size: int) -> DataFrame:
+    """The markers, with those of the `db_name`s in `ends` on `table`'s cursor at their `end`.
+
+    A null end keeps the saved one. `page_size` is for markers that are new or have no usable size.
+    """
+    changes = ends.select(
+        "db_name",
+        F.lit(table.name).alias("source_table"),
+        format_cursor(F.col("end"), table.cursor_type).alias("column_end"),
+    )
+    unknown = dict.fromkeys(["page_count", "batch_size"], F.lit(None))
+    missing = changes.dropna().join(state[MARKERS], SOURCE_KEY, "anti")
+    missing = missing.withColumns({"batch_id": stable_id(*map(F.col, SOURCE_KEY)), **unknown})
+    return update_matching(
+        upsert_markers(state[MARKERS], missing, _NO_RUN).drop("change"),
+        changes,
+        SOURCE_KEY,
+        source_column=table.cursor,
+        column_end=F.coalesce("change.column_end", "column_end"),
+        data_size=F.when(F.col("data_size") >= 1, F.col("data_size")).otherwise(page_size),
+    )
+
+
+def rewind_markers(state: State, table: SourceTable, ends: DataFrame, page_size: int) -> None:
+    """Make sure that the next export starts no later than each `db_name`'s `end`."""
+    with state.lease("marker reset"):
+        saved = marker_starts(state[MARKERS], table).select("db_name", "start")
+        earlier = ends.join(saved, "db_name", "left").withColumn("end", F.least("end", "start"))
+        state.commit({MARKERS: place_markers(state, table, pin_if_small(earlier), page_size)})
+
+
 def compare_markers_with_lake(
     markers: DataFrame, lake: DataFrame, source: DataFrame, table: SourceTable
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +11,22 @@ from tidelake.functions.cursors import format_cursor
 from tidelake.functions.numbers import ceil_div, total
 from tidelake.functions.paths import batch_folder
 from tidelake.functions.rows import quoted
-from tidelake.model import LONG, TEXT, schema_of
-from tidelake.operators.frames import pin_if_small
-from tidelake.operators.increments import measure_increment, select_increment
+from tidelake.model import LONG, TEXT, TIME, schema_of
+from tidelake.operators.frames import local_frame, pin_if_small
+from tidelake.operators.increments import select_increment
 from tidelake.operators.joins import broadcast_if_small
 from tidelake.operators.windows import SlicedWindow, rows_before
 from tidelake.plans.settings import starts_of
 from tidelake.sources.feeds import Feed
-from tidelake.sources.landing import Export, LandingArea, load_id, page_key
+from tidelake.sources.landing import Export, LandingArea, job_id_of, load_id, page_key
 
 # A page's own columns, followed by those of its source and of the whole increment.
 LANDED_PAGE_SCHEMA = schema_of(
     file_path=TEXT,
     batch_offset=LONG,
     job_records_count=LONG,
+    start_time=TIME,
+    end_time=TIME,
     db_name=TEXT,
     source_table=TEXT,
     source_column=TEXT,
@@ -42,6 +46,7 @@ class PagedIncrement:
     """Measures the increments once, and can then plan or write their pages.
 
     Attributes:
+        found: Every database that has the table, configured or not.
         sources: The sources that have new rows, with their counts and cursor bounds.
         row_count: The new rows of all these sources.
         page_count: Their pages.
@@ -50,18 +55,16 @@ class PagedIncrement:
     def __init__(self, feed: Feed, sources: DataFrame) -> None:
         self.table = table = feed.table
         starts = starts_of(sources, table)
-        increment = feed.increment(starts)
-        measured = starts.join(measure_increment(increment, table.cursor, ["db_name"]), "db_name")
+        increment, measures = feed.survey(starts)
+        self.found = pin_if_small(measures.join(starts, "db_name", "left"))
+        self.found = self.found.withColumn("source_table", F.lit(table.name))
         db_name, batch_id, start = F.col("db_name"), F.col("batch_id"), F.col("start")
-        self.sources = pin_if_small(
-            measured.withColumns(
-                {
-                    "page_count": ceil_div(F.col("row_count"), F.col("batch_size")),
-                    "folder": batch_folder(db_name, table.name, start, table.cursor_type, batch_id),
-                    "load_id": load_id(batch_id, table.name, start, table.cursor_type),
-                }
-            )
-        )
+        placing = {
+            "page_count": ceil_div(F.col("row_count"), F.col("batch_size")),
+            "folder": batch_folder(db_name, table.name, start, table.cursor_type, batch_id),
+            "load_id": load_id(batch_id, table.name, start, table.cursor_type),
+        }
+        self.sources = pin_if_small(self.found.where("row_count > 0").withColumns(placing))
         self.row_count, self.page_count, floor = self.sources.agg(
             total("row_count"), total("page_count"), format_cursor(F.min(start), table.cursor_type)
         ).first()
@@ -85,14 +88,23 @@ class PagedIncrement:
         settings = broadcast_if_small(self.sources).drop("start", "column_start", "column_end")
         return pages.join(settings, "db_name")
 
-    def land(self, landing: LandingArea) -> DataFrame:
+    def land(self, landing: LandingArea, confirm: Callable[[], None] = lambda: None) -> DataFrame:
         """Write the pages with one shuffle of the rows, and return one row per page."""
-        export = Export(self.table.name)
-        key = page_key(F.col("load_id"), F.col("batch_offset"), F.col("batch_size"))
-        if self.row_count:
-            landing.write(export, self._paged_rows().withColumn("page_key", key))
-        pages = self._pages().withColumn("file_path", export.file_path(F.col("folder"), key))
-        return pages.select(*LANDED_PAGE_SCHEMA.names)
+        if not self.row_count:
+            return local_frame(landing.spark, [], LANDED_PAGE_SCHEMA)
+        export = Export(self.table.name, confirm=confirm)
+        page = {
+            "page_key": page_key(F.col("load_id"), F.col("batch_offset"), F.col("batch_size")),
+            "page_rows": F.expr("least(batch_size, row_count - batch_offset)"),
+        }
+        times = landing.write(export, self._paged_rows().withColumns(page))
+        return (
+            self._pages()
+            .withColumns(page)
+            .withColumns({"file_path": export.file_path, "job_records_count": F.col("page_rows")})
+            .join(times, job_id_of(F.col("file_path")) == F.col("job_id"), "left")
+            .select(*LANDED_PAGE_SCHEMA.names)
+        )
 
     def _paged_rows(self) -> DataFrame:
         window = SlicedWindow.fit(self._rows, ["db_name"], self.table.order, self.row_count)
@@ -118,8 +130,4 @@ class PagedIncrement:
             blocks = blocks.repartition(self.page_count // _PAGES_PER_TASK + 1)
         last_page = f"least(first_page + {_PAGES_PER_TASK}, page_count) - 1"
         pages = blocks.selectExpr("*", f"explode(sequence(first_page, {last_page})) AS page_no")
-        return pages.selectExpr(
-            "*",
-            "page_no * batch_size AS batch_offset",
-            "least(batch_size, row_count - batch_offset) AS job_records_count",
-        )
+        return pages.selectExpr("*", "page_no * batch_size AS batch_offset")

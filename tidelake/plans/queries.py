@@ -7,6 +7,7 @@ and keeps what it writes in a new folder of the shared working storage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,16 @@ from pyspark.sql import functions as F
 from tidelake.functions.cursors import is_time, parse_cursor
 from tidelake.functions.paths import dataset_of, landing_date_of, parent_of
 from tidelake.functions.times import time_literal
-from tidelake.model import MANIFEST, MARKERS, RUNS, SOURCE_KEY, SPEC_SCHEMA, STATISTICS, SourceTable
-from tidelake.operators.frames import pin_if_small, union_by_name, with_schema
-from tidelake.operators.joins import broadcast_if_small
+from tidelake.lake import repair
+from tidelake.lake.queries import versioned_pages
+from tidelake.model import MANIFEST, MARKERS, RUNS, SOURCE_KEY, STATISTICS, SourceTable
+from tidelake.operators.frames import pin_if_small, union_by_name
+from tidelake.operators.joins import broadcast_if_small, join_lookup
 from tidelake.operators.paging import take_page
 from tidelake.plans import catchup, markers, replay, settings
 from tidelake.plans.convert import consolidate
 from tidelake.plans.export import PagedIncrement, export_increments, plan_run
+from tidelake.plans.maintenance import Maintenance
 from tidelake.plans.manifest import pending_entries
 from tidelake.plans.publish import publish_from_listing
 from tidelake.plans.state import State
@@ -29,6 +33,7 @@ from tidelake.plans.statistics import record_pending_loads
 from tidelake.plans.transitions import update_manifest
 from tidelake.reporting import warn_about
 from tidelake.sources.catalog import catalog_of
+from tidelake.sources.config import spec_table
 from tidelake.sources.feeds import FrameFeed
 from tidelake.sources.lake import Lake
 from tidelake.sources.landing import LandingArea, page_no_of
@@ -89,6 +94,14 @@ def _scheduled_views(revisions: DataFrame) -> Iterator[FrameFeed]:
     yield FrameFeed(REVISION, revisions)
 
 
+def _first_markers(revisions: DataFrame) -> State:
+    """A new state in which the revisions of every database start at `FIRST_MARKER`."""
+    state = State(revisions.sparkSession, new_folder(revisions.sparkSession, "state"))
+    ends = revisions.select("db_name").distinct().withColumn("end", time_literal(FIRST_MARKER))
+    markers.rewind_markers(state, REVISION, ends, SCHEDULED_PAGE_SIZE)
+    return state
+
+
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every source's new rows and advance the markers; return the landed records."""
     landing = LandingArea(spark, new_folder(spark, "landing"))
@@ -199,17 +212,9 @@ def consolidate_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run export, conversion and publication on a schedule; query the published revisions."""
     revisions = load(spark, data_dir, "wiki_revision")
-    specs = with_schema(
-        pin_if_small(revisions.select("db_name").distinct()),
-        SPEC_SCHEMA,
-        spec_id=1,
-        table_name=REVISION.name,
-        batch_size=SCHEDULED_PAGE_SIZE,
-        column_name=REVISION.cursor,
-        starting_value=FIRST_MARKER,
-    )
-    folder, database = new_folder(spark, "schedule"), f"wiki_{unique_name()}"
-    state_dir, landing_dir, lake_dir = (f"{folder}/{name}" for name in ("state", "landing", "lake"))
+    state_dir, specs = str(_first_markers(revisions).root), spec_table(spark)
+    landing_dir, lake_dir = new_folder(spark, "landing"), new_folder(spark, "lake")
+    database = f"wiki_{unique_name()}"
     for view in _scheduled_views(revisions):
         export_increments(spark, [view], specs, state_dir, landing_dir)
         consolidate(spark, landing_dir, state_dir, lake_dir, database)
@@ -221,6 +226,57 @@ def ingest_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name([revisions.limit(0).withColumn("run_no", F.lit(0)), *published])
 
 
+def reset_markers_after_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll back unfinished runs, export again from before their rows, and show what came back."""
+    dataset, state = versioned_pages(spark, data_dir), state_from(spark, data_dir, MARKERS)
+    losses = repair.roll_back_unfinished(dataset, PAGE, "process_id", load(spark, data_dir, RUNS))
+    restarts = pin_if_small(losses.selectExpr("db_name", "restart_marker AS end").dropna())
+    markers.rewind_markers(state, PAGE, restarts, SCHEDULED_PAGE_SIZE)
+
+    affected = join_lookup(load(spark, data_dir, "wiki_page"), restarts, ["db_name"], "semi")
+    source = FrameFeed(PAGE, affected.select(*PAGE.columns))
+    landing = LandingArea(spark, new_folder(spark, "landing"))
+    folders = str(state.root), str(landing.root)
+    state = export_increments(spark, [source], spec_table(spark), *folders)
+    (landed,) = landing.read_tables(state[MANIFEST].select("file_path", "process_id"), [PAGE])
+    kept = dataset.read(ROWS).withColumn("origin", F.lit("kept"))
+    added = repair.append_absent(dataset, landed.select("row.*", "process_id"), PAGE.columns)
+
+    version = F.struct(*PAGE.columns).alias("version")
+    removed = dataset.read(repair.REMOVED).select(version, F.lit("returned").alias("origin"))
+    added = added.select("*", version).join(removed.distinct(), "version", "left")
+    ends = settings.marker_starts(state[MARKERS], PAGE).selectExpr("db_name", "start AS marker_end")
+    stored = union_by_name([kept, added.fillna({"origin": "new"})])
+    marked = join_lookup(stored, ends, ["db_name"], "left")
+    return marked.select(*PAGE.columns, "origin", "marker_end")
+
+
+def switch_cursor_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move some databases' revisions to the cursor `inserted_at` between two scheduled runs."""
+    revisions = load(spark, data_dir, "wiki_revision")
+    early = revisions.where(F.col("inserted_at") < time_literal(SCHEDULE[-1]))
+    by_arrival = replace(REVISION, cursor="inserted_at")
+    state, lake = _first_markers(revisions), Lake(spark, new_folder(spark, "lake"))
+    state_dir, landing_dir = str(state.root), new_folder(spark, "landing")
+
+    def run(visible: DataFrame) -> State:
+        both = [FrameFeed(table, visible) for table in (REVISION, by_arrival)]
+        export_increments(spark, both, spec_table(spark), state_dir, landing_dir)
+        return consolidate(spark, landing_dir, state_dir, str(lake.root))
+
+    chosen = [row.db_name for row in state[MARKERS].where("db_name < 'p'").collect()]
+    Maintenance(run(early), lake, by_arrival).switch_cursor(early, chosen)
+    cursors = run(revisions)[MARKERS].select("db_name", "source_column")
+    return join_lookup(lake.read_table(REVISION), cursors, ["db_name"]).selectExpr(
+        "rev_id",
+        "db_name",
+        "rev_timestamp",
+        "inserted_at",
+        "elt(int(export_run_id), 'run_1', 'switch', 'run_2') AS loaded_by",
+        "source_column",
+    )
+
+
 def backlog_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rows and pages of each known source await export, and their cursor bounds."""
     sources = _sources(spark, data_dir)

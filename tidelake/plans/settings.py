@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,9 @@ from tidelake.functions.cursors import cursor_literal, parse_cursor
 from tidelake.functions.rows import stable_id
 from tidelake.model import SOURCE_KEY, SourceTable
 from tidelake.operators.frames import pin_if_small, union_by_name
-from tidelake.operators.increments import lowest_start
 from tidelake.operators.joins import broadcast_if_small
 from tidelake.operators.versions import first_rows
-from tidelake.reporting import warn_about
+from tidelake.reporting import report
 from tidelake.sources.feeds import Feed
 
 SKIPPED = "skipped_sources"
@@ -51,15 +50,17 @@ def resolve_sources(
     return pin_if_small(chosen.withColumn("skip_reason", _first_fault(tables)))
 
 
-def usable_sources(sources: DataFrame, table_name: str) -> DataFrame:
-    """The resolved sources of one table that can be exported."""
-    return sources.where((F.col("source_table") == table_name) & F.isnull("skip_reason"))
+def is_described_by(table: SourceTable) -> Column:
+    """Whether a source's `source_table`, `source_column` and `db_name` are those of `table`."""
+    fits = (F.col("source_table") == table.name) & (F.col("source_column") == table.cursor)
+    return fits if table.db_names is None else fits & F.col("db_name").isin(*table.db_names)
 
 
 def starts_of(sources: DataFrame, table: SourceTable) -> DataFrame:
-    """The `usable_sources` of a table, with their typed `start`."""
+    """The resolved sources of a table that can be exported, with their typed `start`."""
     start = parse_cursor(F.col("starting_value"), table.cursor_type)
-    return usable_sources(sources, table.name).withColumn("start", start)
+    usable = sources.where(is_described_by(table) & F.isnull("skip_reason"))
+    return usable.withColumn("start", start)
 
 
 def marker_starts(markers: DataFrame, table: SourceTable) -> DataFrame:
@@ -68,33 +69,30 @@ def marker_starts(markers: DataFrame, table: SourceTable) -> DataFrame:
     return own.withColumn("start", parse_cursor(F.col("column_end"), table.cursor_type))
 
 
-def read_above_markers(feed: Feed, markers: DataFrame, default_start: str) -> DataFrame:
+def read_above_markers(
+    feed: Feed, markers: DataFrame, default_start: str, report_dir: str
+) -> DataFrame:
     """The feed's rows above each database's marker, or above `default_start` if it has none.
 
-    A database whose marker is unreadable is reported and skipped.
+    A database whose marker is unreadable is skipped. All of these are saved in `report_dir`.
     """
     table = feed.table
     marked = marker_starts(markers, table).select("db_name", "column_end", "start")
-    warn_about(marked.where("start IS NULL").drop("start"), "unreadable markers")
+    report(marked.where("start IS NULL").drop("start"), "unreadable markers", report_dir)
     unmarked = feed.databases().join(marked, "db_name", "anti")
     defaults = unmarked.withColumn("start", cursor_literal(default_start, table.cursor_type))
     return feed.increment(pin_if_small(marked.drop("column_end").union(defaults)))
 
 
-def skipped_sources(sources: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def skipped_sources(sources: DataFrame, found: Iterable[DataFrame]) -> DataFrame:
     """The sources that a run leaves out, with the reason: a faulty setting, or none at all.
 
-    The latter are looked for above the table's lowest start, so that no old files are read.
+    The frames in `found` list the sources that really exist.
     """
-    unlisted = [
-        feed.databases(since=lowest_start(starts_of(sources, feed.table)))
-        .withColumn("source_table", F.lit(feed.table.name))
-        .join(sources, SOURCE_KEY, "anti")
-        .withColumn("skip_reason", F.lit("not_configured"))
-        for feed in feeds
-    ]
     faulty = sources.where("skip_reason IS NOT NULL").select(*SOURCE_KEY, "skip_reason")
-    return union_by_name([faulty, *unlisted])
+    existing = union_by_name(each.select(*SOURCE_KEY) for each in [sources.limit(0), *found])
+    unlisted = existing.distinct().join(sources, SOURCE_KEY, "anti")
+    return faulty.union(unlisted.withColumn("skip_reason", F.lit("not_configured")))
 
 
 def validate_specs(specs: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -138,13 +136,11 @@ def _as_settings(specs: DataFrame) -> DataFrame:
 
 
 def _first_fault(tables: Sequence[SourceTable]) -> Column:
-    fault = F.lit("unknown_table")
+    is_known = F.col("source_table").isin([table.name for table in tables])
+    fault = F.when(is_known, "wrong_column").otherwise("unknown_table")
     for table in tables:
         start = parse_cursor(F.col("starting_value"), table.cursor_type)
-        fault = F.when(
-            F.col("source_table") == table.name,
-            F.when(~F.col("source_column").eqNullSafe(table.cursor), "wrong_column")
-            .when(F.expr("coalesce(batch_size, 0) < 1"), "bad_size")
-            .when(start.isNull(), "bad_start"),
-        ).otherwise(fault)
+        own_fault = F.when(F.expr("coalesce(batch_size, 0) < 1"), "bad_size")
+        own_fault = own_fault.when(start.isNull(), "bad_start")
+        fault = F.when(is_described_by(table), own_fault).otherwise(fault)
     return fault

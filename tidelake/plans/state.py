@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
@@ -16,6 +17,7 @@ from tidelake.sources.store import ConflictingCommit, Content, Store, Table
 from tidelake.workspace import parallel_tasks, unique_name
 
 DEFAULT_LEASE = timedelta(hours=6)
+_RENEWALS_PER_LEASE = 3
 
 # Parts of the manifest whose names start like this hold no pending entry.
 _CLOSED = "closed-"
@@ -57,7 +59,7 @@ class State(Store):
         is_pending = F.col("status") == Status.PENDING
         part = F.when(is_pending, "open").otherwise(f"{_CLOSED}{unique_name()}")
         labelled, history = entries.withColumn("part", part), self._manifest_parts(closed=True)
-        return lambda: history.plus(self.stage_parts(MANIFEST, labelled, by="part"))
+        return lambda: history.plus(self.stage_parts(MANIFEST, labelled, "part"))
 
     def _manifest_parts(self, closed: bool) -> Table:
         manifest = self.tables.get(MANIFEST, Table(STATE_SCHEMAS[MANIFEST], {}))
@@ -67,8 +69,9 @@ class State(Store):
     def lease(self, job: str, duration: timedelta = DEFAULT_LEASE) -> Iterator[State]:
         """Keep other runs out while a job works, or raise `RunInProgress`.
 
-        The lease of a run that was killed expires after `duration`. Should that run be alive after
-        all, its next commit conflicts with the one that took the lease over, so it changes nothing.
+        The lease is renewed for as long as the job works, and that of a run that was killed expires
+        after `duration`. Should that run be alive after all, its next commit conflicts with the one
+        that took the lease over, so it changes nothing.
         """
         held = self.notes.get("lease")
         if held and held["expires_at"] > time.time():
@@ -77,13 +80,23 @@ class State(Store):
             self._hold({"job": job, "seconds": duration.total_seconds()})
         except ConflictingCommit as conflict:
             raise RunInProgress(f"another run has just started on {self.root}") from conflict
+        ended = threading.Event()
+        renewals = threading.Thread(target=self._keep_renewing, args=(duration, ended), daemon=True)
+        renewals.start()
         try:
             self.tidy()
             yield self
         finally:
+            ended.set()
+            renewals.join()
             with suppress(ConflictingCommit):
                 self.release()
 
+    def _keep_renewing(self, duration: timedelta, ended: threading.Event) -> None:
+        with suppress(ConflictingCommit):
+            while duration and not ended.wait(duration.total_seconds() / _RENEWALS_PER_LEASE):
+                self.renew()
+
     def renew(self) -> None:
         """Start this run's lease afresh, or raise `ConflictingCommit` if it was taken over."""
         self._hold(self.notes["lease"])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.json_text import parse_whole_json
-from tidelake.functions.numbers import ceil_div, total
+from tidelake.functions.numbers import total
 from tidelake.model import (
     DATA_SOURCE,
     MARKERS,
@@ -18,15 +18,11 @@ from tidelake.model import (
     Status,
 )
 from tidelake.operators.frames import with_schema
-from tidelake.operators.joins import broadcast_if_small
 from tidelake.operators.versions import newest_rows
 from tidelake.plans.manifest import INPUT_COLUMNS, pending_entries
 from tidelake.plans.state import State
 from tidelake.workspace import materialize
 
-# A load row lists its files in one value, so a load with more than these takes several rows.
-FILES_PER_LOAD_ROW = 100_000
-
 
 def plan_rows(statistics: DataFrame) -> DataFrame:
     """The rows that describe pages, started or not."""
@@ -81,18 +77,14 @@ def load_inputs(rerun_params: Column) -> Column:
     return parse_whole_json(rerun_params, "array<struct<file_path: string>>")
 
 
-def new_load_rows(
-    state: State, files: DataFrame, by: str, files_per_row: int = FILES_PER_LOAD_ROW
-) -> DataFrame:
+def new_load_rows(state: State, files: DataFrame, by: str) -> DataFrame:
     """A row for each load, which is all `files` with one value of `by`.
 
     `files` has a manifest entry per load and path, with the number of its `records`. A row takes
     its run and source from its last input.
     """
-    rows_needed = files.groupBy(by).agg(ceil_div(F.count("*"), files_per_row).alias("rows"))
     loads = (
-        files.join(broadcast_if_small(rows_needed), by)
-        .groupBy(by, F.pmod(F.xxhash64("file_path"), "rows"))
+        files.groupBy(by)
         .agg(
             total("records").alias("job_records_count"),
             F.sort_array(F.collect_list(F.struct(*INPUT_COLUMNS))).alias("inputs"),

@@ -47,6 +47,14 @@ def repair_missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, f"{folder}/csv")
 
 
+def export_requested_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the pages in all requested key ranges, which may overlap, and read each back once."""
+    pages, ranges = load_all(spark, data_dir, "wiki_page", "repair_ranges")
+    folder = new_folder(spark, "repair")
+    write_csv(in_key_ranges(pages, PAGE.key, ranges), folder)
+    return read_csv(spark, folder)
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the revisions and log entries whose page is in the lake, not loaded yet, or gone."""
     children = {feed.table.name: feed.rows for feed in feeds(spark, data_dir, [REVISION, LOGGING])}

@@ -19,6 +19,7 @@ from tidelake.workspace import unique_name
 
 LOAD_NO = "load_no"
 QUARANTINE = "Quarantine"
+_STAGING = "_staging"
 
 # The columns that the lake adds to each row: where it landed and which run exported it. Only
 # records that come from a record table have a number.
@@ -40,20 +41,24 @@ class Lake:
 
     def stage(self, frames: Iterable[DataFrame]) -> Location:
         """Write rows aside, split by their `dataset_path` column. Each frame keeps its schema."""
-        staging = self.root / "_staging" / unique_name()
+        staging = self.root / _STAGING / unique_name()
         for rows in frames:
             rows.write.mode("append").partitionBy("dataset_path").parquet(str(staging))
         return staging
 
     def add_load(self, staging: Location, load_no: int) -> None:
         """Move staged rows into their datasets, under a load number that none of them has yet."""
-        for staged in staging.glob("dataset_path=*"):
-            dataset = self.location(unquote(staged.name.removeprefix("dataset_path=")))
-            target = dataset / f"{LOAD_NO}={load_no}"
+        for dataset_path, staged in staged_datasets(staging).items():
+            target = self.location(dataset_path) / f"{LOAD_NO}={load_no}"
             if target.exists():
                 raise FileExistsError(f"{target} exists; a lake must be loaded from one state")
             staged.move_to(target)
 
+    def staged_origins(self, staged: Sequence[Location]) -> DataFrame:
+        """The landing `file_path` of every sound row that is staged."""
+        folders = [f"{_STAGING}/{each.name}/dataset_path={SOURCE_TYPE}*" for each in staged]
+        return self._read(folders, schema_of(landing_path=TEXT)).toDF("file_path")
+
     def loaded_origins(self, load_nos: Sequence[int]) -> DataFrame:
         """The landing `file_path` of every row that the given loads added to any dataset."""
         loads = [f"{SOURCE_TYPE}/*/*/*/{LOAD_NO}={load_no}" for load_no in load_nos]
@@ -68,12 +73,34 @@ class Lake:
 
     def read_table(self, table: SourceTable) -> DataFrame:
         """A table's rows from the datasets of all databases, with their lineage."""
-        name = storable(table.name)
-        schema = StructType([*table.schema, *LINEAGE_SCHEMA])
-        return self._read([f"{SOURCE_TYPE}/*/{name}/{name}"], schema)
+        return self._read([_datasets_of(table.name)], StructType([*table.schema, *LINEAGE_SCHEMA]))
+
+    def datasets(self, table_name: str) -> list[Location]:
+        """The folder of a table's dataset in each database."""
+        return self.root.glob(_datasets_of(table_name))
 
     def _read(self, patterns: Sequence[str], schema: StructType) -> DataFrame:
         folders = [str(folder) for pattern in patterns for folder in self.root.glob(pattern)]
         if not folders:
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+
+def staged_datasets(staging: Location) -> dict[str, Location]:
+    """The folders that `Lake.stage` has written, by dataset path."""
+    folders = staging.glob("dataset_path=*")
+    return {unquote(folder.name.partition("=")[2]): folder for folder in folders}
+
+
+def append_load(rows: DataFrame, dataset_dir: str, load_no: int) -> None:
+    """Append one load to a keyless dataset. Repeated rows stay; a retried load replaces itself."""
+    dataset, attempt = Location(rows.sparkSession, dataset_dir), unique_name()
+    staging, target = dataset / _STAGING / attempt, dataset / f"{LOAD_NO}={load_no}"
+    rows.write.parquet(str(staging))
+    if target.exists():
+        target.set_aside(dataset, attempt)
+    staging.move_to(target)
+
+
+def _datasets_of(table_name: str) -> str:
+    return f"{SOURCE_TYPE}/*/{storable(table_name)}/{storable(table_name)}"

@@ -1,21 +1,22 @@
 """The landing area: exported pages as dated, headerless CSV files.
 
-An *export* is one write of one table's pages. Its id is part of each page's job id and file
-names, and its schema is saved under that id. So a second attempt at a page never touches the
-first one's files. The manifest says which attempt counts, and readers go by the manifest.
+An *export* is one write of one table's pages. Every page has a folder of its own. The export's id
+is part of that folder's name and of the file names, and its schema is saved under that id.
 
-A page normally has files of its own. In an export of very many small pages, those of one folder
-share their files instead, and each record ends with a field that holds its page's job id.
+Pages are written aside and then take the place of earlier attempts, so that a plain scan of the
+landing area sees each of them once.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
@@ -23,17 +24,18 @@ from tidelake.functions.cursors import format_cursor
 from tidelake.functions.numbers import quotient
 from tidelake.functions.paths import parent_of, table_of
 from tidelake.functions.rows import quoted, stable_id
+from tidelake.functions.times import now, utc_clock_time
 from tidelake.model import QUARANTINE_SCHEMA, SourceTable
 from tidelake.operators.frames import pin_if_small, union_by_name, with_schema
-from tidelake.operators.joins import broadcast_if_small
+from tidelake.operators.joins import join_lookup
 from tidelake.sources.csv_files import CsvFormat
 from tidelake.sources.records import Extract
 from tidelake.sources.storage import Location, storable
-from tidelake.workspace import concurrently, unique_name
+from tidelake.workspace import concurrently, new_folder, save_table, unique_name
 
-# A job id is `job=EXPORT_LOAD_OFFSET_LIMIT`. All but the export id is the page key.
-_JOB_ID = r"\Ajob=([0-9a-f]+)_(([0-9a-f]+)_([0-9]+)_([0-9]+))\z"
-_JOB_ID_PARTS = ["export_id", "page_key", "load_id", "batch_offset", "batch_limit"]
+# A job id is `job=EXPORT_LOAD_OFFSET_LIMIT_ROWS`. The three in the middle are the page key.
+_JOB_ID = r"^job=([0-9a-f]+)_(([0-9a-f]+)_([0-9]+)_([0-9]+))(?:_([0-9]+))?$"
+_JOB_ID_PARTS = ["export_id", "page_key", "load_id", "batch_offset", "batch_limit", "page_rows"]
 _JOB_FIELD = "_job_id"
 _MALFORMED = "_malformed"
 
@@ -66,18 +68,31 @@ def page_no_of(path: Column) -> Column:
 
 @dataclass(frozen=True)
 class Export:
-    """One attempt at writing pages of a table."""
+    """One attempt at writing pages of a table, each given by `folder`, `page_key` and `page_rows`.
+
+    Attributes:
+        replaces: What an earlier page shares with one that replaces it: `load_id` or `page_key`.
+        confirm: Called before any page becomes visible. It raises if the run has lost its lease.
+    """
 
     table: str
-    pages_share_files: bool = False
+    replaces: str = "load_id"
+    confirm: Callable[[], None] = lambda: None
     id: str = field(default_factory=unique_name)
 
-    def job_id(self, key: Column) -> Column:
-        return F.concat(F.lit(f"job={self.id}_"), key)
+    @property
+    def job(self) -> Column:
+        return F.concat_ws("_", F.lit(self.id), "page_key", "page_rows")
+
+    @property
+    def file_path(self) -> Column:
+        """A page's landing path."""
+        return F.concat("folder", F.lit("/job="), self.job, F.lit(f"/{self.table}"))
 
-    def file_path(self, folder: Column, key: Column) -> Column:
-        """The landing path of the page with the given batch folder and page key."""
-        return F.concat_ws("/", folder, self.job_id(key), F.lit(self.table))
+    def claim_of(self, page: Location) -> str | None:
+        """What a page's folder stands for. Of folders with equal claims, only the newest count."""
+        parts = re.match(_JOB_ID, page.name)
+        return parts and parts[_JOB_ID_PARTS.index(self.replaces) + 1]
 
 
 @dataclass
@@ -95,43 +110,66 @@ class LandingArea:
         self.spark = spark
         self.root = Location(spark, root)
 
-    def write(self, export: Export, rows: DataFrame) -> None:
+    def write(self, export: Export, rows: DataFrame) -> DataFrame:
         """Write all pages with one Spark job, then move them to their dated folders.
 
-        `rows` has `folder`, `page_key`, `row_offset` and the source row in the struct `row`. They
-        aren't shuffled again: a page that spans several tasks becomes several files.
+        `rows` has its page's columns, `row_offset` and the source row in the struct `row`. They
+        aren't shuffled again: a page that spans several tasks becomes several files. Returns each
+        page's `job_id`, `start_time` and `end_time`.
         """
-        key, within_file = F.col("page_key"), ["row_offset"]
-        if export.pages_share_files:
-            rows = rows.withColumn("row", F.col("row").withField(_JOB_FIELD, export.job_id(key)))
-            key, within_file = F.lit("shared"), ["page_key", "row_offset"]
-        csv_format = CsvFormat(rows.schema["row"].dataType)
-        self._format_file(export.id).write_text(csv_format.to_json())
+        csv_format, began = CsvFormat(rows.schema["row"].dataType), now()
         staging = self.root / "_staging" / export.id
         fields = [
             column.alias(f"field_{position}")
             for position, column in enumerate(csv_format.encode(F.col("row")))
         ]
-        (
-            rows.withColumn("job", F.concat(F.lit(f"{export.id}_"), key))
-            .sortWithinPartitions("folder", "job", *within_file)
-            .select("folder", "job", *fields)
-            .write.options(**csv_format.dialect.write_options)
-            .option("mapreduce.output.basename", f"{storable(export.table)}.{export.id}")
-            .partitionBy("folder", "job")
-            .csv(str(staging))
+        try:
+            (
+                rows.withColumn("job", export.job)
+                .sortWithinPartitions("folder", "job", "row_offset")
+                .select("folder", "job", *fields)
+                .write.options(**csv_format.dialect.write_options)
+                .option("mapreduce.output.basename", f"{storable(export.table)}.{export.id}")
+                .partitionBy("folder", "job")
+                .csv(str(staging))
+            )
+            times = save_table(self._page_times(staging, began), new_folder(self.spark, "times"))
+            export.confirm()
+            self._format_file(export.id).write_text(csv_format.to_json())
+            concurrently(self.spark, partial(self._place, export), staging.glob("folder=*"))
+        finally:
+            staging.discard()
+        return times
+
+    def _page_times(self, staging: Location, began: Column) -> DataFrame:
+        """A task writes its pages in turn, so each begins when the file before it was closed."""
+        files = self.spark.read.format("binaryFile").load(str(staging), recursiveFileLookup=True)
+        closed, path = utc_clock_time(F.col("modificationTime")), F.col("path")
+        in_task = Window.partitionBy(F.substring_index(path, "/", -1)).orderBy(closed, path)
+        opened = F.least(F.coalesce(F.lag(closed).over(in_task), began), closed)
+        return (
+            files.select(job_id_of(path).alias("job_id"), opened.alias("from"), closed.alias("to"))
+            .groupBy("job_id")
+            .agg(F.min("from").alias("start_time"), F.max("to").alias("end_time"))
         )
-        concurrently(self.spark, lambda move: Location.move_to(*move), self._moves_from(staging))
-        staging.discard()
 
-    def _moves_from(self, staging: Location) -> Iterator[tuple[Location, Location]]:
+    def _place(self, export: Export, staged: Location) -> None:
         """A new folder moves as a whole. Pages that join an existing one move singly."""
-        for staged in staging.glob("folder=*"):
-            target = self.root / storable(unquote(staged.name.removeprefix("folder=")))
-            if target.exists():
-                yield from ((page, target / page.name) for page in staged.glob("job=*"))
-            else:
-                yield staged, target
+        target = self.root / storable(unquote(staged.name.removeprefix("folder=")))
+        if not target.exists():
+            staged.move_to(target)
+            return
+        pages = staged.glob("job=*")
+        claims = set(map(export.claim_of, pages))
+        for earlier in target.glob("job=*"):
+            if export.claim_of(earlier) in claims:
+                earlier.set_aside(self.root, export.id)
+        for page in pages:
+            page.move_to(target / page.name)
+
+    def promised_records(self, path: Column) -> Column:
+        """How many records were written to a landing path."""
+        return job_id_part(job_id_of(path), "page_rows").cast("long")
 
     def read(self, files: DataFrame) -> list[Extract]:
         """The records of `files`, which has one row per `file_path`. Its columns are added.
@@ -162,12 +200,12 @@ class LandingArea:
 
     def _extracts(self, files: DataFrame, mode: str) -> list[Extract]:
         files = pin_if_small(files.withColumn(_JOB_FIELD, job_id_of(F.col("file_path"))))
-        found, wanted = self._locate(files), broadcast_if_small(files)
+        found = self._locate(files)
 
         def extract(kind: tuple[str, str]) -> Extract:
             table, saved_format = kind
             records = self._scan(CsvFormat.from_json(saved_format), found[kind], mode)
-            return Extract(table, records.join(wanted, _JOB_FIELD).drop(_JOB_FIELD))
+            return Extract(table, join_lookup(records, files, [_JOB_FIELD]).drop(_JOB_FIELD))
 
         return concurrently(self.spark, extract, sorted(found))
 
@@ -197,20 +235,16 @@ class LandingArea:
         return found
 
     def _scan(self, csv_format: CsvFormat, found: _Files, mode: str) -> DataFrame:
-        shared = _JOB_FIELD in csv_format.schema.names
         records = self.spark.read.options(**csv_format.dialect.read_options).csv(
             sorted(found.folders),
             schema=csv_format.field_schema.add(_MALFORMED, StringType()),
-            # Damage in a shared file may hide which page it is in, so it can't be set aside.
-            mode="FAILFAST" if shared else mode,
+            mode=mode,
             columnNameOfCorruptRecord=_MALFORMED,
             recursiveFileLookup=True,
             pathGlobFilter=f"*.{{{','.join(sorted(found.export_ids))}}}-*",
         )
         fields = F.struct(*[quoted(name) for name in csv_format.schema.names])
         row, job_id = F.struct(*csv_format.decode(fields)), job_id_of(F.col("_metadata.file_path"))
-        if shared:
-            row, job_id = row.dropFields(_JOB_FIELD), F.coalesce(_JOB_FIELD, job_id)
         return records.select(
             job_id.alias(_JOB_FIELD),
             F.lit(None).cast("long").alias("record_no"),

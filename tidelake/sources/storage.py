@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 # older than the newest one it has seen.
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+SUPERSEDED = "_superseded"
+
 
 def storable(path: str) -> str:
     """Escape a relative path that came from data, so that it can't leave its root or be a glob.
@@ -86,12 +88,19 @@ class Location:
             stream.close()
 
     def move_to(self, target: Location) -> None:
-        """Give a folder that this run has just written its final name."""
+        """Rename a file or folder."""
         destination = target._handle
         self._files.mkdirs(destination.getParent())
         if not self._files.rename(self._handle, destination):
             raise OSError(f"could not move {self} to {target}")
 
+    def set_aside(self, below: Location, label: str) -> None:
+        """Hide what a newer write replaces in `_superseded`, where readers of `below` don't look.
+
+        It keeps its relative path there, under `label`. Deleting it is left to the folder's owner.
+        """
+        self.move_to(below / SUPERSEDED / label / self._uri.removeprefix(f"{below}/"))
+
     def discard(self) -> None:
         """Remove a working folder. Only for folders that this run made and named itself."""
         self._files.delete(self._handle, True)

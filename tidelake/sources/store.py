@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import bisect
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import posixpath
+import threading
+from collections import Counter
+from collections.abc import Callable, Container, Iterable, Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -35,7 +38,7 @@ class ConflictingCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A schema and the folders that hold the rows, by part name."""
+    """A schema and the folders that hold the rows, by part name. `GROUP/NAME` groups parts."""
 
     schema: StructType
     parts: Mapping[str, str]
@@ -51,6 +54,11 @@ class Table:
     def only(self, parts: Iterable[str]) -> Table:
         return Table(self.schema, {part: self.parts[part] for part in parts})
 
+    def split(self, groups: Container[str]) -> tuple[Table, Table]:
+        """The parts that are in the given groups, and all others."""
+        inside = [part for part in self.parts if posixpath.dirname(part) in groups]
+        return self.only(inside), self.only(self.parts.keys() - inside)
+
 
 # New content for a table: rows to write, files written already, or a function that writes them.
 Content = DataFrame | Table | Callable[[], Table]
@@ -65,6 +73,7 @@ class Store:
         self.version = self._newest_version() if version is None else version
         self.tables: dict[str, Table] = {}
         self.notes: dict[str, object] = {}
+        self._committing = threading.Lock()
         if self.version:
             saved = json.loads((self._commit_folder(self.version) / _COMMIT_FILE).read_text())
             self.notes = saved["notes"]
@@ -86,20 +95,21 @@ class Store:
         """Existing Parquet files as a table, without copying them."""
         return Table(schema.toNullable(), {unique_name(): str(Location(self.spark, path))})
 
-    def stage(
-        self, name: str, rows: DataFrame, part: str | None = None, partition_by: Sequence[str] = ()
-    ) -> Table:
+    def stage(self, name: str, rows: DataFrame, group: str = "") -> Table:
         """Write rows for a later commit. Until then, no reader of the store sees them."""
         folder = self.root / name / unique_name()
-        rows.write.partitionBy(*partition_by).parquet(str(folder))
-        return Table(rows.schema.toNullable(), {part or folder.name: str(folder)})
+        rows.write.parquet(str(folder))
+        return Table(rows.schema.toNullable(), {posixpath.join(group, folder.name): str(folder)})
 
-    def stage_parts(self, name: str, rows: DataFrame, by: str) -> Table:
-        """Like `stage`, with one part per value of the column `by`, which isn't stored itself."""
+    def stage_parts(self, name: str, rows: DataFrame, *by: str) -> Table:
+        """Like `stage`, with one part per value of the columns `by`, which aren't stored."""
         folder = self.root / name / unique_name()
-        rows.write.partitionBy(by).parquet(str(folder))
-        parts = {unquote(sub.name.partition("=")[2]): str(sub) for sub in folder.glob(f"{by}=*")}
-        return Table(rows.drop(by).schema.toNullable(), parts)
+        rows.write.partitionBy(*by).parquet(str(folder))
+        parts = {}
+        for leaf in map(str, folder.glob("/".join(f"{column}=*" for column in by))):
+            values = (unquote(level.partition("=")[2]) for level in leaf.split("/")[-len(by) :])
+            parts["/".join(values)] = leaf
+        return Table(rows.drop(*by).schema.toNullable(), parts)
 
     def merge_parts(
         self, name: str, table: Table, merge: Callable[[DataFrame], DataFrame] | None = None
@@ -116,14 +126,16 @@ class Store:
         if not small:
             return table
         rows = self.scan(table.only(small))
-        merged = self.stage(name, merge(rows) if merge else rows)
+        merged = self.stage(name, merge(rows) if merge else rows, posixpath.dirname(small[0]))
         return table.only(sizes.keys() - small).plus(merged)
 
     def tidy(self) -> None:
-        """Merge the parts of tables that many appends have left in pieces. Part names are lost."""
-        crowded = [name for name, table in self.tables.items() if len(table.parts) > _MOST_PARTS]
-        if crowded:
-            self.commit({name: self.merge_parts(name, self.tables[name]) for name in crowded})
+        """Merge the parts of groups that many appends have left in pieces. Their names are lost."""
+        for name, table in self.tables.items():
+            for group, n_parts in Counter(map(posixpath.dirname, table.parts)).items():
+                if n_parts > _MOST_PARTS:
+                    crowded, others = self.tables[name].split({group})
+                    self.commit({name: others.plus(self.merge_parts(name, crowded))})
 
     def commit(
         self,
@@ -144,13 +156,15 @@ class Store:
             extends = name in append and name in self.tables
             return self.tables[name].plus(table) if extends else table
 
-        tables = self.tables | dict(zip(changes, concurrently(self.spark, staged, changes)))
-        self._write_commit(tables, self.notes | dict(notes or {}))
+        changed = dict(zip(changes, concurrently(self.spark, staged, changes)))
+        with self._committing:
+            self._write_commit(self.tables | changed, self.notes | dict(notes or {}))
 
     def unused_folders(self) -> list[str]:
         """The folders that only earlier versions and unfinished writes need. None is deleted."""
         parts = [path for table in self.tables.values() for path in table.parts.values()]
-        used = {*parts, *(path.rpartition("/")[0] for path in parts)}
+        depth = str(self.root).count("/") + 3
+        used = {"/".join(path.split("/")[:depth]) for path in parts}
         written = [str(folder) for name in self.tables for folder in self.root.glob(f"{name}/*")]
         return [folder for folder in written if folder not in used]
 
@@ -183,8 +197,3 @@ class Store:
             range(beyond), True, beyond // 2 + 1, key=lambda n: not self._commit_folder(n).exists()
         )
         return first_missing - 1
-
-
-def append_load(dataset: Store, rows: DataFrame, load: str) -> None:
-    """Append one load to a keyless dataset. Repeated rows stay; a retried load replaces itself."""
-    dataset.commit(append={ROWS: dataset.stage(ROWS, rows, part=load)})

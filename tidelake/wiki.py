@@ -5,7 +5,7 @@ The folder holds one `NAME.parquet` per table:
 - The source tables, each with the rows of all wikis: `wiki_revision` (one row per edit),
   `wiki_page` (updated in place) and `wiki_log` (append-only).
 - The configuration `table_specs`, the four state tables of `tidelake.model`, and `status_changes`,
-  a log of requested updates to the manifest.
+  a log of requested updates to the manifest. `repair_ranges` lists pages to export again.
 - `landing_records` and `lake_files`, which list the landing area and the lake, and `lake_page`,
   which holds every version of a page that was ever loaded.
 - `events` and `lineitem`, which serve as examples of tables without a unique key.
