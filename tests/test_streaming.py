@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 
 from tests.support import ITEM, column_of, frame, jan, rows_of
 from tidelake.model import RECORD_SCHEMA, Stage
-from tidelake.sources.records import read_export_files
+from tidelake.sources.records import stream_export_files
 from tidelake.sources.store import ROWS, Store
 from tidelake.streaming import loading, watching
 from tidelake.streaming.runner import file_stream
@@ -45,7 +46,19 @@ def forget_batch(target, batch_no):
 
 
 def entry(key, minute, path="a"):
-    return key, Stage.EXPORT, "batch", key % 2, path, jan(1, 0, minute)
+    return key, Stage.EXPORT, "batch", key % 2, path, jan(1) + timedelta(minutes=minute)
+
+
+@contextmanager
+def unreadable(target, day):
+    """Deliberately corrupt the stored files of one day for a while: made up for the test."""
+    contents = {path: path.read_bytes() for path in Path(target).glob(f"*/*/*{day}*/*.parquet")}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
 
 
 def test_exported_files_are_converted_once_as_they_arrive(spark, tmp_path, target):
@@ -54,7 +67,7 @@ def test_exported_files_are_converted_once_as_they_arrive(spark, tmp_path, targe
     # Made up for the test: the second record is cut short.
     for name, text in [("a", '1,shop,\\N,"x\ny"\n2,"cut\n'), ("b", "1,shop,\\N,again\n")]:
         (folder / name).write_text(text)
-        stream = read_export_files(spark, f"{tmp_path}/landing", as_stream=True)
+        stream = stream_export_files(spark, f"{tmp_path}/landing")
         stored = loading.convert_records(stream, ITEM, target)
     assert rows_of(stored, "id", "note") == [(1, "again"), (1, "x\ny")]
     assert column_of(spark.read.parquet(f"{target}/quarantine"), "record_text") == ['2,"cut']
@@ -115,7 +128,31 @@ def test_an_alert_is_withdrawn_when_the_entry_arrives(spark, tmp_path, target):
         matched = watching.match_files_with_entries(*streams, TEN_MINUTES, target)
         return rows_of(matched, "file_path", "entry_id", "registered")
 
-    files.deliver(("a", 1, "", jan(1)), ("b", 1, "", jan(1)))
-    assert match() == [("a", None, False), ("b", None, False)]
+    files.deliver(("a", 1, "", jan(1)), ("b", 1, "", jan(1)), ("c", 1, "", jan(9)))
+    assert match() == [("a", None, False), ("b", None, False), ("c", None, False)]
     entries.deliver(entry(1, 10, "a"), entry(2, 11, "b"))
-    assert match() == [("a", 1, True), ("b", None, False)]
+    with unreadable(target, "2024-01-09"):
+        watching.match_files_with_entries(files.stream, entries.stream, TEN_MINUTES, target)
+    assert match() == [("a", 1, True), ("b", None, False), ("c", None, False)]
+
+
+def test_a_batch_extends_a_session_of_many_days_and_leaves_others_unread(spark, tmp_path, target):
+    inbox, gap = Inbox(spark, tmp_path, ENTRY_SCHEMA), timedelta(hours=20)
+    early = [entry(key, hour * 60) for key, hour in enumerate([0, 20, 40, 60, 80, 200])]
+    watching.find_sessions(inbox.deliver(*early), gap, target)
+    with unreadable(target, "2024-01-09"):
+        sessions = watching.find_sessions(inbox.deliver(entry(6, 100 * 60)), gap, target)
+    assert rows_of(sessions, "last_end", "entry_count") == [(jan(5, 4), 6), (jan(9, 8), 1)]
+
+
+def test_new_versions_are_compared_with_their_own_days_only(spark, tmp_path, target):
+    inbox = Inbox(spark, tmp_path, RECORD_SCHEMA)
+
+    def land(*days):
+        records = [("Structured/shop/item", 1, f"1,shop,2024-01-0{day},x") for day in days]
+        return loading.keep_new_versions(inbox.deliver(*records), [ITEM], target)
+
+    land(1, 9)
+    with unreadable(target, "2024-01-09"):
+        versions = land(1, 2)
+    assert column_of(versions, "cursor_time") == [jan(1), jan(2), jan(9)]

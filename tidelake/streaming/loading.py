@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.functions.cursors import cursor_literal
-from tidelake.model import LONG, TEXT, SourceTable, schema_of
+from tidelake.model import LONG, SOURCE_TYPE, TEXT, SourceTable, schema_of
 from tidelake.operators.joins import absent_from, broadcast_if_small
 from tidelake.operators.versions import newest_rows
+from tidelake.plans.convert import due_files, load_files
+from tidelake.plans.state import State
+from tidelake.sources.lake import Lake
+from tidelake.sources.landing import LandingArea, job_id_of
 from tidelake.sources.records import (
     ORIGIN,
     check_records,
@@ -18,7 +22,9 @@ from tidelake.sources.records import (
     records_of,
     row_versions,
 )
+from tidelake.sources.storage import EVERY_FILE
 from tidelake.sources.store import ROWS, Store
+from tidelake.streaming.days import DailyTable, day_of, days_of
 from tidelake.streaming.runner import Changes, merge_into_store, run_available, run_into_store
 from tidelake.workspace import materialize
 
@@ -46,22 +52,42 @@ def convert_records(records: DataFrame, table: SourceTable, root: str) -> DataFr
     return records.sparkSession.read.schema(outputs["rows"].schema).parquet(f"{root}/rows")
 
 
+def convert_landed_pages(state: State, landing: LandingArea, lake: Lake, checkpoint: str) -> None:
+    """Follow the exporter's landing area, and load each page that has arrived since the last call.
+
+    Only pages that the manifest lists are loaded. No export can run meanwhile, so any others are
+    left from a stopped one, and will arrive again under new names.
+    """
+    arrivals = (
+        state.spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .load(str(landing.root / f"{SOURCE_TYPE}*"), ignoreMissingFiles=True, **EVERY_FILE)
+        .select(job_id_of(F.col("path")).alias("job_id"))
+    )
+
+    def load(batch: DataFrame, batch_no: int) -> None:
+        arrived = materialize(due_files(state).join(batch, "job_id", "semi"))
+        load_files(state, landing, lake, arrived)
+
+    with state.lease("stream conversion"):
+        writer = arrivals.writeStream.foreachBatch(load)
+        run_available(writer.option("checkpointLocation", checkpoint))
+
+
 def keep_new_versions(records: DataFrame, tables: Sequence[SourceTable], root: str) -> DataFrame:
     """Store each row version the first time it lands, and return all that are stored.
 
     A copy may come at any time, so nothing can ever be forgotten. The stored table itself serves
-    as the memory, where the state of `dropDuplicates` would grow in the executors without end.
+    as the memory, where the state of `dropDuplicates` would grow in the executors without end. A
+    batch reads of it only the tables and cursor days that it has rows of.
     """
     versions = row_versions(records, tables).drop("file_path")
+    day = F.concat_ws("-", F.hex("source_table"), day_of("cursor_time"))
 
     def changes_for(batch: DataFrame, store: Store) -> Changes:
-        arrived = batch.distinct()
-        if ROWS not in store.tables:
-            return Changes(append={ROWS: arrived})
-        arrived = materialize(arrived)
-        lowest, highest = arrived.agg(F.min("row_id"), F.max("row_id")).first()
-        seen = store.read(ROWS).where(F.col("row_id").between(lowest, highest))
-        return Changes(append={ROWS: absent_from(arrived, seen)})
+        stored, arrived = DailyTable(store, ROWS, versions.schema), materialize(batch.distinct())
+        seen = stored.read(days_of(arrived, day))
+        return Changes(append={ROWS: stored.added(absent_from(arrived, seen), day)})
 
     return run_into_store(versions, root, changes_for).read(ROWS, if_missing=versions.schema)
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.functions.paths import database_of
 from tidelake.functions.records import record_bytes
-from tidelake.model import SOURCE_TYPE
+from tidelake.model import SOURCE_TYPE, TEXT
+from tidelake.operators.joins import join_lookup
 from tidelake.plans.manifest import export_entries
-from tidelake.sources.store import Store
+from tidelake.sources.store import ROWS, Store
+from tidelake.streaming.days import DailyTable, day_of, days_between, days_of
 from tidelake.streaming.runner import Changes, merge_into_store, run_into_store
 from tidelake.workspace import materialize
 
@@ -21,6 +23,8 @@ ENTRIES = "entries"
 MATCHES = "matches"
 ALERTS = "alerts"
 
+_SLOT = ["batch_id", "slot"]
+
 
 def _interval(duration: timedelta) -> str:
     return f"{duration // timedelta(microseconds=1)} microseconds"
@@ -58,36 +62,58 @@ def find_sessions(manifest: DataFrame, gap: timedelta, root: str) -> DataFrame:
 
     Entries are reduced to the activity of each run in slots of length `gap`. A slot can't hold a
     long enough pause, so sessions are made of whole slots, and a late entry can still join two.
+    A batch rebuilds only the sessions that reach into its days. Each is stored under all its days.
     """
-    slot = ["batch_id", "slot"]
     ended = export_entries(manifest).where("end_time IS NOT NULL")
     entries = ended.withColumn("slot", F.window("end_time", _interval(gap))["start"]).selectExpr(
-        *slot, "process_id", "end_time AS first_end", "end_time AS last_end", "1L AS entry_count"
+        *_SLOT, "process_id", "end_time AS first_end", "end_time AS last_end", "1L AS entry_count"
     )
-    span = [F.min("first_end").alias("first_end"), F.max("last_end").alias("last_end")]
-    entry_count = F.sum("entry_count").alias("entry_count")
+    first, last, day = F.col("first_end"), F.col("last_end"), F.col("day")
+    own_days = days_between(first, last)
+    schema = _sessions(entries, gap).schema.add("day", TEXT)
+
+    def changes_for(batch: DataFrame, store: Store) -> Changes:
+        activity = DailyTable(store, ROWS, batch.schema)
+        sessions = DailyTable(store, SESSIONS, schema)
+        arrived = materialize(batch.groupBy(*_SLOT, "process_id").agg(*_totals()))
+        near = days_of(arrived, F.explode(days_between(first - F.lit(gap), last + F.lit(gap))))
+        touched = F.arrays_overlap(own_days, F.split(F.lit(",".join(near)), ","))
+        days = near | days_of(sessions.read(near), F.explode(own_days))
+        rebuilt = _sessions(activity.read(days).union(arrived), gap).where(touched)
+        rows = sessions.read(days).where(~touched).union(rebuilt.select("*", F.explode(own_days)))
+        return Changes(
+            {SESSIONS: sessions.replaced(days, rows, day)},
+            {ROWS: activity.added(arrived, day_of("first_end"))},
+        )
+
+    stored = run_into_store(entries, root, changes_for).read(SESSIONS, schema)
+    return stored.where(day == day_of("first_end")).drop("day")
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*slot, "process_id").agg(*span, entry_count)
 
-    activity = merge_into_store(entries, root, merge)
+def _totals() -> list[Column]:
+    return [
+        F.min("first_end").alias("first_end"),
+        F.max("last_end").alias("last_end"),
+        F.sum("entry_count").alias("entry_count"),
+    ]
+
+
+def _sessions(activity: DataFrame, gap: timedelta) -> DataFrame:
     # A source has at most one row per slot here, however many entries and runs it has.
     in_order = Window.partitionBy("batch_id").orderBy("slot")
     after_pause = F.col("first_end") > F.lag("last_end").over(in_order) + F.lit(gap)
     numbered = (
-        activity.groupBy(*slot)
-        .agg(*span)
+        activity.groupBy(*_SLOT)
+        .agg(*_totals())
         .withColumn("after_pause", after_pause)
-        .select(*slot, F.count_if("after_pause").over(in_order).alias("session"))
+        .select(*_SLOT, F.count_if("after_pause").over(in_order).alias("session"))
     )
-    sessions = (
-        activity.join(numbered, slot)
+    return (
+        activity.join(numbered, _SLOT)
         .groupBy("batch_id", "session")
-        .agg(*span, entry_count, F.count_distinct("process_id").alias("run_count"))
+        .agg(*_totals(), F.count_distinct("process_id").alias("run_count"))
+        .drop("session")
     )
-    store = Store(manifest.sparkSession, root)
-    store.commit({SESSIONS: sessions.drop("session")})
-    return store.read(SESSIONS)
 
 
 def match_files_with_entries(
@@ -96,27 +122,39 @@ def match_files_with_entries(
     """Pair arriving files with the entries that register them within `tolerance`, in any order.
 
     Returns all pairs so far, and an alert for each file without one. An alert is withdrawn if its
-    entry does arrive. Each batch is joined with what came before it; old pairs are left alone.
+    entry does arrive. A batch is joined only with the days that lie within its tolerance.
     """
     files = records.where("record_no = 1").select("file_path", "landed_at")
     entries = export_entries(manifest).where("end_time IS NOT NULL")
     entries = entries.selectExpr("file_path", "end_time", "id AS entry_id", "process_id")
     arrivals = files.unionByName(entries, allowMissingColumns=True)
     in_time = F.abs(F.col("end_time") - F.col("landed_at")) <= F.lit(tolerance)
-
-    def pairs(some_files: DataFrame, some_entries: DataFrame) -> DataFrame:
-        return some_files.join(some_entries, "file_path").where(in_time).drop("end_time")
+    time, leeway = F.coalesce("landed_at", "end_time"), F.lit(tolerance)
+    landing_day = day_of("landed_at")
 
     def changes_for(batch: DataFrame, store: Store) -> Changes:
+        past_files, alerts = (DailyTable(store, name, files.schema) for name in (FILES, ALERTS))
+        past_entries, batch = DailyTable(store, ENTRIES, entries.schema), materialize(batch)
         new_files = batch.where("entry_id IS NULL").select(*files.columns)
         new_entries = batch.where("entry_id IS NOT NULL").select(*entries.columns)
-        all_entries = store.read(ENTRIES, entries.schema).union(new_entries)
-        matches = materialize(
-            pairs(new_files, all_entries).union(pairs(store.read(FILES, files.schema), new_entries))
+        days = days_of(batch, F.explode(days_between(time - leeway, time + leeway)))
+
+        listed = new_entries.select("file_path").distinct()
+        awaited = join_lookup(past_files.read(days), listed, ["file_path"], "semi")
+        pairs = join_lookup(past_entries.read(days), new_files, ["file_path"]).union(
+            join_lookup(new_entries, awaited.union(new_files), ["file_path"])
+        )
+        matches = materialize(pairs.where(in_time).select(*arrivals.drop("end_time").columns))
+        matched = matches.select("file_path").distinct()
+        unmatched = alerts.read(days).union(new_files).join(matched, "file_path", "anti")
+        return Changes(
+            replace={ALERTS: alerts.replaced(days, unmatched, landing_day)},
+            append={
+                FILES: past_files.added(new_files, landing_day),
+                ENTRIES: past_entries.added(new_entries, day_of("end_time")),
+                MATCHES: matches,
+            },
         )
-        unregistered = store.read(ALERTS, files.schema).union(new_files)
-        alerts = unregistered.join(matches.select("file_path").distinct(), "file_path", "anti")
-        return Changes({ALERTS: alerts}, {FILES: new_files, ENTRIES: new_entries, MATCHES: matches})
 
     store = run_into_store(arrivals, root, changes_for)
     matches = store.read(MATCHES, arrivals.drop("end_time").schema)
