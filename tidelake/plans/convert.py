@@ -19,7 +19,7 @@ from tidelake.plans.maintenance import finish_rewrite
 from tidelake.plans.manifest import pending_entries
 from tidelake.plans.publish import publish_pending
 from tidelake.plans.state import DEFAULT_LEASE, State
-from tidelake.plans.statistics import new_load_rows
+from tidelake.plans.statistics import LOST_RECORDS, new_load_rows
 from tidelake.reporting import log_step, warn_about
 from tidelake.sources.lake import LINEAGE_SCHEMA, QUARANTINE, Lake
 from tidelake.sources.landing import LandingArea, job_id_of, job_id_part
@@ -142,13 +142,9 @@ def _report_short_pages(
         for name in ("batch_offset", "batch_limit")
     }
     plan_key = ["process_id", "batch_id", *page]
-    failed = update_matching(
-        state[STATISTICS],
-        short.withColumns(page).dropDuplicates(plan_key),
-        plan_key,
-        status=Status.FAILED,
-        error=F.format_string("only %d of %d records are left", "change.found", "change.promised"),
-    )
+    plans = short.withColumns(page).select(*plan_key).distinct()
+    failure = {"status": Status.FAILED, "error": LOST_RECORDS}
+    failed = update_matching(state[STATISTICS], plans, plan_key, **failure)
     state.commit({SHORT_PAGES: short, STATISTICS: failed})
     warn_about(short.select("file_path", "promised", "found"), "pages that have lost records")
     return True

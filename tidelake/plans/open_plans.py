@@ -42,14 +42,14 @@ def new_open_plans(increments: DataFrame, run_id: int) -> DataFrame:
 
 
 def with_planned_bounds(pages: DataFrame, state: State) -> DataFrame:
-    """Add the `planned_end` of each page's open plan, or null, and the `most_rows` it may hold.
+    """Add the `planned_end` of each page's open plan, or null, and adjust its `most_rows`.
 
     Rows above that end await the next run. The last page takes all that are left below it, so rows
     that arrive late can't push others out of the plan.
     """
     last_offset = "(page_count - 1) * batch_size AS last_offset"
     bounds = open_plans(state).selectExpr(*_PLAN, "column_end AS planned_end", last_offset)
-    most_rows = F.expr(f"if(batch_offset = last_offset, {_NO_LIMIT}, batch_limit)")
+    most_rows = F.expr(f"if(batch_offset = last_offset, {_NO_LIMIT}, most_rows)")
     return join_lookup(pages, bounds, _PLAN, "left").withColumn("most_rows", most_rows)
 
 

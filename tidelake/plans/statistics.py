@@ -23,6 +23,9 @@ from tidelake.plans.manifest import INPUT_COLUMNS, pending_entries
 from tidelake.plans.state import State
 from tidelake.workspace import materialize
 
+# The error of a page that was exported well, but whose files no longer hold all its records.
+LOST_RECORDS = "lost_records"
+
 
 def plan_rows(statistics: DataFrame) -> DataFrame:
     """The rows that describe pages, started or not."""
