@@ -325,6 +325,16 @@ class _Farm:
             file_columns=[None, [], columns[1:2], columns[2:3], columns[:3], columns[3:], columns],
         )
 
+    def write_ranges(self) -> None:
+        self.write(
+            "repair_ranges",
+            schema_of(range_id=LONG, first_id=LONG, last_id=LONG),
+            self.size // 10,
+            range_id=self.ids(self.size // 10),
+            first_id=[None, *range(-5, self.size)],
+            last_id=lambda row: self.mostly((row["first_id"] or 0) + 6, None, -(2**63)),
+        )
+
 
 def _exported(value: object) -> str:
     if value is None:
@@ -341,3 +351,4 @@ def write_farm(folder: Path, size: int, seed: int = 0) -> None:
     farm.write_settings()
     farm.write_history()
     farm.write_files()
+    farm.write_ranges()
