@@ -15,6 +15,9 @@ from tidelake.sources.storage import Location
 from tidelake.workspace import new_folder, save_table, unique_name
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# However many files a table has, it is read by no more tasks than give each this much. The steps on
+# a table that fits one task then need no shuffle, and write one file.
+_LEAST_TASK_BYTES = 2 * 2**20
 _FIELD_BYTES = 8
 _HEADER_BYTES = 24
 
@@ -46,7 +49,8 @@ def save_measured(rows: DataFrame, path: str, **totals: Column) -> Measured:
     with _releasing_shuffles(rows.sparkSession):
         saved = save_table(observed, path)
     found = seen.get
-    return Measured(saved, found.pop("count"), found.pop("n_bytes") or 0, found)
+    count, n_bytes = found.pop("count"), found.pop("n_bytes") or 0
+    return Measured(saved.coalesce(n_bytes // _LEAST_TASK_BYTES + 1), count, n_bytes, found)
 
 
 class Scratch:
