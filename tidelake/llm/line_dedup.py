@@ -64,7 +64,7 @@ def deduplicate_lines(
             )
         ).rows
         contents = scratch.save(occurrences.select("id", "content").dropna().distinct())
-        forest = connect(candidates, contents, similarity, scratch)
+        forest = connect(candidates, contents.rows, similarity, scratch)
         removals = _all_but_first(with_root(occurrences.drop("content"), forest), scratch)
     return _remove(attach(docs, removals))
 

@@ -22,9 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.llm.union_find import unite, with_root
-from tidelake.operators.joins import join_lookup
+from tidelake.operators.joins import join_lookup, join_salted
 from tidelake.scratch import Measured, Scratch
-from tidelake.workspace import parallel_tasks
 
 # Up to so many outsiders are cheaper to compare with their whole bucket than to file anew.
 _FEW_OUTSIDERS = 8
@@ -61,7 +60,7 @@ def find_candidates(signatures: DataFrame, scratch: Scratch) -> Measured:
 
 
 def connect(
-    candidates: Measured, contents: Measured, similarity: Similarity, scratch: Scratch
+    candidates: Measured, contents: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> Measured:
     """The forest of the linked `candidates`, for each of whose ids `contents` has a `content`."""
     linker = _Linker(contents, similarity, scratch)
@@ -87,11 +86,10 @@ def connect(
 class _Linker:
     """The components that are known so far, and the steps that find more."""
 
-    def __init__(self, contents: Measured, similarity: Similarity, scratch: Scratch) -> None:
+    def __init__(self, contents: DataFrame, similarity: Similarity, scratch: Scratch) -> None:
         self._contents, self._similarity, self._scratch = contents, similarity, scratch
-        self._tasks = parallel_tasks(contents.rows.sparkSession)
         self._rejected: list[Measured] = []
-        self.forest = Measured(contents.rows.selectExpr("id", "id AS root").limit(0), 0, 0)
+        self.forest = Measured(contents.selectExpr("id", "id AS root").limit(0), 0, 0)
 
     def compare(self, pairs: DataFrame) -> None:
         """Compare the full sets of each `id` and `other`, and unite those that are similar."""
@@ -102,10 +100,10 @@ class _Linker:
         if not pairs.count:
             return
 
-        sets = pairs.rows.repartition(self._tasks, "id", "root")
+        sets = pairs.rows
         for side in ("id", "root"):
-            contents = self._contents.reduced_to(self._contents.rows.toDF(side, f"of_{side}"))
-            sets = join_lookup(sets, contents, [side], keys_like=pairs.rows)
+            contents = self._contents.toDF(side, f"of_{side}")
+            sets = join_salted(sets, contents, [side], keys_like=pairs.rows)
         shingles = self._similarity.shingles
         sets = sets.withColumns({name: shingles(F.col(name)) for name in ("of_id", "of_root")})
         common = F.size(F.array_intersect("of_id", "of_root")).cast("long")
@@ -115,10 +113,8 @@ class _Linker:
 
         self._rejected.append(judged.reduced_to(judged.rows.where("NOT linked").drop("linked")))
         if judged.totals["links"]:
-            known = self.forest
-            links = known.rows.unionByName(judged.rows.where("linked").drop("linked"))
-            bounded = Measured(links, known.count + judged.count, known.n_bytes + judged.n_bytes)
-            self.forest = unite(bounded, self._scratch)
+            links = self.forest.rows.unionByName(judged.rows.where("linked").drop("linked"))
+            self.forest = unite(self._scratch.save(links), self._scratch)
 
     def unsettled(self, members: Measured) -> Measured:
         """The members that could yet be linked in a bucket that has several components."""
@@ -152,10 +148,11 @@ class _Linker:
         not be filed under shingles whose place is below the overlap that any link needs.
         """
         percent = self._similarity.percent
-        items = members.select("id", "root").repartition(self._tasks, "id").distinct()
+        items = members.select("id", "root").distinct().join(self._contents, "id")
+        shingles = F.array_distinct(self._similarity.shingles(F.col("content")))
         held = (
-            join_lookup(items, self._contents, ["id"])
-            .withColumn("content", F.array_distinct(self._similarity.shingles(F.col("content"))))
+            self._scratch.save(items)
+            .rows.withColumn("content", shingles)
             .withColumn("size", F.size("content").cast("long"))
             .select("id", "root", "size", F.explode_outer("content").alias("bucket"))
         )

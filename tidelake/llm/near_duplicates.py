@@ -118,7 +118,7 @@ def _find_groups(docs: DataFrame, resemblance: Resemblance) -> tuple[DataFrame,
         fetched = join_lookup(texts, wanted, ["row_key"], keys_like=sketches)
         fetched = fetched.select("id", "text").distinct()
         contents = scratch.save(map_batches(fetched, spell_out, "id long, content array<long>"))
-        forest = connect(candidates, contents, similarity, scratch)
+        forest = connect(candidates, contents.rows, similarity, scratch)
 
         placed = with_root(items.select("id", "digest", "copies", "first"), forest)
         firsts = scratch.save(
