@@ -6,6 +6,8 @@ rewrite the documents. A line is known by its 64-bit hash, so its exact copies a
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def deduplicate_lines(
     lines = (
         docs.select(row_key(), "text")
         .select("row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
+        .where(F.ltrim("line", F.lit(string.whitespace)) != "")
         .withColumn("id", F.xxhash64("line"))
     )
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
@@ -103,9 +105,8 @@ def _sign(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> D
     shingles = (
         lines.select("id", F.encode("line", "UTF-32").alias("encoded"))
         .withColumn("start", F.explode(_shingle_starts(encoded, shingle_chars)))
-        .withColumn("shingle", F.explode(F.array(F.hash(characters))))
-        .withColumn("shingle", F.when(is_small, shingle))
-        .where("shingle IS NOT NULL OR start = 1")
+        .withColumn("shingle", F.hash(characters))
+        .where(is_small | (F.col("start") == 1))
     )
 
     flips = [(number << value_bits) - 2**31 for number in range(n_bins)]
@@ -121,7 +122,7 @@ def _sign(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> D
         "id",
         "copies",
         F.lit(None).cast("long").alias("size"),
-        F.array_compact(F.array(*keys, F.when(is_thin, 0))).alias("bands"),
+        F.slice(F.array(*keys, F.lit(0)), 1, bands + is_thin.cast("int")).alias("bands"),
     )
 
 
