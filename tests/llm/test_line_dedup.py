@@ -65,3 +65,8 @@ def test_the_default_bands_find_nearly_all_pairs_at_the_threshold(spark):
 
     found = {row.doc_id for row in result.collect()}
     assert len(linked) > 900 and found <= linked and len(found) >= 0.97 * len(linked)
+
+
+def test_a_text_of_very_many_equal_lines_keeps_the_first(spark):
+    (row,) = deduplicate_lines(documents(spark, [(1, "again\n" * 500_000)])).collect()
+    assert (row.n_lines, len(row.removed_lines), row.kept_text) == (500_001, 499_999, "again\n")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidelake.llm.documents import attach, bind, row_key
 from tidelake.llm.linking import Similarity, connect, find_candidates
 from tidelake.llm.union_find import with_root
+from tidelake.operators.frames import evaluate_once
 from tidelake.operators.joins import join_lookup
 from tidelake.scratch import Measured, Scratch
 
@@ -45,12 +46,7 @@ def deduplicate_lines(
     equal in id and text count as one document, and all get its result.
     """
     similarity = Similarity(percent, lambda line: _shingles(line, shingle_chars))
-    lines = (
-        docs.select(row_key(), "text")
-        .select("row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.ltrim("line", F.lit(string.whitespace)) != "")
-        .withColumn("id", F.xxhash64("line"))
-    )
+    lines = _lines(docs)
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         signatures = scratch.save(_sign(lines, shingle_chars, bands, band_rows)).rows
         candidates = find_candidates(signatures, scratch)
@@ -71,6 +67,16 @@ def deduplicate_lines(
     return _remove(attach(docs, removals))
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """The lines that aren't blank. A plain column would be hashed anew for each exploded row."""
+    return (
+        evaluate_once(docs.select("doc_id", "text"), row_key=row_key())
+        .select("row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(F.ltrim("line", F.lit(string.whitespace)) != "")
+        .transform(evaluate_once, id=F.xxhash64("line"))
+    )
+
+
 def _shingle_starts(encoded: Column, shingle_chars: int) -> Column:
     last = F.greatest(F.lit(1), F.length(encoded) - _CHARACTER_BYTES * shingle_chars + 1)
     return F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
