@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tidelake.llm.union_find import unite, with_root
 from tidelake.operators.joins import join_lookup, join_salted
 from tidelake.scratch import Measured, Scratch
+from tidelake.workspace import parallel_tasks
 
 # Up to so many outsiders are cheaper to compare with their whole bucket than to file anew.
 _FEW_OUTSIDERS = 8
@@ -152,7 +153,8 @@ class _Linker:
         shingles = F.array_distinct(self._similarity.shingles(F.col("content")))
         held = (
             self._scratch.save(items)
-            .rows.withColumn("content", shingles)
+            .rows.repartition(parallel_tasks(items.sparkSession))
+            .withColumn("content", shingles)
             .withColumn("size", F.size("content").cast("long"))
             .select("id", "root", "size", F.explode_outer("content").alias("bucket"))
         )
