@@ -95,9 +95,12 @@ def test_a_backfill_touches_only_its_days(spark, dataset):
     assert sorted(day for day, _ in untouched) == ["2024-01-01", "2024-01-04"]
 
 
-def test_appends_and_backfills_go_on_after_any_rewrite(spark, dataset):
+def test_appends_and_backfills_go_on_after_any_rewrite(spark, dataset, tmp_path):
     rows = frame(spark, LAKE_SCHEMA, [(day, "my shop", jan(day), "", 1) for day in range(1, 5)])
+    rows.coalesce(1).write.parquet(f"{tmp_path}/foreign")
+    (single_file,) = tmp_path.glob("foreign/*.parquet")
     rewrites = [
+        lambda: dataset.commit({ROWS: dataset.link(str(single_file), rows.schema)}),
         lambda: compact(dataset, ITEM),
         lambda: repair.remove_repeats(dataset, ITEM.columns, run="process_id"),
     ]

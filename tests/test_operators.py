@@ -115,7 +115,8 @@ def test_overlapping_pages_with_their_own_starts_are_located(spark, skewed, shuf
         keys = [row[2] for row in skewed if row[0] == db_name and row[1] in range(start + 1, 99)]
         expected += [(label, *found) for found in list(enumerate(keys))[offset : offset + limit]]
     schema = "label string, db_name string, start long, batch_offset long, batch_limit long"
-    located = paging.locate_pages(shuffled, "cursor", "id", frame(spark, schema, pages))
+    unbounded = frame(spark, f"{schema}, stop long", pages)
+    located = paging.locate_pages(shuffled, "cursor", "id", unbounded).rows
     assert rows_of(located, "label", "row_offset", "key") == sorted(expected)
 
 

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.cursors import cursor_literal, format_cursor, just_below
 from tidelake.functions.numbers import total
-from tidelake.functions.paths import parent_of, percent_decoded
+from tidelake.functions.paths import parent_of, path_below
 from tidelake.functions.records import NULL_FIELD, field_value
 from tidelake.model import TEXT, RunStatus, SourceTable
 from tidelake.operators.frames import pin_if_small
 from tidelake.operators.joins import join_lookup
-from tidelake.sources.storage import Location
 from tidelake.sources.store import ROWS, Store, Table
 
 REMOVED = "removed_rows"
@@ -143,10 +142,13 @@ def within_days(rows: DataFrame, cursor: str, first: date, end: date) -> Column:
 def _parts_having(dataset: Store, table: Table, condition: Column) -> Table:
     if not table.parts:
         return table
-    folder = percent_decoded(parent_of(F.col("_metadata.file_path"), 1))
-    found = dataset.scan(table).where(condition).select(folder).distinct().collect()
-    folders = {str(Location(dataset.spark, path)) for (path,) in found}
-    return table.only(part for part, path in table.parts.items() if path in folders)
+    # A part is a folder of files, or a single file that was linked.
+    file = path_below(F.col("_metadata.file_path"), 0)
+    places = dataset.scan(table).where(condition).select(file.alias("file")).distinct()
+    places = places.select(F.explode(F.array("file", parent_of(F.col("file"), 1))).alias("place"))
+    parts = {re.sub(r"^[^:/]+:(//[^/]*)?/", "", uri): part for part, uri in table.parts.items()}
+    found = places.where(F.col("place").isin(list(parts))).distinct().collect()
+    return table.only(parts[place] for (place,) in found)
 
 
 def _stage_days(dataset: Store, rows: DataFrame, cursor: str) -> Table:

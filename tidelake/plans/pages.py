@@ -55,7 +55,7 @@ class PagedIncrement:
     def __init__(self, feed: Feed, sources: DataFrame) -> None:
         self.table = table = feed.table
         starts = starts_of(sources, table)
-        increment, measures = feed.survey(starts)
+        increment, measures = feed.take_stock(starts)
         self.found = pin_if_small(measures.join(starts, "db_name", "left"))
         self.found = self.found.withColumn("source_table", F.lit(table.name))
         db_name, batch_id, start = F.col("db_name"), F.col("batch_id"), F.col("start")

@@ -33,7 +33,7 @@ class Feed(Protocol):
     def increment(self, starts: DataFrame) -> DataFrame:
         """The rows above the `start` of their `db_name`. Reading them again gives the same rows."""
 
-    def survey(self, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def take_stock(self, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The `increment`, and its count and bounds for every database, with or without a start."""
 
 
@@ -57,7 +57,7 @@ class FrameFeed:
             bounds = bounds.withColumn("stop", cursor_literal(self.until, self.table.cursor_type))
         return above_starts(self.rows, self.table.cursor, bounds)
 
-    def survey(self, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def take_stock(self, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """One scan of two columns both measures the increments and lists the databases."""
         is_new = F.col("cursor") > F.col("start")
         if self.until is not None:
@@ -90,6 +90,6 @@ class CombinedFeed:
     def increment(self, starts: DataFrame) -> DataFrame:
         return union_by_name(feed.increment(starts) for feed in self.feeds)
 
-    def survey(self, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        increments, measures = zip(*(feed.survey(starts) for feed in self.feeds))
+    def take_stock(self, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        increments, measures = zip(*(feed.take_stock(starts) for feed in self.feeds))
         return union_by_name(increments), union_by_name(measures)
