@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tidelake.functions.rows import quoted
 from tidelake.llm.arrays import flat_bytes, runs
-from tidelake.operators.joins import join_lookup
+from tidelake.operators.joins import join_lookup, join_salted
 from tidelake.scratch import Measured
 
 # Half-open ranges of a text's UTF-8 bytes.
@@ -86,12 +86,17 @@ def annotate(
     return map_batches(source, compute, schema).toDF(*kept, *added.names)
 
 
-def attach(docs: DataFrame, findings: Measured) -> DataFrame:
-    """Add the columns of `findings`, which has at most one row per `row_key`, or else nulls."""
-    added = findings.rows.drop("row_key").columns
+def attach(docs: DataFrame, findings: DataFrame | Measured) -> DataFrame:
+    """Add the columns of `findings`, which has at most one row per `row_key`, or else nulls.
+
+    The documents are shuffled, unless the findings were measured and are small.
+    """
+    is_measured = isinstance(findings, Measured)
+    added = (findings.rows if is_measured else findings).drop("row_key").columns
     kept = [quoted(name) for name in docs.drop(*added).columns]
     keyed = docs.select(row_key(), F.struct(*kept).alias("document"))
-    return join_lookup(keyed, findings, ["row_key"], "left").select("document.*", *added)
+    join = join_lookup if is_measured else join_salted
+    return join(keyed, findings, ["row_key"], "left").select("document.*", *added)
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

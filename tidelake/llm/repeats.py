@@ -31,7 +31,7 @@ from tidelake.llm.documents import attach, chunks, map_batches, row_key
 from tidelake.llm.spans import cut_spans
 from tidelake.llm.suffix_sort import KEY_BYTES, SHALLOW_BYTES, sort_suffixes
 from tidelake.operators.frames import union_by_name
-from tidelake.operators.joins import join_lookup
+from tidelake.operators.joins import join_salted
 from tidelake.scratch import Measured, Scratch
 from tidelake.workspace import parallel_tasks
 
@@ -79,20 +79,20 @@ def remove_repeats(docs: DataFrame, length: int = 200, piece_runs: int = PIECE_R
         span = F.struct("start", (F.col("start") + F.col("n_windows") + length - 1).alias("end"))
         repeats = union_by_name(passes).where(~is_open)
         spans = scratch.keep(repeats.groupBy("row_key").agg(F.collect_set(span).alias("spans")))
-    return cut_spans(attach(docs, spans))
+    return cut_spans(attach(docs, spans.rows))
 
 
 def _sharing_anchors(found: Measured, scratch: Scratch) -> DataFrame:
     """The open runs whose anchor has others, with the `count` of them all."""
     open_runs = found.rows.where(F.isnotnull("anchor"))
     shared = scratch.save(open_runs.groupBy("anchor").count().where("count > 1"))
-    return join_lookup(open_runs, shared, ["anchor"])
+    return join_salted(open_runs, shared.rows, ["anchor"])
 
 
 def _fetch(texts: DataFrame, wanted: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """Fill in the `excerpt` of each wanted run."""
     run = F.struct("start", "n_windows", "anchor", "slot", "count")
-    by_document = scratch.save(wanted.groupBy("row_key").agg(F.collect_set(run).alias("runs")))
+    by_text = scratch.save(wanted.groupBy("row_key").agg(F.collect_set(run).alias("runs")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for chunk in chunks(batches, "text"):
@@ -103,7 +103,7 @@ def _fetch(texts: DataFrame, wanted: DataFrame, length: int, scratch: Scratch) -
             excerpts = _excerpts(content, offsets[rows] + starts, sizes + length - 1)
             yield [chunk["row_key"].take(rows), starts, sizes, anchors, slots, excerpts, counts]
 
-    return map_batches(join_lookup(texts, by_document, ["row_key"]), cut, f"{_RUNS}, count long")
+    return map_batches(join_salted(texts, by_text.rows, ["row_key"]), cut, f"{_RUNS}, count long")
 
 
 def _deal(excerpts: DataFrame, piece_runs: int) -> DataFrame:
