@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tidelake.functions.rows import quoted
-from tidelake.model import SOURCE_TYPE
+from tidelake.model import LONG, SOURCE_TYPE
 from tidelake.reporting import log
 from tidelake.sources.lake import LOAD_NO, Lake
 from tidelake.sources.storage import Location
@@ -89,11 +90,25 @@ class Catalog:
         schema = self._merged_schema(*[location / load for load in new]) if new else None
         if schema is None or _lacking(shown, schema):
             return self.publish(dataset_path, location)
-        partitions = " ".join(f"PARTITION ({load})" for load in new)
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
-        self.spark.catalog.refreshTable(name)
+        self._add_loads(name, new)
         return "refreshed"
 
+    def publish_loads(
+        self, dataset_path: str, location: Location, schema: StructType, loads: Iterable[str]
+    ) -> None:
+        """Show the load folders with the given names. Others, which may be partial, stay hidden."""
+        name, schema = self.name_of(dataset_path), StructType([*schema]).add(LOAD_NO, LONG)
+        if self._published_location(name) == str(location):
+            self._update(name, schema, location)
+        else:
+            self._register(name, schema, location)
+        self._add_loads(name, sorted({*loads} - self._partitions(name)))
+
+    def _add_loads(self, name: str, loads: Iterable[str]) -> None:
+        if partitions := " ".join(f"PARTITION ({load})" for load in loads):
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(name)
+
     def _merged_schema(self, *folders: Location) -> StructType | None:
         """All columns of the files in the folders, whose footers the executors read."""
         try:

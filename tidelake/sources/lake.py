@@ -19,7 +19,7 @@ from tidelake.workspace import unique_name
 
 LOAD_NO = "load_no"
 QUARANTINE = "Quarantine"
-_STAGING = "_staging"
+STAGING = "_staging"
 
 # The columns that the lake adds to each row: where it landed and which run exported it. Only
 # records that come from a record table have a number.
@@ -41,7 +41,7 @@ class Lake:
 
     def stage(self, frames: Iterable[DataFrame]) -> Location:
         """Write rows aside, split by their `dataset_path` column. Each frame keeps its schema."""
-        staging = self.root / _STAGING / unique_name()
+        staging = self.root / STAGING / unique_name()
         for rows in frames:
             rows.write.mode("append").partitionBy("dataset_path").parquet(str(staging))
         return staging
@@ -56,7 +56,7 @@ class Lake:
 
     def staged_origins(self, staged: Sequence[Location]) -> DataFrame:
         """The landing `file_path` of every sound row that is staged."""
-        folders = [f"{_STAGING}/{each.name}/dataset_path={SOURCE_TYPE}*" for each in staged]
+        folders = [f"{STAGING}/{each.name}/dataset_path={SOURCE_TYPE}*" for each in staged]
         return self._read(folders, schema_of(landing_path=TEXT)).toDF("file_path")
 
     def loaded_origins(self, load_nos: Sequence[int]) -> DataFrame:
@@ -95,7 +95,7 @@ def staged_datasets(staging: Location) -> dict[str, Location]:
 def append_load(rows: DataFrame, dataset_dir: str, load_no: int) -> None:
     """Append one load to a keyless dataset. Repeated rows stay; a retried load replaces itself."""
     dataset, attempt = Location(rows.sparkSession, dataset_dir), unique_name()
-    staging, target = dataset / _STAGING / attempt, dataset / f"{LOAD_NO}={load_no}"
+    staging, target = dataset / STAGING / attempt, dataset / f"{LOAD_NO}={load_no}"
     rows.write.parquet(str(staging))
     if target.exists():
         target.set_aside(dataset, attempt)

@@ -65,10 +65,21 @@ Content = DataFrame | Table | Callable[[], Table]
 
 
 class Store:
-    """One version of the tables under a root folder: by default the newest."""
+    """One version of the tables under a root folder: by default the newest.
 
-    def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
+    Turn `renames_folders` off on an object store. A commit is then the creation of one file, which
+    must appear whole, and must fail if the file exists.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        version: int | None = None,
+        renames_folders: bool = True,
+    ) -> None:
         self.spark = spark
+        self._renames_folders = renames_folders
         self.root = Location(spark, root)
         self.version = self._newest_version() if version is None else version
         self.tables: dict[str, Table] = {}
@@ -176,10 +187,13 @@ class Store:
         }
         text = json.dumps({"writer": writer, "notes": notes, "tables": listed})
         target = self._commit_folder(self.version + 1)
-        if not target.exists():
+        is_free = not self._is_committed(self.version + 1)
+        if is_free and self._renames_folders:
             draft = self.root / "_commits" / f"draft-{writer}"
             (draft / _COMMIT_FILE).write_text(text)
             draft.move_to(target)
+        elif is_free:
+            (target / _COMMIT_FILE).write_text(text)
         # A folder moved onto an existing one doesn't replace it, so reading back names the winner.
         if (target / _COMMIT_FILE).read_text() != text:
             raise ConflictingCommit(f"{self.root} has changed since version {self.version}")
@@ -188,12 +202,15 @@ class Store:
     def _commit_folder(self, version: int) -> Location:
         return self.root / "_commits" / f"{version:010d}"
 
+    def _is_committed(self, version: int) -> bool:
+        return (self._commit_folder(version) / _COMMIT_FILE).exists()
+
     def _newest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing them all."""
         beyond = 1
-        while self._commit_folder(beyond).exists():
+        while self._is_committed(beyond):
             beyond *= 2
         first_missing = bisect.bisect_left(
-            range(beyond), True, beyond // 2 + 1, key=lambda n: not self._commit_folder(n).exists()
+            range(beyond), True, beyond // 2 + 1, key=lambda n: not self._is_committed(n)
         )
         return first_missing - 1
