@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidelake.lake import footers, repair
 from tidelake.lake.compaction import plan_rewrite_tasks
+from tidelake.lake.erasure import RECORDS, erase_deleted
 from tidelake.lake.upsert import create_keyed_copy, merge_source
 from tidelake.model import RUNS
 from tidelake.operators.versions import as_of_join, newest_rows, version_history
 from tidelake.reporting import warn_about
+from tidelake.sources.storage import Location
 from tidelake.sources.store import ROWS, Store
 from tidelake.wiki import PAGE, PAGE_RECENCY, REVISION, load, table_path
-from tidelake.workspace import new_folder, save_table
+from tidelake.workspace import new_folder, save_table, save_tables
 
 TRACKED_PAGE_COLUMNS = ("page_namespace", "page_title", "is_redirect", "page_len", "content_model")
 
@@ -72,6 +74,24 @@ def rollback_unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.roll_back_unfinished(dataset, PAGE, "process_id", load(spark, data_dir, RUNS))
 
 
+def erase_deleted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the pages that the source has deleted from copies of the lake and the landing area.
+
+    This job makes the copies itself, so it also removes their files from before the erasure.
+    """
+    copies = Store(spark, new_folder(spark, "erased"))
+    unerased = Location(spark, new_folder(spark, "unerased"))
+    pages, records = load(spark, data_dir, "lake_page"), load(spark, data_dir, "landing_records")
+    try:
+        saved = save_tables(str(unerased), **{ROWS: pages, RECORDS: records})
+        copies.commit(
+            {name: copies.link(str(unerased / name), rows.schema) for name, rows in saved.items()}
+        )
+        return erase_deleted(copies, PAGE, load(spark, data_dir, "wiki_page"))
+    finally:
+        unerased.discard()
+
+
 def lake_compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each dataset's small files into rewrite tasks of at most 128 MiB."""
     return plan_rewrite_tasks(load(spark, data_dir, "lake_files"))

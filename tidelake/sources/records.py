@@ -206,6 +206,14 @@ def _first_fault(table: SourceTable, values: Sequence[Column]) -> Column:
     return fault
 
 
+def with_row_id(records: DataFrame, table: SourceTable) -> DataFrame:
+    """All records, with the key of each sound one of `table` as `row_id`. The others have null."""
+    is_own, values = table_of(F.col("file_path")).eqNullSafe(table.name), _values(table)
+    key = F.when(_first_fault(table, values).isNull(), values[table.columns.index(table.key)])
+    own = evaluate_once(split_records(records.where(is_own)), row_id=key)
+    return union_by_name([own.select(*records.columns, "row_id"), records.where(~is_own)])
+
+
 def row_versions(records: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
     """The `source_table`, `row_id` and `cursor_time` of each sound record that has a cursor."""
     return union_by_name(
