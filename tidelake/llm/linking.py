@@ -29,6 +29,8 @@ from tidelake.workspace import parallel_tasks
 # Up to so many outsiders are cheaper to compare with their whole bucket than to file anew.
 _FEW_OUTSIDERS = 8
 _BLOCK_MEMBERS = 256
+# For a component with more members in one bucket, it pays to order their common shingles once.
+_LARGE_FAMILY = 100
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,9 @@ class Similarity:
         if not 0 < self.percent <= 100:
             raise ValueError(f"expected a similarity of 1 to 100 percent, got {self.percent}")
 
+    def set_of(self, content: str) -> Column:
+        return F.array_distinct(self.shingles(F.col(content)))
+
 
 def find_candidates(signatures: DataFrame, scratch: Scratch) -> Measured:
     """One row for each `id` in each `bucket` that it shares with another.
@@ -149,30 +154,63 @@ class _Linker:
         not be filed under shingles whose place is below the overlap that any link needs.
         """
         percent = self._similarity.percent
-        items = members.select("id", "root").distinct().join(self._contents, "id")
-        shingles = F.array_distinct(self._similarity.shingles(F.col("content")))
-        held = (
-            self._scratch.save(items)
-            .rows.repartition(parallel_tasks(items.sparkSession))
-            .withColumn("content", shingles)
-            .withColumn("size", F.size("content").cast("long"))
-            .select("id", "root", "size", F.explode_outer("content").alias("bucket"))
+        family = F.struct((F.col("n_members") - F.col("n_outsiders")).alias("n"), "main_root")
+        model = F.max(F.when(family["n"] > _LARGE_FAMILY, family))["main_root"].alias("model")
+        items = self._scratch.save(
+            members.groupBy("id", "root").agg(model).join(self._contents, "id"),
+            modelled=F.count("model"),
+        )
+        sets = (
+            items.rows.repartition(parallel_tasks(members.sparkSession))
+            .withColumn("content", self._similarity.set_of("content"))
+            .withColumns({"size": F.size("content").cast("long"), "skipped": F.lit(0)})
         )
         shared = self._scratch.save(
-            held.groupBy("bucket")
+            _by_shingle(sets)
+            .groupBy("bucket")
             .agg(F.count("*").alias("holders"), (F.min("root") < F.max("root")).alias("shared"))
             .where("shared")
             .drop("shared")
         )
+        if items.totals["modelled"]:
+            sets = self._skip_common_shingles(sets, items, shared)
         common_first = Window.partitionBy("id").orderBy(F.desc("holders"), "bucket")
         return self._scratch.save(
-            join_lookup(held, shared, ["bucket"])
-            .withColumn("place", F.row_number().over(common_first).cast("long"))
+            join_lookup(_by_shingle(sets), shared, ["bucket"])
+            .withColumn("place", F.row_number().over(common_first).cast("long") + F.col("skipped"))
             .where(f"100 * place >= {percent} * size")
             .withColumn("reach", F.expr(f"{100 + percent} * place div {percent} - size"))
             .selectExpr("bucket", "id", "root", "size", "reach", "reach - size AS merit")
         )
 
+    def _skip_common_shingles(self, sets: DataFrame, items: Measured, shared: Measured) -> DataFrame:
+        """Spare the sets around a large family the ordering of what they all have in common.
+
+        The shingles of one member, the `model`, are ordered once. In another set, each of them can
+        fall back only by the number of shingles that the model lacks. Those whose place is too low
+        even then are taken out and counted as `skipped`, which changes no place that matters.
+        """
+        models = items.rows.select(F.col("model").alias("id")).distinct().join(self._contents, "id")
+        held = models.select("id", F.explode(self._similarity.set_of("content")).alias("bucket"))
+        ordered = F.sort_array(F.collect_list(F.struct(-F.col("holders"), "bucket")))["bucket"]
+        orders = self._scratch.save(
+            join_lookup(held, shared, ["bucket"])
+            .groupBy(F.col("id").alias("model"))
+            .agg(ordered.alias("ordered"))
+        )
+        too_low = F.expr(f"({self._similarity.percent} * size - 1) div 100")
+        n_others = F.col("size") - F.size("ordered")
+        return (
+            join_lookup(sets, orders, ["model"], "left", keys_like=items.rows)
+            .withColumn("ordered", F.array_intersect(F.coalesce("ordered", F.array()), "content"))
+            .withColumn("skipped", F.greatest(F.lit(0), too_low - n_others).cast("int"))
+            .withColumn("content", F.array_except("content", F.slice("ordered", 1, "skipped")))
+        )
+
+
+def _by_shingle(sets: DataFrame) -> DataFrame:
+    return sets.select("id", "root", "size", "skipped", F.explode_outer("content").alias("bucket"))
+
 
 def _could_match(other_size: str, other_reach: str) -> Column:
     """Whether the sizes allow a link. Unknown sizes do."""
