@@ -70,3 +70,11 @@ def test_the_default_bands_find_nearly_all_pairs_at_the_threshold(spark):
 def test_a_text_of_very_many_equal_lines_keeps_the_first(spark):
     (row,) = deduplicate_lines(documents(spark, [(1, "again\n" * 500_000)])).collect()
     assert (row.n_lines, len(row.removed_lines), row.kept_text) == (500_001, 499_999, "again\n")
+
+
+def test_lines_that_repeat_one_phrase_are_linked_whatever_their_start_and_length(spark):
+    chance = random.Random(3)
+    phrases = [f"{prose(chance, 3)} " for _ in range(50)]
+    texts = ["\n".join([phrase * 300, (phrase * 80)[5:], phrase * 3]) for phrase in phrases]
+    result = deduplicate_lines(documents(spark, enumerate(texts)))
+    assert [row.removed_lines for row in result.collect()] == [[1, 2]] * len(texts)

@@ -25,6 +25,8 @@ _CHARACTER_BYTES = 4
 _SHINGLES_PER_BIN = 3
 # Neighbouring bins stand in for each other, so the bins of one band lie this far apart.
 _BIN_STRIDE = 4
+# At so many places a long line is tested for repeating itself.
+_PROBES = 5
 
 
 def deduplicate_lines(
@@ -93,45 +95,78 @@ def _shingles(line: Column, shingle_chars: int) -> Column:
     )
 
 
+def _repeats_itself(line: Column, n_bytes: int) -> Column:
+    """Whether several of a few evenly spaced stretches have occurred earlier in the line."""
+    content = line.cast("binary")
+
+    def is_repeat(number: int) -> Column:
+        start = (F.octet_length(line) * (number / (_PROBES + 1))).cast("int")
+        stretch = F.substring(content, start + 1, n_bytes).cast("string")
+        return F.substring(content, 1, start + n_bytes - 1).cast("string").contains(stretch)
+
+    return sum(is_repeat(number).cast("int") for number in range(1, _PROBES + 1)) > 1
+
+
 def _sign(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
     """The banded MinHash signature of each distinct line, at one hash per shingle.
 
-    Each permutation flips other high bits of that hash. So its minimum is the smallest value in a
-    bin of its own or, if that is empty, in the nearest one that isn't. A long line has so many
-    small values that the large ones are filtered out before the aggregation. One that repeats
-    itself may then fill too few bins; all such lines are made candidates of each other.
+    The high bits of that hash choose a bin, which keeps its smallest value. A long line has so many
+    small values that those above a `cutoff` are filtered out before the aggregation, unless it
+    repeats itself. Should filtered lines still fill too few bins, all those are made candidates of
+    each other.
     """
     n_bins = bands * band_rows
-    value_bits = 32 - max(1, (n_bins - 1).bit_length())
-    long_bytes = _SHINGLES_PER_BIN * n_bins * _CHARACTER_BYTES
-    encoded, shingle = F.col("encoded"), F.col("shingle")
+    bin_bits = max(1, (n_bins - 1).bit_length())
+    n_values = 2 ** (32 - bin_bits)
+    line, encoded, shingle = F.col("line"), F.col("encoded"), F.col("shingle")
+    share = _SHINGLES_PER_BIN * n_bins * _CHARACTER_BYTES / F.length(encoded)
+    share = F.when((share < 1) & ~_repeats_itself(line, shingle_chars), share).otherwise(1)
     characters = F.substring(encoded, F.col("start"), _CHARACTER_BYTES * shingle_chars)
-    value = shingle.bitwiseAND(2**value_bits - 1).cast("long")
-    is_small = value * F.length(encoded) < long_bytes << value_bits
     shingles = (
-        lines.select("id", F.encode("line", "UTF-32").alias("encoded"))
+        lines.select("id", "line", F.encode(line, "UTF-32").alias("encoded"))
+        .transform(evaluate_once, cutoff=F.ceil(share * n_values))
         .withColumn("start", F.explode(_shingle_starts(encoded, shingle_chars)))
         .withColumn("shingle", F.hash(characters))
-        .where(is_small | (F.col("start") == 1))
+        .where((shingle.bitwiseAND(n_values - 1) < F.col("cutoff")) | (F.col("start") == 1))
+        .withColumn("bin", F.shiftrightunsigned(shingle, 32 - bin_bits))
     )
 
-    flips = [(number << value_bits) - 2**31 for number in range(n_bins)]
-    signed = shingles.groupBy("id", (F.length(encoded) > long_bytes).alias("is_long")).agg(
-        F.count_if(F.col("start") == 1).alias("copies"),
-        F.array(*[F.min(shingle.bitwiseXOR(flip)) for flip in flips]).alias("minima"),
+    bins = [f"bin_{number}" for number in range(2**bin_bits)]
+    binned = shingles.groupBy("id").agg(
+        F.expr("count(*) FILTER (WHERE start = 1) AS copies"),
+        F.expr("max(cutoff) FILTER (WHERE start = 1) AS cutoff"),
+        *[F.expr(f"min(shingle) FILTER (WHERE bin = {i}) AS {name}") for i, name in enumerate(bins)],
     )
+    n_filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in bins))
+    is_thin = (F.col("cutoff") < n_values) & (F.col("n_filled") < n_bins // 2)
 
-    minima = [F.col("minima")[i] for i in sorted(range(n_bins), key=lambda i: i % _BIN_STRIDE)]
+    minima = [bins[i] for i in sorted(range(n_bins), key=lambda i: i % _BIN_STRIDE)]
     keys = [F.xxhash64(F.lit(i), *minima[i : i + band_rows]) for i in range(0, n_bins, band_rows)]
-    is_thin = F.col("is_long") & (F.size(F.array_distinct("minima")) < n_bins // 2)
-    return signed.select(
-        "id",
-        "copies",
-        F.lit(None).cast("long").alias("size"),
-        F.slice(F.array(*keys, F.lit(0)), 1, bands + is_thin.cast("int")).alias("bands"),
+    keys = F.slice(F.array(*keys, F.lit(0)), 1, bands + F.col("is_thin").cast("int"))
+    # Without a generator between them, the steps make one method too long for the JVM to compile.
+    return (
+        binned.withColumn("n_filled", n_filled)
+        .transform(_fill_empty_bins, bins, range(bin_bits // 2))
+        .transform(evaluate_once, is_thin=is_thin)
+        .transform(_fill_empty_bins, bins, range(bin_bits // 2, bin_bits))
+        .transform(evaluate_once, bands=keys)
+        .select("id", "copies", F.lit(None).cast("long").alias("size"), "bands")
     )
 
 
+def _fill_empty_bins(binned: DataFrame, bins: list[str], bits: range) -> DataFrame:
+    """For each of `bits`, give an empty bin the value of the one whose number differs in that bit.
+
+    After all bits, each bin is the minimum under its own permutation of the hashes' high bits.
+    """
+    for bit in bits:
+        stand_ins = {name: bins[number ^ 1 << bit] for number, name in enumerate(bins)}
+        binned = binned.withColumns(
+            {name: F.expr(f"coalesce({name}, {other})") for name, other in stand_ins.items()}
+        )
+    return binned
+
+
 def _all_but_first(occurrences: DataFrame, scratch: Scratch) -> Measured:
     """The `removed_lines` of each document that loses any."""
     place = F.struct(F.isnull("row_key.doc_id").alias("has_no_id"), "row_key", "line_no")
