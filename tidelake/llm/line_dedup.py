@@ -63,7 +63,9 @@ def deduplicate_lines(
                 "id", "row_key", "line_no", "if(is_candidate, line, NULL) AS content"
             )
         ).rows
-        contents = scratch.save(occurrences.select("id", "content").dropna().distinct())
+        contents = occurrences.select("id", "content").dropna().distinct()
+        size = F.size(similarity.set_of("content")).cast("long")
+        contents = scratch.save(contents.withColumn("size", size))
         forest = connect(candidates, contents.rows, similarity, scratch)
         removals = _all_but_first(with_root(occurrences.drop("content"), forest), scratch)
     return _remove(attach(docs, removals))
@@ -135,7 +137,7 @@ def _sign(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> D
     binned = shingles.groupBy("id").agg(
         F.expr("count(*) FILTER (WHERE start = 1) AS copies"),
         F.expr("max(cutoff) FILTER (WHERE start = 1) AS cutoff"),
-        *[F.expr(f"min(shingle) FILTER (WHERE bin = {i}) AS {name}") for i, name in enumerate(bins)],
+        *[F.expr(f"min(shingle) FILTER (WHERE bin = {i}) AS {bins[i]}") for i in range(len(bins))],
     )
     n_filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in bins))
     is_thin = (F.col("cutoff") < n_values) & (F.col("n_filled") < n_bins // 2)
@@ -150,7 +152,7 @@ def _sign(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> D
         .transform(evaluate_once, is_thin=is_thin)
         .transform(_fill_empty_bins, bins, range(bin_bits // 2, bin_bits))
         .transform(evaluate_once, bands=keys)
-        .select("id", "copies", F.lit(None).cast("long").alias("size"), "bands")
+        .select("id", "copies", "bands")
     )
 
 

@@ -54,27 +54,30 @@ class Similarity:
 def find_candidates(signatures: DataFrame, scratch: Scratch) -> Measured:
     """One row for each `id` in each `bucket` that it shares with another.
 
-    `signatures` has a unique `id`, the number of its `copies`, the `size` of its set or null, and
-    `bands`, an array with a hash of each band.
+    `signatures` has a unique `id`, the number of its `copies`, and `bands`, a hash of each band.
     """
-    entries = signatures.select("id", "copies", "size", F.explode("bands").alias("bucket"))
+    entries = signatures.select("id", "copies", F.explode("bands").alias("bucket"))
     shared = scratch.save(entries.groupBy("bucket").count().where("count > 1"))
     # The original of a family of near copies meets more of them than any of its variants does.
     centrality = F.sum("count").over(Window.partitionBy("id")) + F.col("copies")
     members = join_lookup(entries, shared, ["bucket"])
-    return scratch.save(members.select("bucket", "id", "size", centrality.alias("merit")))
+    return scratch.save(members.select("bucket", "id", centrality.alias("merit")))
 
 
 def connect(
     candidates: Measured, contents: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> Measured:
-    """The forest of the linked `candidates`, for each of whose ids `contents` has a `content`."""
+    """The forest of the linked `candidates`.
+
+    `contents` has one row for each of their ids, with its `content` and the `size` of its set.
+    """
     linker = _Linker(contents, similarity, scratch)
-    # A member's `reach` is the size of the largest set that it could be linked with in its bucket.
-    reach = F.expr(f"100 * size div {similarity.percent}")
-    members = candidates.reduced_to(candidates.rows.withColumn("reach", reach))
-    if not members.count:
+    if not candidates.count:
         return linker.forest
+    # A member's `reach` is the size of the largest set that it could be linked with in its bucket.
+    reach = F.expr(f"100 * size div {similarity.percent}").alias("reach")
+    sizes = candidates.reduced_to(contents.select("id", "size", reach))
+    members = scratch.save(join_lookup(candidates.rows, sizes, ["id"]))
     linker.compare(_with_best_member(members))
 
     members = linker.unsettled(members)
@@ -108,14 +111,17 @@ class _Linker:
 
         sets = pairs.rows
         for side in ("id", "root"):
-            contents = self._contents.toDF(side, f"of_{side}")
+            contents = self._contents.selectExpr(
+                f"id AS {side}", f"content AS of_{side}", f"size AS size_of_{side}"
+            )
             sets = join_salted(sets, contents, [side], keys_like=pairs.rows)
         shingles = self._similarity.shingles
-        sets = sets.withColumns({name: shingles(F.col(name)) for name in ("of_id", "of_root")})
-        common = F.size(F.array_intersect("of_id", "of_root")).cast("long")
-        union = F.size(F.array_union("of_id", "of_root")).cast("long")
-        linked = (100 * common >= self._similarity.percent * union).alias("linked")
-        judged = self._scratch.save(sets.select("id", "root", linked), links=F.count_if("linked"))
+        union = F.size(F.array_union(shingles(F.col("of_id")), shingles(F.col("of_root"))))
+        # The intersection need not be built: it is the sum of the sizes less the union.
+        sizes = F.col("size_of_id") + F.col("size_of_root")
+        linked = 100 * sizes >= (100 + self._similarity.percent) * union.cast("long")
+        judged = sets.select("id", "root", linked.alias("linked"))
+        judged = self._scratch.save(judged, links=F.count_if("linked"))
 
         self._rejected.append(judged.reduced_to(judged.rows.where("NOT linked").drop("linked")))
         if judged.totals["links"]:
@@ -163,7 +169,7 @@ class _Linker:
         sets = (
             items.rows.repartition(parallel_tasks(members.sparkSession))
             .withColumn("content", self._similarity.set_of("content"))
-            .withColumns({"size": F.size("content").cast("long"), "skipped": F.lit(0)})
+            .withColumn("skipped", F.lit(0))
         )
         shared = self._scratch.save(
             _by_shingle(sets)
@@ -183,7 +189,9 @@ class _Linker:
             .selectExpr("bucket", "id", "root", "size", "reach", "reach - size AS merit")
         )
 
-    def _skip_common_shingles(self, sets: DataFrame, items: Measured, shared: Measured) -> DataFrame:
+    def _skip_common_shingles(
+        self, sets: DataFrame, items: Measured, shared: Measured
+    ) -> DataFrame:
         """Spare the sets around a large family the ordering of what they all have in common.
 
         The shingles of one member, the `model`, are ordered once. In another set, each of them can
@@ -213,8 +221,8 @@ def _by_shingle(sets: DataFrame) -> DataFrame:
 
 
 def _could_match(other_size: str, other_reach: str) -> Column:
-    """Whether the sizes allow a link. Unknown sizes do."""
-    return F.expr(f"(size <= {other_reach} AND {other_size} <= reach) IS NOT FALSE")
+    """Whether the sizes allow a link."""
+    return F.expr(f"size <= {other_reach} AND {other_size} <= reach")
 
 
 def _with_best_member(members: Measured) -> DataFrame:

@@ -117,7 +117,8 @@ def _find_groups(docs: DataFrame, resemblance: Resemblance) -> tuple[DataFrame,
         wanted = scratch.save(join_lookup(items, ids, ["id"], "semi").select("id", "first.row_key"))
         fetched = join_lookup(texts, wanted, ["row_key"], keys_like=sketches)
         fetched = fetched.select("id", "text").distinct()
-        contents = scratch.save(map_batches(fetched, spell_out, "id long, content array<long>"))
+        contents = map_batches(fetched, spell_out, "id long, content array<long>")
+        contents = scratch.save(contents.withColumn("size", F.size("content").cast("long")))
         forest = connect(candidates, contents.rows, similarity, scratch)
 
         placed = with_root(items.select("id", "digest", "copies", "first"), forest)
