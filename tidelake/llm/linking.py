@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.llm.union_find import unite, with_root
-from tidelake.operators.joins import join_lookup, join_salted
+from tidelake.operators.joins import check_size, join_lookup, join_salted
 from tidelake.scratch import Measured, Scratch
 from tidelake.workspace import parallel_tasks
 
@@ -76,7 +76,7 @@ def connect(
         return linker.forest
     # A member's `reach` is the size of the largest set that it could be linked with in its bucket.
     reach = F.expr(f"100 * size div {similarity.percent}").alias("reach")
-    sizes = candidates.reduced_to(contents.select("id", "size", reach))
+    sizes = scratch.save(contents.select("id", "size", reach))
     members = scratch.save(join_lookup(candidates.rows, sizes, ["id"]))
     linker.compare(_with_best_member(members))
 
@@ -109,11 +109,13 @@ class _Linker:
         if not pairs.count:
             return
 
-        sets = pairs.rows
+        sets, are_few = check_size(pairs)
         for side in ("id", "root"):
             contents = self._contents.selectExpr(
                 f"id AS {side}", f"content AS of_{side}", f"size AS size_of_{side}"
             )
+            if are_few:
+                contents = contents.join(F.broadcast(pairs.rows.select(side)), side, "semi")
             sets = join_salted(sets, contents, [side], keys_like=pairs.rows)
         shingles = self._similarity.shingles
         union = F.size(F.array_union(shingles(F.col("of_id")), shingles(F.col("of_root"))))
