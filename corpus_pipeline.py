@@ -16,7 +16,7 @@ from tidelake.llm.line_dedup import deduplicate_lines
 from tidelake.llm.near_duplicates import drop_near_duplicates
 from tidelake.llm.piece_model import read_model
 from tidelake.llm.queries import fit_toxicity
-from tidelake.llm.tokenization import decode, encode
+from tidelake.llm.tokenization import encode_and_decode
 from tidelake.llm.toxicity import DECISION_SCORE, score_toxicity
 from tidelake.scratch import Scratch
 from tidelake.wiki import load
@@ -54,9 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token `ids`, their byte `offsets`, and whether they decode to its text."""
-    model = read_model()
-    encoded = encode(docs.select("doc_id", "text"), model)
-    return decode(encoded, model).select(
+    return encode_and_decode(docs.select("doc_id", "text"), read_model()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",

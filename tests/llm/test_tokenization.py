@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame, plan_of
 from tidelake.llm.piece_model import DEFAULT_MODEL, read_model
-from tidelake.llm.tokenization import decode, encode
+from tidelake.llm.tokenization import decode, encode, encode_and_decode
 
 MODEL_FILE = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
 
@@ -57,6 +57,7 @@ def test_ids_offsets_and_round_trip_match_the_library(spark, models):
 
     assert "Exchange" not in plan_of(result)
     found = result.collect()
+    assert encode_and_decode(documents(spark, rows), model).collect() == found
     assert len(found) == len(rows) and {row["a.b"] for row in found} == {"extra"}
     for row in found:
         expected = library.encode((row.text or "").encode(), return_type="offset_mapping")

@@ -56,6 +56,9 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker outlives its task, and would hold its peak memory through all later stages.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

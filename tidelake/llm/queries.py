@@ -17,7 +17,7 @@ from tidelake.llm.line_dedup import deduplicate_lines
 from tidelake.llm.near_duplicates import Resemblance, near_duplicate_groups
 from tidelake.llm.piece_model import read_model
 from tidelake.llm.repeats import remove_repeats
-from tidelake.llm.tokenization import decode, encode
+from tidelake.llm.tokenization import encode_and_decode
 from tidelake.llm.top_k import quantize, top_k_search
 from tidelake.llm.toxicity import DECISION_SCORE, ToxicityModel, score_toxicity, train_toxicity
 from tidelake.llm.url_filter import ALLOW, BLOCK, filter_urls
@@ -44,16 +44,12 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxicit
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again. `n_bytes_spanned` is how far its pieces reach."""
-    model = read_model()
-    encoded = encode(_texts(spark, data_dir), model).selectExpr(
-        "doc_id", "ids", "bigint(offsets[size(ids)] - offsets[0]) AS n_bytes_spanned"
-    )
-    return decode(encoded, model).select(
+    return encode_and_decode(_texts(spark, data_dir), read_model()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _list_digest("ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "n_bytes_spanned",
+        F.expr("bigint(offsets[size(ids)] - offsets[0]) AS n_bytes_spanned"),
     )
 
 

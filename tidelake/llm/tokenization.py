@@ -30,6 +30,7 @@ from tidelake.llm.normalizer import SPACE
 from tidelake.llm.piece_model import CONTROL, NORMAL, UNKNOWN, UNUSED, PieceModel
 
 _CHUNK_BYTES = 2**19
+_PIECES = "ids array<int>, offsets array<int>"
 
 # A task forgets the words that it has merged once they take about this much memory.
 _MEMORY_BYTES = 48 * 2**20
@@ -43,9 +44,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     character becomes several pieces, the last gets its bytes and the others are empty. A null or
     empty text has no ids and one offset. Invalid UTF-8 is first replaced by U+FFFD.
     """
-    return annotate(
-        docs, ["text"], _Encoder(model), "ids array<int>, offsets array<int>", _CHUNK_BYTES
-    )
+    return annotate(docs, ["text"], _Encoder(model), _PIECES, _CHUNK_BYTES)
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -57,6 +56,17 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     return annotate(rows, ["ids"], _Decoder(model), "decoded string", _CHUNK_BYTES)
 
 
+def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """`decode` after `encode`, with one Python worker for each task instead of two."""
+    encoder, decoder = _Encoder(model), _Decoder(model)
+
+    def there_and_back(texts: pa.Array) -> list:
+        ids, offsets = encoder(texts)
+        return [ids, offsets, *decoder(ids)]
+
+    return annotate(docs, ["text"], there_and_back, f"{_PIECES}, decoded string", _CHUNK_BYTES)
+
+
 class _Encoder:
     def __init__(self, model: PieceModel) -> None:
         self._normalizer, self._merges = model.normalizer, model.merges
