@@ -78,3 +78,14 @@ def test_lines_that_repeat_one_phrase_are_linked_whatever_their_start_and_length
     texts = ["\n".join([phrase * 300, (phrase * 80)[5:], phrase * 3]) for phrase in phrases]
     result = deduplicate_lines(documents(spark, enumerate(texts)))
     assert [row.removed_lines for row in result.collect()] == [[1, 2]] * len(texts)
+
+
+def test_equal_sets_meet_in_a_single_band_whatever_the_lengths_of_their_lines(spark):
+    chance = random.Random(4)
+    lines = [prose(chance, chance.choice([20, 100, 400])) for _ in range(100)]
+    pairs = [(line + "-" * 8, line + "-" * (len(line) * 2 // 5)) for line in lines]
+    assert all(shingles_of(one) == shingles_of(other) for one, other in pairs)
+
+    result = deduplicate_lines(documents(spark, enumerate(map("\n".join, pairs))), bands=1)
+
+    assert [row.removed_lines for row in result.collect()] == [[1]] * len(pairs)

@@ -21,12 +21,8 @@ from tidelake.scratch import Measured, Scratch
 # In UTF-32 any character can be reached at once. In a string, Spark counts from the start.
 _CHARACTER_BYTES = 4
 
-# Of a long line's shingles, so many reach each bin of its signature on average.
-_SHINGLES_PER_BIN = 3
 # Neighbouring bins stand in for each other, so the bins of one band lie this far apart.
 _BIN_STRIDE = 4
-# At so many places a long line is tested for repeating itself.
-_PROBES = 5
 
 
 def deduplicate_lines(
@@ -97,61 +93,36 @@ def _shingles(line: Column, shingle_chars: int) -> Column:
     )
 
 
-def _repeats_itself(line: Column, n_bytes: int) -> Column:
-    """Whether several of a few evenly spaced stretches have occurred earlier in the line."""
-    content = line.cast("binary")
-
-    def is_repeat(number: int) -> Column:
-        start = (F.octet_length(line) * (number / (_PROBES + 1))).cast("int")
-        stretch = F.substring(content, start + 1, n_bytes).cast("string")
-        return F.substring(content, 1, start + n_bytes - 1).cast("string").contains(stretch)
-
-    return sum(is_repeat(number).cast("int") for number in range(1, _PROBES + 1)) > 1
-
-
 def _sign(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
     """The banded MinHash signature of each distinct line, at one hash per shingle.
 
-    The high bits of that hash choose a bin, which keeps its smallest value. A long line has so many
-    small values that those above a `cutoff` are filtered out before the aggregation, unless it
-    repeats itself. Should filtered lines still fill too few bins, all those are made candidates of
-    each other.
+    The high bits of that hash choose a bin, which keeps its smallest value.
     """
     n_bins = bands * band_rows
     bin_bits = max(1, (n_bins - 1).bit_length())
-    n_values = 2 ** (32 - bin_bits)
     line, encoded, shingle = F.col("line"), F.col("encoded"), F.col("shingle")
-    share = _SHINGLES_PER_BIN * n_bins * _CHARACTER_BYTES / F.length(encoded)
-    share = F.when((share < 1) & ~_repeats_itself(line, shingle_chars), share).otherwise(1)
     characters = F.substring(encoded, F.col("start"), _CHARACTER_BYTES * shingle_chars)
     shingles = (
         lines.select("id", "line", F.encode(line, "UTF-32").alias("encoded"))
-        .transform(evaluate_once, cutoff=F.ceil(share * n_values))
         .withColumn("start", F.explode(_shingle_starts(encoded, shingle_chars)))
         .withColumn("shingle", F.hash(characters))
-        .where((shingle.bitwiseAND(n_values - 1) < F.col("cutoff")) | (F.col("start") == 1))
         .withColumn("bin", F.shiftrightunsigned(shingle, 32 - bin_bits))
     )
 
     bins = [f"bin_{number}" for number in range(2**bin_bits)]
     binned = shingles.groupBy("id").agg(
         F.expr("count(*) FILTER (WHERE start = 1) AS copies"),
-        F.expr("max(cutoff) FILTER (WHERE start = 1) AS cutoff"),
         *[F.expr(f"min(shingle) FILTER (WHERE bin = {i}) AS {bins[i]}") for i in range(len(bins))],
     )
-    n_filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in bins))
-    is_thin = (F.col("cutoff") < n_values) & (F.col("n_filled") < n_bins // 2)
 
     minima = [bins[i] for i in sorted(range(n_bins), key=lambda i: i % _BIN_STRIDE)]
     keys = [F.xxhash64(F.lit(i), *minima[i : i + band_rows]) for i in range(0, n_bins, band_rows)]
-    keys = F.slice(F.array(*keys, F.lit(0)), 1, bands + F.col("is_thin").cast("int"))
     # Without a generator between them, the steps make one method too long for the JVM to compile.
     return (
-        binned.withColumn("n_filled", n_filled)
-        .transform(_fill_empty_bins, bins, range(bin_bits // 2))
-        .transform(evaluate_once, is_thin=is_thin)
+        binned.transform(_fill_empty_bins, bins, range(bin_bits // 2))
+        .select(F.inline(F.array(F.struct("*"))))
         .transform(_fill_empty_bins, bins, range(bin_bits // 2, bin_bits))
-        .transform(evaluate_once, bands=keys)
+        .transform(evaluate_once, bands=F.array(*keys))
         .select("id", "copies", "bands")
     )
 
