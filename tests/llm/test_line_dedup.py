@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from tests.llm.corpus import ODD_ROWS, components, documents, edited, prose, smallest_by
 from tests.support import plan_of
 from tidelake.llm.line_dedup import deduplicate_lines
@@ -26,7 +28,8 @@ def removed_by_all_pairs(rows: list[tuple]) -> set[tuple]:
     return {place[:3] for place, group in zip(places, groups) if place != first[group]}
 
 
-def test_one_line_of_each_component_stays(spark):
+@pytest.mark.parametrize("banding", [{}, {"bands": 16, "band_rows": 2}], ids=["default", "loose"])
+def test_one_line_of_each_component_stays(spark, banding):
     chance = random.Random(1)
     original, passage, long_line = prose(chance, 40), prose(chance, 25), prose(chance, 20_000)
     lines = [
@@ -41,7 +44,7 @@ def test_one_line_of_each_component_stays(spark):
     rows = [*((i, "\n".join(lines[i : i + 7])) for i in range(0, len(lines), 7)), *ODD_ROWS]
     removed = removed_by_all_pairs(rows)
 
-    result = deduplicate_lines(documents(spark, rows), bands=16, band_rows=2)
+    result = deduplicate_lines(documents(spark, rows), **banding)
 
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
     found = result.collect()
@@ -54,7 +57,7 @@ def test_one_line_of_each_component_stays(spark):
         assert row.kept_text == (None if row.text is None else kept)
 
 
-def test_the_default_bands_find_nearly_all_pairs_at_the_threshold(spark):
+def test_the_default_bands_find_the_pairs_at_the_threshold(spark):
     chance = random.Random(2)
     lines = [prose(chance, chance.choice([4, 10, 40, 150])) for _ in range(1000)]
     n_shingles = [len(line) - 7 for line in lines]
@@ -64,7 +67,19 @@ def test_the_default_bands_find_nearly_all_pairs_at_the_threshold(spark):
     result = deduplicate_lines(documents(spark, rows)).where("size(removed_lines) > 0")
 
     found = {row.doc_id for row in result.collect()}
-    assert len(linked) > 900 and found <= linked and len(found) >= 0.97 * len(linked)
+    assert len(linked) > 900 and found == linked
+
+
+def test_short_lines_at_the_threshold_are_linked(spark):
+    chance = random.Random(5)
+    lines = [prose(chance, 12)[:length] for length in (12, 17, 22, 27, 37) for _ in range(100)]
+    rows = [(i, f"{line}\n{line[(len(line) - 7) // 5 :]}") for i, line in enumerate(lines)]
+    removed = removed_by_all_pairs(rows)
+
+    result = deduplicate_lines(documents(spark, rows)).collect()
+
+    found = {(row.doc_id, row.text, number) for row in result for number in row.removed_lines}
+    assert len(removed) > 480 and found == removed
 
 
 def test_a_text_of_very_many_equal_lines_keeps_the_first(spark):

@@ -7,6 +7,7 @@ rewrite the documents. A line is known by its 64-bit hash, so its exact copies a
 from __future__ import annotations
 
 import string
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,15 @@ from tidelake.scratch import Measured, Scratch
 # In UTF-32 any character can be reached at once. In a string, Spark counts from the start.
 _CHARACTER_BYTES = 4
 
-# Neighbouring bins stand in for each other, so the bins of one band lie this far apart.
-_BIN_STRIDE = 4
+# An empty bin tries so many others first, which is far cheaper than hashing the whole set again.
+_STAND_INS = 4
 
 
 def deduplicate_lines(
     docs: DataFrame,
     shingle_chars: int = 8,
     percent: int = 80,
-    bands: int = 8,
+    bands: int = 24,
     band_rows: int = 4,
 ) -> DataFrame:
     """Add `n_lines`, `removed_lines` (their numbers, from 0) and `kept_text`.
@@ -37,8 +38,8 @@ def deduplicate_lines(
     Lines end at line feeds. A line's set has its runs of `shingle_chars` characters, or the line
     itself if it is shorter. Lines are linked at a Jaccard similarity of `percent` in 100. Of each
     component, only the first line of the document with the smallest id stays; null ids come last.
-    With the default bands, 97 to 98 in 100 links are found at a similarity of just 80 percent,
-    nearly all closer ones, and exact copies always.
+    With the default bands, a link at exactly 80 percent escapes a few times in a million,
+    closer ones far more rarely, and exact copies never.
 
     Blank lines are layout and always stay. A null text has no lines and stays null. Rows that are
     equal in id and text count as one document, and all get its result.
@@ -46,7 +47,7 @@ def deduplicate_lines(
     similarity = Similarity(percent, lambda line: _shingles(line, shingle_chars))
     lines = _lines(docs)
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        signatures = scratch.save(_sign(lines, shingle_chars, bands, band_rows)).rows
+        signatures = scratch.save(_sign(lines, similarity, bands, band_rows)).rows
         candidates = find_candidates(signatures, scratch)
         suspects = scratch.save(
             candidates.rows.select("id", F.lit(True).alias("is_candidate"))
@@ -93,51 +94,40 @@ def _shingles(line: Column, shingle_chars: int) -> Column:
     )
 
 
-def _sign(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
-    """The banded MinHash signature of each distinct line, at one hash per shingle.
+def _sign(lines: DataFrame, similarity: Similarity, bands: int, band_rows: int) -> DataFrame:
+    """The banded MinHash signature of each distinct line, which depends only on its set.
 
-    The high bits of that hash choose a bin, which keeps its smallest value.
+    Every shingle's hash chooses a bin, which keeps its smallest value: the first in sorted order.
     """
     n_bins = bands * band_rows
-    bin_bits = max(1, (n_bins - 1).bit_length())
-    line, encoded, shingle = F.col("line"), F.col("encoded"), F.col("shingle")
-    characters = F.substring(encoded, F.col("start"), _CHARACTER_BYTES * shingle_chars)
-    shingles = (
-        lines.select("id", "line", F.encode(line, "UTF-32").alias("encoded"))
-        .withColumn("start", F.explode(_shingle_starts(encoded, shingle_chars)))
-        .withColumn("shingle", F.hash(characters))
-        .withColumn("bin", F.shiftrightunsigned(shingle, 32 - bin_bits))
-    )
-
-    bins = [f"bin_{number}" for number in range(2**bin_bits)]
-    binned = shingles.groupBy("id").agg(
-        F.expr("count(*) FILTER (WHERE start = 1) AS copies"),
-        *[F.expr(f"min(shingle) FILTER (WHERE bin = {i}) AS {bins[i]}") for i in range(len(bins))],
-    )
-
-    minima = [bins[i] for i in sorted(range(n_bins), key=lambda i: i % _BIN_STRIDE)]
-    keys = [F.xxhash64(F.lit(i), *minima[i : i + band_rows]) for i in range(0, n_bins, band_rows)]
-    # Without a generator between them, the steps make one method too long for the JVM to compile.
+    minima = [
+        F.expr(f"get(shingles, int(array_position(bins, {i}L)) - 1) AS bin_{i}")
+        for i in range(n_bins)
+    ]
+    filled = [_filled_bin(number, n_bins) for number in range(n_bins)]
+    keys = [F.xxhash64(F.lit(i), *filled[i : i + band_rows]) for i in range(0, n_bins, band_rows)]
+    # Without a lambda beside them, the searches make one method too long for the JVM to compile.
+    unchanged = bind(F.col("shingles"), lambda shingles: shingles)
     return (
-        binned.transform(_fill_empty_bins, bins, range(bin_bits // 2))
-        .select(F.inline(F.array(F.struct("*"))))
-        .transform(_fill_empty_bins, bins, range(bin_bits // 2, bin_bits))
-        .transform(evaluate_once, bands=F.array(*keys))
-        .select("id", "copies", "bands")
+        lines.groupBy("id", "line")
+        .agg(F.count("*").alias("copies"))
+        .select("id", "copies", F.sort_array(similarity.set_of("line")).alias("shingles"))
+        .withColumn("bins", F.transform("shingles", lambda shingle: F.pmod(shingle, n_bins)))
+        .select("id", "copies", unchanged.alias("shingles"), *minima)
+        .select("id", "copies", F.array(*keys).alias("bands"))
     )
 
 
-def _fill_empty_bins(binned: DataFrame, bins: list[str], bits: range) -> DataFrame:
-    """For each of `bits`, give an empty bin the value of the one whose number differs in that bit.
+def _filled_bin(number: int, n_bins: int) -> Column:
+    """A bin's value, else that of a stand-in, else the set's minimum under the bin's own hash.
 
-    After all bits, each bin is the minimum under its own permutation of the hashes' high bits.
+    Each bin draws its own stand-ins. If bins shared them, bands of short lines would fail together.
     """
-    for bit in bits:
-        stand_ins = {name: bins[number ^ 1 << bit] for number, name in enumerate(bins)}
-        binned = binned.withColumns(
-            {name: F.expr(f"coalesce({name}, {other})") for name, other in stand_ins.items()}
-        )
-    return binned
+    others = (other for other in range(n_bins) if other != number)
+    drawn = sorted(others, key=lambda other: sha256(f"{number} {other}".encode()).digest())
+    tried = ", ".join(f"bin_{i}" for i in [number, *drawn[:_STAND_INS]])
+    rehashed = f"transform(shingles, shingle -> xxhash64({number}, shingle))"
+    return F.expr(f"coalesce({tried}, array_min({rehashed}))")
 
 
 def _all_but_first(occurrences: DataFrame, scratch: Scratch) -> Measured:
