@@ -28,6 +28,7 @@ from tidelake.operators.joins import join_lookup
 from tidelake.plans.manifest import pending_entries
 from tidelake.plans.markers import place_markers
 from tidelake.plans.state import State
+from tidelake.scratch import Scratch
 from tidelake.sources.catalog import catalog_of
 from tidelake.sources.lake import LINEAGE_SCHEMA, Lake, staged_datasets
 from tidelake.sources.storage import Location
@@ -51,32 +52,42 @@ class Maintenance:
     def compact(self) -> None:
         """Merge each dataset's loads whose files are at most half full, unless it is one file."""
         with self._stored_rows("compaction") as rows:
-            loads = rows.groupBy("dataset_path", "_load").agg(
-                F.count("*").alias("n_rows"), F.count_distinct("_file").alias("n_files")
+            files = self._files_of(rows)
+            loads = files.groupBy("dataset_path", "_load").agg(
+                F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_files")
             )
             small = pin_if_small(loads.where(f"2 * n_rows <= n_files * {self.rows_per_file}"))
             worthwhile = small.groupBy("dataset_path").agg(F.sum("n_files").alias("n_files"))
             chosen = small.join(worthwhile.where("n_files > 1"), "dataset_path", "semi")
-            merged = join_lookup(rows, chosen.select("_load"), ["_load"], "semi")
-            self._replace(chosen, "_load", merged, chosen.agg(total("n_rows")).first()[0])
+            merged = pin_if_small(files.join(chosen, "_load", "semi"))
+            (n_rows,) = merged.agg(total("n_rows")).first()
+            self._replace(merged, "_load", _rows_in(rows, merged), n_rows)
 
     def remove_repeats(self) -> None:
-        """Keep one of all rows that are equal but for their lineage. Null equals null."""
-        with self._stored_rows("removal of repeats") as rows:
-            origin = [*reversed(LINEAGE_SCHEMA.names), "_load", "_file"]
-            distinct = (
-                rows.groupBy(*map(quoted, rows.drop(*origin).columns))
-                .agg(F.min(F.struct(*origin)).alias("_first"), F.count("*").alias("_copies"))
+        """Keep one of all rows that are equal but for their lineage. Null equals null.
+
+        Only rows that share a hash of database, cursor and key are compared in full.
+        """
+        job, lineage = "removal of repeats", LINEAGE_SCHEMA.names[::-1]
+        with self._stored_rows(job) as rows, Scratch(self.lake.spark, "repeats") as scratch:
+            rows = rows.withColumn("_hash", F.xxhash64("db_name", *self.table.order))
+            shared = scratch.save(rows.groupBy("_hash").count().where("count > 1").drop("count"))
+            distinct = scratch.save(
+                join_lookup(rows, shared, ["_hash"], "semi")
+                .groupBy(*map(quoted, rows.drop(*lineage, "_uri", "_hash").columns))
+                .agg(F.min(F.struct(*lineage)).alias("_first"), F.count("*").alias("_copies"))
                 .select("*", "_first.*")
-            )
-            sizes = distinct.groupBy("dataset_path").agg(
-                F.count("*").alias("n_rows"), F.max("_copies").alias("most_copies")
-            )
-            repeating = pin_if_small(sizes.where("most_copies > 1"))
-            loads = join_lookup(rows, repeating, ["dataset_path"], "semi")
-            kept = join_lookup(distinct, repeating, ["dataset_path"], "semi")
-            (n_rows,) = repeating.agg(total("n_rows")).first()
-            self._replace(loads, "_load", kept.drop("_first", "_copies"), n_rows)
+                .drop("_first")
+            ).rows
+            surplus = F.sum(F.col("_copies") - 1).alias("surplus")
+            repeating = distinct.where("_copies > 1").groupBy("dataset_path").agg(surplus)
+            repeating = pin_if_small(repeating)
+            files = self._files_of(join_lookup(rows, repeating, ["dataset_path"], "semi"))
+            single = join_lookup(_rows_in(rows, files), shared, ["_hash"], "anti").drop("_hash")
+            kept = join_lookup(distinct, repeating, ["dataset_path"], "semi").drop("_copies")
+            (n_stored,) = files.agg(total("n_rows")).first()
+            (n_surplus,) = repeating.agg(total("surplus")).first()
+            self._replace(files, "_load", union_by_name([kept, single]), n_stored - n_surplus)
 
     def backfill(self, source: DataFrame, first: date, end: date) -> None:
         """Replace the days from `first` up to but excluding `end` by what the source has now.
@@ -85,8 +96,8 @@ class Maintenance:
         """
         in_range = within_days(source, self.table.cursor, first, end)
         with self._stored_rows("backfill") as rows:
-            files = pin_if_small(rows.where(in_range).select("dataset_path", "_file").distinct())
-            others = join_lookup(rows, files.select("_file"), ["_file"], "semi")
+            files = self._files_of(rows.where(in_range))
+            others = _rows_in(rows, files)
             fresh = self._addressed(source.where(in_range))
             both = union_by_name([fresh, others.where(~in_range.eqNullSafe(True))])
             self._replace(files, "_file", both, both.count())
@@ -106,7 +117,7 @@ class Maintenance:
             run_id, source = state.next_run_id(), source.where(own)
             missing = source.join(rows.where(own), ["db_name", table.key], "anti")
             missing = self._addressed(missing.select(*map(quoted, source.columns)), run_id)
-            self._replace(rows.limit(0), "_file", missing, missing.count())
+            self._replace(self._files_of(rows.limit(0)), "_file", missing, missing.count())
 
             seen = source.select("db_name", F.col(table.cursor).alias("end"))
             ends = union_by_name([seen, markers.select("db_name")]).groupBy("db_name")
@@ -116,19 +127,28 @@ class Maintenance:
 
     @contextmanager
     def _stored_rows(self, job: str) -> Iterator[DataFrame]:
-        """Take the lease. Gives all columns of all rows, with the `_file` and `_load` of each."""
+        """Take the lease. Gives all columns of all rows, each with the `_uri` of its file."""
         with self.state.lease(job):
             if self.state.notes.get("open_loads"):
                 raise RuntimeError("a conversion was stopped; run it again first")
             finish_rewrite(self.state, self.lake)
             rows = self.lake.read_table(self.table)
-            file = F.lit("")
+            uri = F.lit("")
             if rows.inputFiles():
                 folders = map(str, self.lake.datasets(self.table.name))
                 reader = self.lake.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
                 rows = reader.parquet(*folders)
-                file = path_below(F.col("_metadata.file_path"), self.lake.root.depth)
-            yield self._addressed(rows.withColumns({"_file": file, "_load": parent_of(file, 1)}))
+                uri = F.col("_metadata.file_path")
+            yield self._addressed(rows.withColumn("_uri", uri))
+
+    def _files_of(self, rows: DataFrame) -> DataFrame:
+        """The files that hold `rows`, with their `n_rows` and the paths `_file` and `_load`.
+
+        Decoding a path costs more than reading a row, so it is done once per file.
+        """
+        files = rows.groupBy("dataset_path", "_uri").agg(F.count("*").alias("n_rows"))
+        file = path_below(F.col("_uri"), self.lake.root.depth)
+        return pin_if_small(files.withColumns({"_file": file, "_load": parent_of(file, 1)}))
 
     def _addressed(self, rows: DataFrame, run_id: int | None = None) -> DataFrame:
         """Add the `dataset_path`, and lineage to rows that come straight from the source."""
@@ -147,7 +167,7 @@ class Maintenance:
             return
         order = ["dataset_path", *self.table.order]
         n_files = max(1, math.ceil(n_rows / self.rows_per_file))
-        arranged = rows.drop("_file", "_load").repartitionByRange(n_files, *order)
+        arranged = rows.drop("_uri").repartitionByRange(n_files, *order)
         staging = self.lake.stage([arranged.sortWithinPartitions(*order)])
         check_row_count(n_rows, self.lake.staged_origins([staging]).count())
 
@@ -161,6 +181,11 @@ class Maintenance:
         staging.discard()
 
 
+def _rows_in(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The stored rows of some files. Unlike a join, a list keeps the scan from opening the rest."""
+    return rows.where(F.col("_uri").isin([uri for (uri,) in files.select("_uri").collect()]))
+
+
 def finish_rewrite(state: State, lake: Lake) -> None:
     """Carry out the rewrite that the state has noted, if any. Every step may be repeated."""
     rewrite = state.notes.get(_OPEN_REWRITE)
