@@ -53,3 +53,9 @@ def test_folders_and_bytes_do_not_depend_on_the_number_of_pages(spark, tmp_path)
 
     jobs, files = landed(2)
     assert len(jobs) == len(files) == 2 and landed(10**6) == (jobs, files)
+
+
+def test_many_small_pages_are_read_by_few_tasks(spark, tmp_path):
+    records = export_small_pages(spark, tmp_path, 600)
+    assert records.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert records.count() == 600
