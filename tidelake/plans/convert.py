@@ -97,10 +97,12 @@ def load_files(
     state.commit(notes={"last_load": load_no, "open_loads": [*stopped, load_no]})
 
     staged = _stage(landing, lake, files, stopped)
-    if _report_short_pages(state, landing, lake, files, staged):
+    counts = _sound_records(lake, staged, stopped)
+    if _report_short_pages(state, landing, files, counts):
         for staging in staged:
             staging.discard()
         staged = _stage(landing, lake, _without(files, state[SHORT_PAGES]), stopped)
+        counts = _sound_records(lake, staged, stopped)
     # This fails if the lease was taken over meanwhile, before any row has become visible.
     state.renew()
     for staging in staged:
@@ -108,7 +110,8 @@ def load_files(
         staging.discard()
     on_step("parquet")
 
-    converted = materialize(files.join(_stored_records(lake, [*stopped, load_no]), "file_path"))
+    stored = _with_damaged_files(counts, lake.quarantine([*stopped, load_no]))
+    converted = materialize(files.join(stored, "file_path"))
     # A file whose records were all damaged is done with, but has added to no dataset.
     loaded = converted.where("records > 0")
     entries = _with_closed(state, converted).union(_load_entries(state, loaded, load_no, started))
@@ -120,16 +123,14 @@ def load_files(
     on_step("manifest")
 
 
-def _report_short_pages(
-    state: State, landing: Landing, lake: Lake, files: DataFrame, staged: Sequence[Location]
-) -> bool:
+def _report_short_pages(state: State, landing: Landing, files: DataFrame, sound: DataFrame) -> bool:
     """List the pages that have lost records, and fail their plan rows so a rerun mends them."""
     promised = files.withColumn("promised", landing.promised_records(F.col("file_path")))
-    origins = lake.staged_origins(staged).union(lake.loaded_origins(state.notes["open_loads"]))
     short = pin_if_small(
         promised.where("promised > 0")
-        .join(origins.groupBy("file_path").count(), "file_path", "left")
-        .selectExpr("file_path", "process_id", "batch_id", "promised", "zeroifnull(count) AS found")
+        .join(sound, "file_path", "left")
+        .withColumn("found", F.zeroifnull("records"))
+        .select("file_path", "process_id", "batch_id", "promised", "found")
         .where("found < promised")
     )
     if short.isEmpty():
@@ -191,11 +192,16 @@ def _without(files: DataFrame, stored: DataFrame) -> DataFrame:
     return files.join(stored.select("file_path").distinct(), "file_path", "anti")
 
 
-def _stored_records(lake: Lake, load_nos: Sequence[int]) -> DataFrame:
-    """The sound `records` that the loads stored per `file_path`; 0 if all were damaged."""
-    sound = lake.loaded_origins(load_nos).selectExpr("file_path", "1 AS sound")
-    damaged = lake.quarantine(load_nos).selectExpr("file_path", "0 AS sound")
-    return sound.union(damaged).groupBy("file_path").agg(F.sum("sound").alias("records"))
+def _sound_records(lake: Lake, staged: Sequence[Location], stopped: Sequence[int]) -> DataFrame:
+    """The sound `records` per `file_path` that are staged or that stopped loads have stored."""
+    origins = lake.staged_origins(staged).union(lake.loaded_origins(stopped))
+    return materialize(origins.groupBy("file_path").agg(F.count("*").alias("records")))
+
+
+def _with_damaged_files(sound: DataFrame, damaged: DataFrame) -> DataFrame:
+    """The `sound` counts, and 0 `records` for each `file_path` whose records were all damaged."""
+    both = sound.union(damaged.selectExpr("file_path", "0 AS records"))
+    return both.groupBy("file_path").agg(F.sum("records").alias("records"))
 
 
 def _with_closed(state: State, converted: DataFrame) -> DataFrame:
