@@ -35,3 +35,11 @@ def test_a_large_family_and_its_fringe_in_one_bucket_match_all_pairs(spark, perc
 
     expected = [(i, first) for i, first in enumerate(components(sets, percent)) if i != first]
     assert found == expected and len({first for _, first in expected}) > 5
+
+
+def test_candidates_are_the_same_in_any_number_of_passes(spark):
+    bands = "transform(sequence(1, 7), band -> xxhash64(band, id % (10 * band))) AS bands"
+    signatures = spark.range(80).selectExpr("id", "id % 3 + 1 AS copies", bands)
+    with Scratch(spark, "test") as scratch:
+        one, three = (rows_of(find_candidates(signatures, scratch, n).rows) for n in (1, 3))
+    assert one == three and len(one) == 440

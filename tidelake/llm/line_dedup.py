@@ -6,6 +6,7 @@ rewrite the documents. A line is known by its 64-bit hash, so its exact copies a
 
 from __future__ import annotations
 
+import math
 import string
 from hashlib import sha256
 
@@ -25,6 +26,9 @@ _CHARACTER_BYTES = 4
 # An empty bin tries so many others first, which is far cheaper than hashing the whole set again.
 _STAND_INS = 4
 
+# Shuffled all at once, the bands of a line would take twice the space of its text.
+_BANDS_PER_PASS = 8
+
 
 def deduplicate_lines(
     docs: DataFrame,
@@ -48,7 +52,7 @@ def deduplicate_lines(
     lines = _lines(docs)
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         signatures = scratch.save(_sign(lines, similarity, bands, band_rows)).rows
-        candidates = find_candidates(signatures, scratch)
+        candidates = find_candidates(signatures, scratch, math.ceil(bands / _BANDS_PER_PASS))
         suspects = scratch.save(
             candidates.rows.select("id", F.lit(True).alias("is_candidate"))
             .union(signatures.where("copies > 1").select("id", F.lit(False)))

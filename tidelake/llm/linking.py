@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelake.llm.union_find import unite, with_root
+from tidelake.operators.frames import union_by_name
 from tidelake.operators.joins import check_size, join_lookup, join_salted
 from tidelake.scratch import Measured, Scratch
 from tidelake.workspace import parallel_tasks
@@ -51,17 +52,24 @@ class Similarity:
         return F.array_distinct(self.shingles(F.col(content)))
 
 
-def find_candidates(signatures: DataFrame, scratch: Scratch) -> Measured:
+def find_candidates(signatures: DataFrame, scratch: Scratch, passes: int = 1) -> Measured:
     """One row for each `id` in each `bucket` that it shares with another.
 
     `signatures` has a unique `id`, the number of its `copies`, and `bands`, a hash of each band.
+    The bands of short items outweigh the items. So they can be taken in several `passes`, each of
+    which frees its shuffle files before the next begins.
     """
-    entries = signatures.select("id", "copies", F.explode("bands").alias("bucket"))
-    shared = scratch.save(entries.groupBy("bucket").count().where("count > 1"))
+    width = f"int(ceil(size(bands) / {passes}))"
+    parts = []
+    for number in range(passes):
+        bands = F.expr(f"slice(bands, {number} * {width} + 1, {width})" if passes > 1 else "bands")
+        entries = signatures.select("id", "copies", F.explode(bands).alias("bucket"))
+        shared = scratch.save(entries.groupBy("bucket").count().where("count > 1"))
+        members = join_lookup(entries, shared, ["bucket"])
+        parts.append(members if number == passes - 1 else scratch.save(members).rows)
     # The original of a family of near copies meets more of them than any of its variants does.
     centrality = F.sum("count").over(Window.partitionBy("id")) + F.col("copies")
-    members = join_lookup(entries, shared, ["bucket"])
-    return scratch.save(members.select("bucket", "id", centrality.alias("merit")))
+    return scratch.save(union_by_name(parts).select("bucket", "id", centrality.alias("merit")))
 
 
 def connect(
