@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import components
 from tests.support import frame, rows_of
 from tidelake.llm.linking import Similarity, connect, find_candidates
+from tidelake.operators.joins import BROADCAST_LIMIT_SETTING
 from tidelake.scratch import Scratch
 
 
@@ -43,3 +44,32 @@ def test_candidates_are_the_same_in_any_number_of_passes(spark):
     with Scratch(spark, "test") as scratch:
         one, three = (rows_of(find_candidates(signatures, scratch, n).rows) for n in (1, 3))
     assert one == three and len(one) == 440
+
+
+def test_pairs_that_share_many_bands_are_filed_once(spark, monkeypatch):
+    items = spark.range(400).selectExpr(
+        "id",
+        "1 AS copies",
+        "transform(sequence(1, 24), band -> xxhash64(band, id div 2)) AS bands",
+        "sequence(id div 2 * 100 + id % 2, id div 2 * 100 + id % 2 + 19) AS content",
+        "20L AS size",
+    )
+    counts, save = [], Scratch.save
+
+    def counting_save(scratch, rows, **totals):
+        saved = save(scratch, rows, **totals)
+        counts.append(saved.count)
+        return saved
+
+    # Enough for one row per pair, but not for one per member.
+    spark.conf.set(BROADCAST_LIMIT_SETTING, "20000")
+    try:
+        with Scratch(spark, "test") as scratch:
+            candidates = find_candidates(items, scratch)
+            monkeypatch.setattr(Scratch, "save", counting_save)
+            found = rows_of(connect(candidates, items, Similarity(80), scratch).rows)
+    finally:
+        spark.conf.unset(BROADCAST_LIMIT_SETTING)
+
+    assert found == [(i + 1, i) for i in range(0, 400, 2)]
+    assert (candidates.count, max(counts)) == (9600, 400)

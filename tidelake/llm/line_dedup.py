@@ -102,36 +102,46 @@ def _sign(lines: DataFrame, similarity: Similarity, bands: int, band_rows: int)
     """The banded MinHash signature of each distinct line, which depends only on its set.
 
     Every shingle's hash chooses a bin, which keeps its smallest value: the first in sorted order.
+    Repeats change no minimum, so they are removed only where a set has to be hashed again.
     """
     n_bins = bands * band_rows
     minima = [
         F.expr(f"get(shingles, int(array_position(bins, {i}L)) - 1) AS bin_{i}")
         for i in range(n_bins)
     ]
-    filled = [_filled_bin(number, n_bins) for number in range(n_bins)]
+    values = [_bin_or_stand_in(number, n_bins) for number in range(n_bins)]
+    has_gap = F.expr(f"array_contains(array({', '.join(f'isnull({v})' for v in values)}), true)")
+    filled = [_filled_bin(number, value) for number, value in enumerate(values)]
     keys = [F.xxhash64(F.lit(i), *filled[i : i + band_rows]) for i in range(0, n_bins, band_rows)]
-    # Without a lambda beside them, the searches make one method too long for the JVM to compile.
+    # Without a lambda beside them, the bins make one method too long for the JVM to compile.
     unchanged = bind(F.col("shingles"), lambda shingles: shingles)
+    ordered = F.sort_array(similarity.shingles(F.col("line")))
     return (
         lines.groupBy("id", "line")
         .agg(F.count("*").alias("copies"))
-        .select("id", "copies", F.sort_array(similarity.set_of("line")).alias("shingles"))
+        .select("id", "copies", ordered.alias("shingles"))
         .withColumn("bins", F.transform("shingles", lambda shingle: F.pmod(shingle, n_bins)))
         .select("id", "copies", unchanged.alias("shingles"), *minima)
+        .withColumn("shingles", F.when(has_gap, F.array_distinct(unchanged)))
         .select("id", "copies", F.array(*keys).alias("bands"))
     )
 
 
-def _filled_bin(number: int, n_bins: int) -> Column:
-    """A bin's value, else that of a stand-in, else the set's minimum under the bin's own hash.
+def _bin_or_stand_in(number: int, n_bins: int) -> str:
+    """SQL for a bin's value, else that of a stand-in.
 
     Each bin draws its own stand-ins. If bins shared them, bands of short lines would fail together.
     """
     others = (other for other in range(n_bins) if other != number)
     drawn = sorted(others, key=lambda other: sha256(f"{number} {other}".encode()).digest())
     tried = ", ".join(f"bin_{i}" for i in [number, *drawn[:_STAND_INS]])
+    return f"coalesce({tried})"
+
+
+def _filled_bin(number: int, value: str) -> Column:
+    """`value`, else the set's minimum under the bin's own hash."""
     rehashed = f"transform(shingles, shingle -> xxhash64({number}, shingle))"
-    return F.expr(f"coalesce({tried}, array_min({rehashed}))")
+    return F.expr(f"coalesce({value}, array_min({rehashed}))")
 
 
 def _all_but_first(occurrences: DataFrame, scratch: Scratch) -> Measured:

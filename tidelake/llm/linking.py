@@ -85,15 +85,16 @@ def connect(
     # A member's `reach` is the size of the largest set that it could be linked with in its bucket.
     reach = F.expr(f"100 * size div {similarity.percent}").alias("reach")
     sizes = scratch.save(contents.select("id", "size", reach))
-    members = scratch.save(join_lookup(candidates.rows, sizes, ["id"]))
-    linker.compare(_with_best_member(members))
+    distinct = _in_distinct_buckets(candidates.rows, scratch)
+    members = scratch.save(join_lookup(distinct, sizes, ["id"], keys_like=candidates.rows))
+    linker.compare(_with_best_member(members, scratch))
 
     members = linker.unsettled(members)
     is_crowded = F.col("n_outsiders") > _FEW_OUTSIDERS
     rest = members.rows.where(~is_crowded)
     if members.count and members.totals["most_outsiders"] > _FEW_OUTSIDERS:
         refiled = linker.file_by_rare_shingles(members.rows.where(is_crowded))
-        linker.compare(_with_best_member(refiled))
+        linker.compare(_with_best_member(refiled, scratch))
         rest = rest.unionByName(linker.unsettled(refiled).rows)
     if members.count:
         linker.compare(_outsiders_with_others(rest))
@@ -155,8 +156,9 @@ class _Linker:
             )
             .where("n_outsiders > 0")
         )
+        buckets = _measure_summary(buckets, members, self._scratch)
         hopeful = (
-            join_lookup(placed, members.reduced_to(buckets), ["bucket"], keys_like=members.rows)
+            join_lookup(placed, buckets, ["bucket"], keys_like=members.rows)
             .where(_could_match("smallest", "furthest"))
             .drop("smallest", "furthest")
         )
@@ -226,6 +228,25 @@ class _Linker:
         )
 
 
+def _in_distinct_buckets(candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    """Keep one of the buckets that have the same members, as near copies share most bands."""
+    membership = [F.min("id").alias("lowest"), F.bit_xor(F.xxhash64("id")).alias("digest")]
+    kept = scratch.save(
+        candidates.groupBy("bucket")
+        .agg(*membership)
+        .groupBy("lowest", "digest")
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket")
+    )
+    return join_lookup(candidates, kept, ["bucket"], "semi")
+
+
+def _measure_summary(summary: DataFrame, members: Measured, scratch: Scratch) -> Measured:
+    """A row per bucket may be small enough to broadcast even where the `members` are not."""
+    _, are_few = check_size(members)
+    return members.reduced_to(summary) if are_few else scratch.save(summary)
+
+
 def _by_shingle(sets: DataFrame) -> DataFrame:
     return sets.select("id", "root", "size", "skipped", F.explode_outer("content").alias("bucket"))
 
@@ -235,13 +256,14 @@ def _could_match(other_size: str, other_reach: str) -> Column:
     return F.expr(f"size <= {other_reach} AND {other_size} <= reach")
 
 
-def _with_best_member(members: Measured) -> DataFrame:
+def _with_best_member(members: Measured, scratch: Scratch) -> DataFrame:
     """Pair each id with one `other`: the best of the leaders, by `merit`, of its buckets."""
     rows = members.rows
     rows = rows if "root" in rows.columns else rows.withColumn("root", F.col("id"))
     leader = F.max(F.struct("merit", "id", "root", "size", "reach")).alias("leader")
+    leaders = _measure_summary(rows.groupBy("bucket").agg(leader), members, scratch)
     return (
-        join_lookup(rows, members.reduced_to(rows.groupBy("bucket").agg(leader)), ["bucket"])
+        join_lookup(rows, leaders, ["bucket"])
         .where("root <> leader.root")
         .where(_could_match("leader.size", "leader.reach"))
         .groupBy("id")
