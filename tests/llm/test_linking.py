@@ -73,3 +73,28 @@ def test_pairs_that_share_many_bands_are_filed_once(spark, monkeypatch):
 
     assert found == [(i + 1, i) for i in range(0, 400, 2)]
     assert (candidates.count, max(counts)) == (9600, 400)
+
+
+def test_sets_that_were_filed_anew_are_not_compared_in_their_other_buckets(spark, monkeypatch):
+    # Forty sets merely share a passage. They crowd bucket 7, and also meet in buckets of five.
+    sets = {i: [*range(10), *range(100 * (i + 1), 100 * (i + 1) + 20)] for i in range(40)}
+    sets[6], sets[-1] = sets[5][:-1], sets[0][:-1]
+    rows = [(i, content, [7, 10 + i // 5] if i >= 0 else [10]) for i, content in sets.items()]
+    items = frame(spark, "id long, content array<long>, bands array<long>", rows)
+    items = items.selectExpr("*", "1 AS copies", "bigint(size(content)) AS size")
+    compared, save = [], Scratch.save
+
+    def counting_save(scratch, rows, **totals):
+        saved = save(scratch, rows, **totals)
+        if "linked" in rows.columns:
+            compared.append(saved.count)
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", counting_save)
+    with Scratch(spark, "test") as scratch:
+        forest = connect(find_candidates(items, scratch), items, Similarity(80), scratch)
+        found = set(rows_of(forest.rows))
+
+    assert found == {(0, -1), (6, 5)}
+    # All with the central set, 6 with 5, and -1 with the four others of its bucket.
+    assert compared == [40, 1, 4]

@@ -9,6 +9,7 @@ its pairs are never listed. Components need only the links that join different c
    passage, the sets are filed anew under their rarest shingles. This is the prefix filter with
    positions (Xiao et al., 2008), which loses no link. Step 1 is repeated on these buckets.
 3. The sets that are still outside are compared with all others of their bucket that could match.
+   Two sets that were both filed anew meet only in their new buckets.
 
 Every link is confirmed on the full sets, and no link between candidates is missed.
 """
@@ -91,11 +92,15 @@ def connect(
 
     members = linker.unsettled(members)
     is_crowded = F.col("n_outsiders") > _FEW_OUTSIDERS
-    rest = members.rows.where(~is_crowded)
+    rest = members.rows.where(~is_crowded).withColumn("is_refiled", F.lit(False))
     if members.count and members.totals["most_outsiders"] > _FEW_OUTSIDERS:
-        refiled = linker.file_by_rare_shingles(members.rows.where(is_crowded))
+        crowd = members.rows.where(is_crowded)
+        refiled = linker.file_by_rare_shingles(crowd)
         linker.compare(_with_best_member(refiled, scratch))
-        rest = rest.unionByName(linker.unsettled(refiled).rows)
+        marks = crowd.selectExpr("id", "true AS is_refiled").distinct()
+        marks = _measure_summary(marks, members, scratch)
+        rest = join_lookup(rest.drop("is_refiled"), marks, ["id"], "left")
+        rest = union_by_name([rest, linker.unsettled(refiled).rows]).fillna({"is_refiled": False})
     if members.count:
         linker.compare(_outsiders_with_others(rest))
     return linker.forest
@@ -242,7 +247,7 @@ def _in_distinct_buckets(candidates: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _measure_summary(summary: DataFrame, members: Measured, scratch: Scratch) -> Measured:
-    """A row per bucket may be small enough to broadcast even where the `members` are not."""
+    """A row per bucket or id may be small enough to broadcast even where the `members` are not."""
     _, are_few = check_size(members)
     return members.reduced_to(summary) if are_few else scratch.save(summary)
 
@@ -280,11 +285,12 @@ def _outsiders_with_others(members: DataFrame) -> DataFrame:
     others = members.select(
         "bucket",
         F.pmod(F.xxhash64("id"), blocks).alias("block"),
-        F.struct("id", "root", "size", "reach").alias("other"),
+        F.struct("id", "root", "size", "reach", "is_refiled").alias("other"),
     )
     return (
         outsiders.join(others, ["bucket", "block"])
         .where("other.root = main_root OR other.root < root")
+        .where("NOT (is_refiled AND other.is_refiled)")
         .where(_could_match("other.size", "other.reach"))
         .select("id", F.col("other.id").alias("other"))
     )
